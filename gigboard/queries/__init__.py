@@ -8,6 +8,14 @@ from importlib.resources import files
 
 
 def stated_sql(name: str) -> str:
-    """The SQL for a query, over views named after the input tables and the definitions in `sql/terms.sql`."""
-    terms, query = ((files(__name__) / "sql" / f"{stem}.sql").read_text("utf-8") for stem in ("terms", name))
-    return f"{terms}SELECT * FROM (\n{query})"
+    """The SQL for a query, over views named after the input tables."""
+    return with_terms(_read(name))
+
+
+def with_terms(query: str) -> str:
+    """A statement that runs `query` with the definitions of `sql/terms.sql` in scope."""
+    return f"{_read('terms')}SELECT * FROM (\n{query})"
+
+
+def _read(name: str) -> str:
+    return (files(__name__) / "sql" / f"{name}.sql").read_text("utf-8")

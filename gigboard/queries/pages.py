@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigboard.functions import calendar_text
-from gigboard.functions.times import minute_of_day, split_time_title, time_label
+from gigboard.functions import calendar_text, times
 from gigboard.layouts.linked import CARD_DATE_LINE, CARD_HEADING, CARD_LEVELS
 from gigboard.markup import Each, First, Match, is_html
 from gigboard.operators import links, pages
@@ -40,13 +39,13 @@ def json_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
 def iso_wall_clock(spark: SparkSession, folder: str) -> DataFrame:
     """The local date and start of every feed event, whatever offset its timestamp names."""
     data = DataFolder(spark, folder)
-    minute = minute_of_day(F.col("wall_clock"))
+    minute = times.minute_of_day(F.col("wall_clock"))
     return json_feed.json_feed_scan(data.snapshots, data.sources).select(
         "snapshot_id",
         "pos",
         F.col("wall_clock").cast("date").alias("date"),
         minute.alias("start_minute"),
-        time_label(minute).alias("start_time"),
+        times.time_label(minute).alias("start_time"),
     )
 
 
@@ -71,9 +70,9 @@ def take_until_footer(spark: SparkSession, folder: str) -> DataFrame:
     return _text_calendars(spark, folder).select("snapshot_id", F.posexplode(read["line"]).alias("pos", "line"))
 
 
-def event_time_titles(spark: SparkSession, folder: str) -> DataFrame:
+def split_time_title(spark: SparkSession, folder: str) -> DataFrame:
     """Every event line of the text calendars, cut into its time and its title."""
-    events = carry_calendar_context(spark, folder).withColumn("show", split_time_title(F.col("line")))
+    events = carry_calendar_context(spark, folder).withColumn("show", times.split_time_title(F.col("line")))
     return events.select("snapshot_id", "pos", "show.time", "show.title")
 
 
