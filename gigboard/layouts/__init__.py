@@ -1,12 +1,12 @@
 """Page designs, and how each one lists its shows."""
 
-from gigboard.layouts.base import Dates, Layout, day, event, single_show
+from gigboard.layouts.base import Dates, Layout, Layouts, day, event, single_show
 from gigboard.layouts.calendars import CALENDAR_CELLS, DAY_GROUPS, PARAGRAPH_TIMES, SHARED_ROOMS
 from gigboard.layouts.linked import LINKED_DETAILS, RANGE_CARDS
 from gigboard.layouts.lists import DOTTED_DATES, PAGED_LIST, TICKET_ROWS
 from gigboard.layouts.plain import JSON_FEED, TEXT_CALENDAR
 
-BUILT_IN: dict[str, Layout] = {
+BUILT_IN: Layouts = {
     "calendar_cells": CALENDAR_CELLS,
     "paged_list": PAGED_LIST,
     "text_calendar": TEXT_CALENDAR,
@@ -20,4 +20,4 @@ BUILT_IN: dict[str, Layout] = {
     "linked_details": LINKED_DETAILS,
 }
 
-__all__ = ["BUILT_IN", "Dates", "Layout", "day", "event", "single_show"]
+__all__ = ["BUILT_IN", "Dates", "Layout", "Layouts", "day", "event", "single_show"]

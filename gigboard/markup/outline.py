@@ -7,10 +7,13 @@ Nothing else closes an element before the page ends, and no element is implied.
 import html
 import re
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Mapping
 
 PAGE = -1
 
+_MAX_VERDICTS = 4_096
+
 # The elements of HTML that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -33,6 +36,10 @@ def _decode(text: str) -> str:
     return html.unescape(_OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
+def _read_attributes(written: str) -> dict[str, str]:
+    return {name.lower(): _decode("".join(value)) for name, *value in _ATTRIBUTE.findall(written)}
+
+
 class Match:
     """Which elements to take: those with any of `tags` (or any tag at all) that meet every condition.
 
@@ -51,13 +58,21 @@ class Match:
         self.has_class = has_class
         self.equals = {name.lower(): value for name, value in (equals or {}).items()}
         self.contains = {name.lower(): part for name, part in (contains or {}).items()}
-
-    def accepts(self, attributes: Mapping[str, str]) -> bool:
-        return (
-            (self.has_class is None or self.has_class in attributes.get("class", "").split())
-            and all(attributes.get(name) == value for name, value in self.equals.items())
-            and all(name in attributes and part in attributes[name] for name, part in self.contains.items())
-        )
+        self._verdicts: dict[str, bool] = {}
+
+    def accepts(self, written: str) -> bool:
+        """Whether attributes as written meet the conditions. Pages repeat them, so verdicts are remembered."""
+        verdict = self._verdicts.get(written)
+        if verdict is None:
+            if len(self._verdicts) == _MAX_VERDICTS:
+                self._verdicts.clear()
+            attributes = _read_attributes(written)
+            verdict = self._verdicts[written] = (
+                (self.has_class is None or self.has_class in attributes.get("class", "").split())
+                and all(attributes.get(name) == value for name, value in self.equals.items())
+                and all(name in attributes and part in attributes[name] for name, part in self.contains.items())
+            )
+        return verdict
 
 
 class Outline:
@@ -65,59 +80,59 @@ class Outline:
 
     def __init__(self, body: str):
         pieces = _MARKUP.split(body)
-        self._texts, self._attribute_texts = pieces[0::4], pieces[3::4]
-        self._attributes: dict[str, dict[str, str]] = {}
+        self._texts, self._names, self._written = pieces[0::4], pieces[1::4], pieces[3::4]
         self._matches: dict[Match, list[int]] = {}
-        self._ends: dict[int, int] = {}
-        self.tags: dict[int, str] = {}
-        self.parents: dict[int, int] = {}
+        # Both lists have an extra last entry, which `PAGE` indexes.
+        self.parents = parents = [PAGE] * len(self._texts)
+        self._ends = ends = [len(self._names)] * len(self._texts)
+        self._by_tag = by_tag = defaultdict(list)
 
-        tags, parents, ends = self.tags, self.parents, self._ends
-        innermost, n_open = PAGE, {}
-        for number, name in enumerate(pieces[1::4]):
+        innermost, open_by_tag = PAGE, defaultdict(list)
+        for number, name in enumerate(self._names):
             if name is None:
                 continue
             name = name.lower()
             if name[0] != "/":
-                tags[number], parents[number] = name, innermost
+                parents[number] = innermost
+                by_tag[name].append(number)
                 if name in _VOID_TAGS:
                     ends[number] = number
                 else:
-                    innermost, n_open[name] = number, n_open.get(name, 0) + 1
-            elif n_open.get(name := name[1:]):
-                closed = None
-                while closed != name:
-                    closed, ends[innermost] = tags[innermost], number
-                    n_open[closed] -= 1
-                    innermost = parents[innermost]
+                    open_by_tag[name].append(innermost := number)
+            elif candidates := open_by_tag.get(name[1:]):
+                closing = candidates.pop()
+                while innermost != closing:
+                    open_by_tag[self.tag(innermost)].pop()
+                    ends[innermost], innermost = number, parents[innermost]
+                ends[closing], innermost = number, parents[closing]
 
-    def _end(self, element: int) -> int:
-        return self._ends.get(element, len(self._texts))
+    def tag(self, element: int) -> str | None:
+        return self._names[element].lower() if element != PAGE else None
 
     def text(self, element: int) -> str:
         """All text inside the element, untrimmed, with entities decoded."""
-        return "".join(map(_decode, self._texts[element + 1 : self._end(element) + 1]))
+        pieces = self._texts[element + 1 : self._ends[element] + 1]
+        text = "".join(pieces)
+        return "".join(map(_decode, pieces)) if "&" in text else text
 
     def attributes(self, element: int) -> dict[str, str]:
         """The element's attributes. One without a value is empty; of two with one name the last counts."""
-        return self._read_attributes(self._attribute_texts[element]) if element != PAGE else {}
-
-    def _read_attributes(self, written: str) -> dict[str, str]:
-        if written not in self._attributes:
-            found = _ATTRIBUTE.findall(written)
-            self._attributes[written] = {name.lower(): _decode("".join(value)) for name, *value in found}
-        return self._attributes[written]
+        return _read_attributes(self._written[element]) if element != PAGE else {}
 
     def find(self, match: Match, within: int) -> list[int]:
         """The matching elements at any depth inside `within`, in document order."""
         found = self._matches.get(match)
         if found is None:
-            written = self._attribute_texts
-            named = [element for element, tag in self.tags.items() if tag in match.tags or not match.tags]
-            accepted = {text for text in {written[e] for e in named} if match.accepts(self._read_attributes(text))}
-            found = self._matches[match] = [element for element in named if written[element] in accepted]
-        return found[bisect_right(found, within) : bisect_left(found, self._end(within))]
+            named = (element for tag in match.tags or self._by_tag for element in self._by_tag.get(tag, ()))
+            found = self._matches[match] = sorted(e for e in named if match.accepts(self._written[e]))
+        return found[bisect_right(found, within) : bisect_left(found, self._ends[within])]
 
     def children(self, element: int) -> list[int]:
         """The elements directly inside `element`."""
-        return [child for child in range(element + 1, self._end(element)) if self.parents.get(child) == element]
+        found, number = [], element + 1
+        while number < self._ends[element]:
+            if (self._names[number] or "/")[0] != "/":
+                found.append(number)
+                number = self._ends[number]
+            number += 1
+        return found

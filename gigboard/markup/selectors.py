@@ -33,7 +33,7 @@ class Tag(Selector):
     """The element's lower-case name."""
 
     def read(self, page: Outline, element: int) -> str | None:
-        return page.tags.get(element)
+        return page.tag(element)
 
 
 @dataclass(frozen=True)
@@ -152,5 +152,5 @@ class Ancestor(Selector):
 
     def read(self, page: Outline, element: int) -> object:
         for _ in range(self.levels):
-            element = page.parents.get(element, PAGE)
+            element = page.parents[element]
         return self.value.read(page, element) if element != PAGE else None

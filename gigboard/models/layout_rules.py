@@ -11,9 +11,10 @@ from gigboard.functions.arrays import bind, non_empty, once
 from gigboard.functions.dates import SHORT_MONTHS, complete_year, date_parts
 from gigboard.functions.text import fold_title, strip_text
 from gigboard.functions.times import clock_minute, range_start_only
-from gigboard.layouts import BUILT_IN
+from gigboard.layouts import BUILT_IN, Layouts
 from gigboard.markup import Ancestor, Attribute, Attributes, Each, Fields, Lineage, Match, Tag, Text, is_html
-from gigboard.operators.extraction import Layouts, extract_listings
+from gigboard.markup.outline import PAGE
+from gigboard.operators.extraction import extract_listings
 from gigboard.operators.pages import page_records
 from gigboard.operators.runs import SOURCE_RUN, ok_runs, with_registry
 from gigboard.reports.crawl import CRAWL, layout_drift
@@ -32,41 +33,38 @@ _ELEMENTS = Each(
 )
 _FIELD = [*CRAWL, "field"]
 _PAGE = [*CRAWL, "snapshot_id"]
+_RULE_SET = [*CRAWL, "title_rule", "date_rule", "time_rule"]
 
 
 class LayoutRepair:
     """The rules learnt for every redesign that broke a feed's extraction, and the shows that they find.
 
-    A rule must score at least `min_score`, the harmonic mean of its precision and recall on the known values.
+    Each field's rules are first scored on their own. A rule can match all known times and still hand them to the
+    wrong shows, so the best `shortlist` of each field are then tried together and judged by whole shows.
     """
 
-    def __init__(self, snapshots: DataFrame, sources: DataFrame, layouts: Layouts = BUILT_IN, min_score: float = 0.3):
-        self._known = materialize(_shows_before_redesigns(snapshots, sources, layouts))
-        pages = current_pages(snapshots.join(self._known, CRAWL, "left_semi")).where(is_html(F.col("body")))
-        readings = materialize(_readings(pages.select(*_PAGE, "body")))
-        self._rules = materialize(_best_rules(readings, _known_values(self._known), min_score))
-        chosen = _with_rules(readings).join(self._rules, [*_FIELD, "rule"], "left_semi")
-        self._shows = materialize(_assemble(chosen))
+    def __init__(self, snapshots: DataFrame, sources: DataFrame, layouts: Layouts = BUILT_IN, shortlist: int = 4):
+        known = materialize(_shows_before_redesigns(snapshots, sources, layouts))
+        pages = current_pages(snapshots.join(known, CRAWL, "left_semi")).where(is_html(F.col("body")))
+        readings = _with_rules(materialize(_readings(pages.select(*_PAGE, "body"))))
+        self._candidates = materialize(_rank_rules(readings, _known_values(known)).where(F.col("rank") <= shortlist))
+        self._found = materialize(_assemble(readings.join(self._candidates, [*_FIELD, "narrowness", "rule"])))
+        self._chosen = _best_rule_sets(self._found, known)
 
     def shows(self) -> DataFrame:
         """The shows that the learnt rules find on the redesigned pages, new ones included."""
-        return self._shows
+        return self._found.join(self._chosen, _RULE_SET, "left_semi").select(*_PAGE, "date", "start_minute", "title")
 
     def rules(self) -> DataFrame:
         """One row per feed, run and field: where the field now stands, how it is read and how well that works.
 
-        A null part of a rule is no condition; a null `attribute` means the element's text. `shows_recovered` is
-        the share of known shows that the feed's rules give back whole, with the right date and time.
+        A null parent or `child_no` is no condition, and a null `attribute` means the element's text.
+        `shows_recovered` is the share of the `n_known` shows that the feed's three rules give back whole.
         """
-        show = [*CRAWL, "date", "start_minute", fold_title(F.col("title")).alias("title")]
-        known, found = self._known.select(*show).distinct(), self._shows.select(*show).distinct()
-        recovered = (
-            known.join(found.withColumn("found", F.lit(True)), known.columns, "left")
-            .groupBy(*CRAWL)
-            .agg(F.count("*").alias("n_known"), (F.count("found") / F.count("*")).alias("shows_recovered"))
-        )
-        return self._rules.join(recovered, CRAWL).select(
-            *_FIELD, "rule.*", "n_hits", "precision", "recall", "n_known", "shows_recovered"
+        rank = F.create_map(*(part for name in ("title", "date", "time") for part in (F.lit(name), f"{name}_rule")))
+        chosen = self._chosen.select("*", F.explode(rank).alias("field", "rank"))
+        return self._candidates.join(chosen, [*_FIELD, "rank"]).select(
+            *_FIELD, "rule.*", "precision", "recall", "n_known", "shows_recovered"
         )
 
 
@@ -91,9 +89,11 @@ def _shows_before_redesigns(snapshots: DataFrame, sources: DataFrame, layouts: L
 
 
 def _known_values(shows: DataFrame) -> DataFrame:
+    """The values that a page should hold. It may write a title or a date once, but a time for every set."""
     values = {"title": fold_title(F.col("title")), "date": F.col("date"), "time": F.col("start_minute")}
     texts = shows.select(*CRAWL, *(value.cast("string").alias(name) for name, value in values.items()))
-    return texts.unpivot(CRAWL, list(values), "field", "value").distinct()
+    expected = F.when(F.col("field") == "time", F.count("*")).otherwise(1).alias("expected")
+    return texts.unpivot(CRAWL, list(values), "field", "value").groupBy(*_FIELD, "value").agg(expected)
 
 
 def _readings(pages: DataFrame) -> DataFrame:
@@ -156,51 +156,98 @@ def _with_rules(readings: DataFrame) -> DataFrame:
     return readings.select("*", F.posexplode(F.array(*map(rule, range(3)))).alias("narrowness", "rule"))
 
 
-def _best_rules(readings: DataFrame, known: DataFrame, min_score: float) -> DataFrame:
-    """The best rule per field. A container reads the same times as its contents, so long texts count against it."""
-    hit = F.when(F.col("is_known"), F.col("value"))
-    rules = (
-        _with_rules(readings.withColumn("value", F.explode("values")))
-        .join(known.withColumn("is_known", F.lit(True)), [*_FIELD, "value"], "left")
-        .groupBy(*_FIELD, "narrowness", "rule")
+def _rank_rules(readings: DataFrame, known: DataFrame) -> DataFrame:
+    """Each field's rules that find any known value, with their `rank`.
+
+    Of rules that match the same elements only the widest is kept. Recall outweighs precision, because a value
+    that is not known may simply be new. A container reads the same times as its contents, so long texts count
+    slightly against a rule.
+    """
+    rule = [*_FIELD, "narrowness", "rule"]
+    equivalent = Window.partitionBy(*_FIELD, "matches").orderBy("narrowness", "rule")
+    merit = F.expr("5 * precision * recall / (4 * precision + recall) - 0.02 * log(length)")
+    return (
+        readings.select("*", F.posexplode("values").alias("value_no", "value"))
+        .groupBy(*rule, "value")
         .agg(
-            F.count(hit).alias("n_hits"),
-            (F.count(hit) / F.count("*")).alias("precision"),
-            F.count_distinct(hit).alias("n_found"),
+            F.count("*").alias("n"),
             F.avg(F.length("written")).alias("length"),
+            F.bit_xor(F.xxhash64("snapshot_id", "lineage", "value_no", "value")).alias("matches"),
         )
-        .where("n_hits > 0")
-        .join(known.groupBy(*_FIELD).count(), _FIELD)
-        .withColumn("recall", F.col("n_found") / F.col("count"))
-        .withColumn("score", F.expr("2 * precision * recall / (precision + recall)"))
-        .where(F.col("score") >= min_score)
+        .join(known, [*_FIELD, "value"], "left")
+        .groupBy(*rule)
+        .agg(
+            F.expr("sum(n) FILTER (WHERE expected IS NOT NULL) / sum(n)").alias("precision"),
+            F.expr("sum(least(n, expected)) FILTER (WHERE expected IS NOT NULL)").alias("n_found"),
+            F.avg("length").alias("length"),
+            F.bit_xor("matches").alias("matches"),
+        )
+        .where("n_found > 0")
+        .withColumn("rank", F.row_number().over(equivalent))
+        .where("rank = 1")
+        .join(known.groupBy(*_FIELD).agg(F.sum("expected").alias("n_expected")), _FIELD)
+        .withColumn("recall", F.col("n_found") / F.col("n_expected"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy(*_FIELD).orderBy(merit.desc(), "narrowness", "rule")))
     )
-    merit = F.col("score") - 0.02 * F.log("length") - 0.01 * F.col("narrowness")
-    best_first = Window.partitionBy(*_FIELD).orderBy(merit.desc(), "rule")
-    return rules.withColumn("rank", F.row_number().over(best_first)).where("rank = 1")
 
 
 def _assemble(found: DataFrame) -> DataFrame:
-    """Give each title the date and the times that share the innermost ancestor with it, the first if several do."""
-    climbed = found.withColumn("element", F.col("lineage")[0]).withColumn("ancestor", F.explode(F.array_append("lineage", -1)))
+    """The shows under every combination of a title, a date and a time rule.
 
-    def first_below(field: str) -> Column:
-        return F.min(F.when(F.col("field") == field, F.struct("element", "values")))["values"].alias(f"{field}s")
+    A title takes the date and the times that share the innermost ancestor with it, the first if several do.
+    """
+    climbed = found.withColumn("element", F.col("lineage")[0])
+    climbed = climbed.withColumn("ancestor", F.explode(F.array_append("lineage", PAGE)))
+    first_below = (
+        climbed.where("field != 'title'")
+        .groupBy(*_PAGE, "ancestor", "field", "rank")
+        .agg(F.min_by("values", "element").alias("values"))
+    )
 
-    def innermost(values: str) -> Column:
-        return F.max(F.when(F.col(values).isNotNull(), F.struct("ancestor", values)))[values].alias(values)
+    def offers(field: str) -> Column:
+        return F.collect_list(F.when(F.col("field") == field, F.struct("rank", "values"))).alias(field)
 
-    below = climbed.where("field != 'title'").groupBy(*_PAGE, "ancestor").agg(first_below("date"), first_below("time"))
+    title = [*_PAGE, "element", "title_rule", "title"]
     return (
         climbed.where("field = 'title'")
-        .join(below, [*_PAGE, "ancestor"])
-        .groupBy(*_PAGE, "element", "written")
-        .agg(innermost("dates"), innermost("times"))
-        .where("dates IS NOT NULL")
+        .withColumns({"title_rule": F.col("rank"), "title": strip_text(F.col("written"))})
+        .select(*title, "ancestor")
+        .join(first_below, [*_PAGE, "ancestor"])
+        .groupBy(*title, "field", "rank")
+        .agg(F.max_by("values", "ancestor").alias("values"))
+        .groupBy(*title)
+        .agg(offers("date"), offers("time"))
+        .select("*", F.inline("date").alias("date_rule", "dates"))
+        .select("*", F.inline("time").alias("time_rule", "times"))
         .select(
-            *_PAGE,
-            F.col("dates")[0].cast("date").alias("date"),
-            F.explode(F.array_distinct("times").cast("array<int>")).alias("start_minute"),
-            strip_text(F.col("written")).alias("title"),
+            *title,
+            "date_rule",
+            "time_rule",
+            F.col("dates")[0].try_cast("date").alias("date"),
+            F.explode(F.array_distinct("times").try_cast("array<int>")).alias("start_minute"),
+        )
+    )
+
+
+def _best_rule_sets(found: DataFrame, known: DataFrame) -> DataFrame:
+    """Per feed and run, the rules that recover most known shows, and of those invent fewest on known dates."""
+    show = ["date", "start_minute", fold_title(F.col("title")).alias("title")]
+    known = known.select(*CRAWL, *show).distinct()
+    extent = known.groupBy(*CRAWL).agg(F.count("*").alias("n_known"), F.collect_set("date").alias("known_dates"))
+    invented = F.col("is_known").isNull() & F.array_contains("known_dates", F.col("date"))
+    best_first = Window.partitionBy(*CRAWL).orderBy(F.desc("n_recovered"), "n_invented", F.desc("n_found"), *_RULE_SET)
+    return (
+        found.select(*_RULE_SET, *show)
+        .distinct()
+        .join(known.withColumn("is_known", F.lit(True)), known.columns, "left")
+        .join(extent, CRAWL)
+        .groupBy(*_RULE_SET, "n_known")
+        .agg(
+            F.count("is_known").alias("n_recovered"),
+            F.count_if(invented).alias("n_invented"),
+            F.count("*").alias("n_found"),
         )
+        .withColumn("place", F.row_number().over(best_first))
+        .where("place = 1 AND n_recovered > 0")
+        .select(*_RULE_SET, "n_known", (F.col("n_recovered") / F.col("n_known")).alias("shows_recovered"))
     )

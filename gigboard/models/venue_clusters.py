@@ -18,9 +18,13 @@ def venue_time_clusters(listings: DataFrame, clusters: int = 6, seed: int = 1) -
         .select("source", "date", "start_minute")
         .distinct()
         .groupBy("source")
-        .agg(F.count("*").alias("n_sets"), array_to_vector(shares).alias("features"))
+        .agg(F.count("*").alias("n_sets"), shares.alias("shares"))
     )
-    if profiles.isEmpty():
-        return profiles.select("source", "n_sets", F.lit(0).alias("cluster"))
-    model = KMeans(k=clusters, seed=seed, maxIter=40, predictionCol="cluster").fit(profiles)
-    return model.transform(profiles).select("source", "n_sets", "cluster")
+    examples = [row.shares for row in profiles.select("shares").distinct().limit(clusters + 1).collect()]
+    if len(examples) <= clusters:
+        own_cluster = F.array_position(F.lit(sorted(examples)).cast("array<array<double>>"), F.col("shares")) - 1
+        return profiles.select("source", "n_sets", own_cluster.cast("int").alias("cluster"))
+
+    points = profiles.withColumn("features", array_to_vector(F.col("shares")))
+    model = KMeans(k=clusters, seed=seed, maxIter=40, predictionCol="cluster").fit(points)
+    return model.transform(points).select("source", "n_sets", "cluster")

@@ -5,25 +5,18 @@ and hands the shows to their sources. Only the first step touches page bodies, s
 fetch and repeat just the second when a run grows.
 """
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigboard import schemas
-from gigboard.functions.arrays import bind, first_position, has_null, once
-from gigboard.functions.dates import complete_year, date_parts, rolled_year
-from gigboard.functions.times import clock_minute, time_label
-from gigboard.layouts import BUILT_IN, Dates, Layout
-from gigboard.markup import select_markup
+from gigboard.functions.times import time_label
+from gigboard.layouts import BUILT_IN, Layouts
+from gigboard.layouts.reader import page_reader
 from gigboard.operators.runs import enabled
-from gigboard.sources.snapshots import among_first_pages, current_pages
+from gigboard.sources.snapshots import current_pages
 from gigboard.workspace import materialize
 
-Layouts = Mapping[str, Layout]
-
 _PAGE = ["feed", "layout", "as_of", "snapshot_id"]
-_FETCH = [*_PAGE, "url", "role"]
 
 
 def extract_listings(snapshots: DataFrame, sources: DataFrame, layouts: Layouts = BUILT_IN) -> DataFrame:
@@ -42,11 +35,7 @@ def read_pages(snapshots: DataFrame, sources: DataFrame, layouts: Layouts = BUIL
     A page that its layout does not read has none of the three, but still supersedes earlier fetches.
     """
     routes = _served(sources, layouts).select("feed", "layout").distinct()
-    pages = current_pages(snapshots.join(routes, "feed"), "layout").withColumn("holds", _what_page_holds(layouts))
-    pages = _lift_content(pages, layouts)
-    pages = pages.withColumn("days", once(_with_dates(F.col("days"), layouts)))
-    pages = pages.withColumn("shows", once(_shows(F.col("days")))).withColumn("error", _page_error(layouts))
-    return pages.select(*_FETCH, F.when(F.col("error").isNull(), F.col("shows")).alias("shows"), "links", "error")
+    return page_reader(layouts).read(current_pages(snapshots.join(routes, "feed"), "layout"))
 
 
 def assemble_listings(pages: DataFrame, sources: DataFrame, layouts: Layouts = BUILT_IN) -> DataFrame:
@@ -75,116 +64,6 @@ def _follows_links(layouts: Layouts) -> bool:
     return any(layout.links for layout in layouts.values())
 
 
-def _layout_is(layouts: Layouts, condition: Callable[[Layout], object]) -> Column:
-    names = [name for name, layout in layouts.items() if condition(layout)]
-    return F.col("layout").isin(*names) if names else F.lit(False)
-
-
-def _by_layout(values: Mapping[str, Column], otherwise: Column | None = None) -> Column:
-    """The value that belongs to each row's layout."""
-    cases = [F.when(F.col("layout") == name, value) for name, value in values.items()]
-    return F.coalesce(*cases, *([] if otherwise is None else [otherwise]))
-
-
-def _what_page_holds(layouts: Layouts) -> Column:
-    """`shows`, `links`, or null for a page that its layout does not read."""
-    paged = {
-        name: among_first_pages(layout.max_page).eqNullSafe(True) for name, layout in layouts.items() if layout.max_page
-    }
-    counted_listing = (F.col("role") == "listing") & _by_layout(paged, otherwise=F.lit(True))
-    linked = _layout_is(layouts, lambda layout: layout.links)
-    return (
-        F.when(counted_listing & linked, "links")
-        .when(counted_listing, "shows")
-        .when((F.col("role") == "detail") & linked, "shows")
-    )
-
-
-def _lift_content(pages: DataFrame, layouts: Layouts) -> DataFrame:
-    """Replace each body by the raw `days` or `links` that its layout finds in it."""
-    holds_shows, holds_links = F.col("holds") == "shows", F.col("holds") == "links"
-    selectors, content_of, links_of = {}, {}, {}
-    for number, (name, layout) in enumerate(layouts.items()):
-        if layout.markup:
-            content_of[name] = f"content_{number}"
-            selectors[content_of[name]] = layout.markup
-        if layout.links:
-            links_of[name] = f"links_{number}"
-            selectors[links_of[name]] = layout.links
-
-    def chosen(column_of: dict[str, str]) -> Column:
-        return _by_layout({name: F.lit(column) for name, column in column_of.items()}, F.lit(None).cast("string"))
-
-    choice = F.when(holds_shows, chosen(content_of)).when(holds_links, chosen(links_of))
-    pages = pages.withColumn("choice", choice).select(
-        *_FETCH,
-        "holds",
-        "choice",
-        F.col("body").isNotNull().alias("fetched"),
-        F.when(F.col("choice").isNotNull(), F.col("body")).alias("markup"),
-        F.when(holds_shows & F.col("choice").isNull(), F.col("body")).alias("text"),
-    )
-    if selectors:
-        pages = select_markup(pages, selectors, body="markup", choice=F.col("choice"))
-    days = _by_layout({name: layout.days(F.col(content_of.get(name, "text"))) for name, layout in layouts.items()})
-    links = _by_layout({name: F.col(column) for name, column in links_of.items()}, F.lit(None).cast(schemas.TEXTS))
-    return pages.select(*_FETCH, "holds", "fetched", once(F.when(holds_shows, days)).alias("days"), links.alias("links"))
-
-
-def _with_dates(days: Column, layouts: Layouts) -> Column:
-    """Add its `date` to every day; null if the text is not a real day in the layout's style."""
-    needs_year = _layout_is(layouts, lambda layout: layout.dates is Dates.WITH_YEAR)
-    rolls_over = _layout_is(layouts, lambda layout: layout.dates is Dates.ROLLING_OVER_AT_JANUARY)
-
-    def complete(written: Column, first_january: Column) -> Column:
-        def dated(parts: Column, position: Column) -> Column:
-            year = rolled_year(F.col("as_of"), rolls_over & (position >= first_january))
-            date = F.when(parts["year"].isNotNull() == needs_year, complete_year(parts, year))
-            return days[position].withField("date", date)
-
-        return F.transform(written, dated)
-
-    def find_january(written: Column) -> Column:
-        first_january = first_position(F.transform(written, lambda parts: parts["month"] == 1))
-        return bind(first_january, lambda position: complete(written, position))
-
-    return bind(F.transform(days["date_text"], date_parts), find_january)
-
-
-def _shows(days: Column) -> Column:
-    """`array<struct<date, start_minute, title, club>>`, one per set. A null list at any level makes it null."""
-
-    def of_day(day: Column) -> Column:
-        def of_event(event: Column) -> Column:
-            def of_time(text: Column) -> Column:
-                return F.struct(
-                    day["date"].alias("date"),
-                    clock_minute(text).alias("start_minute"),
-                    event["title"].alias("title"),
-                    event["club"].alias("club"),
-                )
-
-            return F.transform(event["times"], of_time)
-
-        return F.flatten(F.transform(day["events"], of_event))
-
-    return F.flatten(F.transform(days, of_day))
-
-
-def _page_error(layouts: Layouts) -> Column:
-    bad_empty_day = _layout_is(layouts, lambda layout: layout.checks_empty_days) & has_null(F.col("days.date"))
-    in_shows = (
-        F.when(has_null(F.col("days.date_text")) | has_null(F.col("shows.title")), "missing field")
-        .when(has_null(F.col("shows.date")) | bad_empty_day, "bad date")
-        .when(has_null(F.col("shows.start_minute")), "bad time")
-    )
-    return (
-        F.when(F.col("holds").isNotNull() & ~F.col("fetched"), "fetch failed")
-        .when((F.col("holds") == "links") & F.col("links").isNull(), "missing field")
-        .when(F.col("holds") == "shows", in_shows)
-    )
-
-
 def _shows_behind_links(pages: DataFrame) -> DataFrame:
     """Every index page with the shows of its detail pages, or the first fault among them.
 

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gigboard import schemas
-from gigboard.layouts import BUILT_IN
-from gigboard.operators.extraction import Layouts, assemble_listings, read_pages
+from gigboard.layouts import BUILT_IN, Layouts
+from gigboard.operators.extraction import assemble_listings, read_pages
 from gigboard.sources.store import StoredTable
 from gigboard.sources.tables import read_table, run_keys
 from gigboard.workspace import materialize

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigboard import schemas
-from gigboard.layouts import BUILT_IN
-from gigboard.operators.extraction import Layouts, extract_listings
+from gigboard.layouts import BUILT_IN, Layouts
+from gigboard.operators.extraction import extract_listings
 from gigboard.operators.grid import MAX_ROWS, SlotOrder, build_schedules, nonempty_sources, schedule_rows
 from gigboard.operators.runs import source_run_report
 from gigboard.plans.publish import write_schedule_pages

@@ -4,8 +4,34 @@ Jobs that write do so in a new folder below `spark.checkpoint.dir`. Where SQL ca
 in DuckDB's dialect and independently of the Spark code; the tests compare the two.
 """
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of this package's modules, by name."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def find(name: str) -> Query:
+    known = all_queries()
+    if name not in known:
+        raise ValueError(f"There is no query {name!r}. Choose from: {', '.join(sorted(known))}")
+    return known[name]
+
 
 def stated_sql(name: str) -> str:
     """The SQL for a query, over views named after the input tables."""

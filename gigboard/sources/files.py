@@ -2,10 +2,11 @@
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigboard.session import apply_defaults
@@ -32,6 +33,12 @@ def file_names(spark: SparkSession, folder: str, pattern: str = "*") -> set[str]
     return {status.getPath().getName() for status in matching}
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything below a folder."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
 def write_note(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small JSON file."""
     file_system, located = _locate(spark, path)
@@ -79,16 +86,18 @@ def write_text_files(files: DataFrame, folder: str) -> None:
     scheme = {"s3a": "s3"}.get(uri.getScheme(), uri.getScheme())
     root, path = f"{scheme}://{uri.getRawAuthority() or ''}/", uri.getPath()
 
-    def write(rows: Iterable[Row]) -> None:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, base = FileSystem.from_uri(root)
         place = base.rstrip("/") + path
-        for name, text in rows:
-            draft = f"{place}/.{uuid.uuid4().hex}"
-            with target.open_output_stream(draft) as stream:
-                stream.write(text.encode())
-            target.move(draft, f"{place}/{name}")
-
-    files.select("name", "text").foreachPartition(write)
+        for batch in batches:
+            for name, text in zip(*batch.columns):
+                draft = f"{place}/.{uuid.uuid4().hex}"
+                with target.open_output_stream(draft) as stream:
+                    stream.write(text.as_buffer())
+                target.move(draft, f"{place}/{name}")
+            yield batch.select(["name"])
+
+    files.select("name", "text").mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
 def city_file_name(city: Column, extension: str) -> Column:

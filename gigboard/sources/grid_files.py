@@ -12,6 +12,7 @@ from gigboard.functions.csv_text import csv_line, csv_records, ends_inside_quote
 from gigboard.functions.dates import iso_date
 from gigboard.sources.files import city_file_name, city_of_file, exists, read_text_files, write_text_files
 from gigboard.sources.store import empty_table
+from gigboard.sources.tables import read_table
 
 # The key columns of a file, and what stands in a cell without a show.
 DATE_FIELD, TIME_FIELD = "date", "start_time"
@@ -45,6 +46,12 @@ def read_grid_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """Published files from a table of them, if `path` ends in `.parquet`, or else from a folder of CSV files."""
+    is_table = path.rstrip("/").endswith(".parquet")
+    return read_table(spark, path, schemas.GRID_FILES) if is_table else read_grid_folder(spark, path)
+
+
 def newest_files(files: DataFrame) -> DataFrame:
     """Each city's most recently published file, readable or not."""
     newest_first = Window.partitionBy("city").orderBy(F.desc("published_at"), F.desc("file_id"))

@@ -17,10 +17,11 @@ PAGE_KEY = ["feed", "as_of", "url"]
 def current_pages(fetches: DataFrame, *also_by: str) -> DataFrame:
     """The latest fetch of each page of each run, once, whatever its body.
 
-    The key is one page, so a huge feed spreads over all tasks, and Spark keeps only the top row per key
-    before the shuffle, so copies of a page do not pile up in one.
+    Spark keeps only the top row per page before the shuffle, so copies do not pile up in one task. The key is a
+    single struct so that an earlier join by feed cannot stand in for this shuffle, which spreads a huge feed.
     """
-    latest_first = Window.partitionBy(*PAGE_KEY, *also_by).orderBy(F.desc("snapshot_id"))
+    page = F.struct(*PAGE_KEY, *also_by)
+    latest_first = Window.partitionBy(F.xxhash64(page), page).orderBy(F.desc("snapshot_id"))
     return fetches.withColumn("_rank", F.row_number().over(latest_first)).where("_rank = 1").drop("_rank")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from gigboard.session import apply_defaults, temporary_settings
+from gigboard.sources.files import stored_bytes
 from gigboard.sources.tables import read_table
 
 # State without a watermark only grows. RocksDB keeps it off the heap and checkpoints just each batch's changes.
@@ -18,6 +19,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _ROWS_PER_STATE_PARTITION = 100_000
+_ROOM_FOR_UNEVEN_FILES = 1.4
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,7 @@ class Arrivals:
     Attributes:
         folder: Where the files arrive.
         progress: A shared folder of the stream's own, from which it resumes.
-        files_per_batch: The most files in one batch.
+        bytes_per_batch: The most that one batch reads; a file larger than this is a batch of its own.
         interval: How often to look for files, like `1 minute`. Without it the stream ends once it has caught up.
         state_partitions: Into how many parts state is split, fixed at the first start. By default the
             session's number of shuffle partitions.
@@ -35,12 +37,12 @@ class Arrivals:
 
     folder: str
     progress: str
-    files_per_batch: int = 1_000
+    bytes_per_batch: int = 100 * 2**30
     interval: str | None = None
     state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        reader = apply_defaults(spark).readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        reader = apply_defaults(spark).readStream.schema(schema).option("maxBytesPerTrigger", self.bytes_per_batch)
         return reader.parquet(self.folder).select(*schema.names)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
@@ -62,14 +64,14 @@ def replay(spark: SparkSession, table: str, schema: StructType, work: str, batch
     and in order.
     """
     rows = read_table(spark, table, schema)
-    n_rows, n_files = rows.count(), len(rows.inputFiles())
-    if n_files < max(batches, 2):
+    n_rows = rows.count()
+    if len(rows.inputFiles()) <= batches:
         table = f"{work}/arrivals"
         rows.write.option("maxRecordsPerFile", math.ceil(n_rows / batches)).parquet(table)
-        n_files = len(read_table(spark, table, schema).inputFiles())
+    most_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return Arrivals(
         folder=table,
         progress=f"{work}/progress",
-        files_per_batch=max(1, min(math.ceil(n_files / batches), (n_files - 1) // max(1, batches - 1))),
-        state_partitions=min(n_rows // _ROWS_PER_STATE_PARTITION + 1, int(spark.conf.get("spark.sql.shuffle.partitions"))),
+        bytes_per_batch=math.ceil(stored_bytes(spark, table) / batches * _ROOM_FOR_UNEVEN_FILES),
+        state_partitions=min(n_rows // _ROWS_PER_STATE_PARTITION + 1, most_partitions),
     )

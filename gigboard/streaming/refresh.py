@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gigboard import schemas
-from gigboard.layouts import BUILT_IN
-from gigboard.operators.extraction import Layouts
+from gigboard.layouts import BUILT_IN, Layouts
 from gigboard.operators.grid import CITY_RUN, MAX_ROWS, build_schedules, nonempty_sources, schedule_rows
 from gigboard.operators.runs import enabled
 from gigboard.schemas import INT, TEXT, WALL_CLOCK, schema
