@@ -20,6 +20,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def sorted_list(value: Column | str) -> Column:
+    """An aggregate: the group's values that are not null, in ascending order."""
+    return F.sort_array(F.collect_list(value))
+
+
 def last_element(values: Column) -> Column:
     """The last element; null for an empty or null array."""
     return F.try_element_at(values, F.lit(-1))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 # All quantifiers are possessive: matching takes linear time and constant stack on files of any size.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)\r?\n"
-_WHOLE_FILE = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
+# A quote opens a quoted part only at the start of a field; anywhere else it is text.
+_AT_A_QUOTE = rf'(?<![^,\n]){_QUOTED}|(?<=[^,\n])"'
+_WHOLE_FILE = rf'\A(?:[^"]++|{_AT_A_QUOTE})*+\z'
+_RECORD = rf'\G((?:[^"\r\n]++|{_AT_A_QUOTE}|\r(?!\n))*+)\r?\n'
+_FIELD = f"((?:{_QUOTED})?+[^,]*+),"
 
 
 def ends_inside_quotes(text: Column) -> Column:
@@ -27,7 +29,8 @@ def csv_records(text: Column) -> Column:
         return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
     def fields(record: Column) -> Column:
-        return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), unquote)
+        written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+        return F.when(record.contains('"'), F.transform(written, unquote)).otherwise(F.split(record, ","))
 
     records = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(_RECORD), 1)
     return F.transform(F.array_remove(records, ""), fields)

@@ -60,6 +60,11 @@ class Match:
         self.contains = {name.lower(): part for name, part in (contains or {}).items()}
         self._verdicts: dict[str, bool] = {}
 
+    def may_occur(self, body: str) -> bool:
+        """False only if the page cannot have a match, which is far quicker to tell than parsing it."""
+        needed = [self.has_class or "", *self.equals.values(), *self.contains.values()]
+        return all(value in body or value in _decode(body) for value in needed)
+
     def accepts(self, written: str) -> bool:
         """Whether attributes as written meet the conditions. Pages repeat them, so verdicts are remembered."""
         verdict = self._verdicts.get(written)

@@ -18,6 +18,10 @@ class Selector(ABC):
     def data_type(self) -> DataType:
         return StringType()
 
+    def needs(self, body: str) -> bool:
+        """False only if reading this page would give the same as reading an empty one."""
+        return True
+
     @abstractmethod
     def read(self, page: Outline, element: int) -> object: ...
 
@@ -93,6 +97,9 @@ class Each(Selector):
     def data_type(self) -> DataType:
         return ArrayType(self.value.data_type())
 
+    def needs(self, body: str) -> bool:
+        return self.match.may_occur(body)
+
     def read(self, page: Outline, element: int) -> list:
         return [self.value.read(page, found) for found in page.find(self.match, element)]
 
@@ -121,6 +128,9 @@ class Nth(Selector):
     def data_type(self) -> DataType:
         return self.value.data_type()
 
+    def needs(self, body: str) -> bool:
+        return self.match.may_occur(body)
+
     def read(self, page: Outline, element: int) -> object:
         found = page.find(self.match, element)
         return self.value.read(page, found[self.index]) if -len(found) <= self.index < len(found) else None

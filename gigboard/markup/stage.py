@@ -33,20 +33,21 @@ def select_markup(
     """
     kept = [field for field in pages.schema if field.name != body]
     result = StructType(kept + [StructField(name, selector.data_type()) for name, selector in wanted.items()])
-    readers = [(name, selector, to_arrow_type(selector.data_type())) for name, selector in wanted.items()]
+    arrow_types = {name: to_arrow_type(selector.data_type()) for name, selector in wanted.items()}
     names, take_all = result.names, choice is None
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *columns, bodies, choices = batch.columns
-            values = {name: [None] * batch.num_rows for name, _, _ in readers}
+            values = {name: [None] * batch.num_rows for name in wanted}
             for row, (content, chosen) in enumerate(zip(bodies, choices.to_pylist())):
-                if content.is_valid:
-                    page = Outline(content.as_py().decode("utf-8", "replace"))
-                    for name, selector, _ in readers:
-                        if take_all or name == chosen:
-                            values[name][row] = selector.read(page, PAGE)
-            columns += [pa.array(values[name], arrow_type) for name, _, arrow_type in readers]
+                if content.is_valid and chosen is not None:
+                    text = content.as_py().decode("utf-8", "replace")
+                    applied = wanted if take_all else {chosen: wanted[chosen]}
+                    page = Outline(text if any(selector.needs(text) for selector in applied.values()) else "")
+                    for name, selector in applied.items():
+                        values[name][row] = selector.read(page, PAGE)
+            columns += [pa.array(values[name], arrow_types[name]) for name in wanted]
             yield pa.RecordBatch.from_arrays(columns, names)
 
     inputs = pages.select(

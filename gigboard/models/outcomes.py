@@ -8,6 +8,7 @@ from gigboard.functions.text import fold_title, is_act, title_after_hyphen
 from gigboard.models.training import split_by_feed, with_probability
 from gigboard.operators.runs import SHOW, SOURCE_RUN, is_good
 from gigboard.sources.json_feed import json_feed_scan
+from gigboard.sources.tables import all_runs, wall_clock
 from gigboard.workspace import materialize, stage
 
 # A source without history is taken to have withdrawn 1 of 100 shows; its own record soon outweighs that.
@@ -20,7 +21,8 @@ def withdrawal_risk(listings: DataFrame, test_runs: int = 5) -> DataFrame:
     The last `test_runs` runs are held out. A row's inputs are its weekday, its kind of billing, how far ahead it
     is, and how much its source had withdrawn in the runs before.
     """
-    outcomes = stage(_withdrawals(listings), "withdrawals")
+    features = {"weekday": F.dayname("date"), "billing": _billing(F.col("title")), "lead": _lead(F.col("date"))}
+    outcomes = stage(_withdrawals(listings).withColumns(features), "withdrawals")
     earlier = Window.partitionBy("source").orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1)
 
     def so_far(count: Column, prior: int) -> Column:
@@ -32,15 +34,8 @@ def withdrawal_risk(listings: DataFrame, test_runs: int = 5) -> DataFrame:
         .agg(F.count_if("withdrawn").alias("n_withdrawn"), F.count("*").alias("n_shows"))
         .select(*SOURCE_RUN, (F.rint(F.log(rate) * 5) / 5).alias("source_record"))
     )
-    first_test_run = listings.select("as_of").distinct().orderBy(F.desc("as_of")).limit(test_runs).agg(F.min("as_of"))
-    features = {
-        "weekday": F.dayname("date"),
-        "billing": _billing(F.col("title")),
-        "lead": _lead(F.col("date")),
-    }
-    rows = outcomes.join(records, SOURCE_RUN).withColumns(
-        {"split": F.when(F.col("as_of") >= first_test_run.scalar(), "test").otherwise("train"), **features}
-    )
+    held_out = F.col("as_of").isin(*map(wall_clock, all_runs(listings)[::-1][:test_runs]))
+    rows = outcomes.join(records, SOURCE_RUN).withColumn("split", F.when(held_out, "test").otherwise("train"))
     return with_probability(rows, "withdrawn", [*features, "source_record"], "risk").select(
         *SOURCE_RUN, "date", "start_minute", "title", "split", "withdrawn", "risk"
     )

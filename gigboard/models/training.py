@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gigboard.workspace import materialize
+from gigboard.workspace import stage
 
 
 def split_by_feed(rows: DataFrame, snapshots: DataFrame, label: Column, test_every: int) -> DataFrame:
@@ -24,16 +24,22 @@ def split_by_feed(rows: DataFrame, snapshots: DataFrame, label: Column, test_eve
 def with_probability(rows: DataFrame, outcome: str, features: Sequence[str], name: str) -> DataFrame:
     """Fit a logistic regression on the `train` rows and add every row's probability of `outcome` as `name`.
 
-    Text and boolean features are categories. Training rows with equal features become one weighted row, so with
-    coarse features the optimizer passes over a small table however many rows there are.
+    Features must not be null, and text features are categories. Rows with equal features become one weighted
+    case, so with coarse features the model is fitted on and applied to a small table, however many rows there are.
     """
-    label = F.col(outcome).cast("double").alias("label")
-    cases = materialize(rows.where(F.col("split") == "train").groupBy(*features, label).count())
-    seen = dict(cases.groupBy("label").sum("count").collect())
-    if len(seen) < 2:
-        return rows.withColumn(name, F.lit((seen.get(1.0, 0) + 1) / (sum(seen.values()) + 2)))
-
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**12)
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4)
-    scored = regression.fit(hasher.transform(cases)).transform(hasher.transform(rows))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+    in_train = F.col("split") == "train"
+    cases = stage(
+        rows.groupBy(*features).agg(
+            F.count_if(in_train & ~F.col(outcome)).alias("n_no"), F.count_if(in_train & F.col(outcome)).alias("n_yes")
+        ),
+        "cases",
+    )
+    n_no, n_yes = (total or 0 for total in cases.agg(F.sum("n_no"), F.sum("n_yes")).first())
+    if not (n_no and n_yes):
+        return rows.withColumn(name, F.lit((n_yes + 1) / (n_no + n_yes + 2)))
+
+    cases = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**12).transform(cases)
+    weighted = cases.select("features", F.posexplode(F.array("n_no", "n_yes")).alias("label", "weight"))
+    model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4).fit(weighted.where("weight > 0"))
+    scores = model.transform(cases).select(*features, vector_to_array(F.col("probability"))[1].alias(name))
+    return rows.join(scores, list(features))

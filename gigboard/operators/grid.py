@@ -1,9 +1,8 @@
-"""Lining up a city's clubs side by side on date and start time.
+"""Each city's schedule: its clubs side by side on date and start time, cut off, sorted and limited.
 
-A *slot* is a city, run, date and start time, and a *cell* is what one club lists in a slot. Aligning clubs
-means a full outer join of all of them, done here as one aggregation however many there are. Like that join,
-a slot with 2 and 3 listings has 6 rows. Combinations are numbered and computed from their number, so none
-is ever built only to be thrown away.
+A *slot* is a city, run, date and start time, and a *cell* is what one club lists in a slot. Lining clubs up is a
+full outer join of all of them, done here as one aggregation however many there are. As in that join, a slot with
+2 and 3 listings has 6 rows.
 """
 
 from collections.abc import Sequence
@@ -12,18 +11,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gigboard.functions.arrays import bind, integers, last_element, once
+from gigboard.functions.arrays import integers, once, sorted_list
+from gigboard.functions.cells import combination, one_per_column, product
 from gigboard.functions.dates import is_upcoming
 from gigboard.functions.text import strip_text
 from gigboard.functions.times import clock_minute, night_time
-from gigboard.operators.runs import (
-    SOURCE_RUN,
-    enabled,
-    good_listings,
-    is_good,
-    with_registry,
-    without_copies,
-)
+from gigboard.operators.runs import SOURCE_RUN, good_listings, is_good, with_registry, without_copies
 from gigboard.sources.grid_files import BLANK
 
 # A published schedule holds this many rows at most.
@@ -73,13 +66,19 @@ def fill_blanks(cells: Column) -> Column:
     return F.transform(cells, lambda cell: F.coalesce(cell, F.lit(BLANK)))
 
 
+def number_columns(members: DataFrame, schedule: Sequence[str]) -> DataFrame:
+    """Give the sources of each schedule their `column_no`, in the registry's order."""
+    in_order = Window.partitionBy(*schedule).orderBy("ordinal", "source")
+    return members.withColumn("column_no", F.row_number().over(in_order))
+
+
 def nonempty_sources(listings: DataFrame, sources: DataFrame) -> DataFrame:
     """The columns of every schedule: the enabled sources whose run is ok, numbered per city and run.
 
     A source with only past shows keeps its column, which is then `all_blank`.
     """
     runs = listings.groupBy(*SOURCE_RUN).agg(F.bool_and(is_good()).alias("ok"), F.max("date").alias("last_date"))
-    columns = _number_columns(with_registry(runs.where("ok"), sources, "city", "venue", "ordinal"), CITY_RUN)
+    columns = number_columns(with_registry(runs.where("ok"), sources, "city", "venue", "ordinal"), CITY_RUN)
     all_blank = ~is_upcoming(F.col("last_date"), F.col("as_of"))
     return columns.select(*CITY_RUN, "column_no", "source", "venue", all_blank.alias("all_blank"))
 
@@ -98,41 +97,18 @@ def build_schedules(
     first of the whole sorted join, yet no step holds more than `limit` titles per cell, slots per schedule or
     combinations per schedule, since nothing beyond those can come first.
     """
-    shows = upcoming_filter(listings).select(*CELL, "title").join(columns.select(*SOURCE_RUN, "city", "column_no"), SOURCE_RUN)
-    slots = first_slots(_leading_cells(shows, limit), limit, order)
-
-    earlier = Window.partitionBy(*CITY_RUN).orderBy("slot_no").rowsBetween(Window.unboundedPreceding, -1)
-    room = limit - F.coalesce(F.sum("size").over(earlier), F.lit(0))
-    combinations = (
-        slots.withColumn("size", F.least(_n_combinations(F.col("cells")), F.lit(limit)).cast("int"))
-        .withColumn("wanted", F.least("size", room))
-        .withColumn("number", F.explode(integers(F.lit(0), F.col("wanted") - 1)))
-        .withColumn("picked", once(_combination(F.col("cells"), F.col("number"))))
-    )
+    shows = upcoming_filter(listings).select(*CELL, "title")
+    shows = shows.join(columns.select(*SOURCE_RUN, "city", "column_no"), SOURCE_RUN)
+    found = _leading_combinations(first_slots(_leading_cells(shows, limit), limit, order), limit)
 
-    # Combinations are of distinct titles, which keeps them sorted. A title listed twice doubles its rows.
-    times_listed = F.zip_with(
-        "cells", "picked", lambda cell, pick: F.array_size(F.filter(cell["listed"], lambda t: t == pick["title"]))
-    )
-    copies = F.least(_product(times_listed), F.lit(limit)).cast("int")
-    found = combinations.groupBy(*CITY_RUN).agg(
-        F.sort_array(
-            F.collect_list(F.struct("slot_no", "number", "date", "start_time", "picked", copies.alias("copies")))
-        ).alias("combinations")
-    )
-
-    def as_rows(combination: Column) -> Column:
-        cells = fill_blanks(_one_per_column(combination["picked"], F.array_size("venues")))
-        row = F.struct(
-            combination["date"].alias("date"), combination["start_time"].alias("start_time"), cells.alias("cells")
-        )
-        return F.array_repeat(row, combination["copies"])
+    def as_rows(found: Column) -> Column:
+        cells = one_per_column(found["filled"], F.array_size("venues"), BLANK)
+        row = F.struct(found["date"].alias("date"), found["start_time"].alias("start_time"), cells.alias("cells"))
+        return F.array_repeat(row, found["copies"])
 
-    rows = F.slice(F.flatten(F.transform("combinations", as_rows)), 1, limit)
-    headers = columns.groupBy(*CITY_RUN).agg(
-        F.sort_array(F.collect_list(F.struct("column_no", "venue")))["venue"].alias("venues")
-    )
-    return headers.join(found, CITY_RUN, "left").select(*CITY_RUN, "venues", F.coalesce(rows, F.array()).alias("rows"))
+    rows = F.coalesce(F.slice(F.flatten(F.transform("combinations", as_rows)), 1, limit), F.array())
+    headers = columns.groupBy(*CITY_RUN).agg(sorted_list(F.struct("column_no", "venue"))["venue"].alias("venues"))
+    return headers.join(found, CITY_RUN, "left").select(*CITY_RUN, "venues", rows.alias("rows"))
 
 
 def schedule_rows(schedules: DataFrame) -> DataFrame:
@@ -143,150 +119,50 @@ def schedule_rows(schedules: DataFrame) -> DataFrame:
     )
 
 
-def outer_align(listings: DataFrame, sources: DataFrame, chunk_size: int = 1_000) -> DataFrame:
-    """Every combination of every slot's good listings, with a cell for each enabled source of the city.
+def gather_cells(*clash_fields: str | Column) -> list[Column]:
+    """Aggregates over a slot's cells, each with its titles `listed`.
 
-    A cell with more than `chunk_size` listings is cut into chunks and its slot into one block per combination
-    of chunks, so no task gathers a whole hot cell. Blocks are then dealt out in ranges of `chunk_size` rows,
-    so no task expands a whole large product either.
+    Most cells have one title, which is the same in every combination; they become `single`. The others become
+    `clashing`, with their `column_no` and `clash_fields`.
     """
-    columns = _registry_columns(sources)
-    good = good_listings(listings)
-    shows = without_copies(good, *CELL, "title", "snapshot_id", "pos").join(columns, "source")
-    block = [*SLOT, "n_columns", "n_hot", "block"]
-    cells = (
-        _assign_blocks(shows, _hot_slots(good, columns, chunk_size))
-        .groupBy(*block, "column_no", "is_hot")
-        .agg(F.sort_array(F.collect_list("title")).alias("titles"))
-    )
-    # A chunk that happens to be empty has no combinations; it is not a club without a show.
-    blocks = (
-        cells.groupBy(*block)
-        .agg(_gather("column_no", "titles").alias("cells"), F.count_if("is_hot").alias("n_chunks"))
-        .where("n_chunks = n_hot")
-        .withColumn("size", once(_n_combinations(F.col("cells")).cast("long")))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(chunk_size))))
-        .repartition(*SLOT, "block", "first")
-    )
-    numbers = F.sequence("first", F.least(F.col("first") + chunk_size, "size") - 1)
-    picked = _combination(F.col("cells"), F.col("number"))
-    return blocks.withColumn("number", F.explode(numbers)).select(
-        *SLOT, _one_per_column(picked, F.col("n_columns")).alias("cells")
-    )
-
-
-def venue_pivot(listings: DataFrame, sources: DataFrame, separator: str = " / ") -> DataFrame:
-    """One row per upcoming slot, in which a club's clashing titles share a cell."""
-    cells = (
-        upcoming_filter(good_listings(listings))
-        .groupBy(*CELL)
-        .agg(F.array_join(F.sort_array(F.collect_set("title")), separator).alias("title"))
-    )
-    slots = cells.join(_registry_columns(sources), "source").groupBy(*SLOT, "n_columns")
-    return slots.agg(_gather("column_no", "title").alias("filled")).select(
-        *SLOT,
-        _one_per_column(F.col("filled"), F.col("n_columns")).alias("cells"),
-        F.array_size("filled").alias("n_venues"),
-    )
-
-
-def city_table(aligned: DataFrame, sources: DataFrame, city: str, max_columns: int = 1_000) -> DataFrame:
-    """One city's rows of `outer_align` or `venue_pivot`, with a column named after each venue."""
-    members = enabled(sources).where(F.col("city") == city).orderBy("ordinal", "source")
-    venues = [row.venue for row in members.limit(max_columns + 1).collect()]
-    if len(venues) > max_columns:
-        raise ValueError(f"{city} has over {max_columns} venues. Use the cells array, or raise max_columns.")
-    keys = ["as_of", "date", "start_time"]
-    cells = [F.col("cells")[position] for position in range(len(venues))]
-    return aligned.where(F.col("city") == city).select(*keys, *cells).toDF(*keys, *venues)
-
-
-def _number_columns(members: DataFrame, schedule: Sequence[str]) -> DataFrame:
-    in_order = Window.partitionBy(*schedule).orderBy("ordinal", "source")
-    return members.withColumn("column_no", F.row_number().over(in_order))
-
-
-def _registry_columns(sources: DataFrame) -> DataFrame:
-    n_columns = F.count("*").over(Window.partitionBy("city")).cast("int")
-    return _number_columns(enabled(sources), ["city"]).select("source", "city", "column_no", n_columns.alias("n_columns"))
-
-
-def _gather(*fields: str | Column) -> Column:
-    return F.sort_array(F.collect_list(F.struct(*fields)))
+    clashes = F.array_size("listed") > 1
+    return [
+        F.collect_list(F.when(~clashes, F.struct("column_no", F.col("listed")[0].alias("title")))).alias("single"),
+        sorted_list(F.when(clashes, F.struct("column_no", *clash_fields))).alias("clashing"),
+    ]
 
 
 def _leading_cells(shows: DataFrame, limit: int) -> DataFrame:
-    """Per slot, its `cells`: each column's first `limit` titles as `listed`, and without repeats as `titles`."""
+    """Per slot, each column's first `limit` titles, and the `size` of the product of the distinct ones."""
     cell = [*SLOT, "column_no"]
-    leading = shows.withColumn("rank", F.row_number().over(Window.partitionBy(*cell).orderBy("title")))
-    cells = leading.where(F.col("rank") <= limit).groupBy(*cell).agg(F.sort_array(F.collect_list("title")).alias("listed"))
-    titles = F.array_distinct("listed").alias("titles")
-    return cells.groupBy(*SLOT).agg(_gather("column_no", titles, "listed").alias("cells"))
-
-
-def _product(counts: Column) -> Column:
-    """As a double, which is exact up to 2^53 and cannot overflow beyond."""
-    return F.aggregate(counts, F.lit(1.0), lambda product, count: product * count)
-
-
-def _n_combinations(cells: Column) -> Column:
-    return _product(F.transform(cells, lambda cell: F.array_size(cell["titles"])))
-
-
-def _combination(cells: Column, number: Column) -> Column:
-    """`array<struct<column_no, title>>`: one title per cell. The last column changes fastest with `number`."""
-
-    def pick_all(clashing: Column) -> Column:
-        def pick(cell: Column) -> Column:
-            choices = F.array_size(cell["titles"])
-            span = _n_combinations(F.filter(clashing, lambda other: other["column_no"] > cell["column_no"]))
-            position = F.when(choices > 1, F.floor(number / span) % choices).otherwise(0)
-            return F.struct(cell["column_no"].alias("column_no"), cell["titles"][position].alias("title"))
-
-        return F.transform(cells, pick)
-
-    return bind(F.filter(cells, lambda cell: F.array_size(cell["titles"]) > 1), pick_all)
-
-
-def _one_per_column(filled: Column, n_columns: Column) -> Column:
-    """Spread a sorted, non-empty `array<struct<column_no, title>>` over all columns, with nulls between."""
-    nothing = F.lit(None).cast("string")
-
-    def pad(cells: Column) -> Column:
-        def with_gap_before(cell: Column, i: Column) -> Column:
-            gap = cell["column_no"] - F.coalesce(F.get(cells, i - 1)["column_no"], F.lit(0)) - 1
-            return F.array_append(F.array_repeat(nothing, gap), cell["title"])
-
-        gap_after = F.array_repeat(nothing, n_columns - last_element(cells)["column_no"])
-        return F.concat(F.flatten(F.transform(cells, with_gap_before)), gap_after)
-
-    return bind(filled, pad)
-
-
-def _hot_slots(good: DataFrame, columns: DataFrame, chunk_size: int) -> DataFrame:
-    """The few slots with oversized cells: for each such column, its number of chunks and their stride."""
-    counts = good.groupBy(*CELL).count().where(F.col("count") > chunk_size).join(columns, "source")
-    earlier = Window.partitionBy(*SLOT).orderBy("column_no").rowsBetween(Window.unboundedPreceding, -1)
-    chunked = counts.withColumn("n_chunks", F.ceil(F.col("count") / chunk_size)).withColumn(
-        "stride", F.coalesce(F.product("n_chunks").over(earlier), F.lit(1)).cast("long")
-    )
-    return chunked.groupBy(*SLOT).agg(
-        F.map_from_entries(F.collect_list(F.struct("column_no", F.struct("n_chunks", "stride")))).alias("hot"),
-        F.product("n_chunks").cast("long").alias("n_blocks"),
+    size = F.least(F.product(F.array_size("titles")), F.lit(limit)).cast("int")
+    return (
+        shows.withColumn("rank", F.row_number().over(Window.partitionBy(*cell).orderBy("title")))
+        .where(F.col("rank") <= limit)
+        .groupBy(*cell)
+        .agg(sorted_list("title").alias("listed"))
+        .withColumn("titles", F.array_distinct("listed"))
+        .groupBy(*SLOT)
+        .agg(*gather_cells("titles", "listed"), size.alias("size"))
     )
 
 
-def _assign_blocks(shows: DataFrame, hot_slots: DataFrame) -> DataFrame:
-    """Repeat each listing for every `block` of its slot that holds its chunk. Ordinary slots have one block."""
-    own = F.try_element_at("hot", "column_no")
-    chunk = F.pmod(F.xxhash64("snapshot_id", "pos"), own["n_chunks"])
-    blocks = F.filter(
-        F.sequence(F.lit(0), F.coalesce("n_blocks", F.lit(1)) - 1),
-        lambda block: own.isNull() | (F.floor(block / own["stride"]) % own["n_chunks"] == chunk),
+def _leading_combinations(slots: DataFrame, limit: int) -> DataFrame:
+    """Per schedule, its first `limit` `combinations` in order.
+
+    They are of distinct titles, which keeps them sorted. A title that is listed twice doubles their `copies`.
+    """
+    up_to_here = Window.partitionBy(*CITY_RUN).orderBy("slot_no").rowsBetween(Window.unboundedPreceding, 0)
+    room = limit - F.sum("size").over(up_to_here) + F.col("size")
+    times_listed = F.zip_with(
+        "clashing", "picked", lambda cell, pick: F.array_size(F.filter(cell["listed"], lambda t: t == pick["title"]))
     )
-    return shows.join(hot_slots, SLOT, "left").select(
-        *shows.columns,
-        F.explode(blocks).alias("block"),
-        own.isNotNull().alias("is_hot"),
-        F.coalesce(F.array_size(F.map_keys("hot")), F.lit(0)).alias("n_hot"),
+    copies = F.least(product(times_listed), F.lit(limit)).cast("int").alias("copies")
+    filled = F.concat("single", "picked").alias("filled")
+    return (
+        slots.withColumn("wanted", F.least("size", room))
+        .withColumn("number", F.explode(integers(F.lit(0), F.col("wanted") - 1)))
+        .withColumn("picked", once(combination(F.col("clashing"), F.col("number"))))
+        .groupBy(*CITY_RUN)
+        .agg(sorted_list(F.struct("slot_no", "number", "date", "start_time", filled, copies)).alias("combinations"))
     )

@@ -8,6 +8,7 @@ from gigboard.functions.dates import complete_year, date_parts, parse_listing_da
 from gigboard.functions.text import strip_text
 from gigboard.functions.times import clock_minute, range_start_only, time_label
 from gigboard.operators.runs import SOURCE_RUN
+from gigboard.workspace import materialize
 
 
 def explode_times(records: DataFrame, times: Column, name: str = "token") -> DataFrame:
@@ -51,12 +52,12 @@ def year_rollover(records: DataFrame) -> DataFrame:
     `page_date` looks for January on the record's own page, and `run_date` on all pages of its source and run.
     The first January record is a minimum and not a running state, so no source is ever sorted in one task.
     """
-    yearless = (
+    page = [*SOURCE_RUN, "snapshot_id"]
+    yearless = materialize(
         records.withColumn("parts", once(date_parts(F.col("date_text"))))
         .where("parts IS NOT NULL AND parts.year IS NULL")
-        .withColumn("place", F.struct("snapshot_id", "pos", "record_id"))
+        .select(*page, "record_id", "parts", F.struct("snapshot_id", "pos", "record_id").alias("place"))
     )
-    page = [*SOURCE_RUN, "snapshot_id"]
     on_page = yearless.where("parts.month = 1").groupBy(*page).agg(F.min("place").alias("page_january"))
     in_run = on_page.groupBy(*SOURCE_RUN).agg(F.min("page_january").alias("run_january"))
 

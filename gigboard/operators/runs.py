@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gigboard.functions.arrays import once
 from gigboard.functions.text import fold_title, is_act
-from gigboard.sources.tables import collect_per_run, wall_clock
+from gigboard.sources.tables import all_runs, wall_clock
 
 SOURCE_RUN = ["source", "as_of"]
 SHOW = ["source", "date", "start_minute", "title"]
@@ -122,8 +122,7 @@ def quarantine_sources(listings: DataFrame, on_error: OnError = "source") -> Dat
 
 def expected_runs(listings: DataFrame, sources: DataFrame, runs: Sequence[datetime] | None = None) -> DataFrame:
     """`(source, as_of, city)`: every enabled source should be in each of `runs`, by default all with listings."""
-    if runs is None:
-        runs = [run.as_of for run in collect_per_run(listings, F.count("*"))]
+    runs = all_runs(listings) if runs is None else runs
     as_of = F.explode(F.array(*map(wall_clock, runs)).cast("array<timestamp_ntz>"))
     return enabled(sources).select("source", as_of.alias("as_of"), "city")
 

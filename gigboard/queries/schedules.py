@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigboard.operators import display, grid
+from gigboard.operators import alignment, display, grid
 from gigboard.operators.runs import good_listings, without_copies
 from gigboard.plans.backfill import run_backfill
 from gigboard.plans.nightly import run_nightly
@@ -82,13 +82,13 @@ def nonempty_sources(spark: SparkSession, folder: str) -> DataFrame:
 def outer_align(spark: SparkSession, folder: str) -> DataFrame:
     """All of a city's venues side by side, with every combination of clashing listings."""
     data = DataFolder(spark, folder)
-    return grid.outer_align(data.listings, data.sources)
+    return alignment.outer_align(data.listings, data.sources)
 
 
 def venue_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """The upcoming schedules with one row per slot, clashing titles sharing a cell."""
     data = DataFolder(spark, folder)
-    return grid.venue_pivot(data.listings, data.sources)
+    return alignment.venue_pivot(data.listings, data.sources)
 
 
 def fill_blanks(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from gigboard.sources.tables import run_key
 from gigboard.workspace import materialize
 
 # Every task writes a file per partition. Beyond this many, regrouping the rows first costs less than the files.
-_MAX_FILES_PER_TASK = 4
+_MAX_FILES_PER_TASK = 8
 
 
 @dataclass(frozen=True, eq=False)

@@ -42,6 +42,11 @@ def collect_per_run(rows: DataFrame, aggregate: Column) -> list[Row]:
     return runs
 
 
+def all_runs(rows: DataFrame) -> list[datetime]:
+    """The runs in a table, oldest first."""
+    return [run.as_of for run in collect_per_run(rows, F.count("*"))]
+
+
 def run_keys(rows: DataFrame) -> list[str]:
     """The keys of the runs in a table, oldest first."""
     return [run.key for run in collect_per_run(rows, F.count("*"))]

@@ -8,6 +8,7 @@ from functools import reduce
 import pytest
 
 from gigboard.operators import grid
+from gigboard.operators.alignment import city_table, outer_align, venue_pivot
 from gigboard.reports.health import grid_size_audit
 from tests.helpers import RUN, TODAY, assert_same_rows, frame, listing, rows_of, source
 
@@ -64,7 +65,7 @@ def test_outer_align_equals_a_chain_of_full_joins(spark, chunk_size):
 
     keys = ["as_of", "date", "start_time"]
     tables = [listings.distinct().where(f"source = '{name}'").selectExpr(*keys, f"title AS {name}") for name in venues]
-    wide = grid.city_table(grid.outer_align(listings, sources, chunk_size), sources, "Lemon Falls")
+    wide = city_table(outer_align(listings, sources, chunk_size), sources, "Lemon Falls")
     assert wide.columns == [*keys, *venues.values()]
     assert_same_rows(wide.collect(), reduce(lambda left, right: left.join(right, keys, "full"), tables))
 
@@ -72,10 +73,10 @@ def test_outer_align_equals_a_chain_of_full_joins(spark, chunk_size):
 def test_pivot_equals_the_alignment_until_titles_clash(spark):
     rows, sources = [listing("a", "X"), listing("c", "Y"), listing("c", "Z", 0)], frame(spark, "sources", list(map(source, "abc")))
     unique = frame(spark, "listings", rows)
-    assert_same_rows(grid.venue_pivot(unique, sources).drop("n_venues"), grid.outer_align(unique, sources))
+    assert_same_rows(venue_pivot(unique, sources).drop("n_venues"), outer_align(unique, sources))
 
-    clashing = grid.venue_pivot(frame(spark, "listings", [*rows[:1], listing("a", "W"), listing("a", "X")]), sources)
-    assert_same_rows(grid.city_table(clashing, sources, "Lemon Falls").select("A", "B", "C"), [("W / X", None, None)])
+    clashing = venue_pivot(frame(spark, "listings", [*rows[:1], listing("a", "W"), listing("a", "X")]), sources)
+    assert_same_rows(city_table(clashing, sources, "Lemon Falls").select("A", "B", "C"), [("W / X", None, None)])
 
 
 def test_a_club_may_have_any_name(spark):

@@ -72,6 +72,11 @@ def test_invalid_utf8_and_null_bodies_do_not_abort(spark):
     assert rows_of(select_markup(bodies, {"found": Each(Match("p"))})) == [(0, ("\N{REPLACEMENT CHARACTER}",)), (1, None)]
 
 
+def test_a_page_is_skipped_only_if_it_cannot_match():
+    rows = Each(Match("p", has_class="a_b"))
+    assert rows.needs('<p class="a&#95;b">') and not rows.needs('<p class="a-b">')
+
+
 def test_absent_and_empty_attributes():
     assert read(Each(Match("a"), Attribute("href")), "<a></a><a href></a><a href=' x '></a>") == [None, "", " x "]
 
