@@ -40,6 +40,11 @@ def non_empty(values: Column) -> Column:
     return F.array_size(values) > 0
 
 
+def or_else(values: Column, fallback: Column) -> Column:
+    """An array if it has elements, else `fallback`."""
+    return bind(values, lambda found: F.when(non_empty(found), found).otherwise(fallback))
+
+
 def has_null(values: Column) -> Column:
     """Whether an array is null or holds a null."""
     return F.coalesce(F.exists(values, lambda value: value.isNull()), F.lit(True))

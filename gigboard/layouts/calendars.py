@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gigboard.functions.arrays import after_first, bind, non_empty
+from gigboard.functions.arrays import after_first, or_else
 from gigboard.functions.dates import clean_date_text
 from gigboard.functions.text import strip_text
 from gigboard.functions.times import first_timed_paragraph, range_start_only, time_tokens
@@ -44,7 +44,7 @@ def _day_groups(groups: Column) -> Column:
 
     def read_article(article: Column) -> Column:
         info = article["info"]
-        times = bind(range_start_only(info, "upper"), lambda found: F.when(non_empty(found) | ~info.contains("-"), found))
+        times = or_else(range_start_only(info, "upper"), F.when(~info.contains("-"), F.array()))
         return event(times, strip_text(article["title"], "newlines"))
 
     return F.transform(groups, lambda group: day(group["date"], F.transform(group["articles"], read_article)))
@@ -112,7 +112,10 @@ PARAGRAPH_TIMES = Layout(
                 date=First(Match("h5", equals={"class": "dateHead txt-drk"})),
                 entries=Each(
                     Match("div", equals={"class": "event_entry tab-pane active"}),
-                    Fields(title=First(Match("h3", equals={"class": "smkHead uppercase"})), paragraphs=Each(Match("p"))),
+                    Fields(
+                        title=First(Match("h3", equals={"class": "smkHead uppercase"})),
+                        paragraphs=Each(Match("p")),
+                    ),
                 ),
             ),
         ),

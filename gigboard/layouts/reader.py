@@ -1,8 +1,9 @@
 """Applying layouts to pages: what all designs have in common."""
 
 from collections.abc import Callable, Mapping
-from functools import cache, lru_cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +44,7 @@ class PageReader:
             self._layout_is(lambda layout: layout.dates is Dates.ROLLING_OVER_AT_JANUARY).alias("rolls_over"),
             self._layout_is(lambda layout: layout.checks_empty_days).alias("checks_empty_days"),
         ]
+        self._dated_days, self._shows, self._error = _dated_days(), _shows(), _error()
 
     def read(self, pages: DataFrame) -> DataFrame:
         """Replace the body of each fetch, which has a `layout`, by its `shows`, its `links` or an `error`."""
@@ -60,9 +62,9 @@ class PageReader:
             pages = select_markup(pages, self._selectors, body="markup", choice=F.col("choice"))
         return (
             pages.select(*_FETCH, "holds", "fetched", *self._content)
-            .withColumn("days", once(_dated_days()))
-            .withColumn("shows", once(_shows()))
-            .withColumn("error", _error())
+            .withColumn("days", once(self._dated_days))
+            .withColumn("shows", once(self._shows))
+            .withColumn("error", self._error)
             .select(*_FETCH, F.when(F.col("error").isNull(), F.col("shows")).alias("shows"), "links", "error")
         )
 
@@ -95,13 +97,13 @@ class PageReader:
         )
 
 
-def page_reader(layouts: Layouts) -> PageReader:
-    """The reader for a set of layouts. Building its expressions takes seconds, so every batch shares one."""
-    return _page_reader(tuple(layouts.items()))
+def apply_layouts(pages: DataFrame, layouts: Layouts) -> DataFrame:
+    """`PageReader.read`. Building a reader's expressions takes seconds, so an application's batches share one."""
+    return _shared_reader(pages.sparkSession.sparkContext, tuple(layouts.items())).read(pages)
 
 
 @lru_cache(maxsize=32)
-def _page_reader(layouts: tuple[tuple[str, Layout], ...]) -> PageReader:
+def _shared_reader(application: SparkContext, layouts: tuple[tuple[str, Layout], ...]) -> PageReader:
     return PageReader(dict(layouts))
 
 
@@ -110,7 +112,6 @@ def _by_layout(values: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(F.col("layout") == name, value) for name, value in values.items()), F.lit(None))
 
 
-@cache
 def _dated_days() -> Column:
     """`days`, each with its `date`; null if its text is not a real day in the layout's style."""
     days = F.col("days")
@@ -130,7 +131,6 @@ def _dated_days() -> Column:
     return bind(F.transform(days["date_text"], date_parts), find_january)
 
 
-@cache
 def _shows() -> Column:
     """`array<struct<date, start_minute, title, club>>`, one per set."""
 
@@ -151,7 +151,6 @@ def _shows() -> Column:
     return F.flatten(F.transform("days", of_day))
 
 
-@cache
 def _error() -> Column:
     def lacks_field(day: Column) -> Column:
         incomplete = F.exists(day["events"], lambda event: event["title"].isNull() | has_null(event["times"]))

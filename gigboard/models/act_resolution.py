@@ -10,11 +10,11 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gigboard.functions.arrays import bind, once
+from gigboard.functions.arrays import bind, once, or_else
 from gigboard.functions.text import BAND_WORDS, LINE_UP_SEPARATOR, fold_title, is_act
 from gigboard.operators.components import connected_components
 from gigboard.operators.runs import SHOW, good_listings
-from gigboard.workspace import stage
+from gigboard.workspace import lookup, stage
 
 # Programme names stand in quotes or brackets, or follow the act after a colon, dash, backslash or possessive.
 _PROGRAMME = r'"[^"]*"|“[^”]*”|<[^>]*>|\([^)]*\)|(?:[’\']s |: | [-–\\] ).*?(?= feat\. | with |\z)'
@@ -77,7 +77,7 @@ def _billed_names(folded: Column) -> Column:
 
     pieces = F.split(F.regexp_replace(folded, _PROGRAMME, ""), f"{LINE_UP_SEPARATOR}| / ")
     names = F.array_remove(F.transform(pieces, name), "")
-    return F.when(is_act(folded), bind(names, lambda found: F.when(F.array_size(found) > 0, found).otherwise(F.array(folded))))
+    return F.when(is_act(folded), or_else(names, F.array(folded)))
 
 
 def _without_accents(text: Column) -> Column:
@@ -89,7 +89,8 @@ def _spellings(mentions: DataFrame) -> DataFrame:
     written = mentions.groupBy("key", "name").agg(F.count("*").alias("n_titles"), F.sum("n_sets").alias("n_sets"))
     usual = F.max(F.struct("n_titles", "n_sets", "name"))["name"].alias("name")
     standing = F.struct(F.sum("n_titles").alias("n_titles"), F.sum("n_sets").alias("n_sets"), "key", usual)
-    spellings = mentions.select("city", "key").distinct().join(written.groupBy("key").agg(standing.alias("standing")), "key")
+    standings = written.groupBy("key").agg(standing.alias("standing"))
+    spellings = mentions.select("city", "key").distinct().join(lookup(standings), "key")
     return stage(spellings.withColumn("id", F.monotonically_increasing_id()), "spellings")
 
 
@@ -106,7 +107,8 @@ def _resolve_typos(spellings: DataFrame) -> DataFrame:
         spellings.where(F.length(key) >= _MIN_TYPO_LENGTH)
         .withColumn("is_local", F.explode(F.lit([True, False])))
         .withColumn("form", F.explode(F.when(F.col("is_local"), F.concat(cut, ends)).otherwise(cut)))
-        .select("id", "standing", "is_local", F.xxhash64(F.when(F.col("is_local"), F.col("city")), "form").alias("file"))
+        .withColumn("file", F.xxhash64(F.when(F.col("is_local"), F.col("city")), "form"))
+        .select("id", "standing", "is_local", "file")
     )
     heads = filed.groupBy("file").agg(F.max(F.struct("standing", "id")).alias("head"), F.min("standing").alias("tail"))
     own, head = F.col("standing"), F.col("head.standing")
@@ -117,14 +119,14 @@ def _resolve_typos(spellings: DataFrame) -> DataFrame:
     # Two spellings that are both in regular use are two people.
     dominated = (own["n_titles"] == 1) | (head["n_titles"] >= 3 * own["n_titles"])
     corrections = (
-        filed.join(heads.where(head != F.col("tail")), "file")
+        filed.join(lookup(heads.where(head != F.col("tail"))), "file")
         .where(plausible & dominated)
         .groupBy(F.col("id").alias("a"))
         .agg(F.max(F.struct(-edits, "head"))["head"]["id"].alias("b"))
     )
     families = connected_components(corrections).toDF("id", "family")
     best = spellings.join(families, "id").groupBy("family").agg(F.max("standing").alias("best"))
-    resolved = spellings.join(families.join(best, "family"), "id", "left")
+    resolved = spellings.join(families.join(lookup(best), "family"), "id", "left")
     return stage(resolved.select("city", "key", F.coalesce("best", "standing").alias("best")), "people")
 
 
@@ -136,6 +138,6 @@ def _resolve_surnames(people: DataFrame) -> DataFrame:
     by_surname = ~has_first_name & F.col("bearer").isNotNull()
     person = F.when(by_surname, F.col("bearer")).otherwise(F.col("best"))
     method = F.when(by_surname, "surname").when(person["key"] != F.col("key"), "typo").otherwise("as written")
-    return people.join(bearers, ["city", "surname"], "left").select(
+    return people.join(lookup(bearers), ["city", "surname"], "left").select(
         "city", "key", person["key"].alias("person_key"), person["name"].alias("person"), method.alias("method")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gigboard.models.training import split_by_feed
 from gigboard.sources.snapshots import current_listing_pages
-from gigboard.workspace import materialize
+from gigboard.workspace import lookup, materialize
 
 # The skeleton of a page: its start tags, its JSON keys, and the days and times at the start of its lines.
 _SKELETON = r'(?m)<[a-z][^<>]*+>|"\w++":|^\d[\d:]*+(?:[ap]\b|$)'
@@ -24,7 +24,7 @@ def layout_classifier(snapshots: DataFrame, sources: DataFrame) -> DataFrame:
         current_listing_pages(snapshots)
         .where("body IS NOT NULL")
         .select("snapshot_id", "feed", _skeleton_words(F.col("body")).alias("words"))
-        .join(sources.groupBy("feed").agg(agreed_layout.alias("layout")), "feed", "left")
+        .join(lookup(sources.groupBy("feed").agg(agreed_layout.alias("layout"))), "feed", "left")
     )
     pages = materialize(split_by_feed(pages, snapshots, F.col("layout"), test_every=5))
     train, known = pages.where("split = 'train'"), ["snapshot_id", "feed", "split", "layout"]

@@ -19,7 +19,7 @@ from gigboard.operators.pages import page_records
 from gigboard.operators.runs import SOURCE_RUN, ok_runs, with_registry
 from gigboard.reports.crawl import CRAWL, layout_drift
 from gigboard.sources.snapshots import current_pages, of_feeds
-from gigboard.workspace import materialize
+from gigboard.workspace import lookup, materialize
 
 _ELEMENTS = Each(
     Match(),
@@ -45,7 +45,8 @@ class LayoutRepair:
 
     def __init__(self, snapshots: DataFrame, sources: DataFrame, layouts: Layouts = BUILT_IN, shortlist: int = 4):
         known = materialize(_shows_before_redesigns(snapshots, sources, layouts))
-        pages = current_pages(snapshots.join(known, CRAWL, "left_semi")).where(is_html(F.col("body")))
+        redesigned = lookup(known.select(*CRAWL).distinct())
+        pages = current_pages(snapshots.join(redesigned, CRAWL)).where(is_html(F.col("body")))
         readings = _with_rules(materialize(_readings(pages.select(*_PAGE, "body"))))
         self._candidates = materialize(_rank_rules(readings, _known_values(known)).where(F.col("rank") <= shortlist))
         self._found = materialize(_assemble(readings.join(self._candidates, [*_FIELD, "narrowness", "rule"])))
@@ -70,7 +71,7 @@ class LayoutRepair:
 
 def _shows_before_redesigns(snapshots: DataFrame, sources: DataFrame, layouts: Layouts) -> DataFrame:
     """For each redesigned feed and run without an ok source, the upcoming shows of its last ok run before."""
-    redesigns = materialize(layout_drift(snapshots).where(F.col("redesigned") & non_empty(F.col("gained"))).select(*CRAWL))
+    redesigns = materialize(layout_drift(snapshots).where("redesigned AND size(gained) > 0").select(*CRAWL))
     listings = materialize(extract_listings(snapshots, of_feeds(sources, redesigns), layouts))
     working = with_registry(ok_runs(listings), sources, "feed")
     last_working = (
@@ -166,6 +167,7 @@ def _rank_rules(readings: DataFrame, known: DataFrame) -> DataFrame:
     rule = [*_FIELD, "narrowness", "rule"]
     equivalent = Window.partitionBy(*_FIELD, "matches").orderBy("narrowness", "rule")
     merit = F.expr("5 * precision * recall / (4 * precision + recall) - 0.02 * log(length)")
+    best_first = Window.partitionBy(*_FIELD).orderBy(merit.desc(), "narrowness", "rule")
     return (
         readings.select("*", F.posexplode("values").alias("value_no", "value"))
         .groupBy(*rule, "value")
@@ -187,7 +189,7 @@ def _rank_rules(readings: DataFrame, known: DataFrame) -> DataFrame:
         .where("rank = 1")
         .join(known.groupBy(*_FIELD).agg(F.sum("expected").alias("n_expected")), _FIELD)
         .withColumn("recall", F.col("n_found") / F.col("n_expected"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy(*_FIELD).orderBy(merit.desc(), "narrowness", "rule")))
+        .withColumn("rank", F.row_number().over(best_first))
     )
 
 
@@ -240,7 +242,7 @@ def _best_rule_sets(found: DataFrame, known: DataFrame) -> DataFrame:
         found.select(*_RULE_SET, *show)
         .distinct()
         .join(known.withColumn("is_known", F.lit(True)), known.columns, "left")
-        .join(extent, CRAWL)
+        .join(lookup(extent), CRAWL)
         .groupBy(*_RULE_SET, "n_known")
         .agg(
             F.count("is_known").alias("n_recovered"),

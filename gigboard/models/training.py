@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gigboard.workspace import stage
+from gigboard.workspace import lookup, stage
 
 
 def split_by_feed(rows: DataFrame, snapshots: DataFrame, label: Column, test_every: int) -> DataFrame:
@@ -18,7 +18,7 @@ def split_by_feed(rows: DataFrame, snapshots: DataFrame, label: Column, test_eve
     """
     first_fetches = snapshots.groupBy("feed").agg(F.min("snapshot_id").alias("first_fetch"))
     split = F.when(label.isNull(), "unlabeled").when(F.col("first_fetch") % test_every == 0, "test").otherwise("train")
-    return rows.join(first_fetches, "feed").withColumn("split", split).drop("first_fetch")
+    return rows.join(lookup(first_fetches), "feed").withColumn("split", split).drop("first_fetch")
 
 
 def with_probability(rows: DataFrame, outcome: str, features: Sequence[str], name: str) -> DataFrame:
@@ -40,6 +40,7 @@ def with_probability(rows: DataFrame, outcome: str, features: Sequence[str], nam
 
     cases = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**12).transform(cases)
     weighted = cases.select("features", F.posexplode(F.array("n_no", "n_yes")).alias("label", "weight"))
-    model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4).fit(weighted.where("weight > 0"))
+    regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4)
+    model = regression.fit(weighted.where("weight > 0"))
     scores = model.transform(cases).select(*features, vector_to_array(F.col("probability"))[1].alias(name))
     return rows.join(scores, list(features))

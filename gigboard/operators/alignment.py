@@ -94,14 +94,16 @@ def _hot_slots(good: DataFrame, columns: DataFrame, chunk_size: int) -> DataFram
 def _assign_blocks(shows: DataFrame, hot_slots: DataFrame) -> DataFrame:
     """Repeat each listing for every `block` of its slot that holds its chunk. Ordinary slots have one block."""
     own = F.try_element_at("hot", "column_no")
-    chunk = F.pmod(F.xxhash64("snapshot_id", "pos"), own["n_chunks"])
-    blocks = F.filter(
-        F.sequence(F.lit(0), F.coalesce("n_blocks", F.lit(1)) - 1),
-        lambda block: own.isNull() | (F.floor(block / own["stride"]) % own["n_chunks"] == chunk),
+    n_blocks, n_chunks, stride = (F.coalesce(value, F.lit(1)) for value in ("n_blocks", own["n_chunks"], own["stride"]))
+    # A block's number has one digit per hot column. The listing fixes its own digit; `others` counts through the rest.
+    chunk, others = F.pmod(F.xxhash64("snapshot_id", "pos"), n_chunks), F.col("others")
+    block = (F.floor(others / stride) * n_chunks + chunk) * stride + others % stride
+    repeated = shows.join(hot_slots, SLOT, "left").withColumn(
+        "others", F.explode(F.sequence(F.lit(0), F.floor(n_blocks / n_chunks) - 1))
     )
-    return shows.join(hot_slots, SLOT, "left").select(
+    return repeated.select(
         *shows.columns,
-        F.explode(blocks).alias("block"),
+        block.alias("block"),
         own.isNotNull().alias("is_hot"),
         F.coalesce(F.array_size(F.map_keys("hot")), F.lit(0)).alias("n_hot"),
     )

@@ -10,7 +10,7 @@ from gigboard.functions.ranges import announced_groups
 from gigboard.operators.raw_shows import explode_times
 
 
-def last_match_or_previous(cards: DataFrame, fields: Mapping[str, str], block_size: int = 10_000) -> DataFrame:
+def last_match_or_previous(cards: DataFrame, fields: Mapping[str, str], block_size: int = 1_000) -> DataFrame:
     """Give each card the last value of each of its lists or, if it has none, that of the card before.
 
     `fields` maps the new columns to the lists, and `inherited` says whether any value was carried. Pages are

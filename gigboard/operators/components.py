@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gigboard.workspace import stage
 
-EDGES_PER_TASK = 1_000_000
+EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

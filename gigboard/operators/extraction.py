@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigboard import schemas
+from gigboard.functions.arrays import sorted_list
 from gigboard.functions.times import time_label
 from gigboard.layouts import BUILT_IN, Layouts
-from gigboard.layouts.reader import page_reader
+from gigboard.layouts.reader import apply_layouts
 from gigboard.operators.runs import enabled
 from gigboard.sources.snapshots import current_pages
 from gigboard.workspace import materialize
@@ -35,7 +36,7 @@ def read_pages(snapshots: DataFrame, sources: DataFrame, layouts: Layouts = BUIL
     A page that its layout does not read has none of the three, but still supersedes earlier fetches.
     """
     routes = _served(sources, layouts).select("feed", "layout").distinct()
-    return page_reader(layouts).read(current_pages(snapshots.join(routes, "feed"), "layout"))
+    return apply_layouts(current_pages(snapshots.join(routes, "feed"), "layout"), layouts)
 
 
 def assemble_listings(pages: DataFrame, sources: DataFrame, layouts: Layouts = BUILT_IN) -> DataFrame:
@@ -76,7 +77,7 @@ def _shows_behind_links(pages: DataFrame) -> DataFrame:
     indexes = (
         links.join(details, ["feed", "layout", "as_of", "url"], "left")
         .groupBy(*_PAGE)
-        .agg(F.sort_array(F.collect_list(F.struct("link_no", "shows", fault.alias("fault")))).alias("details"))
+        .agg(sorted_list(F.struct("link_no", "shows", fault.alias("fault"))).alias("details"))
         .withColumn("error", F.get(F.array_compact("details.fault"), 0))
     )
     return indexes.select(*_PAGE, F.when(F.col("error").isNull(), F.flatten("details.shows")).alias("shows"), "error")

@@ -11,7 +11,8 @@ from gigboard.sources.snapshots import current_pages
 def index_links(pages: DataFrame, links: Selector = INDEX_LINKS) -> DataFrame:
     """Replace the body of each HTML listing page by one row per link, as `pos` and `href`."""
     indexes = pages.where((F.col("role") == "listing") & is_html(F.col("body")))
-    return select_markup(indexes, {"links": links}).select("*", F.posexplode("links").alias("pos", "href")).drop("links")
+    found = select_markup(indexes, {"links": links})
+    return found.select("*", F.posexplode("links").alias("pos", "href")).drop("links")
 
 
 def link_detail_join(snapshots: DataFrame, links: Selector = INDEX_LINKS) -> DataFrame:
@@ -24,7 +25,7 @@ def link_detail_join(snapshots: DataFrame, links: Selector = INDEX_LINKS) -> Dat
         F.col("snapshot_id").alias("detail_id"),
         F.col("body").alias("detail_body"),
     )
-    status = F.when(F.col("detail_id").isNull(), "missing").when(F.col("detail_body").isNull(), "failed").otherwise("ok")
+    status = F.expr("CASE WHEN detail_id IS NULL THEN 'missing' WHEN detail_body IS NULL THEN 'failed' ELSE 'ok' END")
     # Bodies are many times their stored size, which is all that Spark would judge a broadcast by.
     joined = index_links(pages, links).join(details.hint("merge"), ["feed", "as_of", "href"], "left")
     return joined.select("snapshot_id", "pos", "href", "detail_id", status.alias("status"), "detail_body")

@@ -9,7 +9,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gigboard.markup import Ancestor, Attribute, Children, Each, Fields, First, Match, Selector, Tag, Text, select_markup
+from gigboard.markup import (
+    Ancestor,
+    Attribute,
+    Children,
+    Each,
+    Fields,
+    First,
+    Match,
+    Selector,
+    Tag,
+    Text,
+    select_markup,
+)
 
 
 @dataclass(frozen=True)
@@ -41,7 +53,9 @@ def page_elements(pages: DataFrame, rules: Mapping[str, Rule], body: str = "body
     return _unnest(found, "_found", "pos")
 
 
-def page_fields(pages: DataFrame, record: Match, fields: Mapping[str, Sequence[Match]], body: str = "body") -> DataFrame:
+def page_fields(
+    pages: DataFrame, record: Match, fields: Mapping[str, Sequence[Match]], body: str = "body"
+) -> DataFrame:
     """One row per `record` element, with the text at the end of each field's path; null where it leads nowhere."""
     values = Fields(**{name: path(*steps) for name, steps in fields.items()})
     return page_records(pages, Each(record, values), body=body)

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gigboard.functions.arrays import bind, has_null, non_empty, once
+from gigboard.functions.arrays import has_null, once, or_else
 from gigboard.functions.dates import complete_year, date_parts, parse_listing_date, rolled_year
 from gigboard.functions.text import strip_text
 from gigboard.functions.times import clock_minute, range_start_only, time_label
 from gigboard.operators.runs import SOURCE_RUN
-from gigboard.workspace import materialize
+from gigboard.workspace import lookup, materialize
 
 
 def explode_times(records: DataFrame, times: Column, name: str = "token") -> DataFrame:
@@ -23,7 +23,7 @@ def clean_raw_shows(records: DataFrame) -> DataFrame:
     `date_text`, `time_text` and `title_text`.
     """
     text = F.col("time_text")
-    times = bind(range_start_only(text, "loose"), lambda tokens: F.when(non_empty(tokens), tokens).otherwise(F.array(text)))
+    times = or_else(range_start_only(text, "loose"), F.array(text))
     error = (
         F.when(F.col("date").isNull(), "date")
         .when(has_null(F.col("minutes")), "time")
@@ -65,8 +65,8 @@ def year_rollover(records: DataFrame) -> DataFrame:
         return complete_year(F.col("parts"), rolled_year(F.col("as_of"), F.col("place") >= F.col(first_january)))
 
     return (
-        yearless.join(on_page, page, "left")
-        .join(in_run, SOURCE_RUN, "left")
+        yearless.join(lookup(on_page), page, "left")
+        .join(lookup(in_run), SOURCE_RUN, "left")
         .select(
             "record_id",
             "parts.month",

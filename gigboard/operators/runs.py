@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gigboard.functions.arrays import once
 from gigboard.functions.text import fold_title, is_act
 from gigboard.sources.tables import all_runs, wall_clock
+from gigboard.workspace import lookup
 
 SOURCE_RUN = ["source", "as_of"]
 SHOW = ["source", "date", "start_minute", "title"]
@@ -56,6 +57,11 @@ def with_act(listings: DataFrame) -> DataFrame:
     return listings.withColumn("act", once(fold_title(F.col("title")))).where(is_act(F.col("act"))).drop("title")
 
 
+def distinct_sets(listings: DataFrame) -> DataFrame:
+    """The distinct `(source, date, start_minute, act)`. Runs repeat each title, so it is folded only afterwards."""
+    return with_act(good_listings(listings).select(*SHOW).distinct()).distinct()
+
+
 def run_verdicts(listings: DataFrame) -> DataFrame:
     """`(source, as_of, ok)` for every run in which a source has listings."""
     return listings.groupBy(*SOURCE_RUN).agg(F.bool_and(is_good()).alias("ok"))
@@ -66,7 +72,7 @@ def ok_runs(listings: DataFrame) -> DataFrame:
 
 
 def failed_runs(listings: DataFrame) -> DataFrame:
-    return listings.where(~is_good()).select(*SOURCE_RUN).distinct()
+    return lookup(listings.where(~is_good()).select(*SOURCE_RUN).distinct())
 
 
 def with_neighbour_runs(runs: DataFrame, owner: str = "source") -> DataFrame:
@@ -83,12 +89,10 @@ def compared_with_neighbours(rows: DataFrame) -> DataFrame:
     `rows` has the columns of `with_neighbour_runs`. In the result `previous_as_of` and `as_of` name the
     comparison and `is_later` the row's side in it, so one aggregation does the work of a full outer self-join.
     """
-    sides = F.array(
-        F.struct(F.col("previous_as_of").alias("earlier"), F.col("as_of").alias("later"), F.lit(True).alias("is_later")),
-        F.struct(F.col("as_of").alias("earlier"), F.col("next_as_of").alias("later"), F.lit(False).alias("is_later")),
-    )
-    entered = rows.select("*", F.inline(sides)).drop("previous_as_of", "as_of", "next_as_of")
-    return entered.dropna(subset=["earlier", "later"]).withColumnsRenamed({"earlier": "previous_as_of", "later": "as_of"})
+    sides = F.stack(F.lit(2), "previous_as_of", "as_of", F.lit(True), "as_of", "next_as_of", F.lit(False))
+    others = [name for name in rows.columns if name not in ("previous_as_of", "as_of", "next_as_of")]
+    entered = rows.select(*others, sides.alias("previous_as_of", "as_of", "is_later"))
+    return entered.dropna(subset=["previous_as_of", "as_of"])
 
 
 def ok_listings(listings: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def _checked_runs(delivery: DataFrame) -> list[str]:
     declared = {(field.name, field.dataType.simpleString()) for field in schemas.SNAPSHOTS}
     delivered = set(delivery.dtypes)
     if delivered != declared:
-        raise RefusedDelivery(f"Missing columns {sorted(declared - delivered)}, unexpected {sorted(delivered - declared)}")
+        missing, unexpected = sorted(declared - delivered), sorted(delivered - declared)
+        raise RefusedDelivery(f"Missing columns: {missing}. Unexpected columns: {unexpected}.")
 
     required = [name for name in schemas.SNAPSHOTS.names if name not in _OPTIONAL_COLUMNS]
     incomplete = F.greatest(*(F.col(name).isNull() for name in required))

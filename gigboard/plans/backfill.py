@@ -11,6 +11,7 @@ from gigboard.operators.runs import without_copies
 from gigboard.sources.files import read_note, write_note
 from gigboard.sources.store import StoredTable
 from gigboard.sources.tables import collect_per_run, read_table, wall_clock
+from gigboard.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +46,8 @@ def run_backfill(
         step = pending[start : start + runs_per_step]
         write_note(spark, progress, finished | {run.key: None for run in step})
         selected = records.where(F.col("as_of").isin(*(wall_clock(run.as_of) for run in step)))
-        schedules = build_schedules(without_copies(selected, *CELL, "title"), nonempty_sources(selected, sources), limit)
+        columns = stage(nonempty_sources(selected, sources), "columns")
+        schedules = build_schedules(without_copies(selected, *CELL, "title"), columns, limit)
         grids.overwrite(schedule_rows(schedules), [run.key for run in step])
         finished |= {run.key: run.built_from for run in step}
         write_note(spark, progress, finished)

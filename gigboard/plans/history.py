@@ -7,11 +7,11 @@ next ok run, `valid_to`, which is null while the show is still listed.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gigboard.functions.arrays import last_element, non_empty, once
+from gigboard.functions.arrays import last_element, non_empty, once, sorted_list
 from gigboard.operators.runs import SHOW, SOURCE_RUN, ok_runs, with_neighbour_runs
 from gigboard.schemas import DATE, INT, TEXT, WALL_CLOCK, schema
 from gigboard.sources.store import StoredTable
-from gigboard.workspace import stage
+from gigboard.workspace import lookup, stage
 
 HISTORY = schema(
     source=TEXT, date=DATE, start_minute=INT, title=TEXT, valid_from=WALL_CLOCK, valid_to=WALL_CLOCK, n_runs=INT
@@ -48,7 +48,7 @@ def _timeline(known: DataFrame, loaded: DataFrame) -> DataFrame:
 def _extend(history: DataFrame, runs: DataFrame, load: DataFrame) -> DataFrame:
     """The history with the new runs in it. Stretches that ended before all of them pass through unshuffled."""
     first_new = runs.where("is_new").groupBy("source").agg(F.min("as_of").alias("first_new"))
-    marked = history.join(first_new, "source", "left")
+    marked = history.join(lookup(first_new), "source", "left")
     settled = F.col("first_new").isNull() | (F.col("valid_to") < F.col("first_new")).eqNullSafe(True)
 
     sightings = load.select("as_of", *SHOW).distinct().join(runs.where("is_new"), SOURCE_RUN)
@@ -61,7 +61,7 @@ def _cut_at_new_runs(stretches: DataFrame, runs: DataFrame) -> DataFrame:
     segments = (
         runs.where("NOT is_new")
         .groupBy("source", "segment")
-        .agg(F.sort_array(F.collect_list(F.struct("as_of", "next_as_of"))).alias("runs"))
+        .agg(sorted_list(F.struct("as_of", "next_as_of")).alias("runs"))
     )
     covered = F.filter(
         "runs",

@@ -61,7 +61,8 @@ def parse_listing_date(spark: SparkSession, folder: str) -> DataFrame:
         _records(spark, folder, "as_of", "date_text")
         .withColumn("parts", once(dates.date_parts(F.col("date_text"))))
         .withColumn("date", dates.complete_year(F.col("parts"), F.year("as_of")))
-        .select("record_id", "date", F.when(F.col("date").isNotNull(), F.col("parts.year").isNotNull()).alias("has_year"))
+        .withColumn("has_year", F.when(F.col("date").isNotNull(), F.col("parts.year").isNotNull()))
+        .select("record_id", "date", "has_year")
     )
 
 
@@ -114,9 +115,12 @@ def paragraph_time_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_timed_paragraph(spark: SparkSession, folder: str) -> DataFrame:
     """The paragraph that gives each show's set times, for the shows that have one."""
-    records = _records(spark, folder, "paragraphs")
-    found = records.withColumn("first", once(times.first_timed_paragraph(F.col("paragraphs")))).where("first IS NOT NULL")
-    return found.select("record_id", "first.pos", F.get("paragraphs", F.col("first.pos")).alias("paragraph"))
+    return (
+        _records(spark, folder, "paragraphs")
+        .withColumn("first", once(times.first_timed_paragraph(F.col("paragraphs"))))
+        .where("first IS NOT NULL")
+        .select("record_id", "first.pos", F.get("paragraphs", F.col("first.pos")).alias("paragraph"))
+    )
 
 
 def flatten_times(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,8 @@ from gigboard.workspace import scratch_folder, spread
 def snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The current pages of the newest run, for the feeds that have an enabled source."""
     data = DataFolder(spark, folder)
-    return snapshots.snapshot_scan(spark, data.path("snapshots"), enabled(data.sources)).drop("fetched_at", "archived_at")
+    current = snapshots.snapshot_scan(spark, data.path("snapshots"), enabled(data.sources))
+    return current.drop("fetched_at", "archived_at")
 
 
 def union_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,8 +33,7 @@ def union_pages(spark: SparkSession, folder: str) -> DataFrame:
 def json_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The events of all JSON feeds; unreadable feeds go to a quarantine."""
     data = DataFolder(spark, folder)
-    quarantine = scratch_folder(spark, "unreadable-feeds")
-    return json_feed.json_feed_scan(data.snapshots, data.sources, quarantine).drop("feed", "as_of")
+    return json_feed.json_feed_scan(data.snapshots, data.sources, scratch_folder(spark, "feeds")).drop("feed", "as_of")
 
 
 def iso_wall_clock(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gigboard.reports import changes, networks, nights, programme, summaries
+from gigboard.reports import changes, mirrors, networks, nights, programme, summaries
 from gigboard.sources.tables import DataFolder
 from gigboard.workspace import scratch_folder
 
@@ -78,7 +78,7 @@ def performer_circles(spark: SparkSession, folder: str) -> DataFrame:
 
 def mirror_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of sources that publish largely the same programme."""
-    return networks.mirror_sources(DataFolder(spark, folder).listings)
+    return mirrors.mirror_sources(DataFolder(spark, folder).listings)
 
 
 def approx_distinct_acts(spark: SparkSession, folder: str) -> DataFrame:

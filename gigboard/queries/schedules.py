@@ -126,5 +126,6 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _published_rows(spark: SparkSession, folder: str, rows: Column) -> DataFrame:
-    found = grid_files.grid_scan_or_empty(_files(spark, folder)).select("file_id", F.posexplode(rows).alias("at", "row"))
+    schedules = grid_files.grid_scan_or_empty(_files(spark, folder))
+    found = schedules.select("file_id", F.posexplode(rows).alias("at", "row"))
     return found.select("file_id", (F.col("at") + 1).alias("row_no"), "row.*")

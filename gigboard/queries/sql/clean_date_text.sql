@@ -1,3 +1,4 @@
 SELECT record_id,
-    regexp_replace(regexp_replace(date_text, '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) ', ''), '(\d)\.(\d)', '\1/\2', 'g') AS date_text
+    regexp_replace(regexp_replace(date_text, '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) ', ''), '(\d)\.(\d)', '\1/\2', 'g')
+        AS date_text
 FROM raw

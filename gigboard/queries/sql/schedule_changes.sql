@@ -1,5 +1,6 @@
 WITH slots AS (
-    SELECT source, run_no, date, start_minute, list(DISTINCT title ORDER BY title) AS titles FROM ok_records GROUP BY ALL
+    SELECT source, run_no, date, start_minute, list(DISTINCT title ORDER BY title) AS titles
+    FROM ok_records GROUP BY ALL
 ), compared AS (
     SELECT source, run_no, date, start_minute,
         coalesce(earlier.titles, []) AS old_titles, coalesce(later.titles, []) AS new_titles

@@ -115,7 +115,8 @@ WITH active AS (
         CASE WHEN regexp_matches(start_at, '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d')
             THEN date_trunc('minute', try_strptime(left(start_at, 19), '%Y-%m-%dT%H:%M:%S')) END AS wall_clock
     FROM current_pages,
-        unnest(CASE WHEN json_valid(body) THEN json_extract(body, '$.events[*]') END) WITH ORDINALITY AS e(event, number)
+        unnest(CASE WHEN json_valid(body) THEN json_extract(body, '$.events[*]') END)
+            WITH ORDINALITY AS e(event, number)
     WHERE role = 'listing' AND feed IN (SELECT feed FROM sources WHERE layout = 'json_feed')
 ), pivoted AS (
     SELECT city, as_of, date, start_time, list(cell ORDER BY ordinal, source) AS cells, count(cell)::INT AS n_venues

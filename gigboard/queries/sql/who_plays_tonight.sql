@@ -1,4 +1,5 @@
-SELECT city, as_of, (row_number() OVER (PARTITION BY city, as_of ORDER BY opens, ordinal, source, trimmed))::INT AS line_no,
+SELECT city, as_of,
+    (row_number() OVER (PARTITION BY city, as_of ORDER BY opens, ordinal, source, trimmed))::INT AS line_no,
     source, venue, trimmed AS title, set_minutes
 FROM (
     SELECT source, as_of, trimmed, min(night_time) AS opens, list(start_minute ORDER BY night_time) AS set_minutes

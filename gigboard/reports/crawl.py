@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gigboard.functions.arrays import sorted_list
 from gigboard.functions.text import SPACE, strip_text
 from gigboard.layouts.calendars import SHARED_ROOM_EVENT
 from gigboard.markup import Attribute, Each, First, Match, is_html, select_markup
@@ -15,7 +16,7 @@ CRAWL = ["feed", "as_of"]
 
 def run_duration_report(snapshots: DataFrame) -> DataFrame:
     """Per run: how long it took, how many fetches failed or were repeated, and which feed took longest."""
-    fetches = snapshots.select("snapshot_id", *PAGE_KEY, "fetched_at", F.col("body").isNull().alias("failed")).distinct()
+    fetches = snapshots.selectExpr("snapshot_id", *PAGE_KEY, "fetched_at", "body IS NULL AS failed").distinct()
     crawls = fetches.groupBy(*CRAWL).agg(
         F.count("*").alias("fetches"),
         F.count_if("failed").alias("failures"),
@@ -78,7 +79,7 @@ def layout_drift(snapshots: DataFrame, min_similarity: float = 0.5) -> DataFrame
     )
 
     def missing(side: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(~F.col(side), F.col("token"))))
+        return sorted_list(F.when(~F.col(side), F.col("token")))
 
     similarity = F.count_if(F.col("before") & F.col("after")) / F.count("*")
     return (

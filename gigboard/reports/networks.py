@@ -1,14 +1,14 @@
-"""What belongs together: spellings of one act, musicians who share bills, and sources that mirror each other."""
+"""What belongs together: the spellings of one act, and musicians who share bills."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigboard.functions.arrays import once
 from gigboard.functions.text import performers
 from gigboard.operators.components import EDGES_PER_TASK, connected_components
-from gigboard.operators.runs import SHOW, good_listings, with_act, with_registry
+from gigboard.operators.runs import distinct_sets, good_listings, with_act, with_registry
 from gigboard.operators.spelling import one_edit_links
-from gigboard.workspace import stage
+from gigboard.workspace import lookup, stage
 
 
 def title_variant_groups(
@@ -18,14 +18,15 @@ def title_variant_groups(
 
     A group is connected by single typos between acts of at least `min_length` characters.
     """
-    counted = with_registry(_programmes(listings), sources, "city").groupBy("city", "act").agg(F.count("*").alias("n_sets"))
+    sets = with_registry(distinct_sets(listings), sources, "city")
+    counted = sets.groupBy("city", "act").agg(F.count("*").alias("n_sets"))
     acts = stage(counted.withColumn("id", F.monotonically_increasing_id()), "acts")
     texts = acts.where(F.length("act") >= min_length).withColumnRenamed("act", "text")
     groups = connected_components(one_edit_links(texts, within=["city"]), edges_per_task).toDF("id", "group")
 
     most_played = F.min(F.struct(-F.col("n_sets"), "act"))["act"]
     summary = acts.join(groups, "id").groupBy("group").agg(most_played.alias("usual"), F.count("*").alias("size"))
-    return acts.join(groups.join(summary, "group"), "id", "left").select(
+    return acts.join(groups.join(lookup(summary), "group"), "id", "left").select(
         "city",
         "act",
         "n_sets",
@@ -55,68 +56,11 @@ def performer_circles(listings: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     circles = labels.groupBy("component").agg(F.min("performer").alias("circle"), F.count("*").alias("circle_size"))
     return (
         _partner_counts(members)
-        .join(labels.join(circles, "component"), "performer")
+        .join(labels.join(lookup(circles), "component"), "performer")
         .select("performer", "n_partners", "circle", "circle_size")
     )
 
 
-def mirror_sources(listings: DataFrame, min_similarity: float = 0.5) -> DataFrame:
-    """All pairs of sources whose programmes have a Jaccard similarity of at least `min_similarity`.
-
-    This is an exact similarity join by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): two sources that
-    similar must share one of the rarest sets of each. A touring act that many clubs list therefore pairs no
-    one, and a source whose sets are mostly its own drops out before any join.
-    """
-    item = ["date", "start_minute", "act"]
-    programmes = stage(_programmes(listings), "programmes")
-    shared_items = programmes.groupBy(*item).agg(F.count("*").alias("n_sources")).where("n_sources > 1")
-    sizes = programmes.groupBy("source").agg(F.count("*").alias("size"))
-    shared = programmes.join(shared_items, item)
-
-    # A set can be the rarest that two mirrors share only if enough of the source's sets are at least as common.
-    commoner_first = Window.partitionBy("source").orderBy(F.desc("n_sources"))
-    reach = (
-        shared.groupBy("source", "n_sources")
-        .count()
-        .withColumn("n_as_common", F.sum("count").over(commoner_first))
-        .join(sizes, "source")
-        .where(F.col("n_as_common") / F.col("size") >= min_similarity)
-        .groupBy("source", "size")
-        .agg(F.max("n_sources").alias("rare_up_to"))
-    )
-    sets = stage(
-        shared.join(reach, "source").select(*item, "source", "size", (F.col("n_sources") <= F.col("rare_up_to")).alias("rare")),
-        "shared-sets",
-    )
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*item, F.col("source").alias(f"source_{name}"), F.col("size").alias(f"size_{name}"))
-
-    pair = ["source_a", "source_b", "size_a", "size_b"]
-    similar_size = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity
-    candidates = (
-        side(sets.where("rare"), "a")
-        .join(side(sets.where("rare"), "b"), item)
-        .where((F.col("source_a") < F.col("source_b")) & similar_size)
-        .select(*pair)
-        .distinct()
-    )
-    similarity = F.col("n_shared") / (F.col("size_a") + F.col("size_b") - F.col("n_shared"))
-    return (
-        candidates.join(side(sets, "a"), ["source_a", "size_a"])
-        .join(side(sets, "b"), ["source_b", *item], "left_semi")
-        .groupBy(*pair)
-        .agg(F.count("*").alias("n_shared"))
-        .select("source_a", "source_b", "n_shared", similarity.alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-    )
-
-
-def _programmes(listings: DataFrame) -> DataFrame:
-    """The distinct `(source, date, start_minute, act)`. Runs repeat each title, so it is folded only afterwards."""
-    return with_act(good_listings(listings).select(*SHOW).distinct()).distinct()
-
-
 def _partner_counts(members: DataFrame) -> DataFrame:
     """Everyone on a performer's largest bill is a partner, and is counted by its size alone.
 
@@ -125,7 +69,7 @@ def _partner_counts(members: DataFrame) -> DataFrame:
     largest = members.groupBy("performer").agg(F.max(F.struct("size", "bill")).alias("largest"))
     line_up = members.select("bill", F.col("performer").alias("partner"))
     elsewhere = (
-        members.join(largest, "performer")
+        members.join(lookup(largest), "performer")
         .where("size > 1 AND bill != largest.bill")
         .join(line_up, "bill")
         .select("performer", "partner", "largest.bill")

@@ -134,11 +134,16 @@ def _timeline(sets: DataFrame, min_gap: int, max_gap: int) -> DataFrame:
     )
     so_far = Window.partitionBy(*_NIGHT).orderBy("time")
     within_reach = so_far.rangeBetween(min_gap, max_gap)
+    of_other_clubs = F.filter("options", lambda option: option["source"] != F.col("best.source"))
     return (
         _rank_clubs(sets)
         .select(*_NIGHT, F.inline(entries))
         .groupBy(*_NIGHT, "time")
-        .agg(F.sum("n_shows").alias("n_shows"), F.sum("n_clubs").alias("n_clubs"), F.collect_list("option").alias("options"))
+        .agg(
+            F.sum("n_shows").alias("n_shows"),
+            F.sum("n_clubs").alias("n_clubs"),
+            F.collect_list("option").alias("options"),
+        )
         .select(
             *_NIGHT,
             "time",
@@ -147,6 +152,6 @@ def _timeline(sets: DataFrame, min_gap: int, max_gap: int) -> DataFrame:
             F.flatten(F.collect_list("options").over(within_reach)).alias("options"),
         )
         .withColumn("best", F.array_min("options"))
-        .withColumn("runner_up", F.array_min(F.filter("options", lambda option: option["source"] != F.col("best.source"))))
+        .withColumn("runner_up", F.array_min(of_other_clubs))
         .drop("options")
     )

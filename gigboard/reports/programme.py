@@ -1,5 +1,7 @@
 """Patterns in the programme: residencies, clashes, busy hours and busy musicians."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,13 +49,16 @@ def programme_rollup(listings: DataFrame, sources: DataFrame) -> DataFrame:
     their own far smaller table first, and only those are cubed.
     """
     axes = ["city", "weekday", "hour"]
-    shows = with_registry(good_listings(listings).select(*SHOW).distinct(), sources, "city").withColumns(
-        {"weekday": F.weekday("date") + 1, "hour": F.floor(F.col("start_minute") / 60).cast("int")}
-    )
-    members = shows.groupingSets([[*axes, "source"], [*axes, "date"]], *axes, "source", "date").count()
-    subsets = [[axis for i, axis in enumerate(axes) if chosen >> i & 1] for chosen in range(2 ** len(axes))]
-    totals = members.groupingSets([[*subset, "source", "date"] for subset in subsets], *axes, "source", "date").agg(
-        F.sum("count").alias("shows")
+    subsets = [subset for size in range(len(axes) + 1) for subset in combinations(axes, size)]
+    hour = F.floor(F.col("start_minute") / 60).cast("int").alias("hour")
+    per_hour = good_listings(listings).select(*SHOW).distinct().groupBy("source", "date", hour).count()
+    totals = (
+        with_registry(per_hour, sources, "city")
+        .withColumn("weekday", F.weekday("date") + 1)
+        .groupingSets([[*axes, "source"], [*axes, "date"]], *axes, "source", "date")
+        .agg(F.sum("count").alias("count"))
+        .groupingSets([[*subset, "source", "date"] for subset in subsets], *axes, "source", "date")
+        .agg(F.sum("count").alias("shows"))
     )
     return totals.groupBy(*axes).agg(
         F.sum(F.when(F.col("source").isNotNull(), F.col("shows"))).alias("n_shows"),

@@ -11,7 +11,7 @@ from gigboard.markup import Attribute, Each, Match, is_html, select_markup
 from gigboard.reports.crawl import CRAWL
 from gigboard.schemas import INT, LONG, schema
 from gigboard.sources.snapshots import PAGE_KEY, current_pages
-from gigboard.workspace import scratch_folder, stage
+from gigboard.workspace import lookup, scratch_folder, stage
 
 LINKS_PER_TASK = 500_000
 
@@ -20,7 +20,8 @@ _DEPTHS = schema(snapshot_id=LONG, depth=INT)
 
 def page_reachability(snapshots: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """The `depth` of every current page: 0 for listings, else the fewest links from one; null if none leads to it."""
-    fetches = snapshots.select("snapshot_id", *PAGE_KEY, "role", F.when(is_html(F.col("body")), F.col("body")).alias("body"))
+    markup = F.when(is_html(F.col("body")), F.col("body"))
+    fetches = snapshots.select("snapshot_id", *PAGE_KEY, "role", markup.alias("body"))
     pages = stage(select_markup(current_pages(fetches), {"hrefs": Each(Match("a"), Attribute("href"))}), "pages")
     is_listing = F.col("role") == "listing"
     targets = pages.where(~is_listing).select(*PAGE_KEY, F.col("snapshot_id").alias("target"))
@@ -46,7 +47,7 @@ def _search(links: DataFrame, links_per_task: int) -> DataFrame:
     for depth in itertools.count(1):
         links = stage(links, "links")
         crawls = links.groupBy(*CRAWL).agg(F.count("*").alias("size"), F.bool_or("on_frontier").alias("open"))
-        large = crawls.where(F.col("size") > links_per_task)
+        large = lookup(crawls.where(F.col("size") > links_per_task))
         _finish_crawls(links.join(large, CRAWL, "left_anti"), depth).write.mode("append").parquet(found)
         if large.where("open").isEmpty():
             return spark.read.schema(_DEPTHS).parquet(found)
@@ -62,7 +63,7 @@ def _search(links: DataFrame, links_per_task: int) -> DataFrame:
 def _finish_crawls(links: DataFrame, next_depth: int) -> DataFrame:
     def follow(crawl: pa.Table) -> pa.Table:
         targets_of, depths = defaultdict(list), {}
-        for origin, target, on_frontier in zip(*(crawl[name].to_pylist() for name in ("origin", "target", "on_frontier"))):
+        for origin, target, on_frontier in zip(*crawl.select(["origin", "target", "on_frontier"]).to_pydict().values()):
             if on_frontier:
                 depths[target] = next_depth
             else:
@@ -74,6 +75,6 @@ def _finish_crawls(links: DataFrame, next_depth: int) -> DataFrame:
                 if target not in depths:
                     depths[target] = depths[page] + 1
                     queue.append(target)
-        return pa.table({"snapshot_id": pa.array(depths.keys(), pa.int64()), "depth": pa.array(depths.values(), pa.int32())})
+        return pa.table([pa.array(depths, pa.int64()), pa.array(depths.values(), pa.int32())], _DEPTHS.names)
 
     return links.groupBy(*CRAWL).applyInArrow(follow, _DEPTHS)

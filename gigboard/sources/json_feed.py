@@ -11,10 +11,10 @@ from gigboard.sources.store import save
 from gigboard.workspace import materialize
 
 
-def json_feed_scan(snapshots: DataFrame, sources: DataFrame, quarantine: str | None = None) -> DataFrame:
+def json_feed_scan(snapshots: DataFrame, sources: DataFrame, out: str | None = None) -> DataFrame:
     """One row per event of every current JSON feed, with its local start as `wall_clock`.
 
-    A body that cannot be read gives no rows. With `quarantine`, its id and the reason are written there.
+    A body that cannot be read gives no rows. With `out`, its id and the reason are written to `out/quarantine`.
     """
     feeds = pages_of_layout(snapshots, sources, "json_feed").select(
         "snapshot_id",
@@ -23,10 +23,11 @@ def json_feed_scan(snapshots: DataFrame, sources: DataFrame, quarantine: str | N
         F.col("body").isNotNull().alias("fetched"),
         once(feed_events(F.col("body"))).alias("events"),
     )
-    if quarantine:
+    if out:
         feeds = materialize(feeds)
         reason = F.when(F.col("fetched"), "not a JSON object with an events array").otherwise("fetch failed")
-        save(feeds.where("events IS NULL").select("snapshot_id", "feed", "as_of", reason.alias("reason")), quarantine)
+        unreadable = feeds.where("events IS NULL").select("snapshot_id", "feed", "as_of", reason.alias("reason"))
+        save(unreadable, f"{out}/quarantine")
     events = feeds.select("snapshot_id", "feed", "as_of", F.posexplode("events").alias("pos", "event"))
     return events.select(
         "snapshot_id", "feed", "as_of", "pos", "event.*", iso_wall_clock(F.col("event.start_at")).alias("wall_clock")

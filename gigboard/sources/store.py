@@ -1,5 +1,6 @@
 """Partitioned Parquet tables that jobs update a few partitions at a time."""
 
+import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from gigboard.sources.files import exists, file_names, read_note, write_note
 from gigboard.sources.tables import run_key
-from gigboard.workspace import materialize
+from gigboard.workspace import lookup, materialize
 
 # Every task writes a file per partition. Beyond this many, regrouping the rows first costs less than the files.
 _MAX_FILES_PER_TASK = 8
@@ -86,7 +87,7 @@ class StoredTable:
         self.recover()
         rows = materialize(rows.select(*self.schema.names))
         partitions = self.partitions_of(rows)
-        untouched = self.read(partitions).join(rows.select(*key).distinct(), key, "left_anti")
+        untouched = self.read(partitions).join(lookup(rows.select(*key).distinct()), key, "left_anti")
         self.rewrite(untouched.unionByName(rows), partitions)
 
     def recover(self) -> None:
@@ -110,7 +111,9 @@ class StoredTable:
         keyed = rows.select(*self.schema.names, self.key.alias(self.partition))
         if len(partitions) > _MAX_FILES_PER_TASK:
             keyed = keyed.hint("rebalance", self.partition)
-        keyed.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(self.partition).parquet(self.path)
+        # Under Hadoop's default attempt number, a commit would also pick up the finished tasks of a killed job.
+        options = {"partitionOverwriteMode": "dynamic", "mapreduce.job.application.attempt.id": secrets.randbits(30)}
+        keyed.write.mode(mode).options(**options).partitionBy(self.partition).parquet(self.path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -10,8 +10,9 @@ from gigboard.markup import Selector
 from gigboard.operators.links import index_links
 from gigboard.operators.runs import good_listings, with_act
 from gigboard.schemas import DATE, INT, LONG, TEXT, WALL_CLOCK, schema
+from gigboard.sources.snapshots import PAGE_KEY
 from gigboard.sources.tables import read_table
-from gigboard.streaming.arrivals import Arrivals
+from gigboard.streaming.arrivals import Arrivals, first_arrivals
 
 NEW_SHOWS = schema(source=TEXT, date=DATE, start_minute=INT, act=TEXT)
 LINKED_PAGES = schema(snapshot_id=LONG, pos=INT, detail_id=LONG, url=TEXT, complete_at=WALL_CLOCK)
@@ -21,7 +22,7 @@ def start_new_show_stream(spark: SparkSession, arrivals: Arrivals, out: str) ->
     """Announce every upcoming show in the batch that first lists it, however often later runs repeat it."""
     listings = good_listings(arrivals.read(spark, schemas.LISTINGS))
     upcoming = listings.where(F.col("date") >= F.col("as_of").cast("date"))
-    shows = with_act(upcoming).select(*NEW_SHOWS.names).dropDuplicates()
+    shows = first_arrivals(with_act(upcoming).select(*NEW_SHOWS.names), NEW_SHOWS.names)
     return arrivals.start_stateful(spark, shows.writeStream.format("parquet").option("path", f"{out}/new_shows"))
 
 
@@ -42,9 +43,8 @@ def start_link_detail_stream(
         "feed", "as_of", "url", F.col("snapshot_id").alias("detail_id"), F.col("archived_at").alias("detail_at")
     )
     pairs = (
-        found.withColumnRenamed("href", "url")
-        .dropDuplicates(["snapshot_id", "pos"])
-        .join(details.dropDuplicates(["detail_id"]), ["feed", "as_of", "url"])
+        first_arrivals(found.withColumnRenamed("href", "url").drop("role"), ["snapshot_id", "pos"])
+        .join(first_arrivals(details, ["detail_id"]), PAGE_KEY)
         .withColumn("complete_at", F.greatest("archived_at", "detail_at"))
         .select(*LINKED_PAGES.names)
     )

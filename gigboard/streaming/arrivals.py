@@ -1,8 +1,10 @@
 """What all streams share: where their files arrive, how they are batched and where progress is kept."""
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -57,6 +59,20 @@ class Arrivals:
             return self.start(writer)
 
 
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row of a stream once, given that rows with one `key` are copies.
+
+    Spark's stateful deduplication combines nothing before its shuffle, so a flood of copies would go to one task.
+    Here every Arrow batch sheds its own repeats first. Select narrow columns before calling this.
+    """
+
+    def shed_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(shed_repeats, stream.schema).dropDuplicates(list(key))
+
+
 def replay(spark: SparkSession, table: str, schema: StructType, work: str, batches: int = 3) -> Arrivals:
     """A stored table as arrivals in about `batches` batches, to start a stream's output from history.
 

@@ -8,10 +8,12 @@ from gigboard import schemas
 from gigboard.operators.runs import is_good
 from gigboard.schemas import INT, LONG, TEXT, WALL_CLOCK, schema
 from gigboard.sources.store import StoredTable
-from gigboard.streaming.arrivals import Arrivals
+from gigboard.streaming.arrivals import Arrivals, first_arrivals
 
 FETCH_WINDOWS = schema(window_start=WALL_CLOCK, role=TEXT, n_fetches=LONG, n_failed=LONG, n_late=LONG, body_bytes=LONG)
-SOURCE_HEALTH = schema(source=TEXT, n_runs=INT, n_failed=INT, last_run=WALL_CLOCK, last_ok=WALL_CLOCK, failed_streak=INT)
+SOURCE_HEALTH = schema(
+    source=TEXT, n_runs=INT, n_failed=INT, last_run=WALL_CLOCK, last_ok=WALL_CLOCK, failed_streak=INT
+)
 
 
 def fetch_windows_table(spark: SparkSession, out: str) -> StoredTable:
@@ -31,7 +33,7 @@ def start_fetch_window_stream(
         F.expr("archived_at > fetched_at + INTERVAL 24 HOURS").alias("late"),
     )
     counts = (
-        fetches.dropDuplicates(["snapshot_id"])
+        first_arrivals(fetches, ["snapshot_id"])
         .groupBy(F.window("fetched_at", length, slide), "role")
         .agg(
             F.count("*").alias("n_fetches"),

@@ -1,4 +1,6 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results: keeping them in the cluster's shared folder, where they outlive any executor, and
+spreading them over tasks.
+"""
 
 import re
 import tempfile
@@ -47,6 +49,15 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def lookup(summary: DataFrame) -> DataFrame:
+    """An aggregate, made ready to be joined back by its own key to rows in which that key may be hot.
+
+    Spark splits a hot key only if both sides of the join come straight from a shuffle. An aggregate is partitioned
+    by its key already and would get none, so it is dealt out anew. While it is small it is still broadcast.
+    """
+    return summary.hint("rebalance")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a few files out to all cores before costly per-row work.
 

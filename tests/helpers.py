@@ -14,9 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from gigboard import schemas
 from gigboard.queries import stated_sql
+from gigboard.sources.store import empty_table
 
 RUN = datetime(2021, 12, 8, 3)
 TODAY = RUN.date()
+SOON = "2021-12-20T20:00:00"
 
 SCHEMAS = {
     "sources": schemas.SOURCES,
@@ -31,6 +33,17 @@ SCHEMAS = {
 _ids = itertools.count(1)
 
 
+class Stopped(Exception):
+    """A job was stopped midway by a test."""
+
+
+def stop_during_swap(table, _, partitions):
+    """In place of `StoredTable.overwrite`: the worst stop, after the old rows are gone and before the new are in."""
+    for key in partitions:
+        empty_table(table.spark, table.schema).write.mode("overwrite").parquet(f"{table.path}/{table.partition}={key}")
+    raise Stopped
+
+
 def night(number: int) -> datetime:
     """The run `number` nights after `RUN`."""
     return RUN + timedelta(days=number)
@@ -51,7 +64,9 @@ def fetch(feed: str, body: str | None, as_of: datetime = RUN, path: str = "", **
     return row | {"page_no": 1, "as_of": as_of, "body": body, "fetched_at": as_of, "archived_at": as_of} | fields
 
 
-def listing(name: str, title: str | None, minute: int = 1200, on: date = TODAY, as_of: datetime = RUN, **fields) -> dict:
+def listing(
+    name: str, title: str | None, minute: int = 1200, on: date = TODAY, as_of: datetime = RUN, **fields
+) -> dict:
     row = {"source": name, "venue": name.title(), "as_of": as_of, "snapshot_id": next(_ids), "pos": 0, "date": on}
     return row | {"start_minute": minute, "start_time": label(minute), "title": title, "error": None} | fields
 

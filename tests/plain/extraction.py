@@ -95,7 +95,8 @@ def ticket_rows(page, *_):
     for row in view.all("div", whole="row performance show-divider"):
         written = " ".join(row.first("span", token=name).text for name in ("month", "date"))
         time = " ".join(row.first("div", token="performance-datetime").text.split(" ")[-2:])
-        yield date(page.as_of.year, *month_day(written)), time, row.first("h4", token="performance-name").first("a").text
+        title = row.first("h4", token="performance-name").first("a").text
+        yield date(page.as_of.year, *month_day(written)), time, title
 
 
 def dotted_dates(page, *_):

@@ -47,7 +47,7 @@ def read_file(text):
     if text is None:
         return SimpleNamespace(status="missing", venues=[], rows=[])
     try:
-        header, *records = [record for record in csv.reader(io.StringIO(text, newline=""), strict=True) if record] or [[]]
+        header, *records = list(filter(None, csv.reader(io.StringIO(text, newline=""), strict=True))) or [[]]
     except csv.Error:
         return SimpleNamespace(status="broken", venues=[], rows=[])
     if not {"date", "start_time"} <= set(header):

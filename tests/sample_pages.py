@@ -9,7 +9,9 @@ def feed(*shows: tuple[str, str]) -> str:
 
 
 def calendar_cell(heading: str, *shows: tuple[str, str]) -> str:
-    items = (f'\n<div><h1 class="headliners summary">{who}</h1><h3 class="start-time">{at}</h3></div>' for who, at in shows)
+    items = (
+        f'\n<div><h1 class="headliners summary">{who}</h1><h3 class="start-time">{at}</h3></div>' for who, at in shows
+    )
     return f'<td class="day has-event"><span>{heading}</span>{"".join(items)}</td>'
 
 
@@ -32,7 +34,9 @@ def cards(site: str, *contents: tuple[str | None, str | None]) -> str:
 
 
 def day_group(day: str, *shows: tuple[str, str]) -> str:
-    items = (f'<article><h3 class="event__title">{who}</h3><p class="event__info">{at}</p></article>' for who, at in shows)
+    items = (
+        f'<article><h3 class="event__title">{who}</h3><p class="event__info">{at}</p></article>' for who, at in shows
+    )
     return f'<div class="grid__listings--group" data-date="{day}">{"".join(items)}</div>'
 
 
@@ -65,12 +69,13 @@ def described(day: str, *shows: tuple[str, ...]) -> str:
         + "</div>"
         for title, *paragraphs in shows
     )
-    return f'<div class="calendar"><div class="cal_entries"><h5 class="dateHead txt-drk">{day}</h5>{"".join(items)}</div></div>'
+    heading = f'<h5 class="dateHead txt-drk">{day}</h5>'
+    return f'<div class="calendar"><div class="cal_entries">{heading}{"".join(items)}</div></div>'
 
 
 def index(site: str, *paths: str) -> str:
     links = "".join(f'<a class="edgtf-el-item-link-outer" href="https://{site}.example/{path}"></a>' for path in paths)
-    return f'<div class="edgtf-row-grid-section-wrapper"></div><div class="edgtf-row-grid-section-wrapper">{links}</div>'
+    return "".join(f'<div class="edgtf-row-grid-section-wrapper">{content}</div>' for content in ("", links))
 
 
 def detail(title: str, day: str, description: str) -> str:

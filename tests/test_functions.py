@@ -26,7 +26,9 @@ def check(spark):
 
 def test_spellings_of_a_time(check):
     valid = dict.fromkeys(["7p", "7pm", "7 PM", "7:00PM", "07:00\xa0pM", "\n7 P "], (1140, "07:00 PM"))
-    invalid = dict.fromkeys(["13pm", "0am", "7:75 PM", "7:5pm", "007pm", "7 p.m.", "٧pm", "TBA", "", None], (None, None))
+    invalid = dict.fromkeys(
+        ["13pm", "0am", "7:75 PM", "7:5pm", "007pm", "7 p.m.", "٧pm", "TBA", "", None], (None, None)
+    )
     check(times.normalize_time, valid | invalid | {"12:00 AM": (0, "12:00 AM"), "12pm": (720, "12:00 PM")})
 
 
@@ -47,7 +49,9 @@ def test_every_label_normalizes_to_itself(spark):
     ],
 )
 def test_dialects(check, dialect, tokens):
-    check(lambda value: times.time_tokens(value, dialect), {"7:30 PM, 9PM, 113pm or 11:30p": tokens, "": [], None: None})
+    check(
+        lambda value: times.time_tokens(value, dialect), {"7:30 PM, 9PM, 113pm or 11:30p": tokens, "": [], None: None}
+    )
 
 
 def test_long_runs_of_digits_and_spaces_take_linear_time(spark):
@@ -73,7 +77,15 @@ def test_times_in_paragraphs(check):
 
 
 def test_spellings_of_a_date(check):
-    same_day = ["Dec. 8, 2021", "2021-12-8", "12/08/2021", " WEDNESDAY,\xa0December 8, 2021\n", "wed dec 8", "12.8", "12/8"]
+    same_day = [
+        "Dec. 8, 2021",
+        "2021-12-8",
+        "12/08/2021",
+        " WEDNESDAY,\xa0December 8, 2021\n",
+        "wed dec 8",
+        "12.8",
+        "12/8",
+    ]
     invalid = ["Feb 29", "2021-13-01", "0/8", "12/0", "Dec 8th", "8 December 2021", "12.8.2021", "12/8/21", "Decem 8"]
     cases = dict.fromkeys(same_day, date(2021, 12, 8)) | dict.fromkeys([*invalid, "0000-1-1", ";;;1", "", None])
     cases |= {"Sept. 2, 2022": date(2022, 9, 2), "Feb 29 2024": date(2024, 2, 29)}
@@ -83,7 +95,9 @@ def test_spellings_of_a_date(check):
 def test_date_texts(check):
     check(dates.first_date_time, {"Fri Dec 31 8:00 PM (Doors 6:00 PM)": ("Dec 31", "8:00 PM"), "soon": (None, None)})
     check(lambda value: dates.clean_date_text(value, 3, dots=True), {"Wed 12.8": " 12/8", "Wed Dec. 8": " Dec. 8"})
-    check(dates.iso_date, {"2023-06-28": date(2023, 6, 28)} | dict.fromkeys(["2023-6-28", "2023-06-31", "2023-06-28\n"]))
+    check(
+        dates.iso_date, {"2023-06-28": date(2023, 6, 28)} | dict.fromkeys(["2023-6-28", "2023-06-31", "2023-06-28\n"])
+    )
     check(dates.day_label, {"2023-06-28": "Wednesday 06/28/23"}, "date")
 
 
@@ -92,7 +106,13 @@ def test_wall_clock_ignores_offsets_and_daylight_saving(check):
         "2021-12-08T22:00:59-05:00": datetime(2021, 12, 8, 22),
         "2023-03-12T02:30:00Z": datetime(2023, 3, 12, 2, 30),
     }
-    invalid = ["2021-02-30T20:00:00", "2021-12-08T24:00:00", "2021-12-08T20:00:60", "2021-12-08 20:00:00", "2021-12-08T20:00"]
+    invalid = [
+        "2021-02-30T20:00:00",
+        "2021-12-08T24:00:00",
+        "2021-12-08T20:00:60",
+        "2021-12-08 20:00:00",
+        "2021-12-08T20:00",
+    ]
     check(dates.iso_wall_clock, cases | dict.fromkeys(invalid))
 
 
@@ -120,7 +140,9 @@ def test_titles(check):
     check(lambda value: text.strip_text(value, "newlines"), {"\n A\r\n\n": " A\r"})
     check(lambda value: text.strip_text(value, "none"), {"\n A ": "\n A "})
     check(text.title_after_hyphen, {"10 PM - Sage All-Stars\n": " Sage All-Stars", "A-": "", "No – hyphen": None})
-    check(lambda value: text.is_act(text.fold_title(value)), {" Open\xa0 STAGE\n": False, "\n": False, "TBA Trio": True})
+    check(
+        lambda value: text.is_act(text.fold_title(value)), {" Open\xa0 STAGE\n": False, "\n": False, "TBA Trio": True}
+    )
 
 
 def test_performers(check):
@@ -164,7 +186,9 @@ def test_csv_records(check):
 
 def test_csv_round_trip(check):
     records = [[" ", "", " a ", "b,c", '"', "d\ne", "\r", "\\", "N/A", "🎺"], ['"x""y"' * 50_000, "z"]]
-    check(lambda fields: csv_text.csv_records(csv_text.csv_line(fields))[0], list(zip(records, records)), "array<string>")
+    check(
+        lambda fields: csv_text.csv_records(csv_text.csv_line(fields))[0], list(zip(records, records)), "array<string>"
+    )
 
 
 def test_escape(check):

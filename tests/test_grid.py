@@ -26,7 +26,9 @@ def cells_in_order(schedules):
 def test_limit_keeps_the_first_rows_of_the_sorted_product(spark, limit):
     chance, clubs, listings, expected = random.Random(limit), "abcd", [], []
     for minute in (60, 120, 180):
-        titles = [chance.choices(["", " ", "A", "A", "B", "é", "🎺", "～"], k=chance.randint(i == 0, 9)) for i in range(4)]
+        titles = [
+            chance.choices(["", " ", "A", "A", "B", "é", "🎺", "～"], k=chance.randint(i == 0, 9)) for i in range(4)
+        ]
         listings += [listing(club, title, minute) for club, listed in zip(clubs, titles) for title in listed]
         expected += sorted(itertools.product(*(listed or [" "] for listed in titles)))
     assert cells_in_order(schedule(spark, listings, list(map(source, clubs)), limit=limit)) == expected[:limit]
@@ -36,13 +38,20 @@ def test_a_slot_with_more_combinations_than_a_long_can_count(spark):
     clubs, titles = [f"club{n:02}" for n in range(16)], [f"act{n:03}" for n in range(400)]
     listings, sources = [listing(club, title) for club in clubs for title in titles], list(map(source, clubs))
     assert cells_in_order(schedule(spark, listings, sources)) == [(*titles[:1] * 15, title) for title in titles[:350]]
-    assert grid_size_audit(frame(spark, "listings", listings), frame(spark, "sources", sources)).first().n_rows == 2**63 - 1
+    audit = grid_size_audit(frame(spark, "listings", listings), frame(spark, "sources", sources))
+    assert audit.first().n_rows == 2**63 - 1
 
 
 def test_failed_and_empty_sources_lose_their_column_but_past_ones_keep_it(spark):
     listings = [listing("good", "A"), listing("past", "B", on=TODAY - timedelta(1)), listing("broken", "C")]
     listings += [listing("broken", None), listing("only_past", "D", on=TODAY - timedelta(1))]
-    sources = [source("good", ordinal=2), source("past"), source("broken"), source("empty"), source("only_past", city="Elm")]
+    sources = [
+        source("good", ordinal=2),
+        source("past"),
+        source("broken"),
+        source("empty"),
+        source("only_past", city="Elm"),
+    ]
     assert_same_rows(
         schedule(spark, listings, sources),
         [("Lemon Falls", RUN, ["Past", "Good"], [(TODAY, "08:00 PM", [" ", "A"])]), ("Elm", RUN, ["Only_Past"], [])],
@@ -52,13 +61,17 @@ def test_failed_and_empty_sources_lose_their_column_but_past_ones_keep_it(spark)
 @pytest.mark.parametrize(("order", "minutes"), [("label", [60, 1140, 690, 0]), ("night", [690, 1140, 0, 60])])
 def test_orders_within_a_day(spark, order, minutes):
     listings = [listing("a", str(minute), minute) for minute in sorted(minutes)]
-    assert cells_in_order(schedule(spark, listings, [source("a")], order=order)) == [(str(minute),) for minute in minutes]
+    assert cells_in_order(
+        schedule(spark, listings, [source("a")], order=order)
+    ) == [(str(minute),) for minute in minutes]
 
 
 @pytest.mark.parametrize("chunk_size", [2, 1_000])
 def test_outer_align_equals_a_chain_of_full_joins(spark, chunk_size):
     chance, venues = random.Random(1), {"a": "St. Anne's (Loft)", "b": 'Club "`B`"', "c": "date"}
-    rows = [listing(chance.choice("aabc"), chance.choice("XYZ"), chance.choice([0, 0, 0, 30, 60, 90])) for _ in range(40)]
+    rows = [
+        listing(chance.choice("aabc"), chance.choice("XYZ"), chance.choice([0, 0, 0, 30, 60, 90])) for _ in range(40)
+    ]
     rows += [listing("b", "alone", 120), listing("c", "beside copies", 120)]
     listings = frame(spark, "listings", rows + rows[-2:-1] * 9)
     sources = frame(spark, "sources", [source(name, venue=venue) for name, venue in venues.items()])
@@ -71,7 +84,8 @@ def test_outer_align_equals_a_chain_of_full_joins(spark, chunk_size):
 
 
 def test_pivot_equals_the_alignment_until_titles_clash(spark):
-    rows, sources = [listing("a", "X"), listing("c", "Y"), listing("c", "Z", 0)], frame(spark, "sources", list(map(source, "abc")))
+    rows = [listing("a", "X"), listing("c", "Y"), listing("c", "Z", 0)]
+    sources = frame(spark, "sources", list(map(source, "abc")))
     unique = frame(spark, "listings", rows)
     assert_same_rows(venue_pivot(unique, sources).drop("n_venues"), outer_align(unique, sources))
 
@@ -81,6 +95,10 @@ def test_pivot_equals_the_alignment_until_titles_clash(spark):
 
 def test_a_club_may_have_any_name(spark):
     name = 'St. Anne\'s "Loft" (`Upstairs`)'
-    rows = [listing("a", "X", venue=f"\xa0{name} "), listing("a", "Y", venue=name.upper()), listing("a", None, venue=name)]
+    rows = [
+        listing("a", "X", venue=f"\xa0{name} "),
+        listing("a", "Y", venue=name.upper()),
+        listing("a", None, venue=name),
+    ]
     table = grid.venue_table(frame(spark, "listings", rows * 2), name)
     assert (table.columns[-1], rows_of(table)) == (name, [(RUN, TODAY, "08:00 PM", "X")])

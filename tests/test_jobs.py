@@ -20,11 +20,13 @@ from gigboard.plans.publish import export_day_fragments, publish_latest_grids
 from gigboard.queries.extraction import PLAIN_TABLE
 from gigboard.sources.grid_files import grid_csv_scan, read_grid_folder
 from gigboard.sources.snapshots import loose_page_scan, snapshot_scan
-from gigboard.sources.store import StoredTable, empty_table
+from gigboard.sources.store import StoredTable
 from tests import sample_pages as page
 from tests.helpers import (
     RUN,
+    SOON,
     TODAY,
+    Stopped,
     assert_matches_sql,
     assert_same_rows,
     fetch,
@@ -33,24 +35,12 @@ from tests.helpers import (
     night,
     rows_of,
     source,
+    stop_during_swap,
     write_rows,
     write_tables,
 )
 from tests.plain.tree import parse
 
-SOON = "2021-12-20T20:00:00"
-
-
-class Stopped(Exception):
-    pass
-
-
-def stop_during_swap(table, _, partitions):
-    """In place of `StoredTable.overwrite`: the worst stop, after the old rows are gone and before the new are in."""
-    for key in partitions:
-        empty_table(table.spark, table.schema).write.mode("overwrite").parquet(f"{table.path}/{table.partition}={key}")
-    raise Stopped
-
 
 def texts(folder):
     return {path.name: path.read_bytes().decode() for path in folder.iterdir()}
@@ -151,9 +141,14 @@ def test_published_files_read_back_and_display(spark, tmp_path):
 
 
 def test_archive_is_the_same_for_any_order_of_deliveries(spark, tmp_path):
-    first, retry, late, other_run = fetch("a", "é"), fetch("a", None), fetch("a", "x", path="2"), fetch("a", "y", night(1))
+    first, retry = fetch("a", "é"), fetch("a", None)
+    late, other_run = fetch("a", "x", path="2"), fetch("a", "y", night(1))
     expected = [tuple(row.values()) for row in (retry, late, other_run)]
-    for name, deliveries in {"in-order": [[first, first, other_run], [late], [retry]], "mixed": [[retry, late], [first, other_run]] * 2}.items():
+    orders = {
+        "in-order": [[first, first, other_run], [late], [retry]],
+        "mixed": [[retry, late], [first, other_run]] * 2,
+    }
+    for name, deliveries in orders.items():
         for delivery in deliveries:
             pages = load_delivery(frame(spark, "snapshots", delivery), str(tmp_path / name))
         assert_same_rows(pages, expected)
@@ -181,13 +176,24 @@ def test_archive_loses_nothing_when_stopped_during_a_swap(spark, tmp_path, monke
     assert_same_rows(pages.select("body"), [("new",), ("kept",), ("next",)])
 
 
+def test_archive_ignores_what_a_killed_load_left_behind(spark, tmp_path):
+    delivery = [fetch("a", "x")]
+    finished_task = tmp_path / "_temporary" / "0" / "task_202112080300_0001_m_000000"
+    write_rows(finished_task / "run=20211208T030000" / "part-0.parquet", "snapshots", delivery)
+    assert load_delivery(frame(spark, "snapshots", delivery), str(tmp_path)).count() == 1
+
+
 def test_only_a_newer_ok_run_replaces_a_calendar(spark, tmp_path, monkeypatch):
     def merge(rows):
         return merge_current_listings(frame(spark, "listings", rows), str(tmp_path)).select("source", "title")
 
     merge([listing(name, title, as_of=night(1)) for name in "abc" for title in ("Stays", "Goes")])
     load = [listing("a", "Stays", as_of=night(2)), listing("b", "Older")]
-    load += [listing("c", "Failed", as_of=night(2)), listing("c", None, as_of=night(2)), listing("d", "X", error="bad time")]
+    load += [
+        listing("c", "Failed", as_of=night(2)),
+        listing("c", None, as_of=night(2)),
+        listing("d", "X", error="bad time"),
+    ]
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(StoredTable, "overwrite", stop_during_swap)
         merge(load)
@@ -232,7 +238,10 @@ def test_loose_files_become_pages(spark, tmp_path):
     (tmp_path / "shows-page-2.html").write_text("two")
     assert_same_rows(
         loose_page_scan(spark, str(tmp_path), "a.example", RUN).select("url", "page_no", "as_of", "body"),
-        [("https://a.example/shows.html", 1, RUN, "<p>é\r\n\n"), ("https://a.example/shows-page-2.html", 2, RUN, "two")],
+        [
+            ("https://a.example/shows.html", 1, RUN, "<p>é\r\n\n"),
+            ("https://a.example/shows-page-2.html", 2, RUN, "two"),
+        ],
     )
 
 

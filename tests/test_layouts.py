@@ -23,7 +23,9 @@ CASES = {
     "cell_with_a_year": ("calendar_cells", page.calendar_cell("Wed Dec 8 2021", ("A", "7pm")), "bad date"),
     "list_rolls_over": (
         "paged_list",
-        page.paged_list(("A", "Fri Dec 31 8:00 PM (Doors 6:00 PM)"), ("B", "Sat Jan 1 10:30 PM"), ("C", "Thu Dec 1 8PM")),
+        page.paged_list(
+            ("A", "Fri Dec 31 8:00 PM (Doors 6:00 PM)"), ("B", "Sat Jan 1 10:30 PM"), ("C", "Thu Dec 1 8PM")
+        ),
         ["2021-12-31 08:00 PM|A", "2022-01-01 10:30 PM|B", "2022-12-01 08:00 PM|C"],
     ),
     "list_from_february": ("paged_list", page.paged_list(("A", "Tue Feb 1 8:00 PM")), ["2021-02-01 08:00 PM|A"]),
@@ -40,7 +42,9 @@ CASES = {
     "text_not_fetched": ("text_calendar", None, "fetch failed"),
     "cards": (
         "range_cards",
-        page.cards("cards", (None, "Dec 9–10 at 7:30pm"), ("A", "Jan 2 at 7pm & 9pm"), ("B", None), (None, "Feb 1 8pm")),
+        page.cards(
+            "cards", (None, "Dec 9–10 at 7:30pm"), ("A", "Jan 2 at 7pm & 9pm"), ("B", None), (None, "Feb 1 8pm")
+        ),
         ["2021-12-09 07:30 PM|", "2021-12-10 07:30 PM|", "2022-01-02 07:00 PM|A", "2022-01-02 09:00 PM|A"]
         + ["2022-01-02 07:00 PM|B", "2022-01-02 09:00 PM|B", "2022-02-01 08:00 PM|B"],
     ),
@@ -60,26 +64,42 @@ CASES = {
     ),
     "group_range_without_start": ("day_groups", page.day_group("2021-12-14", ("A", "all-ages")), "missing field"),
     "empty_group_needs_a_valid_date": ("day_groups", page.day_group("2021-12-32"), "bad date"),
-    "tickets": ("ticket_rows", page.ticket_row("Dec", "9", "Thursday at 7:30 PM", "Kelp"), ["2021-12-09 07:30 PM|Kelp"]),
+    "tickets": (
+        "ticket_rows",
+        page.ticket_row("Dec", "9", "Thursday at 7:30 PM", "Kelp"),
+        ["2021-12-09 07:30 PM|Kelp"],
+    ),
     "ticket_with_one_word_time": ("ticket_rows", page.ticket_row("Dec", "9", "Thursday at 7pm", "Kelp"), "bad time"),
     "dotted": ("dotted_dates", page.dotted_list(("12.10", "8:00 PM", "Larch")), ["2021-12-10 08:00 PM|Larch"]),
     "dotted_empty": ("dotted_dates", '<div class="row">Book</div>' + page.dotted_list(), []),
     "dotted_leap_day": ("dotted_dates", page.dotted_list(("12.10", "8pm", "A"), ("2.29", "8pm", "B")), "bad date"),
     "east": (
         "shared_rooms",
-        page.shared_day("Dec. 8, 2021", (" East ", "10:30 PM &amp; 12:00 AM", " Moss &amp; Oak "), ("EAST", "7 PM", "B")),
+        page.shared_day(
+            "Dec. 8, 2021", (" East ", "10:30 PM &amp; 12:00 AM", " Moss &amp; Oak "), ("EAST", "7 PM", "B")
+        ),
         ["2021-12-08 10:30 PM|Moss & Oak", "2021-12-08 12:00 AM|Moss & Oak"],
     ),
     "west": ("shared_rooms", page.shared_day("Dec 8 2021", ("West", "7 PM", "A"), ("Annex", "13 PM", "B")), "bad time"),
     "north": ("shared_rooms", page.shared_day("Dec 8 2021", ("North", "7 PM", "A"), ("Annex", "")), "missing field"),
     "paragraphs": (
         "paragraph_times",
-        page.described("Friday, December 10, 2021", ("Reed", "New album", "7:00 PM, 07:00 PM; dinner 7:00 pm", "11:00 PM")),
+        page.described(
+            "Friday, December 10, 2021", ("Reed", "New album", "7:00 PM, 07:00 PM; dinner 7:00 pm", "11:00 PM")
+        ),
         ["2021-12-10 07:00 PM|Reed", "2021-12-10 07:00 PM|Reed"],
     ),
-    "paragraphs_without_time": ("paragraph_times", page.described("Dec 10 2021", ("Reed", "From 7pm")), "missing field"),
+    "paragraphs_without_time": (
+        "paragraph_times",
+        page.described("Dec 10 2021", ("Reed", "From 7pm")),
+        "missing field",
+    ),
     "paragraphs_of_an_empty_day": ("paragraph_times", page.described("Closed"), []),
-    "feed": ("json_feed", page.feed((" Sage All-Stars\n", "2021-12-08T22:00:30-05:00")), ["2021-12-08 10:00 PM| Sage All-Stars"]),
+    "feed": (
+        "json_feed",
+        page.feed((" Sage All-Stars\n", "2021-12-08T22:00:30-05:00")),
+        ["2021-12-08 10:00 PM| Sage All-Stars"],
+    ),
     "feed_empty": ("json_feed", page.feed(), []),
     "feed_cut_short": ("json_feed", page.feed(("A", "2021-12-08T22:00:00"))[:-1], "missing field"),
     "feed_without_hyphen": ("json_feed", page.feed(("A", "2021-12-08T22:00:00")).replace("Live-", ""), "missing field"),
@@ -137,9 +157,17 @@ def test_which_pages_and_sources_count(spark):
     one = page.paged_list(("A", "Jan 5 8PM"))
     copied = fetch("list", one, path="1")
     fetches = [fetch("list", None, path="1", snapshot_id=0), copied, copied, fetch("list", None, path="2", page_no=2)]
-    fetches += [fetch("list", one, path="4", page_no=4), fetch("list", one, path="?", page_no=None), fetch("stray", one)]
+    fetches += [
+        fetch("list", one, path="4", page_no=4),
+        fetch("list", one, path="?", page_no=None),
+        fetch("stray", one),
+    ]
     fetches += [fetch("january", one, datetime(2022, 1, 2))]
-    sources = [source("list", "paged_list"), source("january", "paged_list"), source("unknown", "carousel", feed="list")]
+    sources = [
+        source("list", "paged_list"),
+        source("january", "paged_list"),
+        source("unknown", "carousel", feed="list"),
+    ]
     sources += [source(f"off_{flag}", "paged_list", feed="list", enabled=flag) for flag in (False, None)]
     sources += [source("second_layout", "dotted_dates", feed="january")]
     assert outcomes(spark, fetches, sources) == {

@@ -5,7 +5,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gigboard.markup import Ancestor, Attribute, Attributes, Children, Each, Fields, Last, Match, Tag, Text, select_markup
+from gigboard.markup import (
+    Ancestor,
+    Attribute,
+    Attributes,
+    Children,
+    Each,
+    Fields,
+    Last,
+    Match,
+    Tag,
+    Text,
+    select_markup,
+)
 from gigboard.markup.outline import PAGE, Outline
 from gigboard.operators import pages
 from tests.helpers import assert_same_rows, rows_of
@@ -68,8 +80,12 @@ def test_hostile_pages_take_linear_time_and_no_stack():
 
 
 def test_invalid_utf8_and_null_bodies_do_not_abort(spark):
-    bodies = spark.range(2).select("id", F.when(F.col("id") == 0, F.unhex(F.lit("3C703EFF")).cast("string")).alias("body"))
-    assert rows_of(select_markup(bodies, {"found": Each(Match("p"))})) == [(0, ("\N{REPLACEMENT CHARACTER}",)), (1, None)]
+    bodies = spark.range(2).select(
+        "id", F.when(F.col("id") == 0, F.unhex(F.lit("3C703EFF")).cast("string")).alias("body")
+    )
+    assert rows_of(
+        select_markup(bodies, {"found": Each(Match("p"))})
+    ) == [(0, ("\N{REPLACEMENT CHARACTER}",)), (1, None)]
 
 
 def test_a_page_is_skipped_only_if_it_cannot_match():
@@ -82,7 +98,9 @@ def test_absent_and_empty_attributes():
 
 
 def test_operators_take_the_callers_rules(spark):
-    page = spark.createDataFrame([(1, "<ol><li>a</li>x<li><i><a>b</a></i></li><li></li><li>d</li></ol>")], "id int, html string")
+    page = spark.createDataFrame(
+        [(1, "<ol><li>a</li>x<li><i><a>b</a></i></li><li></li><li>d</li></ol>")], "id int, html string"
+    )
     positional = pages.page_positional(page, Match("ol"), start=1, stop=3, body="html")
     assert_same_rows(positional.select("pos", "text", "first_text"), [(1, "b", "a"), (2, "", "a")])
 

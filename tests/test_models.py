@@ -60,12 +60,15 @@ def test_withdrawal_risk(spark, folder):
     result = models.withdrawal_risk(spark, folder).toArrow()
     expected = """
         WITH shows AS (SELECT DISTINCT source, as_of, run_no, date, start_minute, title FROM ok_records),
-            following AS (SELECT source, run_no - 1 AS run_no, as_of::DATE AS day, max(date) AS last FROM shows GROUP BY ALL)
+            following AS (
+                SELECT source, run_no - 1 AS run_no, as_of::DATE AS day, max(date) AS last FROM shows GROUP BY ALL)
         SELECT source, s.as_of, date, start_minute, title,
-            CASE WHEN s.as_of IN (SELECT DISTINCT as_of FROM listings ORDER BY 1 DESC LIMIT 5) THEN 'test' ELSE 'train' END,
+            CASE WHEN s.as_of IN (SELECT DISTINCT as_of FROM listings ORDER BY 1 DESC LIMIT 5)
+                THEN 'test' ELSE 'train' END,
             again.as_of IS NULL
         FROM shows AS s JOIN following USING (source, run_no)
-        LEFT JOIN (SELECT * REPLACE (run_no - 1 AS run_no) FROM shows) AS again USING (source, run_no, date, start_minute, title)
+        LEFT JOIN (SELECT * REPLACE (run_no - 1 AS run_no) FROM shows) AS again
+            USING (source, run_no, date, start_minute, title)
         WHERE date >= day AND date < last"""
     assert_same_rows(result.drop_columns("risk"), run_sql(folder, with_terms(expected)))
     assert_ranks_well(result.to_pandas(), "withdrawn", "risk", {50: 0.6, 500: 0.68})
@@ -128,7 +131,9 @@ def invented_names(chance: random.Random, count: int) -> list[str]:
 
 REDESIGNS = {
     "table": lambda days: "<table class=gigs>"
-    + "".join(f"<tr><td>{who}</td><td>{label(at)}</td><td>{day:%m/%d/%Y}</td></tr>" for day in days for at, who in days[day]),
+    + "".join(
+        f"<tr><td>{who}</td><td>{label(at)}</td><td>{day:%m/%d/%Y}</td></tr>" for day in days for at, who in days[day]
+    ),
     "sections": lambda days: "".join(
         f'<section class=night data-day="{day}">'
         + "".join(f"<div><b class=at>{label(at)} (doors 5 PM)</b><i class=who>{who}</i></div>" for at, who in days[day])
@@ -149,10 +154,14 @@ def test_learnt_rules_find_the_known_shows_and_new_ones(spark):
     for site, redesign in REDESIGNS.items():
         days = {TODAY + timedelta(n): list(zip((1170, 1320), invented_names(chance, 2))) for n in range(1, 31)}
         shows = [(day, at, who) for day in days for at, who in days[day]]
-        fetches.append(fetch(site, page.dotted_list(*((f"{d.month}.{d.day}", label(at), who) for d, at, who in shows[:40]))))
+        fetches.append(
+            fetch(site, page.dotted_list(*((f"{d.month}.{d.day}", label(at), who) for d, at, who in shows[:40])))
+        )
         fetches.append(fetch(site, f"<html><h2>Gigs</h2>{redesign(days)}</html>", night(1)))
         expected += [(site, *show) for show in shows]
-    repair = LayoutRepair(frame(spark, "snapshots", fetches), frame(spark, "sources", [source(s, "dotted_dates") for s in REDESIGNS]))
+    repair = LayoutRepair(
+        frame(spark, "snapshots", fetches), frame(spark, "sources", [source(s, "dotted_dates") for s in REDESIGNS])
+    )
 
     assert_same_rows(repair.shows().select("feed", "date", "start_minute", "title"), expected)
     rules = {(rule.feed, rule.field): rule for rule in repair.rules().collect()}
@@ -163,7 +172,9 @@ def test_learnt_rules_find_the_known_shows_and_new_ones(spark):
 
 
 def test_learnt_rules_recover_most_shows_of_the_sample_archive(spark, folder):
-    redesigns = models.layout_rule_learning(spark, folder).select("feed", "as_of", "n_known", "shows_recovered").distinct()
+    redesigns = models.layout_rule_learning(spark, folder).select(
+        "feed", "as_of", "n_known", "shows_recovered"
+    ).distinct()
     rows = redesigns.collect()
     assert sum(row.n_known * row.shows_recovered for row in rows) >= 0.8 * sum(row.n_known for row in rows)
 
@@ -176,14 +187,24 @@ def test_titles_resolve_to_their_acts(spark):
         guest, other = chance.sample(leaders, 2)
         cut = chance.randrange(len(leader))
         billings = [leader, f"{leader.upper()}  Trio", f"{leader}, {guest} & {other}", f"{leader} Band feat. {guest}"]
-        billings += [f"“Night Songs” feat. {leader}", f"{leader}:\nRiver Suite", f"{leader}’s Tin Garden", f"{leader} 🎺"]
-        billings += [f"{leader[:cut]}{chance.choice(['', 'y'])}{leader[cut + 1 :]} Qartet", f"{leader.split()[1]} 4piece"]
+        billings += [
+            f"“Night Songs” feat. {leader}",
+            f"{leader}:\nRiver Suite",
+            f"{leader}’s Tin Garden",
+            f"{leader} 🎺",
+        ]
+        billings += [
+            f"{leader[:cut]}{chance.choice(['', 'y'])}{leader[cut + 1 :]} Qartet",
+            f"{leader.split()[1]} 4piece",
+        ]
         billings += [leader.replace("é", "e\N{COMBINING ACUTE ACCENT}").replace("ö", "o") + " Duo"]
         truth |= dict.fromkeys(billings, leader.lower())
     for near_namesake in ("Anna Lindgren", "Anne Lindgren"):
         truth |= dict.fromkeys([f"{near_namesake} {band}" for band in ("Duo", "Trio", "Sextet")], near_namesake.lower())
     rows = [listing("a", title) for title in [*truth, " TBA", ""]] + [listing("b", leaders[0]), listing("a", None)]
-    resolved = act_resolution(frame(spark, "listings", rows), frame(spark, "sources", [source("a"), source("b", city="Elm")]))
+    resolved = act_resolution(
+        frame(spark, "listings", rows), frame(spark, "sources", [source("a"), source("b", city="Elm")])
+    )
 
     found = resolved.collect()
     right = Counter(row.act == truth[row.title] for row in found if row.title in truth)

@@ -28,7 +28,9 @@ def plan_of(rows) -> str:
 @pytest.fixture
 def data(spark, data_root):
     """The sample tables, planned as if none were small enough to broadcast."""
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+    with temporary_settings(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    ):
         yield DataFolder(spark, f"{data_root}/sf0.001")
 
 

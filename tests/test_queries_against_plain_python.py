@@ -50,7 +50,9 @@ def test_custom_layout(spark, folder):
 def test_one_room_of_shared_calendars(spark, folder):
     rooms = [source for source in read_rows(folder, "sources") if source.enabled and source.layout == "shared_rooms"]
     shows = shows_of(folder, plain.shared_rooms)
-    main = {room.feed: room.source for room in sorted(rooms, key=lambda room: (room.ordinal, room.source), reverse=True)}
+    main = {
+        room.feed: room.source for room in sorted(rooms, key=lambda room: (room.ordinal, room.source), reverse=True)
+    }
     assert_same_rows(extraction.listings_shared_room(spark, folder), [row for row in shows if row[0] in main.values()])
 
     for venue in [room.venue for room in rooms[-1:]]:
@@ -80,7 +82,9 @@ def test_grid_csv_publish(spark, folder):
         headers[city, as_of].append(venue)
     for city, as_of, _, day, start, _, cells in sorted(rows_of(run_sql(folder, stated_sql("schedule_backfill")))):
         records[city, as_of].append([day.isoformat(), start, *cells])
-    expected = [(*run, len(records[run]), csv_text([headers[run], *records[run]])) for run in dict(sorted(headers)).items()]
+    expected = [
+        (*run, len(records[run]), csv_text([headers[run], *records[run]])) for run in dict(sorted(headers)).items()
+    ]
     assert_same_rows(schedules.grid_csv_publish(spark, folder), expected)
 
 
@@ -136,13 +140,18 @@ def test_grid_html_report_parses_back(spark, folder):
     expected = []
     for file, grid in usable(folder):
         for day in {row[0] for row in grid.rows}:
-            table = [[("th", None, t), *(("td", None, cell) for cell in cells)] for d, t, cells in grid.rows if d == day]
+            table = [
+                [("th", None, t), *(("td", None, cell) for cell in cells)] for d, t, cells in grid.rows if d == day
+            ]
             table[0].insert(0, ("th", str(len(table)), f"{day:%A %m/%d/%y}"))
             expected.append((file.file_id, day, f"{day:%A %m/%d/%y}", len(table), len(grid.venues), table))
 
     def cells_of(html):
         (table,) = parse(html).children
-        return [[(cell.tag, cell.attributes.get("rowspan"), cell.text) for cell in tr.descendants()] for tr in table.children]
+        return [
+            [(cell.tag, cell.attributes.get("rowspan"), cell.text) for cell in tr.descendants()]
+            for tr in table.children
+        ]
 
     actual = [(*row[:-1], cells_of(row[-1])) for row in rows_of(schedules.grid_html_report(spark, folder))]
     assert_same_rows(actual, expected)

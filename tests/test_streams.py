@@ -10,8 +10,19 @@ from gigboard.sources.store import StoredTable
 from gigboard.streaming import announcements, extract, monitors, refresh
 from gigboard.streaming.arrivals import Arrivals, replay
 from tests import sample_pages as page
-from tests.helpers import RUN, TODAY, assert_same_rows, fetch, listing, night, rows_of, source, write_rows
-from tests.test_jobs import SOON, stop_during_swap
+from tests.helpers import (
+    RUN,
+    SOON,
+    TODAY,
+    assert_same_rows,
+    fetch,
+    listing,
+    night,
+    rows_of,
+    source,
+    stop_during_swap,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -39,7 +50,9 @@ def test_refresh_follows_the_newest_run_that_survives(spark, tmp_path, deliver):
     both = {"Lemon Falls": (night(1), ["New"]), "Elm": (night(1), ["New"])}
     assert shown_after(*newest) == both
     assert shown_after(fetch("a", page.feed(("Cancelled", SOON))), newest[0]) == both
-    assert shown_after(*(fetch(name, None, night(1), "page-2") for name in "ab")) == {"Lemon Falls": (RUN, ["Cancelled"])}
+    assert shown_after(
+        *(fetch(name, None, night(1), "page-2") for name in "ab")
+    ) == {"Lemon Falls": (RUN, ["Cancelled"])}
 
 
 def test_extraction_is_completed_and_corrected_by_later_pages(spark, tmp_path, deliver, monkeypatch):
@@ -49,7 +62,9 @@ def test_extraction_is_completed_and_corrected_by_later_pages(spark, tmp_path, d
         out = deliver(extract.start_extract_stream, "snapshots", list(fetches), registry)
         return rows_of(extract.listings_table(spark, out).read().select("title", "error"))
 
-    stale, fresh = (fetch("a", page.detail(title, "Dec 9 2021", "7pm"), path="x", role="detail") for title in ("Old", "New"))
+    stale, fresh = (
+        fetch("a", page.detail(title, "Dec 9 2021", "7pm"), path="x", role="detail") for title in ("Old", "New")
+    )
     assert stored_after(fetch("a", page.index("a", "x"))) == [(None, "dead link")]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(StoredTable, "overwrite", stop_during_swap)
@@ -88,12 +103,15 @@ def test_a_show_is_announced_once(spark, deliver):
 
     past = listing("a", "Gone", on=TODAY - timedelta(1))
     assert announced_after(listing("a", "Ann Lee"), listing("a", "TBA"), past) == ["ann lee"]
-    assert announced_after(listing("a", " ANN\xa0 LEE"), listing("a", "Bo Park", as_of=night(-400))) == ["ann lee", "bo park"]
+    assert announced_after(
+        listing("a", " ANN\xa0 LEE"), listing("a", "Bo Park", as_of=night(-400))
+    ) == ["ann lee", "bo park"]
 
 
 def test_links_meet_their_details_in_either_order(spark, deliver):
     index = fetch("a", page.index("a", "early", "late", "failed"), archived_at=night(1))
-    early, late = fetch("a", "x", path="early", role="detail"), fetch("a", "x", path="late", role="detail", archived_at=night(9))
+    early = fetch("a", "x", path="early", role="detail")
+    late = fetch("a", "x", path="late", role="detail", archived_at=night(9))
     for rows in ([early], [index, fetch("a", None, path="failed", role="detail")], [late, index, early]):
         out = deliver(announcements.start_link_detail_stream, "snapshots", rows)
     assert_same_rows(
