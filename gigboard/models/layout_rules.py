@@ -40,7 +40,7 @@ class LayoutRepair:
     """The rules learnt for every redesign that broke a feed's extraction, and the shows that they find.
 
     Each field's rules are first scored on their own. A rule can match all known times and still hand them to the
-    wrong shows, so the best `shortlist` of each field are then tried together and judged by whole shows.
+    wrong shows, so the best `shortlist` of each field are then tried together and scored by whole shows.
     """
 
     def __init__(self, snapshots: DataFrame, sources: DataFrame, layouts: Layouts = BUILT_IN, shortlist: int = 4):

@@ -11,15 +11,15 @@ from gigboard.sources.json_feed import json_feed_scan
 from gigboard.sources.tables import all_runs, wall_clock
 from gigboard.workspace import materialize, stage
 
-# A source without history is taken to have withdrawn 1 of 100 shows; its own record soon outweighs that.
-_PRIOR_WITHDRAWN, _PRIOR_SHOWS = 1, 100
+# A source without history is taken to have withdrawn 2 of 200 shows; its own record soon outweighs that.
+_PRIOR_WITHDRAWN, _PRIOR_SHOWS = 2, 200
 
 
 def withdrawal_risk(listings: DataFrame, test_runs: int = 5) -> DataFrame:
     """Every show that the source's next ok run covers, whether it was `withdrawn` by then, and the `risk` of that.
 
     The last `test_runs` runs are held out. A row's inputs are its weekday, its kind of billing, how far ahead it
-    is, and how much its source had withdrawn in the runs before.
+    is, whether it is newly listed, and how much its source had withdrawn in the runs before.
     """
     features = {"weekday": F.dayname("date"), "billing": _billing(F.col("title")), "lead": _lead(F.col("date"))}
     outcomes = stage(_withdrawals(listings).withColumns(features), "withdrawals")
@@ -36,7 +36,7 @@ def withdrawal_risk(listings: DataFrame, test_runs: int = 5) -> DataFrame:
     )
     held_out = F.col("as_of").isin(*map(wall_clock, all_runs(listings)[::-1][:test_runs]))
     rows = outcomes.join(records, SOURCE_RUN).withColumn("split", F.when(held_out, "test").otherwise("train"))
-    return with_probability(rows, "withdrawn", [*features, "source_record"], "risk").select(
+    return with_probability(rows, "withdrawn", [*features, "is_new", "source_record"], "risk").select(
         *SOURCE_RUN, "date", "start_minute", "title", "split", "withdrawn", "risk"
     )
 
@@ -66,12 +66,13 @@ def _withdrawals(listings: DataFrame) -> DataFrame:
         .where("ok")
         .select(*SOURCE_RUN, F.lead(F.struct("as_of", "last_date")).over(by_run).alias("next"))
     )
-    listed_next = F.lead("as_of").over(Window.partitionBy(*SHOW).orderBy("as_of"))
+    sightings = Window.partitionBy(*SHOW).orderBy("as_of")
     return (
         listings.select("as_of", *SHOW)
         .distinct()
         .join(runs, SOURCE_RUN)
-        .withColumn("withdrawn", ~listed_next.eqNullSafe(F.col("next.as_of")))
+        .withColumn("withdrawn", ~F.lead("as_of").over(sightings).eqNullSafe(F.col("next.as_of")))
+        .withColumn("is_new", F.lag("as_of").over(sightings).isNull())
         .where("date >= CAST(next.as_of AS DATE) AND date < next.last_date")
         .drop("next")
     )

@@ -24,7 +24,7 @@ def split_by_feed(rows: DataFrame, snapshots: DataFrame, label: Column, test_eve
 def with_probability(rows: DataFrame, outcome: str, features: Sequence[str], name: str) -> DataFrame:
     """Fit a logistic regression on the `train` rows and add every row's probability of `outcome` as `name`.
 
-    Features must not be null, and text features are categories. Rows with equal features become one weighted
+    Features must not be null, and all but numbers are categories. Rows with equal features become one weighted
     case, so with coarse features the model is fitted on and applied to a small table, however many rows there are.
     """
     in_train = F.col("split") == "train"
@@ -40,7 +40,7 @@ def with_probability(rows: DataFrame, outcome: str, features: Sequence[str], nam
 
     cases = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**12).transform(cases)
     weighted = cases.select("features", F.posexplode(F.array("n_no", "n_yes")).alias("label", "weight"))
-    regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4)
+    regression = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4)
     model = regression.fit(weighted.where("weight > 0"))
     scores = model.transform(cases).select(*features, vector_to_array(F.col("probability"))[1].alias(name))
     return rows.join(scores, list(features))

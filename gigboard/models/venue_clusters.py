@@ -9,8 +9,11 @@ from gigboard.operators.runs import good_listings
 from gigboard.workspace import materialize
 
 
-def venue_time_clusters(listings: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:
-    """Every source's k-means `cluster`, by the shares of its distinct sets in each of the 24 hours."""
+def venue_time_clusters(listings: DataFrame, clusters: int = 6, restarts: int = 3) -> DataFrame:
+    """Every source's k-means `cluster`, by the shares of its distinct sets in each of the 24 hours.
+
+    Most clubs keep one of a few timetables, which gives k-means poor local optima; the best of `restarts` is kept.
+    """
     hour = F.floor(F.col("start_minute") / 60)
     shares = F.array(*(F.count_if(hour == each) / F.count("*") for each in range(24)))
     profiles = materialize(
@@ -26,5 +29,6 @@ def venue_time_clusters(listings: DataFrame, clusters: int = 6, seed: int = 1) -
         return profiles.select("source", "n_sets", own_cluster.cast("int").alias("cluster"))
 
     points = profiles.withColumn("features", array_to_vector(F.col("shares")))
-    model = KMeans(k=clusters, seed=seed, maxIter=40, predictionCol="cluster").fit(points)
-    return model.transform(points).select("source", "n_sets", "cluster")
+    fits = (KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(points) for seed in range(restarts))
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).select("source", "n_sets", "cluster")

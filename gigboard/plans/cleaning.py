@@ -26,9 +26,9 @@ def run_quarantine(listings: DataFrame, out: str, on_error: OnError = "source")
 
     The verdict is decided before copies are removed, so each write shuffles only its own share.
     """
-    judged = quarantine_sources(listings, on_error)
-    kept = save(judged.where("verdict = 'kept'"), f"{out}/kept")
-    return kept.unionByName(save(judged.where("verdict != 'kept'"), f"{out}/quarantine"))
+    assessed = quarantine_sources(listings, on_error)
+    kept = save(assessed.where("verdict = 'kept'"), f"{out}/kept")
+    return kept.unionByName(save(assessed.where("verdict != 'kept'"), f"{out}/quarantine"))
 
 
 def run_source_report(listings: DataFrame, sources: DataFrame, out: str) -> DataFrame:

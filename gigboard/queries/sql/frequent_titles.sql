@@ -1,5 +1,5 @@
 SELECT folded AS title, count(*) AS n_listings
-FROM judged
+FROM assessed
 WHERE good
 GROUP BY folded
-HAVING n_listings * 1000 >= (SELECT count(*) FROM judged WHERE good)
+HAVING n_listings * 1000 >= (SELECT count(*) FROM assessed WHERE good)

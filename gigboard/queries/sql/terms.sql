@@ -5,7 +5,7 @@ WITH active AS (
     SELECT DISTINCT * FROM snapshots
 ), current_pages AS (
     SELECT * FROM fetches QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY feed, as_of, url)
-), judged AS (
+), assessed AS (
     SELECT *,
         error IS NULL AND date IS NOT NULL AND start_minute IS NOT NULL
             AND start_time IS NOT NULL AND title IS NOT NULL AS good,
@@ -16,7 +16,7 @@ WITH active AS (
             THEN folded END AS act
     FROM listings
 ), records AS (
-    SELECT DISTINCT * FROM judged
+    SELECT DISTINCT * FROM assessed
 ), good_records AS (
     SELECT * FROM records WHERE good
 ), ok_runs AS (

@@ -38,8 +38,8 @@ def listing_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each listing is kept, is bad, or is discarded with a bad one of its source's run."""
-    judged = run_quarantine(DataFolder(spark, folder).listings, scratch_folder(spark, "quarantine"))
-    return judged.select("snapshot_id", "pos", "source", "as_of", "verdict")
+    assessed = run_quarantine(DataFolder(spark, folder).listings, scratch_folder(spark, "quarantine"))
+    return assessed.select("snapshot_id", "pos", "source", "as_of", "verdict")
 
 
 def _earlier_and_later(rows: DataFrame, moment: str) -> list[DataFrame]:

@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -63,15 +64,21 @@ def read_note(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
-def read_text_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """`(path, name, modified_at, text)` of the UTF-8 files in a folder. Spark skips files of zero bytes."""
+def read_text_files(spark: SparkSession, folder: str, pattern: str = "*", keep_empty: bool = False) -> DataFrame:
+    """`(name, modified_at, text)` of the UTF-8 files in a folder.
+
+    Spark lists files of zero bytes but never reads them. `keep_empty` adds them from its listing, with no time.
+    """
     files = apply_defaults(spark).read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return files.select(
-        "path",
+    texts = files.select(
         F.substring_index("path", "/", -1).alias("name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
     )
+    if not keep_empty:
+        return texts
+    names = pa.array((unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()), pa.string())
+    return spark.createDataFrame(pa.table({"name": names})).join(texts, "name", "left").fillna({"text": ""})
 
 
 def write_text_files(files: DataFrame, folder: str) -> None:

@@ -34,11 +34,11 @@ def grid_csv_sink(schedules: DataFrame, folder: str) -> None:
     write_text_files(schedules.select(name.alias("name"), text.alias("text")), folder)
 
 
-def read_grid_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_grid_folder(spark: SparkSession, folder: str, keep_empty: bool = False) -> DataFrame:
     """The CSV files of a folder, each with its own header, as a table of files. A missing folder is empty."""
     if not exists(spark, folder):
         return empty_table(spark, schemas.GRID_FILES)
-    return read_text_files(spark, folder, "*.csv").select(
+    return read_text_files(spark, folder, "*.csv", keep_empty).select(
         F.xxhash64("name").alias("file_id"),
         city_of_file(F.col("name")).alias("city"),
         F.col("modified_at").alias("published_at"),
@@ -49,7 +49,7 @@ def read_grid_folder(spark: SparkSession, folder: str) -> DataFrame:
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Published files from a table of them, if `path` ends in `.parquet`, or else from a folder of CSV files."""
     is_table = path.rstrip("/").endswith(".parquet")
-    return read_table(spark, path, schemas.GRID_FILES) if is_table else read_grid_folder(spark, path)
+    return read_table(spark, path, schemas.GRID_FILES) if is_table else read_grid_folder(spark, path, keep_empty=True)
 
 
 def newest_files(files: DataFrame) -> DataFrame:

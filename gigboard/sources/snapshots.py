@@ -59,7 +59,8 @@ def loose_page_scan(
     """
     url = F.concat(F.lit(base_url or f"https://{feed}/"), "name")
     page_no = F.coalesce(F.regexp_extract("name", r"page\D?(\d+)", 1).try_cast("int"), F.lit(1))
-    return read_text_files(spark, folder).select(
+    saved_at = F.coalesce("modified_at", wall_clock(run))
+    return read_text_files(spark, folder, keep_empty=True).select(
         F.shiftrightunsigned(F.xxhash64(url, wall_clock(run)), 1).alias("snapshot_id"),
         F.lit(feed).alias("feed"),
         url.alias("url"),
@@ -67,8 +68,8 @@ def loose_page_scan(
         F.when(F.lit(role == "listing"), page_no).alias("page_no"),
         wall_clock(run).alias("as_of"),
         F.col("text").alias("body"),
-        F.col("modified_at").alias("fetched_at"),
-        F.col("modified_at").alias("archived_at"),
+        saved_at.alias("fetched_at"),
+        saved_at.alias("archived_at"),
     )
 
 

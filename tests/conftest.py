@@ -3,6 +3,8 @@ import os
 import pytest
 
 from gigboard.session import build_session
+from tests.helpers import write_tables
+from tests.mangling import mangled_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,10 +29,10 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session", params=os.environ.get("TEST_TABLES", "sf0.01,odd").split(","))
-def folder(request, data_root):
-    """A folder of sample tables: the regular ones, and a copy with more nulls and repeats where there is one."""
-    path = os.path.join(data_root, request.param)
-    if request.param == "odd" and not os.path.isdir(path):
-        pytest.skip("no odd copy of the tables")
-    return path
+@pytest.fixture(scope="session", params=os.environ.get("TEST_TABLES", "sf0.01,mangled").split(","))
+def folder(request, data_root, tmp_path_factory):
+    """A folder of sample tables, or for `mangled` (optionally with a seed, like `mangled7`) a damaged copy."""
+    if request.param.startswith("mangled"):
+        tables = mangled_tables(os.path.join(data_root, "sf0.01"), int(request.param.removeprefix("mangled") or 0))
+        return write_tables(tmp_path_factory.mktemp("mangled"), **tables)
+    return os.path.join(data_root, request.param)

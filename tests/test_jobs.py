@@ -19,6 +19,7 @@ from gigboard.plans.nightly import run_nightly
 from gigboard.plans.publish import export_day_fragments, publish_latest_grids
 from gigboard.queries.extraction import PLAIN_TABLE
 from gigboard.sources.grid_files import grid_csv_scan, read_grid_folder
+from gigboard.sources.json_feed import json_feed_scan
 from gigboard.sources.snapshots import loose_page_scan, snapshot_scan
 from gigboard.sources.store import StoredTable
 from tests import sample_pages as page
@@ -123,6 +124,7 @@ def test_published_files_read_back_and_display(spark, tmp_path):
         publish_latest_grids(spark, *inputs, str(published)).select("city", "n_rows"), [(s["city"], 7) for s in sources]
     )
     (published / "schedule-Cut.csv").write_text('date,start_time,A\n2021-12-08,07:00 PM,"Half a tit')
+    (published / "schedule-Z%C3%A9ro+Bytes.csv").touch()
 
     files = read_grid_folder(spark, str(published))
     assert_same_rows(grid_csv_scan(files).select("venue", "title"), itertools.product(["date", "B"], titles))
@@ -131,7 +133,7 @@ def test_published_files_read_back_and_display(spark, tmp_path):
     cli.main(["render-pages", "--published", str(published), "--out", str(tmp_path / "html")])
     tables = {name: parse(html).first("table") for name, html in texts(tmp_path / "html").items()}
     assert {table.attributes["class"] for table in tables.values()} == {"table-bordered table-striped table-hover"}
-    assert tables["schedule-Cut.html"].all("tr") == []
+    assert tables["schedule-Cut.html"].all("tr") == tables["schedule-Z%C3%A9ro+Bytes.html"].all("tr") == []
     assert [cell.text for cell in tables["schedule-.html"].all("td")] == titles
     assert [cell.text for cell in tables["schedule-.html"].all("th", rowspan="7")] == ["Wednesday 12/08/21"]
 
@@ -233,6 +235,14 @@ def test_rejected_records_keep_their_texts(spark, tmp_path):
     assert rows_of(rejected.select("error", "time_text", "title_text")) == [("time", "7pm & 13pm", " A ")]
 
 
+def test_unreadable_feeds_are_set_aside(spark, tmp_path):
+    fetches = [fetch("a", body, path=str(n)) for n, body in enumerate([page.feed(("X", SOON)), page.feed(), None, "{"])]
+    events = json_feed_scan(frame(spark, "snapshots", fetches), frame(spark, "sources", [source("a")]), str(tmp_path))
+    assert rows_of(events.select("name")) == [("Live-X",)]
+    set_aside = spark.read.parquet(str(tmp_path / "quarantine")).select("snapshot_id")
+    assert_same_rows(set_aside, [(row["snapshot_id"],) for row in fetches[2:]])
+
+
 def test_loose_files_become_pages(spark, tmp_path):
     (tmp_path / "shows.html").write_bytes("<p>é\r\n\n".encode())
     (tmp_path / "shows-page-2.html").write_text("two")
