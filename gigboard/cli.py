@@ -22,7 +22,7 @@ from gigboard.plans.nightly import run_nightly
 from gigboard.plans.publish import export_day_fragments, publish_latest_grids, render_schedule_pages
 from gigboard.session import build_session
 from gigboard.sources.grid_files import read_published
-from gigboard.sources.tables import read_table
+from gigboard.sources.tables import check_columns, read_table
 from gigboard.streaming.announcements import start_link_detail_stream, start_new_show_stream
 from gigboard.streaming.arrivals import Arrivals
 from gigboard.streaming.extract import start_extract_stream
@@ -51,6 +51,13 @@ OPTIONS = {
     "name": {"help": "name of a function in gigboard.queries"},
 }
 
+INPUT_TABLES = {
+    "archive": schemas.SNAPSHOTS,
+    "registry": schemas.SOURCES,
+    "listings": schemas.LISTINGS,
+    "raw_shows": schemas.RAW_SHOWS,
+}
+
 
 def nightly(
     spark: SparkSession,
@@ -92,9 +99,9 @@ def export_days(spark: SparkSession, published: str, out: str, classes: Sequence
     export_day_fragments(read_published(spark, published), out, classes)
 
 
-def load_archive(spark: SparkSession, delivery: str, archive: str) -> None:
-    """Merge a delivery of fetched pages into the archive."""
-    load_delivery(spark.read.option("mergeSchema", True).parquet(delivery), archive)
+def load_archive(spark: SparkSession, delivery: str, out: str) -> None:
+    """Merge a delivery of fetched pages into the archive in the output folder."""
+    load_delivery(spark.read.option("mergeSchema", True).parquet(delivery), out)
 
 
 def merge_current(spark: SparkSession, listings: str, out: str) -> None:
@@ -204,4 +211,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gigboard").setLevel(logging.INFO)
-    options.pop("job")(build_session(), **options)
+    spark = build_session()
+    for name in INPUT_TABLES.keys() & options.keys():
+        check_columns(spark, options[name], INPUT_TABLES[name])
+    options.pop("job")(spark, **options)

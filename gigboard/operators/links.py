@@ -26,6 +26,6 @@ def link_detail_join(snapshots: DataFrame, links: Selector = INDEX_LINKS) -> Dat
         F.col("body").alias("detail_body"),
     )
     status = F.expr("CASE WHEN detail_id IS NULL THEN 'missing' WHEN detail_body IS NULL THEN 'failed' ELSE 'ok' END")
-    # Bodies are many times their stored size, which is all that Spark would judge a broadcast by.
+    # Bodies are many times their stored size, from which alone Spark would decide on a broadcast.
     joined = index_links(pages, links).join(details.hint("merge"), ["feed", "as_of", "href"], "left")
     return joined.select("snapshot_id", "pos", "href", "detail_id", status.alias("status"), "detail_body")

@@ -15,7 +15,7 @@ from gigboard.operators.runs import source_run_report
 from gigboard.plans.publish import write_schedule_pages
 from gigboard.sources.grid_files import grid_csv_sink
 from gigboard.sources.store import save
-from gigboard.sources.tables import newest_run, read_table
+from gigboard.sources.tables import newest_run, read_run, read_table
 from gigboard.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def run_nightly(
     """
     started_at = datetime.now(UTC)
     log.info("Nightly job started at %s", started_at)
-    run = run or newest_run(read_table(spark, archive, schemas.SNAPSHOTS))
+    run = newest_run(read_run(spark, archive, run))
     snapshots = read_table(spark, archive, schemas.SNAPSHOTS, run)
     sources = read_table(spark, registry, schemas.SOURCES)
 
@@ -74,4 +74,4 @@ def _log_failures(report: DataFrame, path: str) -> None:
     """One line per reason, of which extraction has only a handful."""
     failures = report.where("status = 'failed'").groupBy("first_error").agg(F.count("*"), F.min("source"))
     for reason, n_sources, example in failures.collect():
-        log.warning("%d sources, such as %s, failed with '%s'; all are listed in %s", n_sources, example, reason, path)
+        log.warning("Sources that failed with '%s': %d, such as %s. See %s", reason, n_sources, example, path)

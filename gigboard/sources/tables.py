@@ -23,6 +23,22 @@ def read_table(spark: SparkSession, path: str, schema: StructType, run: datetime
     return rows.select(*schema.names)
 
 
+def read_run(spark: SparkSession, archive: str, run: datetime | None) -> DataFrame:
+    """The fetches of a run that the caller names and that must exist, or of all runs for None."""
+    fetches = read_table(spark, archive, schemas.SNAPSHOTS, run)
+    if run is not None and fetches.isEmpty():
+        newest = newest_run(read_table(spark, archive, schemas.SNAPSHOTS))
+        raise ValueError(f"{archive} has no run {run}. Its newest is {newest}.")
+    return fetches
+
+
+def check_columns(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Refuse a table that lacks declared columns, which Spark would silently read as nulls."""
+    present = spark.read.parquet(path).columns
+    if missing := [name for name in schema.names if name not in present]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
+
+
 def wall_clock(moment: datetime) -> Column:
     """A zoneless literal. `lit` would shift it by the machine's and the session's time zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -25,7 +25,7 @@ def start_refresh_stream(
 ) -> StreamingQuery:
     """After each batch, replace the file in `out/csv` of every city that the batch concerns.
 
-    A city shows its newest run in which a source survives, judged on all pages so far. So a late older run
+    A city shows its newest run in which a source survives, going by all pages so far. So a late older run
     changes nothing, while a late failed page can send a city back to an earlier run or, if it has none, to a
     file with only a header.
     """

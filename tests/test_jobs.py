@@ -255,6 +255,16 @@ def test_loose_files_become_pages(spark, tmp_path):
     )
 
 
+def test_command_line_refuses_a_wrong_table_and_an_unknown_run(spark, tmp_path):
+    data = write_tables(tmp_path / "data", snapshots=[fetch("a", None)])
+    nightly = ["nightly", "--registry", f"{data}/sources.parquet", "--out", str(tmp_path / "out")]
+    with pytest.raises(ValueError, match="lacks the columns feed"):
+        cli.main([*nightly, "--archive", f"{data}/listings.parquet"])
+    with pytest.raises(ValueError, match="newest is 2021-12-08 03:00:00"):
+        cli.main([*nightly, "--archive", f"{data}/snapshots.parquet", "--run", "2021-12-08"])
+    assert not (tmp_path / "out").exists()
+
+
 def test_command_line_runs_a_named_query(spark, tmp_path):
     data = write_tables(tmp_path / "data", listings=[listing("a", " TBA")])
     cli.main(["query", "--name", "frequent_titles", "--data", data, "--out", str(tmp_path / "out")])
