@@ -14,6 +14,9 @@ from gigboard.workspace import materialize, stage
 # A source without history is taken to have withdrawn 2 of 200 shows; its own record soon outweighs that.
 _PRIOR_WITHDRAWN, _PRIOR_SHOWS = 2, 200
 
+# A run covers the dates from its own day until before the last that it lists, which it may have cut short.
+_IS_COVERED = "date >= CAST(next.as_of AS DATE) AND date < next.last_date"
+
 
 def withdrawal_risk(listings: DataFrame, test_runs: int = 5) -> DataFrame:
     """Every show that the source's next ok run covers, whether it was `withdrawn` by then, and the `risk` of that.
@@ -21,24 +24,16 @@ def withdrawal_risk(listings: DataFrame, test_runs: int = 5) -> DataFrame:
     The last `test_runs` runs are held out. A row's inputs are its weekday, its kind of billing, how far ahead it
     is, whether it is newly listed, and how much its source had withdrawn in the runs before.
     """
-    features = {"weekday": F.dayname("date"), "billing": _billing(F.col("title")), "lead": _lead(F.col("date"))}
-    outcomes = stage(_withdrawals(listings).withColumns(features), "withdrawals")
-    earlier = Window.partitionBy("source").orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1)
+    return _score_withdrawals(listings, _sightings(listings).where(_IS_COVERED), test_runs)
 
-    def so_far(count: Column, prior: int) -> Column:
-        return F.coalesce(F.sum(count).over(earlier), F.lit(0)) + prior
 
-    rate = so_far(F.col("n_withdrawn"), _PRIOR_WITHDRAWN) / so_far(F.col("n_shows"), _PRIOR_SHOWS)
-    records = (
-        outcomes.groupBy(*SOURCE_RUN)
-        .agg(F.count_if("withdrawn").alias("n_withdrawn"), F.count("*").alias("n_shows"))
-        .select(*SOURCE_RUN, (F.rint(F.log(rate) * 5) / 5).alias("source_record"))
-    )
-    held_out = F.col("as_of").isin(*map(wall_clock, all_runs(listings)[::-1][:test_runs]))
-    rows = outcomes.join(records, SOURCE_RUN).withColumn("split", F.when(held_out, "test").otherwise("train"))
-    return with_probability(rows, "withdrawn", [*features, "is_new", "source_record"], "risk").select(
-        *SOURCE_RUN, "date", "start_minute", "title", "split", "withdrawn", "risk"
-    )
+def shows_at_risk(listings: DataFrame) -> DataFrame:
+    """The `risk` that the next run withdraws each upcoming show of every source's newest ok run.
+
+    This is the model of `withdrawal_risk`, fitted on all past runs and applied to the shows still undecided.
+    """
+    rows = _sightings(listings).where(f"({_IS_COVERED}) OR (next IS NULL AND date >= CAST(as_of AS DATE))")
+    return _score_withdrawals(listings, rows, test_runs=0).where("withdrawn IS NULL").drop("split", "withdrawn")
 
 
 def sold_out_model(snapshots: DataFrame, sources: DataFrame) -> DataFrame:
@@ -57,8 +52,29 @@ def sold_out_model(snapshots: DataFrame, sources: DataFrame) -> DataFrame:
     return with_probability(rows, "sold_out", list(features), "chance").select(*known, "chance")
 
 
-def _withdrawals(listings: DataFrame) -> DataFrame:
-    """A run covers the dates from its own day until before the last that it lists, which it may have cut short."""
+def _score_withdrawals(listings: DataFrame, sightings: DataFrame, test_runs: int) -> DataFrame:
+    features = {"weekday": F.dayname("date"), "billing": _billing(F.col("title")), "lead": _lead(F.col("date"))}
+    outcomes = stage(sightings.drop("next").withColumns(features), "withdrawals")
+    earlier = Window.partitionBy("source").orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1)
+
+    def so_far(count: Column, prior: int) -> Column:
+        return F.coalesce(F.sum(count).over(earlier), F.lit(0)) + prior
+
+    rate = so_far(F.col("n_withdrawn"), _PRIOR_WITHDRAWN) / so_far(F.col("n_shows"), _PRIOR_SHOWS)
+    records = (
+        outcomes.groupBy(*SOURCE_RUN)
+        .agg(F.count_if("withdrawn").alias("n_withdrawn"), F.count("*").alias("n_shows"))
+        .select(*SOURCE_RUN, (F.rint(F.log(rate) * 5) / 5).alias("source_record"))
+    )
+    held_out = F.col("as_of").isin(*map(wall_clock, all_runs(listings)[::-1][:test_runs]))
+    rows = outcomes.join(records, SOURCE_RUN).withColumn("split", F.when(held_out, "test").otherwise("train"))
+    return with_probability(rows, "withdrawn", [*features, "is_new", "source_record"], "risk").select(
+        *SOURCE_RUN, "date", "start_minute", "title", "split", "withdrawn", "risk"
+    )
+
+
+def _sightings(listings: DataFrame) -> DataFrame:
+    """Every show of every ok run, with the source's `next` ok run and, if there is one, whether that lacks it."""
     by_run = Window.partitionBy("source").orderBy("as_of")
     runs = (
         listings.groupBy(*SOURCE_RUN)
@@ -67,14 +83,13 @@ def _withdrawals(listings: DataFrame) -> DataFrame:
         .select(*SOURCE_RUN, F.lead(F.struct("as_of", "last_date")).over(by_run).alias("next"))
     )
     sightings = Window.partitionBy(*SHOW).orderBy("as_of")
+    listed_next = F.lead("as_of").over(sightings).eqNullSafe(F.col("next.as_of"))
     return (
         listings.select("as_of", *SHOW)
         .distinct()
         .join(runs, SOURCE_RUN)
-        .withColumn("withdrawn", ~F.lead("as_of").over(sightings).eqNullSafe(F.col("next.as_of")))
+        .withColumn("withdrawn", F.when(F.col("next").isNotNull(), ~listed_next))
         .withColumn("is_new", F.lag("as_of").over(sightings).isNull())
-        .where("date >= CAST(next.as_of AS DATE) AND date < next.last_date")
-        .drop("next")
     )
 
 

@@ -7,40 +7,36 @@ from pyspark.sql import functions as F
 
 from gigboard.functions.arrays import last_element
 from gigboard.functions.ranges import announced_groups
+from gigboard.operators.ranking import in_sections
 from gigboard.operators.raw_shows import explode_times
 
 
-def last_match_or_previous(cards: DataFrame, fields: Mapping[str, str], block_size: int = 1_000) -> DataFrame:
+def last_match_or_previous(cards: DataFrame, fields: Mapping[str, str], n_sections: int | None = None) -> DataFrame:
     """Give each card the last value of each of its lists or, if it has none, that of the card before.
 
-    `fields` maps the new columns to the lists, and `inherited` says whether any value was carried. Pages are
-    worked on in blocks of positions, each seeded with what the blocks before it ended on, so that a page of
-    any length is spread over many tasks.
+    `fields` maps the new columns to the lists, and `inherited` says whether any value was carried. Cards are
+    worked on in sections, each seeded with what the page's earlier sections ended on, so that a page of any
+    length is spread over many tasks.
     """
-    block = ["snapshot_id", "block"]
-    own = cards.select(
-        "card_id",
-        "snapshot_id",
-        "pos",
-        F.floor(F.col("pos") / block_size).alias("block"),
-        *(last_element(F.array_compact(values)).alias(name) for name, values in fields.items()),
-    )
+    order, section = ["snapshot_id", "pos", "card_id"], ["snapshot_id", "section"]
+    last_values = (last_element(F.array_compact(values)).alias(name) for name, values in fields.items())
+    own = in_sections(cards.select(*order, *last_values), order, n_sections)
 
-    def last_in_block(name: str) -> Column:
+    def last_in_section(name: str) -> Column:
         return F.max(F.when(F.col(name).isNotNull(), F.struct("pos", "card_id", name)))[name].alias(name)
 
-    earlier_blocks = Window.partitionBy("snapshot_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("snapshot_id").orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
-        own.groupBy(*block)
-        .agg(*map(last_in_block, fields))
-        .select(*block, *(F.last(name, ignorenulls=True).over(earlier_blocks).alias(f"seed_{name}") for name in fields))
+        own.groupBy(*section)
+        .agg(*map(last_in_section, fields))
+        .select(*section, *(F.last(name, ignorenulls=True).over(earlier).alias(f"seed_{name}") for name in fields))
         .dropna(how="all", subset=[f"seed_{name}" for name in fields])
     )
 
-    so_far = Window.partitionBy(*block).orderBy("pos", "card_id").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*section).orderBy("pos", "card_id").rowsBetween(Window.unboundedPreceding, 0)
     filled = {name: F.coalesce(F.last(name, ignorenulls=True).over(so_far), f"seed_{name}") for name in fields}
     inherited = F.array(*(F.col(name).isNull() & value.isNotNull() for name, value in filled.items()))
-    return own.join(seeds, block, "left").select(
+    return own.join(seeds, section, "left").select(
         "card_id",
         *(value.alias(name) for name, value in filled.items()),
         F.array_contains(inherited, True).alias("inherited"),

@@ -1,21 +1,33 @@
-"""Numbering the rows of groups that may be too large for one task."""
+"""Order-dependent work on groups that may be too large for one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gigboard.workspace import materialize
 
-def number_rows(rows: DataFrame, name: str, group: Sequence[str], section: Column, order: Sequence[str]) -> DataFrame:
-    """Add `name`, counting from 1 within each group by `section`, then `order`.
 
-    Each section is sorted on its own and shifted by the sizes of those before it, so only the section sizes
-    of a group meet in one task. Neither `group` nor `section` may be null.
+def in_sections(rows: DataFrame, order: Sequence[str], n_sections: int | None = None) -> DataFrame:
+    """Add `section`: the sorted rows cut into consecutive pieces of about one task each, whatever their skew.
+
+    The cuts come from a sample, so the result is checkpointed for all its consumers to see the same.
+    """
+    ranges = rows.repartitionByRange(n_sections, *order) if n_sections else rows.repartitionByRange(*order)
+    return materialize(ranges.withColumn("section", F.spark_partition_id()))
+
+
+def number_rows(
+    rows: DataFrame, name: str, group: Sequence[str], order: Sequence[str], n_sections: int | None = None
+) -> DataFrame:
+    """Add `name`, counting from 1 by `order` within each group, whose columns must not be null.
+
+    Each section is numbered on its own and shifted by the sizes of those before it, so of a large group only the
+    section sizes meet in one task.
     """
-    sectioned = rows.withColumn("_section", section)
-    key = [*group, "_section"]
-    up_to_here = Window.partitionBy(*group).orderBy("_section").rowsBetween(Window.unboundedPreceding, 0)
+    sectioned, key = in_sections(rows, [*group, *order], n_sections), [*group, "section"]
+    up_to_here = Window.partitionBy(*group).orderBy("section")
     offset = F.sum("count").over(up_to_here) - F.col("count")
-    offsets = sectioned.groupBy(*key).count().select(*key, offset.alias("_offset"))
-    number = F.col("_offset") + F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return sectioned.join(offsets, key).select(*rows.columns, number.cast("int").alias(name))
+    offsets = sectioned.groupBy(*key).count().select(*key, offset.alias("offset")).where("offset > 0")
+    number = F.coalesce("offset", F.lit(0)) + F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return sectioned.join(offsets, key, "left").select(*rows.columns, number.cast("int").alias(name))

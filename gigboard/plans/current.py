@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from gigboard.operators.runs import SOURCE_RUN, newest_ok_runs
 from gigboard.schemas import DATE, INT, LONG, TEXT, WALL_CLOCK, schema
-from gigboard.sources.store import StoredTable
+from gigboard.sources.store import BUCKETS, StoredTable
 
 CURRENT_LISTINGS = schema(
     snapshot_id=LONG, pos=INT, source=TEXT, as_of=WALL_CLOCK, date=DATE, start_minute=INT, start_time=TEXT, title=TEXT
 )
 
 
-def merge_current_listings(load: DataFrame, table: str) -> DataFrame:
+def merge_current_listings(load: DataFrame, table: str, buckets: int = BUCKETS) -> DataFrame:
     """Merge whole runs of listings into the table at `table` and return its rows.
 
     A source's calendar is replaced whole by a newer ok run, so cancelled shows go. A failed, repeated or
     older run leaves it alone.
     """
-    stored = StoredTable.by_source(load.sparkSession, table, CURRENT_LISTINGS)
+    stored = StoredTable.by_source(load.sparkSession, table, CURRENT_LISTINGS, buckets)
     stored.recover()
     held = stored.read().groupBy("source").agg(F.max("as_of").alias("held_as_of"))
     newer = newest_ok_runs(load).join(held, "source", "left").where("held_as_of IS NULL OR held_as_of < as_of")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gigboard.functions.arrays import last_element, non_empty, once, sorted_list
 from gigboard.operators.runs import SHOW, SOURCE_RUN, ok_runs, with_neighbour_runs
 from gigboard.schemas import DATE, INT, TEXT, WALL_CLOCK, schema
-from gigboard.sources.store import StoredTable
+from gigboard.sources.store import BUCKETS, StoredTable
 from gigboard.workspace import lookup, stage
 
 HISTORY = schema(
@@ -19,15 +19,15 @@ HISTORY = schema(
 MERGED_RUNS = schema(source=TEXT, as_of=WALL_CLOCK)
 
 
-def merge_listing_history(load: DataFrame, out: str) -> DataFrame:
+def merge_listing_history(load: DataFrame, out: str, buckets: int = BUCKETS) -> DataFrame:
     """Merge whole runs of listings, in any order, into `out/history` and return its rows.
 
     Earlier listings are not needed again: `out/runs` records which runs the history covers, and that is enough
     to cut a stretch where a late run falls into it. It is written last, so a stopped merge is simply repeated.
     """
     spark = load.sparkSession
-    history = StoredTable.by_source(spark, f"{out}/history", HISTORY)
-    merged = StoredTable.by_source(spark, f"{out}/runs", MERGED_RUNS)
+    history = StoredTable.by_source(spark, f"{out}/history", HISTORY, buckets)
+    merged = StoredTable.by_source(spark, f"{out}/runs", MERGED_RUNS, buckets)
     history.recover()
 
     runs = stage(_timeline(merged.read(), ok_runs(load)), "runs")

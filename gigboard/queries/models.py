@@ -20,6 +20,11 @@ def withdrawal_risk(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.withdrawal_risk(DataFolder(spark, folder).listings)
 
 
+def shows_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each upcoming show of the current calendars is to be withdrawn next."""
+    return outcomes.shows_at_risk(DataFolder(spark, folder).listings)
+
+
 def sold_out_model(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each event of the ticket feeds is to be sold out."""
     data = DataFolder(spark, folder)

@@ -37,6 +37,19 @@ def run_duration_report(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def extraction_failures(extracted: DataFrame) -> DataFrame:
+    """The failed pages and sources per run, layout and reason, which tell a broken extractor from a broken site."""
+    return (
+        extracted.where("failed")
+        .groupBy("as_of", "layout", "error")
+        .agg(
+            F.count_distinct("snapshot_id").alias("n_pages"),
+            F.count_distinct("source").alias("n_sources"),
+            F.min("snapshot_id").alias("example_page"),
+        )
+    )
+
+
 def stale_pages(snapshots: DataFrame, stale_hours: int = 48) -> DataFrame:
     """How often each calendar changed between runs, and whether it has stood still for `stale_hours`.
 

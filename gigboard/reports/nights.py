@@ -35,11 +35,8 @@ def who_plays_tonight(listings: DataFrame, sources: DataFrame) -> DataFrame:
     tonight = ok_listings(listings).where(F.col("date") == F.col("as_of").cast("date"))
     sets = F.sort_array(F.collect_set(F.struct(night_time(F.col("start_minute")).alias("time"), "start_minute")))
     lines = tonight.groupBy(*SOURCE_RUN, strip_text(F.col("title")).alias("title")).agg(sets.alias("sets"))
-    lines = materialize(with_registry(lines, sources, "city", "venue", "ordinal"))
-
-    # The title's first letters only split a very large source into sections; the order is by the whole title.
-    section = F.struct(F.col("sets")[0]["time"], "ordinal", "source", F.left("title", F.lit(2)))
-    return number_rows(lines, "line_no", CITY_RUN, section, ["title"]).select(
+    lines = with_registry(lines, sources, "city", "venue", "ordinal").withColumn("opens", F.col("sets")[0]["time"])
+    return number_rows(lines, "line_no", CITY_RUN, ["opens", "ordinal", "source", "title"]).select(
         *CITY_RUN, "line_no", "source", "venue", "title", F.col("sets.start_minute").alias("set_minutes")
     )
 

@@ -15,6 +15,9 @@ from gigboard.workspace import lookup, materialize
 # Every task writes a file per partition. Beyond this many, regrouping the rows first costs less than the files.
 _MAX_FILES_PER_TASK = 8
 
+# Into how many partitions a table that is stored by source is hashed, unless its owner chooses.
+BUCKETS = 16
+
 
 @dataclass(frozen=True, eq=False)
 class StoredTable:
@@ -31,7 +34,7 @@ class StoredTable:
         return cls(spark, path, schema, "run", run_key(F.col("as_of")))
 
     @classmethod
-    def by_source(cls, spark: SparkSession, path: str, schema: StructType, buckets: int = 16) -> "StoredTable":
+    def by_source(cls, spark: SparkSession, path: str, schema: StructType, buckets: int) -> "StoredTable":
         """Sources hashed into buckets. A table must keep the number of buckets that it was made with."""
         return cls(spark, path, schema, "bucket", F.pmod(F.xxhash64("source"), buckets).cast("string"))
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gigboard import schemas
 from gigboard.operators.runs import is_good
 from gigboard.schemas import INT, LONG, TEXT, WALL_CLOCK, schema
-from gigboard.sources.store import StoredTable
+from gigboard.sources.store import BUCKETS, StoredTable
 from gigboard.streaming.arrivals import Arrivals, first_arrivals
 
 FETCH_WINDOWS = schema(window_start=WALL_CLOCK, role=TEXT, n_fetches=LONG, n_failed=LONG, n_late=LONG, body_bytes=LONG)
@@ -51,7 +51,7 @@ def start_fetch_window_stream(
 
 
 def source_health_table(spark: SparkSession, out: str) -> StoredTable:
-    return StoredTable.by_source(spark, f"{out}/source_health", SOURCE_HEALTH)
+    return StoredTable.by_source(spark, f"{out}/source_health", SOURCE_HEALTH, BUCKETS)
 
 
 def start_source_health_stream(spark: SparkSession, arrivals: Arrivals, out: str) -> StreamingQuery:

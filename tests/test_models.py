@@ -9,6 +9,7 @@ import pandas as pd
 
 from gigboard.models.act_resolution import act_resolution
 from gigboard.models.layout_rules import LayoutRepair
+from gigboard.models.outcomes import shows_at_risk
 from gigboard.queries import models, programme, with_terms
 from tests import sample_pages as page
 from tests.helpers import (
@@ -74,6 +75,22 @@ def test_withdrawal_risk(spark, folder):
     assert_ranks_well(result.to_pandas(), "withdrawn", "risk", {50: 0.6, 500: 0.68})
 
 
+def test_shows_at_risk_foresees_a_run_that_it_was_not_shown(spark):
+    chance, rows = random.Random(6), []
+    cancelling = {f"club{n}": 0.2 if n % 2 else 0.01 for n in range(20)}
+    shows = [(club, f"Act {n}", TODAY + timedelta(20 + n)) for club in cancelling for n in range(60)]
+    for run in range(5):
+        rows += [listing(club, title, on=day, as_of=night(run)) for club, title, day in shows]
+        current, shows = shows, [show for show in shows if chance.random() > cancelling[show[0]]]
+    rows += [listing("club0", "Past", on=TODAY, as_of=night(4)), listing("club0", None, as_of=night(5))]
+
+    scored = shows_at_risk(frame(spark, "listings", rows * 2)).toArrow().to_pandas()
+    keys = list(zip(scored.source, scored.title, scored.date))
+    assert_same_rows(keys, current)
+    outcome = scored.assign(split="test", withdrawn=[key not in shows for key in keys])
+    assert_ranks_well(outcome, "withdrawn", "risk", {0: 0.7})
+
+
 def test_sold_out_model(spark, folder):
     result = models.sold_out_model(spark, folder).toArrow()
     expected = f"""

@@ -65,6 +65,18 @@ def test_all_layouts_together(spark, folder, query):
     assert_same_rows(query(spark, folder), plain.extract(folder))
 
 
+def test_extraction_failures(spark, folder):
+    failed, counted = defaultdict(set), defaultdict(int)
+    for _, _, layout, as_of, snapshot_id, *_ in filter(lambda row: row[-1], plain.extract(folder)):
+        failed[as_of, layout].add(snapshot_id)
+    bodies = {page.snapshot_id: page.body for page in read_rows(folder, "snapshots")}
+    for row in monitoring.extraction_failures(spark, folder).collect():
+        counted[row.as_of, row.layout] += row.n_pages
+        assert row.example_page in failed[row.as_of, row.layout]
+        assert (row.error == "fetch failed") == (bodies[row.example_page] is None)
+    assert counted == {key: len(found) for key, found in failed.items()}
+
+
 def test_nightly_schedule(spark, folder):
     newest = max((page.as_of for page in read_rows(folder, "snapshots")), default=None)
     expected = [row for (_, as_of), rows in grids(folder).items() if as_of == newest for row in rows]
