@@ -17,8 +17,8 @@ from gigboard.markup.outline import PAGE
 from gigboard.operators.extraction import extract_listings
 from gigboard.operators.pages import page_records
 from gigboard.operators.runs import SOURCE_RUN, ok_runs, with_registry
-from gigboard.reports.crawl import CRAWL, layout_drift
-from gigboard.sources.snapshots import current_pages, of_feeds
+from gigboard.reports.crawl import layout_drift
+from gigboard.sources.snapshots import CRAWL, current_pages, of_feeds
 from gigboard.workspace import lookup, materialize
 
 _ELEMENTS = Each(

@@ -5,6 +5,8 @@ and hands the shows to their sources. Only the first step touches page bodies, s
 fetch and repeat just the second when a run grows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,21 +41,27 @@ def read_pages(snapshots: DataFrame, sources: DataFrame, layouts: Layouts = BUIL
     return apply_layouts(current_pages(snapshots.join(routes, "feed"), "layout"), layouts)
 
 
-def assemble_listings(pages: DataFrame, sources: DataFrame, layouts: Layouts = BUILT_IN) -> DataFrame:
-    """The rows of `extract_listings`, from the current rows of `read_pages`."""
-    calendars = pages.where("role = 'listing' AND links IS NULL").select(*_PAGE, "shows", "error")
+def assemble_listings(
+    pages: DataFrame, sources: DataFrame, layouts: Layouts = BUILT_IN, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of `extract_listings` from the current rows of `read_pages`, with the listing pages' `keep` columns."""
+    page = [*_PAGE, *keep]
+    calendars = pages.where("role = 'listing' AND links IS NULL").select(*page, "shows", "error")
     if _follows_links(layouts):
-        calendars = calendars.unionByName(_shows_behind_links(pages))
-    readers = _served(sources, layouts).select("feed", "layout", "source", "venue")
-    shows = calendars.select(*_PAGE, "error", F.posexplode_outer("shows").alias("pos", "show"))
-    for_this_club = F.col("show.club").isNull() | (F.col("show.club") == F.col("venue"))
+        calendars = calendars.unionByName(_shows_behind_links(pages, page))
+    shows = calendars.select(*page, "error", F.posexplode_outer("shows").alias("pos", "show"))
+
+    # A show is addressed to one club or, with none, to all sources of its feed. Each source answers to both
+    # addresses, so even a calendar of very many clubs is routed by equality and not by trying every club.
+    readers = _served(sources, layouts).select(
+        "feed", "layout", "source", "venue", F.explode(F.array(F.array(F.lit(None)), F.array("venue"))).alias("address")
+    )
     return (
         shows.where("pos IS NOT NULL OR error IS NOT NULL")
-        .join(readers, ["feed", "layout"])
-        .where(for_this_club)
-        .select("*", "show.*")
+        .select("*", "show.*", F.array("show.club").alias("address"))
+        .join(readers, ["feed", "layout", "address"])
         .withColumns({"start_time": time_label(F.col("start_minute")), "failed": F.col("error").isNotNull()})
-        .select(*schemas.EXTRACTED.names)
+        .select(*schemas.EXTRACTED.names, *keep)
     )
 
 
@@ -65,19 +73,19 @@ def _follows_links(layouts: Layouts) -> bool:
     return any(layout.links for layout in layouts.values())
 
 
-def _shows_behind_links(pages: DataFrame) -> DataFrame:
+def _shows_behind_links(pages: DataFrame, page: Sequence[str]) -> DataFrame:
     """Every index page with the shows of its detail pages, or the first fault among them.
 
     The join is on the single link, so a feed with very many pages spreads over all tasks. What is gathered
     afterwards is no more than one index page links to.
     """
-    links = pages.select(*_PAGE, F.posexplode("links").alias("link_no", "url"))
+    links = pages.select(*page, F.posexplode("links").alias("link_no", "url"))
     details = pages.where("role = 'detail'").select("feed", "layout", "as_of", "url", "role", "shows", "error")
     fault = F.when(F.col("role").isNull(), "dead link").otherwise(F.concat(F.lit("detail page: "), "error"))
     indexes = (
         links.join(details, ["feed", "layout", "as_of", "url"], "left")
-        .groupBy(*_PAGE)
+        .groupBy(*page)
         .agg(sorted_list(F.struct("link_no", "shows", fault.alias("fault"))).alias("details"))
         .withColumn("error", F.get(F.array_compact("details.fault"), 0))
     )
-    return indexes.select(*_PAGE, F.when(F.col("error").isNull(), F.flatten("details.shows")).alias("shows"), "error")
+    return indexes.select(*page, F.when(F.col("error").isNull(), F.flatten("details.shows")).alias("shows"), "error")

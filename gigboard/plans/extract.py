@@ -8,7 +8,7 @@ from gigboard import schemas
 from gigboard.layouts import BUILT_IN, Layouts
 from gigboard.operators.extraction import assemble_listings, read_pages
 from gigboard.sources.store import StoredTable
-from gigboard.sources.tables import read_run, read_table, run_keys
+from gigboard.sources.tables import choose_run, read_table, run_keys
 from gigboard.workspace import materialize
 
 
@@ -25,7 +25,7 @@ def run_extraction(
     Shows go to `out/shows` and failed pages, with the reason in `error`, to `out/quarantine`. Both are stored
     by run; the extracted runs are replaced whole and the others are left alone.
     """
-    snapshots = read_run(spark, archive, run)
+    snapshots = read_table(spark, archive, schemas.SNAPSHOTS, run and choose_run(spark, archive, run))
     sources = read_table(spark, registry, schemas.SOURCES)
     runs = run_keys(snapshots)
     extracted = assemble_listings(materialize(read_pages(snapshots, sources, layouts)), sources, layouts)

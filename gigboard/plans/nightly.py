@@ -15,7 +15,7 @@ from gigboard.operators.runs import source_run_report
 from gigboard.plans.publish import write_schedule_pages
 from gigboard.sources.grid_files import grid_csv_sink
 from gigboard.sources.store import save
-from gigboard.sources.tables import newest_run, read_run, read_table
+from gigboard.sources.tables import choose_run, read_table
 from gigboard.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def run_nightly(
     """
     started_at = datetime.now(UTC)
     log.info("Nightly job started at %s", started_at)
-    run = newest_run(read_run(spark, archive, run))
+    run = choose_run(spark, archive, run)
     snapshots = read_table(spark, archive, schemas.SNAPSHOTS, run)
     sources = read_table(spark, registry, schemas.SOURCES)
 

@@ -8,11 +8,9 @@ from gigboard.functions.text import SPACE, strip_text
 from gigboard.layouts.calendars import SHARED_ROOM_EVENT
 from gigboard.markup import Attribute, Each, First, Match, is_html, select_markup
 from gigboard.operators.runs import compared_with_neighbours, with_neighbour_runs
-from gigboard.sources.snapshots import PAGE_KEY, current_listing_pages, pages_of_layout
+from gigboard.sources.snapshots import CRAWL, PAGE_KEY, current_listing_pages, pages_of_layout
 from gigboard.workspace import materialize
 
-CRAWL = ["feed", "as_of"]
-
 
 def run_duration_report(snapshots: DataFrame) -> DataFrame:
     """Per run: how long it took, how many fetches failed or were repeated, and which feed took longest."""

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigboard.markup import Attribute, Each, Match, is_html, select_markup
-from gigboard.reports.crawl import CRAWL
 from gigboard.schemas import INT, LONG, schema
-from gigboard.sources.snapshots import PAGE_KEY, current_pages
+from gigboard.sources.snapshots import CRAWL, PAGE_KEY, current_pages
 from gigboard.workspace import lookup, scratch_folder, stage
 
 LINKS_PER_TASK = 500_000

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from gigboard import schemas
 from gigboard.functions.calendar_text import text_lines
 from gigboard.sources.files import read_text_files
-from gigboard.sources.tables import newest_run, read_table, wall_clock
+from gigboard.sources.tables import choose_run, read_table, wall_clock
 
-PAGE_KEY = ["feed", "as_of", "url"]
+# A crawl is one feed in one run, and a page is one url in it.
+CRAWL = ["feed", "as_of"]
+PAGE_KEY = [*CRAWL, "url"]
 
 
 def current_pages(fetches: DataFrame, *also_by: str) -> DataFrame:
@@ -44,8 +46,7 @@ def snapshot_scan(
     spark: SparkSession, archive: str, feeds: DataFrame | None = None, run: datetime | None = None
 ) -> DataFrame:
     """The current pages of one run (by default the newest) and of the chosen feeds (by default all)."""
-    run = run or newest_run(read_table(spark, archive, schemas.SNAPSHOTS))
-    fetches = read_table(spark, archive, schemas.SNAPSHOTS, run)
+    fetches = read_table(spark, archive, schemas.SNAPSHOTS, run or choose_run(spark, archive))
     return current_pages(fetches if feeds is None else of_feeds(fetches, feeds))
 
 

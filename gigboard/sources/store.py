@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from gigboard.sources.files import exists, file_names, read_note, write_note
+from gigboard.sources.files import file_names, read_note, write_note
 from gigboard.sources.tables import run_key
 from gigboard.workspace import lookup, materialize
 
@@ -36,17 +36,17 @@ class StoredTable:
     @classmethod
     def by_source(cls, spark: SparkSession, path: str, schema: StructType, buckets: int) -> "StoredTable":
         """Sources hashed into buckets. A table must keep the number of buckets that it was made with."""
-        return cls(spark, path, schema, "bucket", F.pmod(F.xxhash64("source"), buckets).cast("string"))
+        partition = f"bucket_of_{buckets}"
+        if any(not name.startswith(f"{partition}=") for name in file_names(spark, path, "bucket_of_*")):
+            raise ValueError(f"{path} was not made with {buckets} buckets.")
+        return cls(spark, path, schema, partition, F.pmod(F.xxhash64("source"), buckets).cast("string"))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all. A table that was never written is empty."""
-        if not exists(self.spark, self.path):
+        """The rows of the given partitions, or of all; the others are not even listed. A new table is empty."""
+        folders = self._stored_folders(partitions)
+        if not folders:
             return empty_table(self.spark, self.schema)
-        declared = StructType([*self.schema, StructField(self.partition, StringType())])
-        rows = self.spark.read.schema(declared).parquet(self.path)
-        if partitions is not None:
-            rows = rows.where(F.col(self.partition).isin(*partitions))
-        return rows.select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def partitions(self) -> set[str]:
         """The keys of the stored partitions."""
@@ -65,8 +65,7 @@ class StoredTable:
 
         For rows that do not depend on the table: a write that was stopped is repaired by repeating it.
         """
-        folders = [f"{self.path}/{self.partition}={key}" for key in self.partitions().intersection(partitions)]
-        before = {folder: file_names(self.spark, folder) for folder in folders}
+        before = {folder: file_names(self.spark, folder) for folder in self._stored_folders(partitions)}
         self._write(rows, partitions, "overwrite")
         for folder, names in before.items():
             if file_names(self.spark, folder) == names:
@@ -108,6 +107,10 @@ class StoredTable:
     def _pending_note(self) -> str:
         return f"{self.path}/_pending/note.json"
 
+    def _stored_folders(self, partitions: Collection[str] | None) -> list[str]:
+        keys = self.partitions() if partitions is None else self.partitions().intersection(partitions)
+        return [f"{self.path}/{self.partition}={key}" for key in sorted(keys)]
+
     def _write(self, rows: DataFrame, partitions: Collection[str], mode: str) -> None:
         if not partitions:
             return

@@ -8,28 +8,29 @@ from pyspark.sql.types import StructType
 
 from gigboard import schemas
 from gigboard.session import apply_defaults
+from gigboard.sources.files import exists, file_names
 
 # Runs are a few per day however many clubs there are, so their list is small. This is 13 a day for 20 years.
 MAX_RUNS = 100_000
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, run: datetime | None = None) -> DataFrame:
-    """A table, or one run of it. If the table is stored by run, the other runs' files are not opened."""
-    rows = apply_defaults(spark).read.schema(schema).parquet(path)
-    if run is not None:
-        rows = rows.where(F.col("as_of") == wall_clock(run))
-        if "run" in rows.columns:
-            rows = rows.where(F.col("run") == run_key(wall_clock(run)))
-    return rows.select(*schema.names)
+    """A table, or one run of it. If the table is stored by run, the other runs' files are not even listed."""
+    if run is None:
+        return apply_defaults(spark).read.schema(schema).parquet(path).select(*schema.names)
+    folder = f"{path}/run={run:%Y%m%dT%H%M%S.%f}".rstrip("0").rstrip(".")
+    return read_table(spark, folder if exists(spark, folder) else path, schema).where(F.col("as_of") == wall_clock(run))
 
 
-def read_run(spark: SparkSession, archive: str, run: datetime | None) -> DataFrame:
-    """The fetches of a run that the caller names and that must exist, or of all runs for None."""
-    fetches = read_table(spark, archive, schemas.SNAPSHOTS, run)
-    if run is not None and fetches.isEmpty():
-        newest = newest_run(read_table(spark, archive, schemas.SNAPSHOTS))
-        raise ValueError(f"{archive} has no run {run}. Its newest is {newest}.")
-    return fetches
+def choose_run(spark: SparkSession, archive: str, run: datetime | None = None) -> datetime | None:
+    """`run`, which must be in the archive, or by default the newest; None only for an empty archive."""
+    if run is None:
+        by_run = file_names(spark, archive, "run=*")
+        candidates = read_table(spark, f"{archive}/{max(by_run)}" if by_run else archive, schemas.SNAPSHOTS)
+        return candidates.agg(F.max("as_of")).first()[0]
+    if read_table(spark, archive, schemas.SNAPSHOTS, run).isEmpty():
+        raise ValueError(f"{archive} has no run {run}. Its newest is {choose_run(spark, archive)}.")
+    return run
 
 
 def check_columns(spark: SparkSession, path: str, schema: StructType) -> None:
@@ -68,11 +69,6 @@ def run_keys(rows: DataFrame) -> list[str]:
     return [run.key for run in collect_per_run(rows, F.count("*"))]
 
 
-def newest_run(rows: DataFrame) -> datetime | None:
-    """The greatest `as_of`; None for an empty table."""
-    return rows.agg(F.max("as_of")).first()[0]
-
-
 class DataFolder:
     """A folder that holds the input tables as `<name>.parquet`."""
 

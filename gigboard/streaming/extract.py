@@ -1,21 +1,37 @@
 """Continuous extraction: a table of listings that stays equal to the batch result as pages arrive."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from gigboard import schemas
 from gigboard.layouts import BUILT_IN, Layouts
 from gigboard.operators.extraction import assemble_listings, read_pages
-from gigboard.sources.snapshots import current_pages
+from gigboard.sources.snapshots import CRAWL, current_pages
 from gigboard.sources.store import StoredTable
-from gigboard.sources.tables import read_table, run_keys
+from gigboard.sources.tables import read_table, run_key, run_keys
 from gigboard.streaming.arrivals import Arrivals
-from gigboard.workspace import materialize
+from gigboard.workspace import lookup, materialize
+
+_STORED = StructType([*schemas.EXTRACTED, StructField("first_batch", schemas.LONG)])
 
 
 def listings_table(spark: SparkSession, out: str) -> StoredTable:
-    """The extracted rows, stored by run."""
-    return StoredTable.by_run(spark, f"{out}/listings", schemas.EXTRACTED)
+    """The extracted rows, partitioned by their run and the batch in which their feed first appeared in it.
+
+    A crawl's pages mostly arrive together, so a batch rewrites little besides its own partitions, however much
+    of the run is there already.
+    """
+    key = F.concat_ws("-", run_key(F.col("as_of")), "first_batch")
+    return StoredTable(spark, f"{out}/listings", _STORED, "arrival", key)
+
+
+def listings_of_runs(listings: StoredTable, runs: Collection[str]) -> DataFrame:
+    """Whole runs of `listings_table`."""
+    return listings.read([key for key in listings.partitions() if key.partition("-")[0] in runs])
 
 
 def start_extract_stream(
@@ -23,25 +39,30 @@ def start_extract_stream(
 ) -> StreamingQuery:
     """Keep `listings_table(out)` equal to `extract_listings` over all pages that have arrived."""
 
-    def update(batch: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, number: int) -> None:
         sources = read_table(batch.sparkSession, registry, schemas.SOURCES)
-        absorb_pages(batch, sources, arrivals.progress, listings_table(batch.sparkSession, out), layouts)
+        absorb_pages(batch, number, sources, arrivals.progress, listings_table(batch.sparkSession, out), layouts)
 
     return arrivals.start(arrivals.read(spark, schemas.SNAPSHOTS).writeStream.foreachBatch(update))
 
 
 def absorb_pages(
-    batch: DataFrame, sources: DataFrame, progress: str, listings: StoredTable, layouts: Layouts
+    batch: DataFrame, number: int, sources: DataFrame, progress: str, listings: StoredTable, layouts: Layouts
 ) -> tuple[DataFrame, list[str]]:
     """Bring `listings` up to date with a batch of fetches. Returns the feeds and the runs that it touched.
 
-    Each body is parsed once, in the batch that brings it, and only what was read from it is kept. The touched
-    runs are then assembled anew from those readings, so a retry replaces its page and a late detail page
-    completes its index. A batch that is repeated after a stop only adds copies, which count once.
+    Each body is parsed once, in the batch that brings it, and only what was read from it is kept. The partitions
+    of the touched crawls are then assembled anew from those readings, so a retry replaces its page and a late
+    detail page completes its index. A batch that is repeated after a stop only adds copies, which count once.
     """
-    read = materialize(read_pages(batch, sources, layouts))
+    read = materialize(read_pages(batch, sources, layouts).withColumn("batch", F.lit(number).cast("long")))
     runs = run_keys(read)
-    readings = StoredTable.by_run(batch.sparkSession, f"{progress}/pages", read.schema)
-    readings.append(read, runs)
-    listings.overwrite(assemble_listings(current_pages(readings.read(runs), "layout"), sources, layouts), runs)
+    log = StoredTable.by_run(batch.sparkSession, f"{progress}/pages", read.schema)
+    log.append(read, runs)
+
+    readings = log.read(runs)
+    crawls = readings.groupBy(*CRAWL).agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
+    partitions = listings.partitions_of(crawls.where(F.col("last_batch") == number))
+    pages = current_pages(readings.join(lookup(crawls.where(listings.key.isin(*partitions))), CRAWL), "layout")
+    listings.overwrite(assemble_listings(materialize(pages), sources, layouts, keep=["first_batch"]), partitions)
     return read.select("feed"), runs

@@ -14,7 +14,7 @@ from gigboard.sources.snapshots import of_feeds
 from gigboard.sources.store import StoredTable
 from gigboard.sources.tables import read_table, run_keys
 from gigboard.streaming.arrivals import Arrivals
-from gigboard.streaming.extract import absorb_pages, listings_table
+from gigboard.streaming.extract import absorb_pages, listings_of_runs, listings_table
 from gigboard.workspace import materialize
 
 _COLUMNS = schema(city=TEXT, as_of=WALL_CLOCK, column_no=INT, source=TEXT, venue=TEXT)
@@ -30,17 +30,18 @@ def start_refresh_stream(
     file with only a header.
     """
 
-    def refresh(batch: DataFrame, _: int) -> None:
+    def refresh(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
         sources = read_table(session, registry, schemas.SOURCES)
         listings, columns = listings_table(session, out), _columns_table(session, out)
-        feeds, runs = absorb_pages(batch, sources, arrivals.progress, listings, layouts)
-        columns.overwrite(nonempty_sources(listings.read(runs), sources), runs)
+        feeds, runs = absorb_pages(batch, number, sources, arrivals.progress, listings, layouts)
+        columns.overwrite(nonempty_sources(listings_of_runs(listings, runs), sources), runs)
 
         cities = of_feeds(enabled(sources), feeds).select("city").distinct()
         shown = materialize(cities.join(_shown_runs(columns), "city", "left"))
         needed = run_keys(shown.dropna())
-        schedules = build_schedules(listings.read(needed), columns.read(needed).join(shown, CITY_RUN), limit)
+        shown_columns = columns.read(needed).join(shown, CITY_RUN)
+        schedules = build_schedules(listings_of_runs(listings, needed), shown_columns, limit)
         or_empty = {name: F.coalesce(name, F.array()) for name in ("venues", "rows")}
         grid_csv_sink(shown.join(schedules, CITY_RUN, "left").withColumns(or_empty), f"{out}/csv")
 

@@ -202,6 +202,20 @@ def test_only_a_newer_ok_run_replaces_a_calendar(spark, tmp_path, monkeypatch):
     assert_same_rows(merge(load * 2), [("a", "Stays"), *itertools.product("bc", ("Stays", "Goes"))])
 
 
+def test_a_table_keeps_its_number_of_buckets(spark, tmp_path):
+    load = frame(spark, "listings", [listing("a", "X")])
+    merge_current_listings(load, str(tmp_path), buckets=4)
+    with pytest.raises(ValueError, match="buckets"):
+        merge_current_listings(load, str(tmp_path), buckets=40)
+
+
+@pytest.mark.parametrize("run", [night(2).replace(hour=0), night(2).replace(microsecond=250_000)])
+def test_the_newest_run_of_an_archive_is_found_and_read_by_its_folder(spark, tmp_path, run):
+    load_delivery(frame(spark, "snapshots", [fetch("a", "old"), fetch("a", "new", run)]), str(tmp_path))
+    newest = snapshot_scan(spark, str(tmp_path))
+    assert len(newest.inputFiles()) == 1 and rows_of(newest.select("as_of", "body")) == [(run, "new")]
+
+
 def test_history_takes_late_runs_and_survives_a_stop_between_its_tables(spark, tmp_path, monkeypatch):
     nights_listed = {"always": "012345", "gap": "0134", "only late": "2", "around": "13", "from late": "2345"}
     rows = [listing("a", title, as_of=night(int(n))) for title, nights in nights_listed.items() for n in nights]

@@ -73,6 +73,16 @@ def test_extraction_is_completed_and_corrected_by_later_pages(spark, tmp_path, d
     assert stored_after(fetch("a", page.index("a"))) == []
 
 
+def test_a_batch_leaves_the_files_of_other_crawls_alone(spark, tmp_path, deliver):
+    registry = write_rows(tmp_path / "sources", "sources", [source("a"), source("b")])
+    written = []
+    for name in "ab":
+        out = deliver(extract.start_extract_stream, "snapshots", [fetch(name, page.feed((name, SOON)))], registry)
+        written.append(set(tmp_path.glob("out/listings/*/*.parquet")))
+    assert written[0] < written[1]
+    assert_same_rows(extract.listings_table(spark, out).read().select("title"), [("a",), ("b",)])
+
+
 def test_fetch_windows_count_late_rows_and_copies_once(spark, deliver):
     first, late = fetch("a", "é"), fetch("b", None, fetched_at=RUN + timedelta(minutes=10), archived_at=night(40))
     deliver(monitors.start_fetch_window_stream, "snapshots", [first, fetch("a", "x", night(40), role="detail")])
