@@ -55,14 +55,15 @@ def absorb_pages(
     of the touched crawls are then assembled anew from those readings, so a retry replaces its page and a late
     detail page completes its index. A batch that is repeated after a stop only adds copies, which count once.
     """
-    read = materialize(read_pages(batch, sources, layouts).withColumn("batch", F.lit(number).cast("long")))
-    runs = run_keys(read)
+    runs = run_keys(batch)
+    read = read_pages(batch, sources, layouts).withColumn("batch", F.lit(number).cast("long"))
     log = StoredTable.by_run(batch.sparkSession, f"{progress}/pages", read.schema)
     log.append(read, runs)
 
     readings = log.read(runs)
     crawls = readings.groupBy(*CRAWL).agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
-    partitions = listings.partitions_of(crawls.where(F.col("last_batch") == number))
+    touched = crawls.where(F.col("last_batch") == number)
+    partitions = listings.partitions_of(touched)
     pages = current_pages(readings.join(lookup(crawls.where(listings.key.isin(*partitions))), CRAWL), "layout")
     listings.overwrite(assemble_listings(materialize(pages), sources, layouts, keep=["first_batch"]), partitions)
-    return read.select("feed"), runs
+    return touched.select("feed"), runs
