@@ -2,36 +2,44 @@
 
 In each pass the edges are dealt out evenly, whatever their nodes, so a hub or a giant component is never one
 task's work. A task merges the nodes that its own edges connect; every node then takes the label of the best
-leader that any task offered it, and only edges between different labels go on. Leaders are drawn by a hash that
-changes with each pass, which shrinks even a long chain by a constant factor: passes grow with the logarithm
-of the graph's size, not with its diameter.
+leader that any task offered it, and only edges between different labels go on.
+
+The first pass prefers the smallest node, which settles a star around it at once. Later passes draw their leaders
+by a changing hash, which shrinks even a long chain by a constant factor: passes grow with the logarithm of the
+graph's size, not with its diameter.
 """
 
 import itertools
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigboard.workspace import stage
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """`(node, component)` for the nodes of undirected `(a, b)` edges. A component is named by one of its nodes."""
+    """`(node, component)` for the nodes of undirected `(a, b)` edges. A component is named by one of its nodes.
+
+    Every pass uses all cores, and more tasks where one would get over `edges_per_task`.
+    """
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     edges, passes = stage(edges.select("a", "b"), "edges"), []
     for seed in itertools.count():
         n_edges = edges.count()
         if passes and not n_edges:
             break
-        n_tasks = max(1, math.ceil(n_edges / edges_per_task))
+        n_tasks = max(cores, math.ceil(n_edges / edges_per_task))
         passes.append(stage(_leaders(edges.repartition(n_tasks), seed), "leaders"))
-        if n_tasks == 1:
-            break
         edges = stage(_contract(edges, passes[-1]), "edges")
 
     # Later passes are smaller, so composing from the last keeps every join but one small.
@@ -44,6 +52,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels
 
 
+def smallest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For one task's edges between nodes numbered from 0: the smallest number that each node is connected to."""
+    leader = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(leader, above := leader[leader]):
+            leader = above
+        apart = leader[a] != leader[b]
+        a, b = leader[a[apart]], leader[b[apart]]
+    return leader
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def offer_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = list(batches)
@@ -54,17 +74,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         by_rank = np.argsort(np.concatenate([share["rank_a"], share["rank_b"]]), kind="stable")
         numbers = np.empty(len(ends), dtype=np.int64)
         numbers[by_rank], nodes = pd.factorize(ends[by_rank])
-        (a, b), leader = np.split(numbers, 2), np.arange(len(nodes))
-        while len(a):
-            np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(leader, above := leader[leader]):
-                leader = above
-            apart = leader[a] != leader[b]
-            a, b = leader[a[apart]], leader[b[apart]]
+        leader = smallest_connected(*np.split(numbers, 2), len(nodes))
         yield pd.DataFrame({"node": nodes, "component": nodes[leader]})
 
-    def rank(node: str):
-        return F.xxhash64(F.lit(seed), node)
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
 
     ranked = edges.select("a", "b", rank("a").alias("rank_a"), rank("b").alias("rank_b"))
     offers = ranked.mapInPandas(offer_leaders, edges.toDF("node", "component").schema)
