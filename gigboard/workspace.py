@@ -8,7 +8,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gigboard.session import temporary_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,10 +45,12 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` as a table in the shared folder and read them back.
 
     Unlike a checkpoint, the result is columnar and has a measured size, which later joins are planned by.
+    Nothing depends on the shuffles that led to it any more, so Spark is told to release their disk space at once.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    with temporary_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
