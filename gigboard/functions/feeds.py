@@ -5,18 +5,33 @@ from pyspark.sql import functions as F
 
 from gigboard.functions.arrays import bind
 
-_FEED = "struct<events: array<struct<name: string, start_at: string, sold_out: boolean>>>"
+_EVENT = "struct<name: string, start_at: string, sold_out: boolean>"
 
 
 def feed_events(body: Column) -> Column:
-    """`array<struct<name, start_at, sold_out>>`; null unless the body is a JSON object with an events array.
+    """`array<struct<name, start_at, sold_out>>`; null unless the body is a JSON object with an events array."""
+    return F.transform(feed_elements(body), decode_event)
+
+
+def decode_event(element: Column) -> Column:
+    """The fields of one element; null if it is no object. A name that is no string is given as its JSON text."""
+    return F.try_variant_get(element, "$", _EVENT)
+
+
+def has_text_name(element: Column) -> Column:
+    """Whether an element's name is a JSON string."""
+    return F.schema_of_variant(F.try_variant_get(element, "$.name", "variant")) == "STRING"
+
+
+def feed_elements(body: Column) -> Column:
+    """The elements of the events array as variants, so that an odd one cannot spoil the others.
 
     `from_json` ignores whatever follows the first value. Decoding the body inside an envelope makes it
     read to the end, so that a feed with trailing text is malformed too.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}')),
-        f"values array<{_FEED}>, complete boolean",
+        "values array<struct<events: array<variant>>>, complete boolean",
         {"allowSingleQuotes": "false"},
     )
     return bind(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gigboard.functions.arrays import bind
 from gigboard.functions.calendar_text import calendar_lines, take_until_footer
 from gigboard.functions.dates import iso_wall_clock
-from gigboard.functions.feeds import feed_events
+from gigboard.functions.feeds import decode_event, feed_elements, has_text_name
 from gigboard.functions.text import title_after_hyphen
 from gigboard.functions.times import minute_of_day, split_time_title, time_label
 from gigboard.layouts.base import Layout, single_show
@@ -37,7 +37,8 @@ def _json_feed(body: Column) -> Column:
 
         return bind(iso_wall_clock(entry["start_at"]), show)
 
-    return F.transform(feed_events(body), read_event)
+    events = F.transform(feed_elements(body), lambda element: F.when(has_text_name(element), decode_event(element)))
+    return F.transform(events, read_event)
 
 
 JSON_FEED = Layout(days=_json_feed)
