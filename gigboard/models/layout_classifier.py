@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigboard.models.training import split_by_feed
-from gigboard.sources.snapshots import current_listing_pages
+from gigboard.sources.snapshots import PAGE_KEY, current_listing_pages
 from gigboard.workspace import lookup, materialize
 
 # The skeleton of a page: its start tags, its JSON keys, and the days and times at the start of its lines.
@@ -20,10 +20,11 @@ def layout_classifier(snapshots: DataFrame, sources: DataFrame) -> DataFrame:
     Naive Bayes needs a single pass of counting, and the words of a page's skeleton all but name its design.
     """
     agreed_layout = F.when(F.min("layout") == F.max("layout"), F.min("layout"))
+    skeleton = F.when(F.col("role") == "listing", _skeleton_words(F.col("body")))
     pages = (
-        current_listing_pages(snapshots)
-        .where("body IS NOT NULL")
-        .select("snapshot_id", "feed", _skeleton_words(F.col("body")).alias("words"))
+        current_listing_pages(snapshots.select("snapshot_id", *PAGE_KEY, "role", skeleton.alias("words")))
+        .where("words IS NOT NULL")
+        .select("snapshot_id", "feed", "words")
         .join(lookup(sources.groupBy("feed").agg(agreed_layout.alias("layout"))), "feed", "left")
     )
     pages = materialize(split_by_feed(pages, snapshots, F.col("layout"), test_every=5))

@@ -35,17 +35,18 @@ def extract_listings(snapshots: DataFrame, sources: DataFrame, layouts: Layouts
 def read_pages(snapshots: DataFrame, sources: DataFrame, layouts: Layouts = BUILT_IN) -> DataFrame:
     """One row per current page and layout of its feed, with its `shows`, or its `links`, or an `error`.
 
-    A page that its layout does not read has none of the three, but still supersedes earlier fetches.
+    A page that its layout does not read has none of the three, but still supersedes earlier fetches. Every
+    fetch is read before the current one is chosen, so that this choice shuffles no body.
     """
     routes = _served(sources, layouts).select("feed", "layout").distinct()
-    return apply_layouts(current_pages(snapshots.join(routes, "feed"), "layout"), layouts)
+    return current_pages(apply_layouts(snapshots.join(routes, "feed"), layouts), "layout")
 
 
 def assemble_listings(
     pages: DataFrame, sources: DataFrame, layouts: Layouts = BUILT_IN, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The rows of `extract_listings` from the current rows of `read_pages`, with the listing pages' `keep` columns."""
-    page = [*_PAGE, *keep]
+    page = list(dict.fromkeys([*_PAGE, *keep]))
     calendars = pages.where("role = 'listing' AND links IS NULL").select(*page, "shows", "error")
     if _follows_links(layouts):
         calendars = calendars.unionByName(_shows_behind_links(pages, page))
@@ -61,6 +62,7 @@ def assemble_listings(
         .select("*", "show.*", F.array("show.club").alias("address"))
         .join(readers, ["feed", "layout", "address"])
         .withColumns({"start_time": time_label(F.col("start_minute")), "failed": F.col("error").isNotNull()})
+        .fillna({"pos": 0})
         .select(*schemas.EXTRACTED.names, *keep)
     )
 

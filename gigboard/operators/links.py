@@ -1,11 +1,11 @@
 """Links between archived pages. A link only ever leads to a page of the same feed and run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigboard.layouts.linked import INDEX_LINKS
 from gigboard.markup import Selector, is_html, select_markup
-from gigboard.sources.snapshots import current_pages
+from gigboard.sources.snapshots import PAGE_KEY, bodies_where, current_pages
 
 
 def index_links(pages: DataFrame, links: Selector = INDEX_LINKS) -> DataFrame:
@@ -17,8 +17,12 @@ def index_links(pages: DataFrame, links: Selector = INDEX_LINKS) -> DataFrame:
 
 def link_detail_join(snapshots: DataFrame, links: Selector = INDEX_LINKS) -> DataFrame:
     """Every index link with its current detail page and a `status`: `ok`, `failed` to fetch, or `missing`."""
-    pages = current_pages(snapshots.select("snapshot_id", "feed", "as_of", "url", "role", "body"))
-    details = pages.where(F.col("role") == "detail").select(
+    indexes = bodies_where(snapshots, (F.col("role") == "listing") & is_html(F.col("body")))
+    found = current_pages(select_markup(indexes, {"links": links})).select("*", F.posexplode("links").alias("pos", "href"))
+    # Choosing the current page by the columns of the join lets one shuffle of the bodies serve both.
+    is_current = F.row_number().over(Window.partitionBy(*PAGE_KEY).orderBy(F.desc("snapshot_id"))) == 1
+    pages = bodies_where(snapshots, F.col("role") == "detail").withColumn("is_current", is_current)
+    details = pages.where("is_current AND role = 'detail'").select(
         "feed",
         "as_of",
         F.col("url").alias("href"),
@@ -27,5 +31,5 @@ def link_detail_join(snapshots: DataFrame, links: Selector = INDEX_LINKS) -> Dat
     )
     status = F.expr("CASE WHEN detail_id IS NULL THEN 'missing' WHEN detail_body IS NULL THEN 'failed' ELSE 'ok' END")
     # Bodies are many times their stored size, from which alone Spark would decide on a broadcast.
-    joined = index_links(pages, links).join(details.hint("merge"), ["feed", "as_of", "href"], "left")
+    joined = found.join(details.hint("merge"), ["feed", "as_of", "href"], "left")
     return joined.select("snapshot_id", "pos", "href", "detail_id", status.alias("status"), "detail_body")

@@ -1,9 +1,10 @@
 """From a table of pages to a table of records, by rules that the caller gives.
 
-Each operator replaces the `body` column and passes the other columns on, so select those first.
+Each operator replaces the `body` column and passes the other columns on, so select those first. `choose` picks
+among the pages once they are parsed and before they are unnested, for a choice that needs a shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ from gigboard.markup import (
     select_markup,
 )
 
+PageChoice = Callable[[DataFrame], DataFrame] | None
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -37,19 +40,23 @@ def path(*steps: Match) -> Selector:
     return First(steps[0], path(*steps[1:])) if steps else Text()
 
 
-def page_records(pages: DataFrame, records: Selector, pos: str = "pos", body: str = "body") -> DataFrame:
+def page_records(
+    pages: DataFrame, records: Selector, pos: str = "pos", body: str = "body", choose: PageChoice = None
+) -> DataFrame:
     """One row per element of a selector that yields an array of `Fields`, numbered from 0 per page."""
-    return _unnest(select_markup(pages, {"_records": records}, body), "_records", pos)
+    return _unnest(_parse(pages, {"_records": records}, body, choose), "_records", pos)
 
 
-def page_elements(pages: DataFrame, rules: Mapping[str, Rule], body: str = "body") -> DataFrame:
+def page_elements(
+    pages: DataFrame, rules: Mapping[str, Rule], body: str = "body", choose: PageChoice = None
+) -> DataFrame:
     """`rule`, `pos`, `tag` and `text` of every element that each named rule matches. A page is parsed once."""
     selectors = {}
     for number, rule in enumerate(rules.values()):
         matches = Each(rule.match, Fields(tag=Tag(), text=Text()))
         selectors[f"_rule_{number}"] = First(rule.within, matches) if rule.within else matches
     by_rule = [F.struct(F.lit(name).alias("rule"), F.col(key).alias("_found")) for name, key in zip(rules, selectors)]
-    found = select_markup(pages, selectors, body).select("*", F.inline(F.array(*by_rule))).drop(*selectors)
+    found = _parse(pages, selectors, body, choose).select("*", F.inline(F.array(*by_rule))).drop(*selectors)
     return _unnest(found, "_found", "pos")
 
 
@@ -83,24 +90,35 @@ def page_nested_records(
     record: Match,
     record_fields: Mapping[str, Selector],
     body: str = "body",
+    choose: PageChoice = None,
 ) -> DataFrame:
     """One row per record inside a group, with the fields of both."""
     groups = Each(group, Fields(**group_fields, _members=Each(record, Fields(**record_fields))))
-    return _unnest(page_records(pages, groups, "group_pos", body), "_members", "pos")
+    return _unnest(page_records(pages, groups, "group_pos", body, choose), "_members", "pos")
 
 
 def page_ancestor_fields(
-    pages: DataFrame, anchor: Match, levels: int, fields: Mapping[str, Match], body: str = "body"
+    pages: DataFrame,
+    anchor: Match,
+    levels: int,
+    fields: Mapping[str, Match],
+    body: str = "body",
+    choose: PageChoice = None,
 ) -> DataFrame:
     """One row per anchor, with its `href` and the texts of each field's matches below its ancestor.
 
     The fields are null for an anchor with fewer than `levels` ancestors.
     """
     card = Ancestor(levels, Fields(**{name: Each(match) for name, match in fields.items()}))
-    anchors = page_records(pages, Each(anchor, Fields(href=Attribute("href"), _card=card)), body=body)
+    anchors = page_records(pages, Each(anchor, Fields(href=Attribute("href"), _card=card)), body=body, choose=choose)
     return anchors.select("*", "_card.*").drop("_card")
 
 
+def _parse(pages: DataFrame, selectors: Mapping[str, Selector], body: str, choose: PageChoice) -> DataFrame:
+    parsed = select_markup(pages, selectors, body)
+    return choose(parsed) if choose else parsed
+
+
 def _unnest(rows: DataFrame, array: str, pos: str) -> DataFrame:
     items = rows.select("*", F.posexplode(array).alias(pos, "_item"))
     return items.select("*", "_item.*").drop(array, "_item")

@@ -26,8 +26,7 @@ def union_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The result pages that extraction reads of every paged list: its first page together with the next two."""
     data = DataFolder(spark, folder)
     listed = snapshots.pages_of_layout(data.snapshots.drop("body"), data.sources, "paged_list")
-    together = snapshots.union_pages(listed.where("page_no = 1"), listed.where("page_no > 1"))
-    return together.select("snapshot_id", "feed", "as_of", "url", "page_no")
+    return snapshots.union_pages(listed).select("snapshot_id", "feed", "as_of", "url", "page_no")
 
 
 def json_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +84,7 @@ def page_elements(spark: SparkSession, folder: str) -> DataFrame:
         "value": Rule(Match("p", equals={"id": "event-time"})),
         "substring": Rule(Match("td", contains={"class": "has-event"})),
     }
-    return pages.page_elements(_archived_html(spark, folder), rules)
+    return pages.page_elements(_archived_html(spark, folder), rules, choose=_current)
 
 
 def page_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,6 +113,7 @@ def page_nested_records(spark: SparkSession, folder: str) -> DataFrame:
         group_fields={"header": First(Match("h5"))},
         record=Match("div", has_class="event_entry"),
         record_fields={"title": First(Match("h3")), "paragraphs": Each(Match("p"))},
+        choose=_current,
     ).select("snapshot_id", "group_pos", "pos", "header", "title", "paragraphs")
 
 
@@ -121,7 +121,7 @@ def page_ancestor_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Every link to a show, with the headings and date lines of the card around it."""
     fields = {"headings": CARD_HEADING, "date_lines": CARD_DATE_LINE}
     anchor = Match("a", contains={"href": "/show/"})
-    return pages.page_ancestor_fields(_archived_html(spark, folder), anchor, CARD_LEVELS, fields)
+    return pages.page_ancestor_fields(_archived_html(spark, folder), anchor, CARD_LEVELS, fields, choose=_current)
 
 
 def link_detail_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,8 +135,11 @@ def _text_calendars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _archived_html(spark: SparkSession, folder: str) -> DataFrame:
-    current = snapshots.current_pages(DataFolder(spark, folder).snapshots)
-    return current.where(is_html(F.col("body"))).select("snapshot_id", "body")
+    return snapshots.bodies_where(DataFolder(spark, folder).snapshots, is_html(F.col("body")))
+
+
+def _current(parsed: DataFrame) -> DataFrame:
+    return snapshots.current_pages(parsed).drop(*snapshots.PAGE_KEY, "role")
 
 
 def _web_pages(spark: SparkSession, folder: str) -> DataFrame:

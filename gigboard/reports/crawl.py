@@ -8,7 +8,7 @@ from gigboard.functions.text import SPACE, strip_text
 from gigboard.layouts.calendars import SHARED_ROOM_EVENT
 from gigboard.markup import Attribute, Each, First, Match, is_html, select_markup
 from gigboard.operators.runs import compared_with_neighbours, with_neighbour_runs
-from gigboard.sources.snapshots import CRAWL, PAGE_KEY, current_listing_pages, pages_of_layout
+from gigboard.sources.snapshots import CRAWL, PAGE_KEY, bodies_where, current_listing_pages, of_layout
 from gigboard.workspace import materialize
 
 
@@ -76,10 +76,11 @@ def layout_drift(snapshots: DataFrame, min_similarity: float = 0.5) -> DataFrame
 
     A feed counts as `redesigned` if the Jaccard `similarity` of the two sets is below `min_similarity`.
     """
-    pages = current_listing_pages(snapshots).where(is_html(F.col("body"))).select(*CRAWL, "body")
+    pages = bodies_where(snapshots, (F.col("role") == "listing") & is_html(F.col("body")))
     classes = select_markup(pages, {"classes": Each(Match(contains={"class": ""}), Attribute("class"))})
     tokens = F.array_remove(F.split(F.array_join(F.array_distinct("classes"), " "), f"{SPACE}+"), "")
-    vocabulary = materialize(classes.select(*CRAWL, F.explode(tokens).alias("token")).distinct())
+    current = current_listing_pages(classes.withColumn("classes", F.array_distinct(tokens)))
+    vocabulary = materialize(current.select(*CRAWL, F.explode("classes").alias("token")).distinct())
     runs = with_neighbour_runs(vocabulary.select(*CRAWL).distinct(), owner="feed")
 
     comparison = [*CRAWL, "previous_as_of"]
@@ -102,8 +103,8 @@ def layout_drift(snapshots: DataFrame, min_similarity: float = 0.5) -> DataFrame
 
 def unregistered_clubs(snapshots: DataFrame, sources: DataFrame) -> DataFrame:
     """Clubs on shared calendars that no source is named after, with the source that differs only in case."""
-    pages = pages_of_layout(snapshots, sources, "shared_rooms").select(*CRAWL, "body")
-    names = select_markup(pages, {"names": Each(SHARED_ROOM_EVENT, First(Match("div")))})
+    pages = bodies_where(of_layout(snapshots, sources, "shared_rooms"), F.col("role") == "listing")
+    names = current_listing_pages(select_markup(pages, {"names": Each(SHARED_ROOM_EVENT, First(Match("div")))}))
     clubs = (
         names.select(*CRAWL, F.explode(F.array_compact("names")).alias("name"))
         .groupBy("feed", strip_text(F.col("name")).alias("club"))

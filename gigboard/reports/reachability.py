@@ -1,79 +1,39 @@
 """How many links lie between a crawl's listing pages and each of its other pages."""
 
 import itertools
-from collections import defaultdict, deque
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigboard.markup import Attribute, Each, Match, is_html, select_markup
 from gigboard.schemas import INT, LONG, schema
-from gigboard.sources.snapshots import CRAWL, PAGE_KEY, current_pages
-from gigboard.workspace import lookup, scratch_folder, stage
-
-LINKS_PER_TASK = 500_000
+from gigboard.sources.snapshots import CRAWL, PAGE_KEY, bodies_where, current_pages
+from gigboard.workspace import scratch_folder, stage
 
 _DEPTHS = schema(snapshot_id=LONG, depth=INT)
 
 
-def page_reachability(snapshots: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def page_reachability(snapshots: DataFrame) -> DataFrame:
     """The `depth` of every current page: 0 for listings, else the fewest links from one; null if none leads to it."""
-    markup = F.when(is_html(F.col("body")), F.col("body"))
-    fetches = snapshots.select("snapshot_id", *PAGE_KEY, "role", markup.alias("body"))
-    pages = stage(select_markup(current_pages(fetches), {"hrefs": Each(Match("a"), Attribute("href"))}), "pages")
-    is_listing = F.col("role") == "listing"
-    targets = pages.where(~is_listing).select(*PAGE_KEY, F.col("snapshot_id").alias("target"))
-    links = pages.select(
-        *CRAWL,
-        F.col("snapshot_id").alias("origin"),
-        is_listing.alias("on_frontier"),
-        F.explode(F.array_distinct("hrefs")).alias("url"),
-    )
-    depths = _search(links.join(targets, PAGE_KEY).drop("url"), links_per_task)
-    depth = F.when(is_listing, 0).otherwise(F.col("depth"))
-    return pages.join(depths, "snapshot_id", "left").select("snapshot_id", *CRAWL, depth.alias("depth"))
+    fetches = bodies_where(snapshots, is_html(F.col("body")))
+    pages = stage(current_pages(select_markup(fetches, {"hrefs": Each(Match("a"), Attribute("href"))})), "pages")
+    targets = pages.where("role != 'listing'").select(*PAGE_KEY, F.col("snapshot_id").alias("target"))
+    links = pages.select(*CRAWL, F.col("snapshot_id").alias("origin"), F.explode(F.array_distinct("hrefs")).alias("url"))
+    depths = _search(pages.where("role = 'listing'").select("snapshot_id"), links.join(targets, PAGE_KEY))
+    return pages.join(depths, "snapshot_id", "left").select("snapshot_id", *CRAWL, "depth")
 
 
-def _search(links: DataFrame, links_per_task: int) -> DataFrame:
-    """Breadth-first search over the links to pages that are not reached yet.
+def _search(frontier: DataFrame, links: DataFrame) -> DataFrame:
+    """Breadth-first search of all crawls at once, by joins on single pages, until a level reaches nothing new.
 
-    Crawls are independent. A large one advances one level per pass by joins, shedding the links into what it
-    has reached; once at most `links_per_task` of a crawl's links remain, one task follows them to any depth.
+    Each level sheds the links out of it and into it, so later passes work on what is still unexplored.
     """
-    spark = links.sparkSession
-    found = scratch_folder(spark, "depths")
-    for depth in itertools.count(1):
-        links = stage(links, "links")
-        crawls = links.groupBy(*CRAWL).agg(F.count("*").alias("size"), F.bool_or("on_frontier").alias("open"))
-        large = lookup(crawls.where(F.col("size") > links_per_task))
-        _finish_crawls(links.join(large, CRAWL, "left_anti"), depth).write.mode("append").parquet(found)
-        if large.where("open").isEmpty():
-            return spark.read.schema(_DEPTHS).parquet(found)
-
-        links = links.join(large.where("open"), CRAWL, "left_semi")
-        reached = stage(links.where("on_frontier").select("target").distinct(), "reached")
-        reached.select("target", F.lit(depth)).toDF(*_DEPTHS.names).write.mode("append").parquet(found)
-        frontier = reached.select(F.col("target").alias("origin"), F.lit(True).alias("on_frontier"))
-        onward = links.drop("on_frontier").join(reached, "target", "left_anti")
-        links = onward.join(frontier, "origin", "left").fillna({"on_frontier": False})
-
-
-def _finish_crawls(links: DataFrame, next_depth: int) -> DataFrame:
-    def follow(crawl: pa.Table) -> pa.Table:
-        targets_of, depths = defaultdict(list), {}
-        for origin, target, on_frontier in zip(*crawl.select(["origin", "target", "on_frontier"]).to_pydict().values()):
-            if on_frontier:
-                depths[target] = next_depth
-            else:
-                targets_of[origin].append(target)
-        queue = deque(depths)
-        while queue:
-            page = queue.popleft()
-            for target in targets_of[page]:
-                if target not in depths:
-                    depths[target] = depths[page] + 1
-                    queue.append(target)
-        return pa.table([pa.array(depths, pa.int64()), pa.array(depths.values(), pa.int32())], _DEPTHS.names)
-
-    return links.groupBy(*CRAWL).applyInArrow(follow, _DEPTHS)
+    reader, found = links.sparkSession.read.schema(_DEPTHS), scratch_folder(links.sparkSession, "depths")
+    for depth in itertools.count():
+        frontier.toDF("snapshot_id").withColumn("depth", F.lit(depth)).write.parquet(f"{found}/{depth}")
+        level = reader.parquet(f"{found}/{depth}").select("snapshot_id")
+        if level.isEmpty():
+            return reader.option("recursiveFileLookup", True).parquet(found)
+        links = stage(links.join(level.toDF("target"), "target", "anti").select("origin", "target"), "links")
+        frontier = links.join(level.toDF("origin"), "origin", "semi").select("target").distinct()
+        links = links.join(level.toDF("origin"), "origin", "anti")

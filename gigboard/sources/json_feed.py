@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gigboard.functions.arrays import once
 from gigboard.functions.dates import iso_wall_clock
 from gigboard.functions.feeds import feed_events
-from gigboard.sources.snapshots import pages_of_layout
+from gigboard.sources.snapshots import PAGE_KEY, current_listing_pages, of_layout
 from gigboard.sources.store import save
 from gigboard.workspace import materialize
 
@@ -16,13 +16,14 @@ def json_feed_scan(snapshots: DataFrame, sources: DataFrame, out: str | None = N
 
     A body that cannot be read gives no rows. With `out`, its id and the reason are written to `out/quarantine`.
     """
-    feeds = pages_of_layout(snapshots, sources, "json_feed").select(
+    fetches = of_layout(snapshots, sources, "json_feed").select(
         "snapshot_id",
-        "feed",
-        "as_of",
+        *PAGE_KEY,
+        "role",
         F.col("body").isNotNull().alias("fetched"),
         once(feed_events(F.col("body"))).alias("events"),
     )
+    feeds = current_listing_pages(fetches)
     if out:
         feeds = materialize(feeds)
         reason = F.when(F.col("fetched"), "not a JSON object with an events array").otherwise("fetch failed")

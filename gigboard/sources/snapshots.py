@@ -21,6 +21,9 @@ def current_pages(fetches: DataFrame, *also_by: str) -> DataFrame:
 
     Spark keeps only the top row per page before the shuffle, so copies do not pile up in one task. The key is a
     single struct so that an earlier join by feed cannot stand in for this shuffle, which spreads a huge feed.
+
+    All columns are shuffled and few fetches are superseded. So replace the body by what is needed of it first,
+    keeping a row for every fetch, since a failed or unreadable retry supersedes too.
     """
     page = F.struct(*PAGE_KEY, *also_by)
     latest_first = Window.partitionBy(F.xxhash64(page), page).orderBy(F.desc("snapshot_id"))
@@ -37,9 +40,19 @@ def of_feeds(fetches: DataFrame, feeds: DataFrame) -> DataFrame:
     return fetches.join(feeds.select("feed"), "feed", "left_semi").select(*fetches.columns)
 
 
+def of_layout(fetches: DataFrame, sources: DataFrame, layout: str) -> DataFrame:
+    """The fetches of the feeds that have a source, enabled or not, with this layout."""
+    return of_feeds(fetches, sources.where(F.col("layout") == layout))
+
+
 def pages_of_layout(snapshots: DataFrame, sources: DataFrame, layout: str) -> DataFrame:
-    """The current listing pages of the feeds that have a source, enabled or not, with this layout."""
-    return current_listing_pages(of_feeds(snapshots, sources.where(F.col("layout") == layout)))
+    """The current listing pages among `of_layout`."""
+    return current_listing_pages(of_layout(snapshots, sources, layout))
+
+
+def bodies_where(fetches: DataFrame, wanted: Column) -> DataFrame:
+    """Every fetch with its keys and role, but with a body only where one is `wanted`."""
+    return fetches.select("snapshot_id", *PAGE_KEY, "role", F.when(wanted, F.col("body")).alias("body"))
 
 
 def snapshot_scan(
