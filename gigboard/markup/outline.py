@@ -28,12 +28,13 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
+# A character number without its leading zeros. Its first eight digits tell whether it is beyond Unicode.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def _decode(text: str) -> str:
     # `html.unescape` raises on a character number with thousands of digits.
-    return html.unescape(_OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _read_attributes(written: str) -> dict[str, str]:

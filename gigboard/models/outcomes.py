@@ -102,6 +102,6 @@ def _billing(title: Column) -> Column:
 
 
 def _lead(date: Column) -> Column:
-    """Weeks from the run to the date, in steps of two days, levelling off at 90 days."""
-    days = F.least(F.greatest(F.datediff(date, F.col("as_of").cast("date")), F.lit(0)), F.lit(90))
-    return F.floor(days / 2) * 2 / 7
+    """Weeks from the run to the date, in steps that start at two days and widen over the months."""
+    days = F.greatest(F.datediff(date, F.col("as_of").cast("date")), F.lit(0))
+    return F.rint(30 * F.asinh(days / 60)) * 2 / 7

@@ -3,25 +3,30 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gigboard.functions.arrays import non_empty
+from gigboard.functions.arrays import non_empty, sorted_list
 from gigboard.operators.runs import SHOW, SOURCE_RUN, compared_with_neighbours, ok_runs, with_neighbour_runs
+from gigboard.workspace import lookup
 
 
 def schedule_changes(listings: DataFrame) -> DataFrame:
-    """The upcoming slots that each ok run `added`, `removed` or `retitled` against the source's previous one."""
-    sides = compared_with_neighbours(_in_ok_runs(listings)).where(F.col("date") >= F.col("as_of").cast("date"))
-
-    def titles(condition: Column) -> Column:
-        return F.sort_array(F.collect_set(F.when(condition, F.col("title"))))
+    """The upcoming slots that each ok run `added`, `removed` or `retitled` against the source's previous one.
 
-    slots = sides.groupBy(*SOURCE_RUN, "date", "start_minute", "previous_as_of").agg(
-        titles(~F.col("is_later")).alias("old_titles"), titles(F.col("is_later")).alias("new_titles")
+    Runs are compared title by title, so a crowded slot is gathered in one task only if it is in the result.
+    """
+    sides = compared_with_neighbours(_in_ok_runs(listings)).where(F.col("date") >= F.col("as_of").cast("date"))
+    slot = [*SOURCE_RUN, "date", "start_minute", "previous_as_of"]
+    titles = sides.groupBy(*slot, "title").agg(
+        F.bool_or(~F.col("is_later")).alias("old"), F.bool_or("is_later").alias("new")
+    )
+    changed = lookup(titles.where("old != new").select(*slot).distinct())
+    slots = (
+        titles.join(changed, slot, "semi")
+        .groupBy(*slot)
+        .agg(*(sorted_list(F.when(F.col(side), F.col("title"))).alias(f"{side}_titles") for side in ("old", "new")))
     )
     old, new = F.col("old_titles"), F.col("new_titles")
     change = F.when(~non_empty(old), "added").when(~non_empty(new), "removed").otherwise("retitled")
-    return slots.where(old != new).select(
-        *SOURCE_RUN, "date", "start_minute", "previous_as_of", change.alias("change"), old, new
-    )
+    return slots.select(*slot, change.alias("change"), old, new)
 
 
 def final_programme(listings: DataFrame) -> DataFrame:

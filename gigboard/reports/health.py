@@ -20,8 +20,6 @@ from gigboard.operators.runs import (
     without_copies,
 )
 
-_LARGEST_COUNT = 2**63 - 1
-
 
 def source_outages(listings: DataFrame, sources: DataFrame) -> DataFrame:
     """The stretches of consecutive runs in which an enabled source failed or was missing, and its recovery."""
@@ -106,30 +104,32 @@ def registry_audit(
 def grid_size_audit(listings: DataFrame, sources: DataFrame, limit: int = MAX_ROWS) -> DataFrame:
     """How many rows each schedule would have without its limit, and up to which date the limit lets it reach.
 
-    Sizes are multiplied, never expanded. One beyond the range of a long is reported as the largest long.
+    Sizes are multiplied, never expanded. Where they add up to more than a long can hold, `n_rows` and `n_hidden`
+    are null; the other columns are exact all the same.
     """
 
-    def saturating_product(counts: Column) -> Column:
-        largest = F.lit(_LARGEST_COUNT)
-        return F.aggregate(counts, F.lit(1).cast("long"), lambda a, b: F.coalesce(F.try_multiply(a, b), largest))
+    def product(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(1).cast("long"), lambda a, b: F.try_multiply(a, b))
 
     cells = without_copies(upcoming_filter(ok_listings(listings)), *CELL).groupBy(*CELL).count()
     clashing_counts = F.collect_list(F.when(F.col("count") > 1, F.col("count")))
-    slots = with_registry(cells, sources, "city").groupBy(*SLOT).agg(saturating_product(clashing_counts).alias("size"))
+    slots = with_registry(cells, sources, "city").groupBy(*SLOT).agg(product(clashing_counts).alias("size"))
     days = slots.groupBy(*CITY_RUN, "date").agg(
         F.count("*").alias("slots"),
         F.count_if(F.col("size") > 1).alias("clashes"),
         F.sum(F.col("size").cast("decimal(19, 0)")).alias("size"),
+        F.bool_or(F.col("size").isNull()).alias("overflows"),
     )
-    n_rows = F.least(F.sum("size"), F.lit(_LARGEST_COUNT)).cast("long")
+    n_rows = F.when(~F.bool_or("overflows"), F.sum("size").try_cast("long"))
+    so_far = F.sum("size").over(Window.partitionBy(*CITY_RUN).orderBy("date"))
     return (
-        days.withColumn("full", F.sum("size").over(Window.partitionBy(*CITY_RUN).orderBy("date")) >= limit)
+        days.withColumn("full", F.col("overflows") | (so_far >= limit))
         .groupBy(*CITY_RUN)
         .agg(
             F.sum("slots").alias("n_slots"),
             F.sum("clashes").alias("n_clashes"),
             n_rows.alias("n_rows"),
-            F.greatest(n_rows - limit, F.lit(0)).alias("n_hidden"),
+            (n_rows - F.least(n_rows, F.lit(limit))).alias("n_hidden"),
             F.max("date").alias("last_date"),
             F.coalesce(F.min(F.when(F.col("full"), F.col("date"))), F.max("date")).alias("last_shown"),
         )

@@ -1,39 +1,35 @@
 """Sources that publish largely the same programme, such as a club and its ticket seller.
 
-This is an exact similarity join by prefix filtering (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity
-Search", 2007): two similar sources must share one of the rarest sets of each. A touring act that many clubs list
-therefore pairs no one, and a source whose sets are mostly its own drops out before any pairing.
+Candidates come from banded MinHash signatures (Broder, 1997) and are then compared exactly. Clubs that merely draw
+on the same touring acts share many sets, but hardly ever a whole band, so they are not paired.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigboard.operators.runs import distinct_sets
 from gigboard.workspace import lookup, stage
 
+HASHES_PER_BAND = 5
+MISS_RATE = 0.005
+
 _SET = ["date", "start_minute", "act"]
 _PAIR = ["small", "small_size", "large", "large_size"]
 
 
 def mirror_sources(listings: DataFrame, min_similarity: float = 0.5) -> DataFrame:
-    """All pairs of sources whose programmes have a Jaccard similarity of at least `min_similarity`."""
-    sets = stage(_shared_sets(stage(distinct_sets(listings), "programmes"), min_similarity), "shared-sets")
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*_SET, F.col("source").alias(name), F.col("size").alias(f"{name}_size"))
+    """The pairs of sources whose programmes have a Jaccard similarity of at least `min_similarity`.
 
-    candidates = (
-        side(sets.where("rare_for_small"), "small")
-        .join(side(sets.where("rare_for_large"), "large"), _SET)
-        .where("small_size < large_size OR (small_size = large_size AND small < large)")
-        .where(F.col("small_size") / F.col("large_size") >= min_similarity)
-        .select(*_PAIR)
-        .distinct()
-    )
+    No pair below it is reported. One right at it is missed with the probability `MISS_RATE`, a closer one hardly ever.
+    """
+    sets = stage(_possible_mirrors(stage(distinct_sets(listings), "programmes"), min_similarity), "possible-mirrors")
     similarity = F.col("n_shared") / (F.col("small_size") + F.col("large_size") - F.col("n_shared"))
     return (
-        candidates.join(side(sets, "small"), ["small", "small_size"])
-        .join(side(sets, "large"), ["large", *_SET], "left_semi")
+        candidate_pairs(sets, min_similarity)
+        .join(sets.select(F.col("source").alias("small"), *_SET), "small")
+        .join(sets.select(F.col("source").alias("large"), *_SET), ["large", *_SET], "left_semi")
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("n_shared"))
         .where(similarity >= min_similarity)
@@ -42,30 +38,35 @@ def mirror_sources(listings: DataFrame, min_similarity: float = 0.5) -> DataFram
     )
 
 
-def _shared_sets(programmes: DataFrame, min_similarity: float) -> DataFrame:
-    """The sets that several sources list, for the sources that have enough of them to be a mirror.
-
-    A set can be the rarest that two mirrors share only if the whole overlap that they need is at least as common.
-    The smaller of the two needs the greater share of its programme.
-    """
-    listed_by = programmes.groupBy(*_SET).agg(F.count("*").alias("n_sources")).where("n_sources > 1")
-    shared = programmes.join(lookup(listed_by), _SET)
+def candidate_pairs(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """The sources of similar `size` that agree in all the smallest hashes of a band."""
+    n_bands = math.ceil(-math.log(MISS_RATE) / min_similarity**HASHES_PER_BAND)
+    smallest = (F.min(F.xxhash64("hash", "band", F.lit(number))) for number in range(HASHES_PER_BAND))
+    signatures = stage(
+        sets.select("source", "size", F.xxhash64(*_SET).alias("hash"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        .groupBy("source", "size", "band")
+        .agg(F.xxhash64(*smallest).alias("signature"))
+        .drop("band"),
+        "signatures",
+    )
+    return (
+        signatures.toDF("small", "small_size", "signature")
+        .join(signatures.toDF("large", "large_size", "signature"), "signature")
+        .where("small_size < large_size OR (small_size = large_size AND small < large)")
+        .where(F.col("small_size") / F.col("large_size") >= min_similarity)
+        .select(*_PAIR)
+        .distinct()
+    )
 
-    def rare_up_to(overlap: float) -> Column:
-        return F.max(F.when(F.col("n_as_common") / F.col("size") >= overlap - 1e-12, F.col("n_sources")))
 
-    limits = (
-        shared.groupBy("source", "n_sources")
-        .count()
-        .withColumn("n_as_common", F.sum("count").over(Window.partitionBy("source").orderBy(F.desc("n_sources"))))
-        .join(programmes.groupBy("source").agg(F.count("*").alias("size")), "source")
-        .groupBy("source", "size")
-        .agg(
-            rare_up_to(2 * min_similarity / (1 + min_similarity)).alias("as_small"),
-            rare_up_to(min_similarity).alias("as_large"),
-        )
-        .where("as_large IS NOT NULL")
-    )
-    return shared.join(lookup(limits), "source").selectExpr(
-        *_SET, "source", "size", "n_sources <= as_small AS rare_for_small", "n_sources <= as_large AS rare_for_large"
+def _possible_mirrors(programmes: DataFrame, min_similarity: float) -> DataFrame:
+    """The programmes, with their `size`, of which enough is also listed elsewhere for them to have a mirror."""
+    listed_by = programmes.groupBy(*_SET).agg(F.count("*").alias("n_sources")).where("n_sources > 1")
+    sources = (
+        programmes.join(lookup(listed_by), _SET, "left")
+        .groupBy("source")
+        .agg(F.count("*").alias("size"), F.count("n_sources").alias("n_shared"))
+        .where(F.col("n_shared") / F.col("size") >= min_similarity)
     )
+    return programmes.join(lookup(sources.drop("n_shared")), "source")
