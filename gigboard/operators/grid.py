@@ -77,7 +77,16 @@ def nonempty_sources(listings: DataFrame, sources: DataFrame) -> DataFrame:
 
     A source with only past shows keeps its column, which is then `all_blank`.
     """
-    runs = listings.groupBy(*SOURCE_RUN).agg(F.bool_and(is_good()).alias("ok"), F.max("date").alias("last_date"))
+    return schedule_columns(summarise_runs(listings), sources)
+
+
+def summarise_runs(listings: DataFrame, *more: Column) -> DataFrame:
+    """Per source and run, what `schedule_columns` needs, and `more` aggregates that can share this pass."""
+    return listings.groupBy(*SOURCE_RUN).agg(F.bool_and(is_good()).alias("ok"), F.max("date").alias("last_date"), *more)
+
+
+def schedule_columns(runs: DataFrame, sources: DataFrame) -> DataFrame:
+    """The rows of `nonempty_sources` from those of `summarise_runs`."""
     columns = number_columns(with_registry(runs.where("ok"), sources, "city", "venue", "ordinal"), CITY_RUN)
     all_blank = ~is_upcoming(F.col("last_date"), F.col("as_of"))
     return columns.select(*CITY_RUN, "column_no", "source", "venue", all_blank.alias("all_blank"))

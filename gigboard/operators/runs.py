@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gigboard.functions.arrays import once
 from gigboard.functions.text import fold_title, is_act
-from gigboard.sources.tables import all_runs, wall_clock
+from gigboard.sources.tables import all_runs
 from gigboard.workspace import lookup
 
 SOURCE_RUN = ["source", "as_of"]
@@ -127,23 +127,32 @@ def quarantine_sources(listings: DataFrame, on_error: OnError = "source") -> Dat
 def expected_runs(listings: DataFrame, sources: DataFrame, runs: Sequence[datetime] | None = None) -> DataFrame:
     """`(source, as_of, city)`: every enabled source should be in each of `runs`, by default all with listings."""
     runs = all_runs(listings) if runs is None else runs
-    as_of = F.explode(F.array(*map(wall_clock, runs)).cast("array<timestamp_ntz>"))
+    listed = F.array_remove(F.split(F.lit(",".join(run.isoformat() for run in runs)), ","), "")
+    as_of = F.explode(listed.cast("array<timestamp_ntz>"))
     return enabled(sources).select("source", as_of.alias("as_of"), "city")
 
 
 def source_run_report(listings: DataFrame, sources: DataFrame, runs: Sequence[datetime] | None = None) -> DataFrame:
     """Whether each enabled source was `ok`, `empty` or `failed` in each run, with counts and its first error."""
     records = without_copies(listings.withColumn("good", is_good()), *SOURCE_RUN, "snapshot_id", "pos", "good", "error")
+    return with_status(expected_runs(listings, sources, runs), records.groupBy(*SOURCE_RUN).agg(*tallies(F.col("good"))))
+
+
+def tallies(good: Column) -> list[Column]:
+    """Aggregates over the records of a source's run, which must be free of copies."""
     earliest_error = F.min(F.when(F.col("error").isNotNull(), F.struct("snapshot_id", "pos", "error")))
-    counts = records.groupBy(*SOURCE_RUN).agg(
-        F.count_if("good").alias("n_rows"),
-        F.count_if(~F.col("good")).alias("n_errors"),
+    return [
+        F.count_if(good).alias("n_rows"),
+        F.count_if(~good).alias("n_errors"),
         earliest_error["error"].alias("first_error"),
-    )
+    ]
+
+
+def with_status(expected: DataFrame, counts: DataFrame) -> DataFrame:
+    """The rows of `source_run_report`, from those of `expected_runs` and the `tallies` of each source and run."""
     status = F.when(F.col("n_errors") > 0, "failed").when(F.col("n_rows") > 0, "ok").otherwise("empty")
     return (
-        expected_runs(listings, sources, runs)
-        .join(counts, SOURCE_RUN, "left")
+        expected.join(counts, SOURCE_RUN, "left")
         .fillna(0, ["n_rows", "n_errors"])
         .select(*SOURCE_RUN, "city", status.alias("status"), "n_rows", "n_errors", "first_error")
     )

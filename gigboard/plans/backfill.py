@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigboard import schemas
-from gigboard.operators.grid import CELL, MAX_ROWS, build_schedules, nonempty_sources, schedule_rows
+from gigboard.operators.grid import CELL, MAX_ROWS, build_schedules, schedule_columns, schedule_rows, summarise_runs
 from gigboard.operators.runs import without_copies
 from gigboard.sources.files import read_note, write_note
 from gigboard.sources.store import StoredTable
@@ -36,8 +36,10 @@ def run_backfill(
     grids = StoredTable.by_run(spark, f"{out}/grids", schemas.GRID)
     progress = f"{grids.path}/_finished.json"
 
+    # One pass tells which sources survive and what the runs hold. The venue as a page wrote it reaches no schedule.
+    summary = stage(summarise_runs(records, _fingerprint(records.drop("venue")).alias("content")), "runs")
     setup = f"{sources.agg(_fingerprint(sources)).first()[0]}/{limit}/"
-    runs = collect_per_run(records, F.concat(F.lit(setup), _fingerprint(records)).alias("built_from"))
+    runs = collect_per_run(summary, F.concat(F.lit(setup), F.sum("content").cast("string")).alias("built_from"))
     finished = read_note(spark, progress)
     pending = [run for run in runs if force or finished.get(run.key) != run.built_from]
     log.info("Backfilling %d of %d runs", len(pending), len(runs))
@@ -45,9 +47,9 @@ def run_backfill(
     for start in range(0, len(pending), runs_per_step):
         step = pending[start : start + runs_per_step]
         write_note(spark, progress, finished | {run.key: None for run in step})
-        selected = records.where(F.col("as_of").isin(*(wall_clock(run.as_of) for run in step)))
-        columns = stage(nonempty_sources(selected, sources), "columns")
-        schedules = build_schedules(without_copies(selected, *CELL, "title"), columns, limit)
+        in_step = F.col("as_of").isin(*(wall_clock(run.as_of) for run in step))
+        columns = schedule_columns(summary.where(in_step), sources)
+        schedules = build_schedules(without_copies(records.where(in_step), *CELL, "title"), columns, limit)
         grids.overwrite(schedule_rows(schedules), [run.key for run in step])
         finished |= {run.key: run.built_from for run in step}
         write_note(spark, progress, finished)
@@ -57,4 +59,4 @@ def run_backfill(
 def _fingerprint(rows: DataFrame) -> Column:
     """An aggregate that changes with the content of the rows, but not with their order."""
     row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
-    return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(28, 0)")))
+    return F.sum(row_hash.cast("decimal(28, 0)"))

@@ -22,13 +22,13 @@ def run_cleaning(raw_shows: DataFrame, out: str) -> DataFrame:
 
 
 def run_quarantine(listings: DataFrame, out: str, on_error: OnError = "source") -> DataFrame:
-    """Split listings into `out/kept` and `out/quarantine` by their verdict, and return both.
+    """Write listings to `out/listings`, in a folder per verdict, and return them.
 
-    The verdict is decided before copies are removed, so each write shuffles only its own share.
+    `verdict=kept` can be trusted; `verdict=bad` and `verdict=discarded` are the quarantine.
     """
     assessed = quarantine_sources(listings, on_error)
-    kept = save(assessed.where("verdict = 'kept'"), f"{out}/kept")
-    return kept.unionByName(save(assessed.where("verdict != 'kept'"), f"{out}/quarantine"))
+    assessed.write.mode("overwrite").partitionBy("verdict").parquet(f"{out}/listings")
+    return listings.sparkSession.read.schema(assessed.schema).parquet(f"{out}/listings")
 
 
 def run_source_report(listings: DataFrame, sources: DataFrame, out: str) -> DataFrame:

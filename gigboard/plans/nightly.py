@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 from gigboard import schemas
 from gigboard.layouts import BUILT_IN, Layouts
 from gigboard.operators.extraction import extract_listings
-from gigboard.operators.grid import MAX_ROWS, SlotOrder, build_schedules, nonempty_sources, schedule_rows
-from gigboard.operators.runs import source_run_report
-from gigboard.plans.publish import write_schedule_pages
-from gigboard.sources.grid_files import grid_csv_sink
+from gigboard.operators.grid import (
+    MAX_ROWS,
+    SlotOrder,
+    build_schedules,
+    schedule_columns,
+    schedule_rows,
+    summarise_runs,
+)
+from gigboard.operators.runs import expected_runs, is_good, tallies, with_status
+from gigboard.plans.publish import html_file
+from gigboard.sources.files import prepare_folder, write_text_files
+from gigboard.sources.grid_files import csv_file
 from gigboard.sources.store import save
 from gigboard.sources.tables import choose_run, read_table
 from gigboard.workspace import materialize
@@ -23,11 +31,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class NightlyRun:
-    """What one nightly job did: the published rows, and every enabled source's status."""
+    """What one nightly job did: the listings that it read, the published rows and every enabled source's status."""
 
     as_of: datetime | None
     started_at: datetime
     finished_at: datetime
+    listings: DataFrame
     grid: DataFrame
     report: DataFrame
 
@@ -57,15 +66,20 @@ def run_nightly(
     snapshots = read_table(spark, archive, schemas.SNAPSHOTS, run)
     sources = read_table(spark, registry, schemas.SOURCES)
 
+    formats = {"csv": csv_file(), "html": html_file()}
+    for folder in formats:
+        prepare_folder(spark, f"{out}/{folder}")
+
     listings = materialize(extract_listings(snapshots, sources, layouts))
-    report = save(source_run_report(listings, sources, [run] if run else []), f"{out}/report")
+    summary = materialize(summarise_runs(listings, *tallies(is_good())))
+    report = save(with_status(expected_runs(listings, sources, [run] if run else []), summary), f"{out}/report")
     _log_failures(report, f"{out}/report")
 
-    schedules = materialize(build_schedules(listings, nonempty_sources(listings, sources), limit, order))
-    grid_csv_sink(schedules, f"{out}/csv")
-    write_schedule_pages(schedules, f"{out}/html")
+    schedules = materialize(build_schedules(listings, schedule_columns(summary, sources), limit, order))
+    files = [file.withField("name", F.concat(F.lit(f"{folder}/"), file["name"])) for folder, file in formats.items()]
+    write_text_files(schedules.select(F.inline(F.array(*files))), out)
 
-    result = NightlyRun(run, started_at, datetime.now(UTC), schedule_rows(schedules), report)
+    result = NightlyRun(run, started_at, datetime.now(UTC), listings, schedule_rows(schedules), report)
     log.info("Nightly job for run %s finished at %s after %s", run, result.finished_at, result.elapsed)
     return result
 

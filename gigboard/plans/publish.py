@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigboard import schemas
 from gigboard.operators.display import TABLE_CLASSES, date_rowspan, day_fragments, display_grid, schedule_html
 from gigboard.operators.grid import CELL, MAX_ROWS, build_schedules, newest_columns, nonempty_sources
 from gigboard.operators.runs import SOURCE_RUN, without_copies
-from gigboard.sources.files import city_file_name, write_text_files
-from gigboard.sources.grid_files import grid_csv_sink, grid_scan_or_empty, newest_files, read_grid_folder
+from gigboard.sources.files import city_file_name, prepare_folder, write_text_files
+from gigboard.sources.grid_files import grid_csv_sink, grid_scan_or_empty, newest_files, with_published_text
 from gigboard.sources.tables import read_table
 from gigboard.workspace import materialize, spread
 
@@ -22,21 +22,20 @@ def publish_latest_grids(
 
     Returns `(city, as_of, n_rows, csv_text)`, with the text read back from the file.
     """
+    prepare_folder(spark, out)
     records = read_table(spark, listings, schemas.LISTINGS)
     sources = read_table(spark, registry, schemas.SOURCES)
     columns = materialize(newest_columns(nonempty_sources(records, sources)))
     shows = without_copies(records.join(columns, SOURCE_RUN, "left_semi"), *CELL, "title")
     schedules = materialize(build_schedules(shows, columns, limit))
     grid_csv_sink(schedules, out)
+    return with_published_text(schedules.select("city", "as_of", F.array_size("rows").alias("n_rows")), out)
 
-    written = read_grid_folder(spark, out).select("city", "csv_text")
-    return schedules.select("city", "as_of", F.array_size("rows").alias("n_rows")).join(written, "city")
 
-
-def write_schedule_pages(schedules: DataFrame, folder: str, classes: Sequence[str] = TABLE_CLASSES) -> None:
-    """Write each city's schedule over its earlier HTML page."""
+def html_file(classes: Sequence[str] = TABLE_CLASSES) -> Column:
+    """A city's schedule as the `(name, text)` of its HTML page."""
     page = schedule_html(F.col("city"), F.col("venues"), F.col("rows"), classes)
-    write_text_files(schedules.select(city_file_name(F.col("city"), "html").alias("name"), page.alias("text")), folder)
+    return F.struct(city_file_name(F.col("city"), "html").alias("name"), page.alias("text"))
 
 
 def render_schedule_pages(files: DataFrame, out: str, classes: Sequence[str] = TABLE_CLASSES) -> DataFrame:
@@ -44,8 +43,9 @@ def render_schedule_pages(files: DataFrame, out: str, classes: Sequence[str] = T
 
     `files` is a table of published files or `read_grid_folder`. An unusable file gives an empty table.
     """
+    prepare_folder(files.sparkSession, out)
     schedules = materialize(grid_scan_or_empty(newest_files(files)))
-    write_schedule_pages(schedules, out, classes)
+    write_text_files(schedules.select(F.inline(F.array(html_file(classes)))), out)
     shown = F.posexplode(display_grid(date_rowspan(F.col("rows")))).alias("row_at", "row")
     return schedules.select("city", "file_id", "venues", shown).select(
         "city",

@@ -3,16 +3,18 @@
 import json
 import uuid
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigboard.session import apply_defaults
+from gigboard.sources.locations import open_location
 
 _CITY_FILE_PREFIX = "schedule-"
+# File systems allow 255 bytes for a whole name.
+_MAX_CITY_BYTES = 230
 
 
 def _locate(spark: SparkSession, path: str):
@@ -77,8 +79,35 @@ def read_text_files(spark: SparkSession, folder: str, pattern: str = "*", keep_e
     )
     if not keep_empty:
         return texts
-    names = pa.array((unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()), pa.string())
-    return spark.createDataFrame(pa.table({"name": names})).join(texts, "name", "left").fillna({"text": ""})
+    # The names go from Spark's own index of the folder into a table without leaving the JVM.
+    jvm = spark._jvm
+    uris = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
+    as_strings = jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_strings).toDF(), spark)
+    name = F.url_decode(F.replace(F.substring_index("value", "/", -1), F.lit("+"), F.lit("%2B")))
+    return listed.select(name.alias("name")).join(texts, "name", "left").fillna({"text": ""})
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder if it is missing, and return its fully qualified path."""
+    file_system, located = _locate(spark, folder)
+    file_system.mkdirs(located)
+    return file_system.makeQualified(located).toString()
+
+
+def prepare_folder(spark: SparkSession, folder: str) -> str:
+    """`make_folder`, and make sure that `write_text_files` can reach it. Jobs call this before their costly steps."""
+    qualified = make_folder(spark, folder)
+    try:
+        target, path = open_location(qualified)
+        if target.get_file_info(path).type != FileType.Directory:
+            raise FileNotFoundError(path)
+    except (OSError, ValueError) as error:
+        raise ValueError(
+            f"Files are published through pyarrow.fs, which cannot reach {qualified}. It does not see Hadoop's "
+            "settings: give it credentials and an endpoint of its own, or choose another folder."
+        ) from error
+    return qualified
 
 
 def write_text_files(files: DataFrame, folder: str) -> None:
@@ -87,15 +116,10 @@ def write_text_files(files: DataFrame, folder: str) -> None:
     Published files need stable names, which Spark's writers don't give. Executors write each under a hidden
     name and rename it into place, so readers see the old file or the new one, and a retried task is harmless.
     """
-    file_system, located = _locate(files.sparkSession, folder)
-    file_system.mkdirs(located)
-    uri = file_system.makeQualified(located).toUri()
-    scheme = {"s3a": "s3"}.get(uri.getScheme(), uri.getScheme())
-    root, path = f"{scheme}://{uri.getRawAuthority() or ''}/", uri.getPath()
+    qualified = prepare_folder(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, base = FileSystem.from_uri(root)
-        place = base.rstrip("/") + path
+        target, place = open_location(qualified)
         for batch in batches:
             for name, text in zip(*batch.columns):
                 draft = f"{place}/.{uuid.uuid4().hex}"
@@ -108,11 +132,23 @@ def write_text_files(files: DataFrame, folder: str) -> None:
 
 
 def city_file_name(city: Column, extension: str) -> Column:
-    """A file name that is safe for any city name, like `schedule-Lemon+Falls.csv`."""
-    return F.concat(F.lit(_CITY_FILE_PREFIX), F.url_encode(city), F.lit(f".{extension}"))
+    """A file name that is safe for any city name, like `schedule-Lemon+Falls.csv`.
+
+    A name that would be too long when URL-encoded keeps its non-ASCII characters as they are. If even that is too
+    long, its start is followed by a digest of all of it.
+    """
+    encoded = F.url_encode(city)
+    characters = F.transform(F.split(city, ""), lambda one: F.when(F.ascii(one) < 160, F.url_encode(one)).otherwise(one))
+    readable = F.array_join(characters, "")
+    stem = (
+        F.when(F.octet_length(encoded) <= _MAX_CITY_BYTES, encoded)
+        .when(F.octet_length(readable) <= _MAX_CITY_BYTES, readable)
+        .otherwise(F.concat(F.array_join(F.slice(characters, 1, 40), ""), F.lit("~"), F.sha2(city, 256)))
+    )
+    return F.concat(F.lit(_CITY_FILE_PREFIX), stem, F.lit(f".{extension}"))
 
 
 def city_of_file(name: Column) -> Column:
-    """The inverse of `city_file_name`. Any other file's city is its name without the extension."""
+    """The inverse of `city_file_name`, short of a digest. Any other file's city is its name without the extension."""
     stem = F.regexp_replace(name, rf"\A{_CITY_FILE_PREFIX}|\.[^.]*\z", "")
     return F.coalesce(F.try_url_decode(stem), stem)

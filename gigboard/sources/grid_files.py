@@ -28,10 +28,22 @@ def grid_csv(venues: Column, rows: Column) -> Column:
     return F.concat(header, F.array_join(lines, ""))
 
 
+def csv_file() -> Column:
+    """A city's schedule as the `(name, text)` of its CSV file."""
+    name, text = city_file_name(F.col("city"), "csv"), grid_csv(F.col("venues"), F.col("rows"))
+    return F.struct(name.alias("name"), text.alias("text"))
+
+
 def grid_csv_sink(schedules: DataFrame, folder: str) -> None:
     """Write each city's schedule over its earlier CSV file. Cities that are not in `schedules` keep theirs."""
-    name, text = city_file_name(F.col("city"), "csv"), grid_csv(F.col("venues"), F.col("rows"))
-    write_text_files(schedules.select(name.alias("name"), text.alias("text")), folder)
+    write_text_files(schedules.select(F.inline(F.array(csv_file()))), folder)
+
+
+def with_published_text(cities: DataFrame, folder: str) -> DataFrame:
+    """Add `csv_text`, read back from each city's file in a folder."""
+    files = read_grid_folder(cities.sparkSession, folder).select("file_id", "csv_text")
+    named = cities.withColumn("file_id", F.xxhash64(city_file_name(F.col("city"), "csv")))
+    return named.join(files, "file_id").drop("file_id")
 
 
 def read_grid_folder(spark: SparkSession, folder: str, keep_empty: bool = False) -> DataFrame:

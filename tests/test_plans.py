@@ -6,6 +6,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gigboard import queries
 from gigboard.operators.extraction import read_pages
@@ -34,11 +35,64 @@ def data(spark, data_root):
         yield DataFolder(spark, f"{data_root}/sf0.001")
 
 
-@pytest.mark.parametrize("name", NATIVE)
-def test_no_python_no_forced_broadcast_and_no_global_window(spark, data, name):
-    plan = plan_of(queries.find(name)(spark, data.folder))
-    assert not re.search("Python|MapInArrow|MapInPandas|Broadcast|CartesianProduct", plan)
-    assert "SinglePartition" not in plan or "Window" not in plan
+@pytest.fixture
+def steps_of(spark, data, monkeypatch):
+    """Run a query, and return all that it checkpoints or writes on the way, and then its result."""
+    steps = []
+
+    def record(owner: type, method: str, rows_of) -> None:
+        run = getattr(owner, method)
+        monkeypatch.setattr(owner, method, lambda self, *more: steps.append(rows_of(self).select("*")) or run(self, *more))
+
+    record(type(data.sources), "checkpoint", lambda rows: rows)
+    for method in ("parquet", "save"):
+        record(DataFrameWriter, method, lambda writer: writer._df)
+
+    def run(name: str) -> list:
+        result = queries.find(name)(spark, data.folder)
+        return [*steps, result]
+
+    return run
+
+
+def shuffles_of_bodies(rows) -> list[str]:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    exchanges = re.findall(r"^\(\d+\) Exchange\n(.*)\n(.*)", printed.getvalue(), re.MULTILINE)
+    return [partitioning for columns, partitioning in exchanges if re.search("body#|markup#", columns)]
+
+
+@pytest.mark.parametrize("name", [*NATIVE, "schedule_backfill"])
+def test_no_python_no_forced_broadcast_and_no_global_window(steps_of, name):
+    plans = [plan_of(step) for step in steps_of(name)]
+    assert any("sf0.001" in plan for plan in plans)
+    for plan in plans:
+        assert not re.search("Python|MapInArrow|MapInPandas|Broadcast|CartesianProduct", plan)
+        assert "SinglePartition" not in plan or "Window" not in plan
+
+
+def test_the_nightly_job_parses_once_publishes_once_and_limits_before_it_shuffles(steps_of):
+    plan = "".join(map(plan_of, steps_of("nightly_schedule")))
+    assert plan.count("snapshots.parquet") == 1 and plan.count("MapInArrow") == 2
+    assert len(re.findall(r"WindowGroupLimit .* 350, Partial", plan)) == 2
+    assert not re.search("Broadcast|CartesianProduct|SinglePartition", plan)
+
+
+@pytest.mark.parametrize(
+    "name", "page_elements page_nested_records page_ancestor_fields layout_drift layout_classifier page_reachability".split()
+)
+def test_bodies_are_parsed_where_they_are_read(steps_of, name):
+    assert not any(map(shuffles_of_bodies, steps_of(name)))
+
+
+@pytest.mark.parametrize("name", ["extract_listings", "extraction_failures", "json_feed_scan", "link_detail_join"])
+def test_bodies_are_shuffled_for_one_join_and_not_to_find_the_current_page(steps_of, name):
+    (shuffle,) = [shuffle for step in steps_of(name) for shuffle in shuffles_of_bodies(step)]
+    assert "hashpartitioning(feed#" in shuffle
+
+
+def test_result_pages_are_found_in_one_scan(steps_of):
+    assert "".join(map(plan_of, steps_of("union_pages"))).count("snapshots.parquet") == 1
 
 
 def test_all_layouts_share_one_scan_and_one_python_stage(data):
