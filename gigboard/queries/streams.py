@@ -13,7 +13,7 @@ def extract_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The table of listings that continuous extraction ends with."""
     arrivals, out = _replayed_pages(spark, folder)
     extract.start_extract_stream(spark, arrivals, DataFolder(spark, folder).path("sources"), out).awaitTermination()
-    return extract.listings_table(spark, out).read().drop("pos", "error", "first_batch")
+    return extract.StreamedListings(spark, out).read().drop("pos", "error")
 
 
 def refresh_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,11 +35,15 @@ class StoredTable:
 
     @classmethod
     def by_source(cls, spark: SparkSession, path: str, schema: StructType, buckets: int) -> "StoredTable":
-        """Sources hashed into buckets. A table must keep the number of buckets that it was made with."""
+        return cls.hashed(spark, path, schema, "source", buckets)
+
+    @classmethod
+    def hashed(cls, spark: SparkSession, path: str, schema: StructType, column: str, buckets: int) -> "StoredTable":
+        """A column hashed into buckets. A table must keep the number of buckets that it was made with."""
         partition = f"bucket_of_{buckets}"
         if any(not name.startswith(f"{partition}=") for name in file_names(spark, path, "bucket_of_*")):
             raise ValueError(f"{path} was not made with {buckets} buckets.")
-        return cls(spark, path, schema, partition, F.pmod(F.xxhash64("source"), buckets).cast("string"))
+        return cls(spark, path, schema, partition, F.pmod(F.xxhash64(column), buckets).cast("string"))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all; the others are not even listed. A new table is empty."""

@@ -20,7 +20,6 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_ROWS_PER_STATE_PARTITION = 100_000
 _ROOM_FOR_UNEVEN_FILES = 1.4
 
 
@@ -77,17 +76,14 @@ def replay(spark: SparkSession, table: str, schema: StructType, work: str, batch
     """A stored table as arrivals in about `batches` batches, to start a stream's output from history.
 
     The table's own files are streamed if it has enough. Otherwise its rows are filed under `work`, unchanged
-    and in order.
+    and in order, with a file per core in each batch.
     """
     rows = read_table(spark, table, schema)
-    n_rows = rows.count()
     if len(rows.inputFiles()) <= batches:
-        table = f"{work}/arrivals"
-        rows.write.option("maxRecordsPerFile", math.ceil(n_rows / batches)).parquet(table)
-    most_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        table, n_files = f"{work}/arrivals", batches * spark.sparkContext.defaultParallelism
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files)).parquet(table)
     return Arrivals(
         folder=table,
         progress=f"{work}/progress",
         bytes_per_batch=math.ceil(stored_bytes(spark, table) / batches * _ROOM_FOR_UNEVEN_FILES),
-        state_partitions=min(n_rows // _ROWS_PER_STATE_PARTITION + 1, most_partitions),
     )

@@ -5,65 +5,94 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from gigboard import schemas
 from gigboard.layouts import BUILT_IN, Layouts
 from gigboard.operators.extraction import assemble_listings, read_pages
-from gigboard.sources.snapshots import CRAWL, current_pages
+from gigboard.sources.snapshots import CRAWL, current_pages, of_feeds
 from gigboard.sources.store import StoredTable
 from gigboard.sources.tables import read_table, run_key, run_keys
 from gigboard.streaming.arrivals import Arrivals
 from gigboard.workspace import lookup, materialize
 
-_STORED = StructType([*schemas.EXTRACTED, StructField("first_batch", schemas.LONG)])
+_VERSION = [*CRAWL, "batch"]
+_VERSIONS = schemas.schema(feed=schemas.TEXT, as_of=schemas.WALL_CLOCK, batch=schemas.LONG)
+_STORED = StructType([*schemas.EXTRACTED, _VERSIONS["feed"], _VERSIONS["batch"]])
 
 
-def listings_table(spark: SparkSession, out: str) -> StoredTable:
-    """The extracted rows, partitioned by their run and the batch in which their feed first appeared in it.
+class StreamedListings:
+    """The extracted rows, in versions: a batch adds one for each crawl that it touches, and the newest counts.
 
-    A crawl's pages mostly arrive together, so a batch rewrites little besides its own partitions, however much
-    of the run is there already.
+    A version is announced in the small table `versions` only after its rows are written, so readers never see half
+    of one, and a version without rows still supersedes the last.
     """
-    key = F.concat_ws("-", run_key(F.col("as_of")), "first_batch")
-    return StoredTable(spark, f"{out}/listings", _STORED, "arrival", key)
 
+    def __init__(self, spark: SparkSession, out: str):
+        self.rows = _by_arrival(spark, f"{out}/listings", _STORED)
+        self.versions = _by_arrival(spark, f"{out}/versions", _VERSIONS)
 
-def listings_of_runs(listings: StoredTable, runs: Collection[str]) -> DataFrame:
-    """Whole runs of `listings_table`."""
-    return listings.read([key for key in listings.partitions() if key.partition("-")[0] in runs])
+    def read(self, runs: Collection[str] | None = None, feeds: DataFrame | None = None) -> DataFrame:
+        """The current rows, as `schemas.EXTRACTED`, of all crawls or of those with the given runs and feeds."""
+        versions = self.versions_of(runs)
+        newest = _newest(versions if feeds is None else of_feeds(versions, feeds))
+        stored = self.rows.read(self.rows.partitions_of(newest))
+        return stored.join(lookup(newest), _VERSION, "semi").select(*schemas.EXTRACTED.names)
+
+    def versions_of(self, runs: Collection[str] | None) -> DataFrame:
+        return self.versions.read([key for key in self.versions.partitions() if runs is None or _run_of(key) in runs])
+
+    def compact(self) -> None:
+        """Give up the space of superseded versions. Run it while the stream is stopped."""
+        self.rows.recover()
+        versions = self.versions.read()
+        outdated = self.rows.partitions_of(versions.join(_newest(versions), _VERSION, "anti"))
+        self.rows.rewrite(self.rows.read(outdated).join(lookup(_newest(versions)), _VERSION, "semi"), outdated)
 
 
 def start_extract_stream(
     spark: SparkSession, arrivals: Arrivals, registry: str, out: str, layouts: Layouts = BUILT_IN
 ) -> StreamingQuery:
-    """Keep `listings_table(out)` equal to `extract_listings` over all pages that have arrived."""
+    """Keep the `StreamedListings` in `out` equal to `extract_listings` over all pages that have arrived."""
 
     def update(batch: DataFrame, number: int) -> None:
         sources = read_table(batch.sparkSession, registry, schemas.SOURCES)
-        absorb_pages(batch, number, sources, arrivals.progress, listings_table(batch.sparkSession, out), layouts)
+        absorb_pages(batch, number, sources, arrivals.progress, StreamedListings(batch.sparkSession, out), layouts)
 
     return arrivals.start(arrivals.read(spark, schemas.SNAPSHOTS).writeStream.foreachBatch(update))
 
 
 def absorb_pages(
-    batch: DataFrame, number: int, sources: DataFrame, progress: str, listings: StoredTable, layouts: Layouts
+    batch: DataFrame, number: int, sources: DataFrame, progress: str, listings: StreamedListings, layouts: Layouts
 ) -> tuple[DataFrame, list[str]]:
     """Bring `listings` up to date with a batch of fetches. Returns the feeds and the runs that it touched.
 
-    Each body is parsed once, in the batch that brings it, and only what was read from it is kept. The partitions
-    of the touched crawls are then assembled anew from those readings, so a retry replaces its page and a late
-    detail page completes its index. A batch that is repeated after a stop only adds copies, which count once.
+    Each body is parsed once, in the batch that brings it, and only what was read from it is kept. The touched crawls,
+    and no others, are then assembled anew from those readings, so a retry replaces its page and a late detail page
+    completes its index. A batch writes only partitions of its own, which it simply overwrites if it is repeated.
     """
-    runs = run_keys(batch)
-    read = read_pages(batch, sources, layouts).withColumn("batch", F.lit(number).cast("long"))
-    log = StoredTable.by_run(batch.sparkSession, f"{progress}/pages", read.schema)
-    log.append(read, runs)
-
-    readings = log.read(runs)
-    crawls = readings.groupBy(*CRAWL).agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
-    touched = crawls.where(F.col("last_batch") == number)
-    partitions = listings.partitions_of(touched)
-    pages = current_pages(readings.join(lookup(crawls.where(listings.key.isin(*partitions))), CRAWL), "layout")
-    listings.overwrite(assemble_listings(materialize(pages), sources, layouts, keep=["first_batch"]), partitions)
+    runs, this_batch = run_keys(batch), F.lit(number).cast("long")
+    own = [f"{run}-{number}" for run in runs]
+    read = read_pages(batch, sources, layouts).withColumn("batch", this_batch)
+    log = _by_arrival(batch.sparkSession, f"{progress}/pages", read.schema)
+    log.overwrite(read, own)
+
+    touched = log.read(own).select(*_VERSION).distinct()
+    earlier = log.partitions_of(listings.versions_of(runs).join(touched, CRAWL, "semi"))
+    readings = log.read([*earlier, *own]).join(lookup(touched), CRAWL, "semi")
+    pages = materialize(current_pages(readings, "layout"))
+    listings.rows.overwrite(assemble_listings(pages, sources, layouts, ["feed"]).withColumn("batch", this_batch), own)
+    listings.versions.overwrite(touched, own)
     return touched.select("feed"), runs
+
+
+def _by_arrival(spark: SparkSession, path: str, schema: StructType) -> StoredTable:
+    return StoredTable(spark, path, schema, "arrival", F.concat_ws("-", run_key(F.col("as_of")), "batch"))
+
+
+def _run_of(arrival: str) -> str:
+    return arrival.partition("-")[0]
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    return versions.groupBy(*CRAWL).agg(F.max("batch").alias("batch"))

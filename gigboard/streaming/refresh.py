@@ -6,18 +6,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gigboard import schemas
 from gigboard.layouts import BUILT_IN, Layouts
-from gigboard.operators.grid import CITY_RUN, MAX_ROWS, build_schedules, nonempty_sources, schedule_rows
+from gigboard.operators.grid import MAX_ROWS, build_schedules, newest_columns, nonempty_sources, schedule_rows
 from gigboard.operators.runs import enabled
-from gigboard.schemas import INT, TEXT, WALL_CLOCK, schema
-from gigboard.sources.grid_files import grid_csv_sink, grid_scan_or_empty, read_grid_folder
+from gigboard.schemas import TEXT, WALL_CLOCK, schema
+from gigboard.sources.files import prepare_folder
+from gigboard.sources.grid_files import grid_csv_sink, grid_scan_or_empty, with_published_text
 from gigboard.sources.snapshots import of_feeds
-from gigboard.sources.store import StoredTable
+from gigboard.sources.store import BUCKETS, StoredTable
 from gigboard.sources.tables import read_table, run_keys
 from gigboard.streaming.arrivals import Arrivals
-from gigboard.streaming.extract import absorb_pages, listings_of_runs, listings_table
+from gigboard.streaming.extract import StreamedListings, absorb_pages
 from gigboard.workspace import materialize
 
-_COLUMNS = schema(city=TEXT, as_of=WALL_CLOCK, column_no=INT, source=TEXT, venue=TEXT)
+_SHOWN = schema(city=TEXT, as_of=WALL_CLOCK)
 
 
 def start_refresh_stream(
@@ -29,35 +30,44 @@ def start_refresh_stream(
     changes nothing, while a late failed page can send a city back to an earlier run or, if it has none, to a
     file with only a header.
     """
+    prepare_folder(spark, f"{out}/csv")
 
     def refresh(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
         sources = read_table(session, registry, schemas.SOURCES)
-        listings, columns = listings_table(session, out), _columns_table(session, out)
+        listings, shown = StreamedListings(session, out), _shown_runs(session, out)
         feeds, runs = absorb_pages(batch, number, sources, arrivals.progress, listings, layouts)
-        columns.overwrite(nonempty_sources(listings_of_runs(listings, runs), sources), runs)
 
+        shown.recover()
         cities = of_feeds(enabled(sources), feeds).select("city").distinct()
-        shown = materialize(cities.join(_shown_runs(columns), "city", "left"))
-        needed = run_keys(shown.dropna())
-        shown_columns = columns.read(needed).join(shown, CITY_RUN)
-        schedules = build_schedules(listings_of_runs(listings, needed), shown_columns, limit)
+        before = materialize(cities.join(shown.read(), "city", "left"))
+        schedules = _newest_schedules(listings, sources.join(before, "city", "semi"), before, runs, limit)
         or_empty = {name: F.coalesce(name, F.array()) for name in ("venues", "rows")}
-        grid_csv_sink(shown.join(schedules, CITY_RUN, "left").withColumns(or_empty), f"{out}/csv")
+        published = materialize(before.select("city").join(schedules, "city", "left").withColumns(or_empty))
+        grid_csv_sink(published, f"{out}/csv")
+        shown.upsert(published, ["city"])
 
     return arrivals.start(arrivals.read(spark, schemas.SNAPSHOTS).writeStream.foreachBatch(refresh))
 
 
 def published_grid(spark: SparkSession, out: str) -> DataFrame:
     """The rows of the stream's published files, each city with the run that it shows."""
-    files = grid_scan_or_empty(read_grid_folder(spark, f"{out}/csv"))
-    return schedule_rows(files.join(_shown_runs(_columns_table(spark, out)), "city"))
+    return schedule_rows(grid_scan_or_empty(with_published_text(_shown_runs(spark, out).read(), f"{out}/csv")))
 
 
-def _columns_table(spark: SparkSession, out: str) -> StoredTable:
-    """The surviving sources of every run: all that is read of the runs that are not shown."""
-    return StoredTable.by_run(spark, f"{out}/columns", _COLUMNS)
+def _newest_schedules(
+    listings: StreamedListings, sources: DataFrame, shown: DataFrame, touched_runs: list[str], limit: int
+) -> DataFrame:
+    """The schedules of some cities. Runs that are neither touched nor shown are read only if a city falls back."""
+    for runs in ([*touched_runs, *run_keys(shown.dropna())], None):
+        candidates = listings.read(runs, sources)
+        columns = materialize(newest_columns(nonempty_sources(candidates, sources)))
+        found = shown.dropna().join(columns.select("city", F.col("as_of").alias("newest")), "city", "left")
+        if found.where("newest IS NULL OR newest < as_of").isEmpty():
+            break
+    return build_schedules(candidates, columns, limit)
 
 
-def _shown_runs(columns: StoredTable) -> DataFrame:
-    return columns.read().groupBy("city").agg(F.max("as_of").alias("as_of"))
+def _shown_runs(spark: SparkSession, out: str) -> StoredTable:
+    """One row per city, with the run that its file shows; null if it has none."""
+    return StoredTable.hashed(spark, f"{out}/shown", _SHOWN, "city", BUCKETS)

@@ -60,7 +60,7 @@ def test_extraction_is_completed_and_corrected_by_later_pages(spark, tmp_path, d
 
     def stored_after(*fetches):
         out = deliver(extract.start_extract_stream, "snapshots", list(fetches), registry)
-        return rows_of(extract.listings_table(spark, out).read().select("title", "error"))
+        return rows_of(extract.StreamedListings(spark, out).read().select("title", "error"))
 
     stale, fresh = (
         fetch("a", page.detail(title, "Dec 9 2021", "7pm"), path="x", role="detail") for title in ("Old", "New")
@@ -80,7 +80,35 @@ def test_a_batch_leaves_the_files_of_other_crawls_alone(spark, tmp_path, deliver
         out = deliver(extract.start_extract_stream, "snapshots", [fetch(name, page.feed((name, SOON)))], registry)
         written.append(set(tmp_path.glob("out/listings/*/*.parquet")))
     assert written[0] < written[1]
-    assert_same_rows(extract.listings_table(spark, out).read().select("title"), [("a",), ("b",)])
+    assert_same_rows(extract.StreamedListings(spark, out).read().select("title"), [("a",), ("b",)])
+
+
+def test_a_late_page_costs_only_its_crawl_and_its_city(spark, tmp_path, deliver, monkeypatch):
+    names = [f"club{n}" for n in range(30)]
+    registry = write_rows(tmp_path / "sources", "sources", [source(name, city=name) for name in names])
+    deliver(refresh.start_refresh_stream, "snapshots", [fetch(name, page.feed((name, SOON))) for name in names], registry)
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.glob("out/[cl]*/**/[ps]*.*")}
+
+    judged, judge = [], refresh.nonempty_sources
+    monkeypatch.setattr(refresh, "nonempty_sources", lambda *tables: judged.append(tables[0].count()) or judge(*tables))
+    late = fetch("club7", page.feed(("Late", SOON)), path="page-2")
+    out = deliver(refresh.start_refresh_stream, "snapshots", [late], registry)
+    written = [str(path) for path in tmp_path.glob("out/listings/*/*.parquet") if path not in before]
+    assert_same_rows(spark.read.parquet(*written).select("title"), [("club7",), ("Late",)])
+    assert [path.name for path, time in before.items() if path.stat().st_mtime_ns != time] == ["schedule-club7.csv"]
+    assert judged == [2]
+
+    listings = extract.StreamedListings(spark, out)
+    listings.compact()
+    assert listings.rows.read().count() == listings.read().count() == 31
+
+
+def test_state_is_spread_however_small_the_history(spark, tmp_path):
+    history = write_rows(tmp_path / "history", "listings", [listing("a", "Ann Lee")])
+    arrivals = replay(spark, history, schemas.LISTINGS, str(tmp_path))
+    stream = announcements.start_new_show_stream(spark, arrivals, str(tmp_path / "out"))
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 8
 
 
 def test_fetch_windows_count_late_rows_and_copies_once(spark, deliver):
