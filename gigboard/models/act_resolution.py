@@ -1,8 +1,8 @@
 """Resolving free-form titles to the acts behind them.
 
 An act is known by its leader: `Ann Lee Trio`, `Ann Lee, Bo Park & Cy Oh`, `"Night Songs" feat. Ann Lee`,
-`Ann Lea Quartet` and `Lee 4piece` are one act. Titles are cut into names, and each name is then traced to the
-best-attested spelling near it.
+`Ann Lea Quartet` and `Lee 4piece` are one act. `billing` finds the whole names in each title, and each
+name is then traced to the best-attested spelling near it.
 """
 
 import unicodedata
@@ -10,21 +10,19 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gigboard.functions.arrays import bind, once, or_else
-from gigboard.functions.text import BAND_WORDS, LINE_UP_SEPARATOR, fold_title, is_act
+from gigboard.functions.text import fold_title, is_act
+from gigboard.models.billing import billed_names
 from gigboard.operators.components import connected_components
 from gigboard.operators.runs import SHOW, good_listings
 from gigboard.workspace import lookup, stage
 
-# Programme names stand in quotes or brackets, or follow the act after a colon, dash, backslash or possessive.
-_PROGRAMME = r'"[^"]*"|“[^”]*”|<[^>]*>|\([^)]*\)|(?:[’\']s |: | [-–\\] ).*?(?= feat\. | with |\z)'
-_ENSEMBLE_WORDS = (*BAND_WORDS, "all-stars", "4piece")
-
 _ACCENTED = [c for c in map(chr, range(0xC0, 0x250)) if c.islower() and len(unicodedata.normalize("NFD", c)) > 1]
 _UNACCENTED = [unicodedata.normalize("NFD", c)[0] for c in _ACCENTED]
 
 # Short names are too alike to tell a typo from another person.
 _MIN_TYPO_LENGTH = 8
+# A longer text is a description rather than a name, and two differences in it may well be meant.
+_MAX_NAME_LENGTH = 40
 # A name from another city is believed only if it is one edit away and this many times better attested.
 _TOURING_FACTOR = 10
 
@@ -35,19 +33,20 @@ def act_resolution(listings: DataFrame, sources: DataFrame) -> DataFrame:
     `method` says how the act was found: `as written`, by a `typo`, by `surname`, or `placeholder` for a title
     that names no act.
     """
-    shows = good_listings(listings).select(*SHOW).distinct().join(sources.select("source", "city"), "source")
+    shows = good_listings(listings).groupBy(*SHOW).agg(F.count_distinct("as_of").alias("n_runs"))
     titles = stage(
-        shows.groupBy("city", "title")
-        .agg(F.count("*").alias("n_sets"))
-        .withColumn("names", once(bind(fold_title(F.col("title")), _billed_names))),
+        shows.join(sources.select("source", "city"), "source")
+        .groupBy("city", "title")
+        .agg(F.count("*").alias("n_sets"), F.sum("n_runs").alias("n_sightings"))
+        .withColumn("folded", fold_title(F.col("title"))),
         "titles",
     )
-    mentions = titles.select("city", "title", "n_sets", F.posexplode_outer("names").alias("place", "name"))
-    mentions = mentions.withColumn("key", _without_accents(F.col("name")))
+    names = billed_names(titles.select("folded").where(is_act(F.col("folded"))).distinct())
+    mentions = stage(titles.join(names, "folded", "left").withColumn("key", _without_accents(F.col("name"))), "billings")
     people = _resolve_surnames(_resolve_typos(_spellings(mentions.where("name IS NOT NULL"))))
 
     def of_leader(column: str) -> Column:
-        return F.max(F.when(F.col("place") == 0, F.col(column)))
+        return F.max(F.when(F.col("is_leader"), F.col(column)))
 
     return (
         mentions.join(people, ["city", "key"], "left")
@@ -55,40 +54,23 @@ def act_resolution(listings: DataFrame, sources: DataFrame) -> DataFrame:
         .agg(
             F.xxhash64(of_leader("person_key")).alias("act_id"),
             of_leader("person").alias("act"),
-            F.sort_array(F.collect_set(F.when(F.col("place") > 0, F.col("person")))).alias("others"),
+            F.sort_array(F.collect_set(F.when(~F.col("is_leader"), F.col("person")))).alias("others"),
             F.coalesce(of_leader("method"), F.lit("placeholder")).alias("method"),
         )
         .withColumn("act_id", F.when(F.col("act").isNotNull(), F.col("act_id")))
     )
 
 
-def _billed_names(folded: Column) -> Column:
-    """The names in a folded title, leader first. An act in which none is found is its own name."""
-
-    def is_name_word(word: Column) -> Column:
-        allowed_edits = (F.length(word) >= 5).cast("int")
-        ensemble = F.exists(F.lit(list(_ENSEMBLE_WORDS)), lambda known: F.levenshtein(word, known) <= allowed_edits)
-        return word.rlike(r"\p{L}") & ~ensemble
-
-    def name(piece: Column) -> Column:
-        # An all-star band is named after the leader's surname and a motto.
-        n_words = F.when(piece.endswith("all-stars") & (F.array_size(F.split(piece, " ")) != 3), 1).otherwise(2)
-        return F.array_join(F.slice(F.filter(F.split(piece, " "), is_name_word), 1, n_words), " ")
-
-    pieces = F.split(F.regexp_replace(folded, _PROGRAMME, ""), f"{LINE_UP_SEPARATOR}| / ")
-    names = F.array_remove(F.transform(pieces, name), "")
-    return F.when(is_act(folded), or_else(names, F.array(folded)))
-
-
 def _without_accents(text: Column) -> Column:
     return F.regexp_replace(F.translate(text, "".join(_ACCENTED), "".join(_UNACCENTED)), r"\p{M}", "")
 
 
 def _spellings(mentions: DataFrame) -> DataFrame:
     """Per city and accentless spelling, its `standing` in all cities together, which orders spellings everywhere."""
-    written = mentions.groupBy("key", "name").agg(F.count("*").alias("n_titles"), F.sum("n_sets").alias("n_sets"))
-    usual = F.max(F.struct("n_titles", "n_sets", "name"))["name"].alias("name")
-    standing = F.struct(F.sum("n_titles").alias("n_titles"), F.sum("n_sets").alias("n_sets"), "key", usual)
+    sightings = F.sum("n_sightings").alias("n_sightings")
+    written = mentions.groupBy("key", "name").agg(F.count("*").alias("n_titles"), sightings)
+    usual = F.max(F.struct("n_titles", "n_sightings", "name"))["name"].alias("name")
+    standing = F.struct(F.sum("n_titles").alias("n_titles"), sightings, "key", usual)
     standings = written.groupBy("key").agg(standing.alias("standing"))
     spellings = mentions.select("city", "key").distinct().join(lookup(standings), "key")
     return stage(spellings.withColumn("id", F.monotonically_increasing_id()), "spellings")
@@ -97,30 +79,43 @@ def _spellings(mentions: DataFrame) -> DataFrame:
 def _resolve_typos(spellings: DataFrame) -> DataFrame:
     """Add `best`, the standing of the spelling that each one derives from, through any chain of typos.
 
-    A spelling is filed under its forms with one letter cut out, in its city and everywhere, and under its two
-    ends in its city. It is compared with the best-attested spelling of each file only, so no pairs arise.
+    A whole spelling is filed under what is left when up to two letters are cut out of it in its city, and up to one
+    everywhere, so any two spellings that close share a file. It is compared with all in its files that are in regular
+    use, and with the best-attested one; the many one-off misspellings of a name are not paired with each other.
     """
-    key = F.col("key")
-    cut = F.transform(F.sequence(F.lit(0), F.length(key)), lambda i: F.concat(F.left(key, i), F.substr(key, i + 2)))
-    ends = F.array(F.concat(F.left(key, F.lit(6)), F.lit("*")), F.concat(F.lit("*"), F.right(key, F.lit(6))))
+
+    def without_one(text: str, first: Column) -> list[Column]:
+        place = F.explode(F.sequence(first, F.length(text))).alias(f"{text}_cut")
+        return [place, F.concat(F.left(text, F.col(f"{text}_cut")), F.substr(text, F.col(f"{text}_cut") + 2))]
+
+    cuts_twice = F.col("is_local") & (F.length("key") <= _MAX_NAME_LENGTH)
+    first_cut, rest = without_one("key", F.lit(0))
+    second_cut, form = without_one("rest", F.when(cuts_twice, F.col("key_cut")).otherwise(F.length("rest")))
     filed = (
-        spellings.where(F.length(key) >= _MIN_TYPO_LENGTH)
+        spellings.where(F.length("key") >= _MIN_TYPO_LENGTH)
         .withColumn("is_local", F.explode(F.lit([True, False])))
-        .withColumn("form", F.explode(F.when(F.col("is_local"), F.concat(cut, ends)).otherwise(cut)))
-        .withColumn("file", F.xxhash64(F.when(F.col("is_local"), F.col("city")), "form"))
-        .select("id", "standing", "is_local", "file")
+        .select("*", first_cut)
+        .withColumn("rest", rest)
+        .select("*", second_cut)
+        .select("id", "is_local", F.xxhash64(F.when(F.col("is_local"), F.col("city")), form).alias("file"))
     )
-    heads = filed.groupBy("file").agg(F.max(F.struct("standing", "id")).alias("head"), F.min("standing").alias("tail"))
+    # Nearly all files hold one spelling. Finding the others first leaves little to compare.
+    shared = filed.groupBy("file").agg((F.min("id") != F.max("id")).alias("is_shared")).where("is_shared")
+    filed = stage(filed.join(lookup(shared), "file", "semi").distinct().join(spellings, "id"), "near-spellings")
+    entry = F.struct("standing", "id")
+    regular = filed.where("standing.n_titles > 1").select("file", entry.alias("head"))
+    heads = regular.union(filed.groupBy("file").agg(F.max(entry)))
+
     own, head = F.col("standing"), F.col("head.standing")
     edits = F.levenshtein(own["key"], head["key"], 3)
     plausible = F.when(F.col("is_local"), (edits == 1) | (edits.between(2, 3) & (own["n_titles"] == 1))).otherwise(
         (edits == 1) & (head["n_titles"] >= _TOURING_FACTOR * own["n_titles"])
     )
-    # Two spellings that are both in regular use are two people.
-    dominated = (own["n_titles"] == 1) | (head["n_titles"] >= 3 * own["n_titles"])
+    # Two spellings that are about equally common are two people.
+    is_one_off = (own["n_titles"] == 1) & ((head["n_titles"] > 1) | (head["n_sightings"] >= 2 * own["n_sightings"]))
     corrections = (
-        filed.join(lookup(heads.where(head != F.col("tail"))), "file")
-        .where(plausible & dominated)
+        filed.join(heads, "file")
+        .where(plausible & (is_one_off | (head["n_titles"] >= 3 * own["n_titles"])))
         .groupBy(F.col("id").alias("a"))
         .agg(F.max(F.struct(-edits, "head"))["head"]["id"].alias("b"))
     )
