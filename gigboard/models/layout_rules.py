@@ -4,22 +4,24 @@ A site changes its markup overnight, but not its programme. So the shows extract
 for the pages after it: whichever kind of element holds their titles, dates and times is the new rule.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gigboard.functions.arrays import bind, non_empty, once
-from gigboard.functions.dates import SHORT_MONTHS, complete_year, date_parts
-from gigboard.functions.text import fold_title, strip_text
-from gigboard.functions.times import clock_minute, range_start_only
+from gigboard.functions.arrays import non_empty
+from gigboard.functions.text import fold_title
+from gigboard.functions.times import clock_minute
 from gigboard.layouts import BUILT_IN, Layouts
+from gigboard.layouts.learnt import READERS, assemble_shows, design_id, read_values
 from gigboard.markup import Ancestor, Attribute, Attributes, Each, Fields, Lineage, Match, Tag, Text, is_html
-from gigboard.markup.outline import PAGE
 from gigboard.operators.extraction import extract_listings
 from gigboard.operators.pages import page_records
-from gigboard.operators.runs import SOURCE_RUN, ok_runs, with_registry
+from gigboard.operators.runs import SOURCE_RUN, enabled, ok_runs, with_registry
 from gigboard.reports.crawl import layout_drift
+from gigboard.sources.files import write_text_files
 from gigboard.sources.snapshots import CRAWL, current_pages, of_feeds
-from gigboard.workspace import lookup, materialize
+from gigboard.workspace import lookup, stage
 
 _ELEMENTS = Each(
     Match(),
@@ -31,52 +33,88 @@ _ELEMENTS = Each(
         parent=Ancestor(1, Fields(tag=Tag(), classes=Attribute("class"))),
     ),
 )
+_FIELDS = ["title", "date", "time"]
 _FIELD = [*CRAWL, "field"]
+_RULE = [*_FIELD, "narrowness", "rule"]
 _PAGE = [*CRAWL, "snapshot_id"]
-_RULE_SET = [*CRAWL, "title_rule", "date_rule", "time_rule"]
+_RULE_SET = [*CRAWL, *(f"{field}_rule" for field in _FIELDS)]
 
 
 class LayoutRepair:
     """The rules learnt for every redesign that broke a feed's extraction, and the shows that they find.
 
-    Each field's rules are first scored on their own. A rule can match all known times and still hand them to the
-    wrong shows, so the best `shortlist` of each field are then tried together and scored by whole shows.
+    Rules are learnt on the night of a redesign, and hold until the feed's next redesign or ok run. A rule can match
+    all known times and still hand them to the wrong shows, so rules are judged in threes, by whole shows.
     """
 
-    def __init__(self, snapshots: DataFrame, sources: DataFrame, layouts: Layouts = BUILT_IN, shortlist: int = 4):
-        known = materialize(_shows_before_redesigns(snapshots, sources, layouts))
-        redesigned = lookup(known.select(*CRAWL).distinct())
-        pages = current_pages(snapshots.join(redesigned, CRAWL)).where(is_html(F.col("body")))
-        readings = _with_rules(materialize(_readings(pages.select(*_PAGE, "body"))))
-        self._candidates = materialize(_rank_rules(readings, _known_values(known)).where(F.col("rank") <= shortlist))
-        self._found = materialize(_assemble(readings.join(self._candidates, [*_FIELD, "narrowness", "rule"])))
-        self._chosen = _best_rule_sets(self._found, known)
+    def __init__(self, snapshots: DataFrame, sources: DataFrame, layouts: Layouts = BUILT_IN):
+        served = enabled(sources).where(F.col("layout").isin(*layouts))
+        changes = layout_drift(snapshots).where("redesigned AND size(gained) > 0")
+        redesigns = stage(of_feeds(changes.select(*CRAWL), served), "redesigns")
+        listings = stage(extract_listings(snapshots, of_feeds(sources, redesigns), layouts), "listings")
+        working = with_registry(ok_runs(listings), sources, "feed")
+        self._broken = stage(_broken_crawls(of_feeds(snapshots, redesigns), redesigns, working), "broken-crawls")
+        self._redesigns = self._broken.where("as_of = redesigned_at").select(*CRAWL)
+        self._known = stage(_shows_before(self._redesigns, working, listings), "known-shows")
+
+        pages = current_pages(snapshots.join(self._broken, CRAWL, "semi")).where(is_html(F.col("body")))
+        self._readings = _with_rules(stage(_readings(pages.select(*_PAGE, "body")), "readings"))
+        first_nights = self._readings.join(self._redesigns, CRAWL, "semi")
+        candidates = stage(_rank_rules(first_nights, self._known), "candidates")
+        best = _search(stage(_by_page(first_nights, candidates), "found"), candidates, self._known)
+        ranks = F.create_map(*(part for field in _FIELDS for part in (F.lit(field), f"{field}_rule")))
+        chosen = best.select(*CRAWL, "n_recovered", F.explode(ranks).alias("field", "rank"))
+        self._chosen = candidates.join(chosen, [*_FIELD, "rank"])
 
     def shows(self) -> DataFrame:
-        """The shows that the learnt rules find on the redesigned pages, new ones included."""
-        return self._found.join(self._chosen, _RULE_SET, "left_semi").select(*_PAGE, "date", "start_minute", "title")
+        """The shows that the learnt rules find, new ones included, on every night for which they hold."""
+        in_force = self._broken.join(self._chosen.withColumnRenamed("as_of", "redesigned_at"), ["feed", "redesigned_at"])
+        return _assemble(_by_page(self._readings, in_force)).select(
+            *_PAGE, F.col("date").cast("date"), clock_minute(F.col("time")).alias("start_minute"), "title"
+        )
 
     def rules(self) -> DataFrame:
-        """One row per feed, run and field: where the field now stands, how it is read and how well that works.
+        """One row per redesign and field: where the field now stands, how it is read and how well that works.
 
-        A null parent or `child_no` is no condition, and a null `attribute` means the element's text.
+        The columns from `tag` to `reader` are a `FieldRule`; they are null if no rules recover any show.
         `shows_recovered` is the share of the `n_known` shows that the feed's three rules give back whole.
         """
-        rank = F.create_map(*(part for name in ("title", "date", "time") for part in (F.lit(name), f"{name}_rule")))
-        chosen = self._chosen.select("*", F.explode(rank).alias("field", "rank"))
-        return self._candidates.join(chosen, [*_FIELD, "rank"]).select(
-            *_FIELD, "rule.*", "precision", "recall", "n_known", "shows_recovered"
+        share = F.coalesce(F.try_divide("n_recovered", "n_known"), F.lit(0.0))
+        return (
+            self._redesigns.join(self._known.groupBy(*CRAWL).agg(F.count("*").alias("n_known")), CRAWL, "left")
+            .fillna({"n_known": 0})
+            .withColumn("field", F.explode(F.lit(_FIELDS)))
+            .join(self._chosen, _FIELD, "left")
+            .select(*_FIELD, "rule.*", "precision", "recall", "n_known", share.alias("shows_recovered"))
+        )
+
+    def save_layouts(self, folder: str) -> None:
+        """Write each feed's latest rules as `<feed>.json`, which `layouts.extra.named_layout` turns into a layout."""
+        rules = F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct("field", "rule")))))
+        latest = self._chosen.groupBy(*CRAWL).agg(rules.alias("text")).groupBy("feed")
+        files = latest.agg(F.max_by("text", "as_of").alias("text"))
+        write_text_files(files.withColumn("name", F.concat(F.url_encode("feed"), F.lit(".json"))), folder)
+
+
+def _broken_crawls(fetches: DataFrame, redesigns: DataFrame, working: DataFrame) -> DataFrame:
+    """The crawls without an ok source from a redesign on, until the next ok run, with the latest `redesigned_at`."""
+    kinds = {"fetched": fetches, "redesigned": redesigns, "ok": working}
+    events = reduce(DataFrame.union, (rows.select(*CRAWL, F.lit(kind).alias("kind")) for kind, rows in kinds.items()))
+    crawls = events.groupBy(*CRAWL).agg(F.collect_set("kind").alias("kinds"))
+
+    def latest(kind: str) -> Column:
+        return F.max(F.when(F.array_contains("kinds", kind), F.col("as_of"))).over(
+            Window.partitionBy("feed").orderBy("as_of")
         )
 
+    dated = crawls.select(*CRAWL, latest("redesigned").alias("redesigned_at"), latest("ok").alias("last_ok"))
+    return dated.where("redesigned_at IS NOT NULL AND (last_ok IS NULL OR last_ok < redesigned_at)").drop("last_ok")
 
-def _shows_before_redesigns(snapshots: DataFrame, sources: DataFrame, layouts: Layouts) -> DataFrame:
-    """For each redesigned feed and run without an ok source, the upcoming shows of its last ok run before."""
-    redesigns = materialize(layout_drift(snapshots).where("redesigned AND size(gained) > 0").select(*CRAWL))
-    listings = materialize(extract_listings(snapshots, of_feeds(sources, redesigns), layouts))
-    working = with_registry(ok_runs(listings), sources, "feed")
+
+def _shows_before(redesigns: DataFrame, working: DataFrame, listings: DataFrame) -> DataFrame:
+    """For each redesign, the distinct upcoming shows of its sources' last ok runs, with all fields as texts."""
     last_working = (
-        redesigns.join(working, CRAWL, "left_anti")
-        .withColumnRenamed("as_of", "redesigned_at")
+        redesigns.withColumnRenamed("as_of", "redesigned_at")
         .join(working, "feed")
         .where("as_of < redesigned_at")
         .groupBy("feed", "redesigned_at", "source")
@@ -85,18 +123,12 @@ def _shows_before_redesigns(snapshots: DataFrame, sources: DataFrame, layouts: L
     return (
         listings.join(last_working, SOURCE_RUN)
         .where("date >= CAST(redesigned_at AS DATE)")
-        .select("feed", F.col("redesigned_at").alias("as_of"), "date", "start_minute", "title")
+        .select("feed", "redesigned_at", fold_title(F.col("title")), F.col("date").cast("string"), "start_time")
+        .toDF(*CRAWL, *_FIELDS)
+        .distinct()
     )
 
 
-def _known_values(shows: DataFrame) -> DataFrame:
-    """The values that a page should hold. It may write a title or a date once, but a time for every set."""
-    values = {"title": fold_title(F.col("title")), "date": F.col("date"), "time": F.col("start_minute")}
-    texts = shows.select(*CRAWL, *(value.cast("string").alias(name) for name, value in values.items()))
-    expected = F.when(F.col("field") == "time", F.count("*")).otherwise(1).alias("expected")
-    return texts.unpivot(CRAWL, list(values), "field", "value").groupBy(*_FIELD, "value").agg(expected)
-
-
 def _readings(pages: DataFrame) -> DataFrame:
     """Every way to read a title, a date or times from the text or an attribute of any element."""
     elements = page_records(pages, _ELEMENTS).withColumn(
@@ -105,37 +137,15 @@ def _readings(pages: DataFrame) -> DataFrame:
     other_attributes = F.map_entries(F.map_filter("attributes", lambda name, _: ~name.isin("class", "id", "href")))
     own_text = F.struct(F.lit(None).cast("string").alias("key"), F.col("text").alias("value"))
     texts = elements.select("*", F.inline(F.array_append(other_attributes, own_text)).alias("attribute", "written"))
-
-    written, minutes = F.col("written"), F.col("minutes")
-    readers = {
-        ("title", "whole text"): F.array_remove(F.array(fold_title(written)), ""),
-        ("date", "first date"): F.array(_nearest_date(written)),
-        ("time", "all times"): minutes,
-        ("time", "first time"): F.slice(minutes, 1, 1),
-    }
-    readings = [
-        F.struct(F.lit(field), F.lit(reader), F.array_compact(values).cast("array<string>"))
-        for (field, reader), values in readers.items()
-    ]
+    readings = [F.struct(F.lit(field), F.lit(way), read_values(F.col("written"), way)) for way, field in READERS.items()]
     return (
-        texts.withColumn("minutes", once(F.transform(range_start_only(written, "loose"), clock_minute)))
-        .select("*", F.inline(F.array(*readings)).alias("field", "reader", "values"))
+        texts.select("*", F.inline(F.array(*readings)).alias("field", "reader", "values"))
         .where(non_empty(F.col("values")))
-        .drop("text", "minutes", "pos")
+        .withColumn("length", F.length("written"))
+        .drop("text", "written", "pos")
     )
 
 
-def _nearest_date(text: Column) -> Column:
-    """The date that a text is or first names. Without a year, one long before the run means next year's."""
-    spaced = F.regexp_replace(text, rf"(?s)\A.*?({'|'.join(SHORT_MONTHS)})\s*(\d{{1,2}}).*\z", "$1 $2")
-
-    def dated(parts: Column) -> Column:
-        long_past = parts["month"] < F.month("as_of") - 6
-        return complete_year(parts, F.year("as_of") + long_past.cast("int"))
-
-    return bind(F.coalesce(date_parts(text), date_parts(spaced)), dated)
-
-
 def _with_rules(readings: DataFrame) -> DataFrame:
     """Each reading under three ever narrower rules: the element alone, in its parent, and at its place there."""
 
@@ -146,7 +156,7 @@ def _with_rules(readings: DataFrame) -> DataFrame:
         return F.struct(
             "tag",
             F.col("attributes")["class"].alias("classes"),
-            F.col("attributes")["id"].alias("element_id"),
+            design_id(F.col("attributes")).alias("element_id"),
             from_level(1, "parent.tag").alias("parent_tag"),
             from_level(1, "parent.classes").alias("parent_classes"),
             from_level(2, "child_no").alias("child_no"),
@@ -154,102 +164,106 @@ def _with_rules(readings: DataFrame) -> DataFrame:
             "reader",
         )
 
-    return readings.select("*", F.posexplode(F.array(*map(rule, range(3)))).alias("narrowness", "rule"))
+    ruled = readings.select("*", F.posexplode(F.array(*map(rule, range(3)))).alias("narrowness", "rule"))
+    return ruled.where("narrowness = 0 OR parent IS NOT NULL")
 
 
 def _rank_rules(readings: DataFrame, known: DataFrame) -> DataFrame:
-    """Each field's rules that find any known value, with their `rank`.
+    """Each field's rules that find any known value, with their `rank` and their `bound`.
 
-    Of rules that match the same elements only the widest is kept. Recall outweighs precision, because a value
-    that is not known may simply be new. A container reads the same times as its contents, so long texts count
-    slightly against a rule.
+    The bound is the number of known shows whose value a rule finds at all, and so the most that it can help recover.
+    The rank only breaks ties: recall outweighs precision, because a value that is not known may simply be new, and
+    long texts count slightly against a rule. Of rules that match the same elements only the widest is kept.
     """
-    rule = [*_FIELD, "narrowness", "rule"]
+    # A page may write a title or a date once, but a time for every set.
+    expected = F.when(F.col("field") == "time", F.count("*")).otherwise(1).alias("expected")
+    by_value = known.unpivot(CRAWL, _FIELDS, "field", "value").groupBy(*_FIELD, "value")
+    values = by_value.agg(expected, F.count("*").alias("n_shows"))
+
+    comparable = F.when(F.col("field") == "title", fold_title(F.col("value"))).otherwise(F.col("value"))
     equivalent = Window.partitionBy(*_FIELD, "matches").orderBy("narrowness", "rule")
     merit = F.expr("5 * precision * recall / (4 * precision + recall) - 0.02 * log(length)")
     best_first = Window.partitionBy(*_FIELD).orderBy(merit.desc(), "narrowness", "rule")
     return (
         readings.select("*", F.posexplode("values").alias("value_no", "value"))
-        .groupBy(*rule, "value")
+        .withColumn("value", comparable)
+        .groupBy(*_RULE, "value")
         .agg(
             F.count("*").alias("n"),
-            F.avg(F.length("written")).alias("length"),
+            F.avg("length").alias("length"),
             F.bit_xor(F.xxhash64("snapshot_id", "lineage", "value_no", "value")).alias("matches"),
         )
-        .join(known, [*_FIELD, "value"], "left")
-        .groupBy(*rule)
+        .join(values, [*_FIELD, "value"], "left")
+        .groupBy(*_RULE)
         .agg(
             F.expr("sum(n) FILTER (WHERE expected IS NOT NULL) / sum(n)").alias("precision"),
             F.expr("sum(least(n, expected)) FILTER (WHERE expected IS NOT NULL)").alias("n_found"),
+            F.sum("n_shows").alias("bound"),
             F.avg("length").alias("length"),
             F.bit_xor("matches").alias("matches"),
         )
         .where("n_found > 0")
         .withColumn("rank", F.row_number().over(equivalent))
         .where("rank = 1")
-        .join(known.groupBy(*_FIELD).agg(F.sum("expected").alias("n_expected")), _FIELD)
+        .join(values.groupBy(*_FIELD).agg(F.sum("expected").alias("n_expected")), _FIELD)
         .withColumn("recall", F.col("n_found") / F.col("n_expected"))
         .withColumn("rank", F.row_number().over(best_first))
     )
 
 
+def _by_page(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per page and rule, the elements that it `found`."""
+    found = F.collect_list(F.struct("lineage", "values")).alias("found")
+    return readings.join(rules.select(*_RULE, "rank"), _RULE).groupBy(*_PAGE, "field", "rank").agg(found)
+
+
 def _assemble(found: DataFrame) -> DataFrame:
-    """The shows under every combination of a title, a date and a time rule.
+    """The shows under every combination of a title, a date and a time rule."""
+    offers = [F.collect_list(F.when(F.col("field") == field, F.struct("rank", "found"))).alias(field) for field in _FIELDS]
+    pages = found.groupBy(*_PAGE).agg(*offers)
+    for field in _FIELDS:
+        pages = pages.select("*", F.inline(field).alias(f"{field}_rule", f"{field}s")).drop(field)
+    shows = assemble_shows(F.col("titles"), F.col("dates"), F.col("times"))
+    return pages.select(*_RULE_SET, "snapshot_id", F.inline(shows)).withColumn("time", F.explode("times"))
 
-    A title takes the date and the times that share the innermost ancestor with it, the first if several do.
-    """
-    climbed = found.withColumn("element", F.col("lineage")[0])
-    climbed = climbed.withColumn("ancestor", F.explode(F.array_append("lineage", PAGE)))
-    first_below = (
-        climbed.where("field != 'title'")
-        .groupBy(*_PAGE, "ancestor", "field", "rank")
-        .agg(F.min_by("values", "element").alias("values"))
-    )
 
-    def offers(field: str) -> Column:
-        return F.collect_list(F.when(F.col("field") == field, F.struct("rank", "values"))).alias(field)
+def _search(found: DataFrame, candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """The best rule set of each redesign that has one, by branch and bound.
 
-    title = [*_PAGE, "element", "title_rule", "title"]
-    return (
-        climbed.where("field = 'title'")
-        .withColumns({"title_rule": F.col("rank"), "title": strip_text(F.col("written"))})
-        .select(*title, "ancestor")
-        .join(first_below, [*_PAGE, "ancestor"])
-        .groupBy(*title, "field", "rank")
-        .agg(F.max_by("values", "ancestor").alias("values"))
-        .groupBy(*title)
-        .agg(offers("date"), offers("time"))
-        .select("*", F.inline("date").alias("date_rule", "dates"))
-        .select("*", F.inline("time").alias("time_rule", "times"))
-        .select(
-            *title,
-            "date_rule",
-            "time_rule",
-            F.col("dates")[0].try_cast("date").alias("date"),
-            F.explode(F.array_distinct("times").try_cast("array<int>")).alias("start_minute"),
-        )
-    )
+    Only rules whose bound reaches a floor are combined. If the best set recovers that many shows, no other rule could
+    have been in a better one. Otherwise that redesign's floor is lowered, as far as one show.
+    """
+    by_field = candidates.groupBy(*_FIELD).agg(F.max("bound").alias("bound"))
+    attainable = by_field.groupBy(*CRAWL).agg(F.min("bound").alias("bound"), F.count("*").alias("n_fields"))
+    floors = attainable.where(F.col("n_fields") == len(_FIELDS)).select(*CRAWL, F.ceil(F.col("bound") / 2).alias("floor"))
+    settled, is_settled = [], F.col("n_recovered") >= F.col("floor")
+    while not settled or not floors.isEmpty():
+        promising = candidates.join(floors, CRAWL).where("bound >= floor")
+        best = _best_rule_sets(_assemble(found.join(promising, [*_FIELD, "rank"], "semi")), known)
+        tried = stage(floors.join(best, CRAWL, "left").fillna({"n_recovered": 0}), "rule-sets")
+        settled.append(tried.where(is_settled))
+        lower = F.greatest("n_recovered", F.ceil(F.col("floor") / 8)).alias("floor")
+        floors = tried.where(~is_settled & (F.col("floor") > 1)).select(*CRAWL, lower)
+    return reduce(DataFrame.union, settled)
 
 
 def _best_rule_sets(found: DataFrame, known: DataFrame) -> DataFrame:
     """Per feed and run, the rules that recover most known shows, and of those invent fewest on known dates."""
-    show = ["date", "start_minute", fold_title(F.col("title")).alias("title")]
-    known = known.select(*CRAWL, *show).distinct()
-    extent = known.groupBy(*CRAWL).agg(F.count("*").alias("n_known"), F.collect_set("date").alias("known_dates"))
+    dates = known.groupBy(*CRAWL).agg(F.collect_set("date").alias("known_dates"))
     invented = F.col("is_known").isNull() & F.array_contains("known_dates", F.col("date"))
     best_first = Window.partitionBy(*CRAWL).orderBy(F.desc("n_recovered"), "n_invented", F.desc("n_found"), *_RULE_SET)
     return (
-        found.select(*_RULE_SET, *show)
+        found.select(*_RULE_SET, fold_title(F.col("title")).alias("title"), "date", "time")
         .distinct()
         .join(known.withColumn("is_known", F.lit(True)), known.columns, "left")
-        .join(lookup(extent), CRAWL)
-        .groupBy(*_RULE_SET, "n_known")
+        .join(lookup(dates), CRAWL)
+        .groupBy(*_RULE_SET)
         .agg(
             F.count("is_known").alias("n_recovered"),
             F.count_if(invented).alias("n_invented"),
             F.count("*").alias("n_found"),
         )
         .withColumn("place", F.row_number().over(best_first))
-        .where("place = 1 AND n_recovered > 0")
-        .select(*_RULE_SET, "n_known", (F.col("n_recovered") / F.col("n_known")).alias("shows_recovered"))
+        .where("place = 1")
+        .select(*_RULE_SET, "n_recovered")
     )

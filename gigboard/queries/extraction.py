@@ -1,10 +1,10 @@
 """Performances from the page archive, for all layouts and for each on its own."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigboard.layouts import BUILT_IN, Layout, single_show
-from gigboard.markup import Each, First, Match
+from gigboard.layouts import BUILT_IN, Layout
+from gigboard.layouts.extra import PLAIN_TABLE
 from gigboard.operators import extraction
 from gigboard.operators.runs import enabled
 from gigboard.plans.extract import run_extraction
@@ -94,17 +94,6 @@ def listings_custom_layout(spark: SparkSession, folder: str) -> DataFrame:
     return _of_layout(spark, folder, "plain_table", PLAIN_TABLE)
 
 
-def _plain_table(rows: Column) -> Column:
-    with_data = F.filter(rows, lambda cells: F.array_size(cells) > 0)
-    return F.transform(with_data, lambda cells: single_show(F.get(cells, 0), F.get(cells, 1), F.get(cells, 2)))
-
-
-PLAIN_TABLE = Layout(
-    markup=First(Match("table", has_class="shows"), Each(Match("tr"), Each(Match("td")))),
-    days=_plain_table,
-)
-
-
 def _of_layout(spark: SparkSession, folder: str, name: str, layout: Layout | None = None) -> DataFrame:
     data = DataFolder(spark, folder)
     layouts = {name: layout or BUILT_IN[name]}

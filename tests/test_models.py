@@ -3,14 +3,19 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import combinations, pairwise
 
 import numpy as np
 import pandas as pd
 
+from gigboard.layouts.extra import named_layout
 from gigboard.models.act_resolution import act_resolution
 from gigboard.models.layout_rules import LayoutRepair
 from gigboard.models.outcomes import shows_at_risk
+from gigboard.operators.extraction import extract_listings
 from gigboard.queries import models, programme, with_terms
+from gigboard.schemas import SNAPSHOTS
+from gigboard.sources.tables import DataFolder, read_table
 from tests import sample_pages as page
 from tests.helpers import (
     TODAY,
@@ -102,6 +107,11 @@ def test_sold_out_model(spark, folder):
     assert_ranks_well(result.to_pandas(), "sold_out", "chance", {50: 0.6, 500: 0.75})
 
 
+def test_sold_out_model_reaches_its_highest_floor_on_the_largest_sample(spark, data_root):
+    scored = models.sold_out_model(spark, f"{data_root}/sf0.1").toArrow().to_pandas()
+    assert_ranks_well(scored, "sold_out", "chance", {0: 0.75})
+
+
 def test_models_cope_with_a_single_outcome_and_a_single_club(spark, tmp_path):
     rows = [listing("a", "X", on=TODAY + timedelta(days), as_of=night(n)) for n in range(8) for days in (20, 21)]
     pages = [fetch("a", page.feed(("X", "2021-12-20T20:00:00")), snapshot_id=1)]
@@ -162,38 +172,120 @@ REDESIGNS = {
         for day in days
         for at, who in days[day]
     ),
+    "headings": lambda days: "".join(
+        f"<h4>{day:%B %d, %Y}</h4>"
+        + "".join(f'<li><u>{label(at)}</u><em id="{day}-{at}">{who}</em></li>' for at, who in days[day])
+        for day in days
+    ),
+    # Four boxes list all times more tidily than the shows do, so on its own the right rule for times ranks fifth.
+    "decoys": lambda days: "".join(
+        f"<aside>{''.join(f'<s class={box}>{label(at)}</s>' for day in days for at, _ in days[day])}</aside>"
+        for box in "abcd"
+    )
+    + "".join(
+        f"<div><h3>{who}</h3><b>{day}</b><p>The first note is played at {label(at)} sharp</p></div>"
+        for day in days
+        for at, who in days[day]
+    ),
 }
 
 
-def test_learnt_rules_find_the_known_shows_and_new_ones(spark):
-    # Made-up sites that list 20 days before their redesign and 30 after; the last 10 are never seen as labels.
+def test_learnt_rules_hold_from_the_redesign_until_the_site_is_readable_again(spark, tmp_path):
+    # Made-up sites that list 20 days before their redesign and more each night after; those are never seen as labels.
     chance, fetches, expected = random.Random(4), [], []
-    for site, redesign in REDESIGNS.items():
+    designs = REDESIGNS | {"picture": lambda _: "<img class=poster>"}
+    for site, redesign in designs.items():
         days = {TODAY + timedelta(n): list(zip((1170, 1320), invented_names(chance, 2))) for n in range(1, 31)}
         shows = [(day, at, who) for day in days for at, who in days[day]]
-        fetches.append(
-            fetch(site, page.dotted_list(*((f"{d.month}.{d.day}", label(at), who) for d, at, who in shows[:40])))
-        )
-        fetches.append(fetch(site, f"<html><h2>Gigs</h2>{redesign(days)}</html>", night(1)))
-        expected += [(site, *show) for show in shows]
-    repair = LayoutRepair(
-        frame(spark, "snapshots", fetches), frame(spark, "sources", [source(s, "dotted_dates") for s in REDESIGNS])
-    )
+        old = page.dotted_list(*((f"{d.month}.{d.day}", label(at), who) for d, at, who in shows[:40]))
+        fetches += [fetch(site, old), fetch(site, old, night(5))]
+        for n in range(1, 5):
+            listed = dict(list(days.items())[: 26 + n])
+            fetches.append(fetch(site, f"<html class=new><h2>Gigs</h2>{redesign(listed)}</html>", night(n)))
+            expected += [(site, night(n), *show) for show in shows if show[0] in listed and site in REDESIGNS]
+    pages = frame(spark, "snapshots", fetches)
+    repair = LayoutRepair(pages, frame(spark, "sources", [source(site, "dotted_dates") for site in designs]))
+    assert_same_rows(repair.shows().drop("snapshot_id"), expected)
+
+    repair.save_layouts(str(tmp_path))
+    layouts = dict(named_layout(f"{path.stem}={path}") for path in tmp_path.iterdir())
+    deployed = extract_listings(pages, frame(spark, "sources", [source(site, site) for site in designs]), layouts)
+    unreadable = [(site, night(n), None, None, None) for site in REDESIGNS for n in (0, 5)]
+    assert_same_rows(deployed.select("source", "as_of", "date", "start_minute", "title"), expected + unreadable)
 
-    assert_same_rows(repair.shows().select("feed", "date", "start_minute", "title"), expected)
     rules = {(rule.feed, rule.field): rule for rule in repair.rules().collect()}
-    assert len(rules) == 9 and {rule.shows_recovered for rule in rules.values()} == {1.0}
+    assert len(rules) == 3 * len(designs) and {rule.n_known for rule in rules.values()} == {40}
+    assert all(rule.shows_recovered == (rule.feed != "picture") == bool(rule.tag) for rule in rules.values())
     assert (rules["table", "title"].tag, rules["table", "title"].child_no) == ("td", 0)
     assert rules["sections", "date"].attribute == "data-day"
     assert (rules["sections", "time"].classes, rules["sections", "time"].reader) == ("at", "first time")
 
 
-def test_learnt_rules_recover_most_shows_of_the_sample_archive(spark, folder):
-    redesigns = models.layout_rule_learning(spark, folder).select(
-        "feed", "as_of", "n_known", "shows_recovered"
-    ).distinct()
-    rows = redesigns.collect()
-    assert sum(row.n_known * row.shows_recovered for row in rows) >= 0.8 * sum(row.n_known for row in rows)
+def test_learnt_rules_go_on_finding_the_programme_of_relaunched_sample_sites(spark, data_root):
+    data = DataFolder(spark, f"{data_root}/sf0.01")
+    repair = LayoutRepair(read_table(spark, data.path("relaunch_pages"), SNAPSHOTS), data.sources)
+    learnt = {(rule.feed, rule.as_of): rule for rule in repair.rules().where("tag IS NOT NULL").collect()}
+    assert len(learnt) >= 5 and np.median([rule.shows_recovered for rule in learnt.values()]) >= 0.8
+
+    # The later nights took no part in learning. Calendars change slowly, so each must largely repeat the night before.
+    found = defaultdict(set)
+    for feed, as_of, _, *show in rows_of(repair.shows()):
+        found[feed, as_of].add(tuple(show))
+    repeated = [
+        show in found[later]
+        for earlier, later in pairwise(sorted(found))
+        if later not in learnt
+        for show in found[earlier]
+        if show[0] > later[1].date()
+    ]
+    assert len(repeated) >= 1000 and np.mean(repeated) >= 0.8
+
+
+def resolve(spark, titles) -> dict:
+    rows = frame(spark, "listings", [listing("a", title) for title in titles])
+    return {row.title: row for row in act_resolution(rows, frame(spark, "sources", [source("a")])).collect()}
+
+
+def test_acts_that_only_begin_alike_stay_apart(spark):
+    expected = {
+        "Mary Lou Williams Trio": "mary lou williams",
+        "Mary Lou Baker Quartet": "mary lou baker",
+        "The Bad Plus": "the bad plus",
+        "The Bad Seeds": "the bad seeds",
+        "New York Voices": "new york voices",
+        "New York Jazz Quartet": "new york jazz",
+        "Late Set: Ann Lee Trio": "ann lee",
+        "Late Set: Bo Park Duo": "bo park",
+        "8 PM - Ann Lee Trio": "ann lee",
+        "10 PM - Bo Park Duo": "bo park",
+        "Ann Brand Trio": "ann brand",
+        "Ann Bland Duo": "ann bland",
+        "!!!": "!!!",
+    }
+    assert {title: row.act for title, row in resolve(spark, expected).items()} == expected
+
+
+def test_pairwise_precision_and_recall_on_wordings_that_no_rule_names(spark):
+    # Made-up acts, many of which share their first two words, under made-up series names and band words.
+    chance, truth = random.Random(8), {}
+    starts = invented_names(chance, 10)
+    for act in (f"{chance.choice(starts)} {name}" if n % 2 else name for n, name in enumerate(invented_names(chance, 80))):
+        work, (i, j) = invented_names(chance, 1)[0], sorted(chance.sample(range(len(act)), 2))
+        wordings = [
+            f"{act} {chance.choice(['Nonet', 'Collective', 'Kvartett'])}",
+            f"Sunday Brunch: {act}",
+            f"{work} — {act} Nonet",
+            f"After Hours | {act} [sold out]",
+            f"{act}: {work}",
+            f"9:30pm {act} Collective",
+            f"{act[:i]}q{act[i + 1 : j]}x{act[j + 1 :]}",
+            f"An evening of {work} with {act}",
+        ]
+        truth |= dict.fromkeys([act, *chance.sample(wordings, 5)], act)
+    found = resolve(spark, truth)
+    pairs = Counter((truth[a] == truth[b], found[a].act_id == found[b].act_id) for a, b in combinations(truth, 2))
+    assert pairs[True, True] >= 0.98 * (pairs[True, True] + pairs[False, True])
+    assert pairs[True, True] >= 0.75 * (pairs[True, True] + pairs[True, False])
 
 
 def test_titles_resolve_to_their_acts(spark):
