@@ -4,31 +4,40 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from gigboard import queries, schemas
+from gigboard.layouts import BUILT_IN, Layout
+from gigboard.layouts.extra import named_layout
+from gigboard.models.layout_rules import LayoutRepair
 from gigboard.operators.display import TABLE_CLASSES
 from gigboard.operators.grid import MAX_ROWS, SlotOrder
 from gigboard.operators.runs import OnError
-from gigboard.plans.archive import load_delivery
+from gigboard.plans.archive import compact_archive, load_delivery
 from gigboard.plans.backfill import run_backfill
 from gigboard.plans.cleaning import run_cleaning, run_quarantine, run_source_report
 from gigboard.plans.current import merge_current_listings
+from gigboard.plans.expiry import expire_archive
 from gigboard.plans.extract import run_extraction
 from gigboard.plans.history import merge_listing_history
 from gigboard.plans.nightly import run_nightly
 from gigboard.plans.publish import export_day_fragments, publish_latest_grids, render_schedule_pages
+from gigboard.plans.rebuild import rebuild_from_archive
+from gigboard.plans.rollout import roll_out_layouts
 from gigboard.session import build_session
 from gigboard.sources.grid_files import read_published
+from gigboard.sources.store import BUCKETS, save
 from gigboard.sources.tables import check_columns, read_table
 from gigboard.streaming.announcements import start_link_detail_stream, start_new_show_stream
 from gigboard.streaming.arrivals import Arrivals
-from gigboard.streaming.extract import start_extract_stream
+from gigboard.streaming.extract import StreamedListings, start_extract_stream
 from gigboard.streaming.monitors import start_fetch_window_stream, start_source_health_stream
 from gigboard.streaming.refresh import start_refresh_stream
 
+ExtraLayouts = Sequence[tuple[str, Layout]]
+
 # A job's options are its parameters; those without a default are required.
 OPTIONS = {
     "archive": {"help": "table of fetched pages"},
@@ -47,6 +56,14 @@ OPTIONS = {
     "order": {"help": "order of a day's rows", "choices": ("label", "night")},
     "on_error": {"help": "what a bad record discards", "choices": ("source", "row")},
     "classes": {"help": "style classes of the table", "nargs": "*"},
+    "layouts": {
+        "help": "further page designs, each NAME=module:ATTRIBUTE or NAME=learnt-rules.json",
+        "nargs": "+",
+        "type": named_layout,
+    },
+    "buckets": {"help": "partitions of the stored table, fixed when it is made", "type": int},
+    "retention_hours": {"help": "how long before the newest run every crawl is kept", "type": float},
+    "min_share": {"help": "share of superseded pages above which a run is rewritten", "type": float},
     "force": {"help": "also redo runs that are up to date", "action": "store_true"},
     "name": {"help": "name of a function in gigboard.queries"},
 }
@@ -67,14 +84,35 @@ def nightly(
     run: datetime | None = None,
     limit: int = MAX_ROWS,
     order: SlotOrder = "label",
+    layouts: ExtraLayouts = (),
 ) -> None:
     """Publish every city's schedule, as CSV and HTML, from one run's pages."""
-    run_nightly(spark, archive, registry, out, run, limit=limit, order=order)
+    run_nightly(spark, archive, registry, out, run, _with_built_in(layouts), limit, order)
+
+
+def extract(
+    spark: SparkSession, archive: str, registry: str, out: str, run: datetime | None = None, layouts: ExtraLayouts = ()
+) -> None:
+    """Turn archived pages into a table of listings for the other jobs, and a quarantine of failed pages."""
+    run_extraction(spark, archive, registry, out, run, _with_built_in(layouts))
+
+
+def rebuild(
+    spark: SparkSession, archive: str, registry: str, out: str, layouts: ExtraLayouts = (), buckets: int = BUCKETS
+) -> None:
+    """Rebuild the listings, report, schedules, current calendars and history from archived pages."""
+    save(rebuild_from_archive(spark, archive, registry, out, _with_built_in(layouts), buckets), f"{out}/summary")
+
+
+def roll_out(spark: SparkSession, archive: str, registry: str, out: str, layouts: ExtraLayouts) -> None:
+    """Run the nightly job with further layouts, and report what they change in each city."""
+    save(roll_out_layouts(spark, archive, registry, out, dict(layouts)), f"{out}/rollout")
 
 
-def extract(spark: SparkSession, archive: str, registry: str, out: str, run: datetime | None = None) -> None:
-    """Turn archived pages into a table of shows and a quarantine of failed pages."""
-    run_extraction(spark, archive, registry, out, run)
+def learn_layouts(spark: SparkSession, archive: str, registry: str, out: str, layouts: ExtraLayouts = ()) -> None:
+    """Learn the rules of every redesigned site, as a JSON file per feed that the layouts option accepts."""
+    pages, sources = read_table(spark, archive, schemas.SNAPSHOTS), read_table(spark, registry, schemas.SOURCES)
+    LayoutRepair(pages, sources, _with_built_in(layouts)).save_layouts(out)
 
 
 def backfill(
@@ -104,14 +142,27 @@ def load_archive(spark: SparkSession, delivery: str, out: str) -> None:
     load_delivery(spark.read.option("mergeSchema", True).parquet(delivery), out)
 
 
-def merge_current(spark: SparkSession, listings: str, out: str) -> None:
+def compact(spark: SparkSession, archive: str, min_share: float = 0.1) -> None:
+    """Drop the superseded copies of pages from a stored archive."""
+    compact_archive(spark, archive, min_share)
+
+
+def expire(
+    spark: SparkSession, archive: str, registry: str, retention_hours: float, out: str, layouts: ExtraLayouts = ()
+) -> None:
+    """Drop old crawls from a stored archive, but for those behind a club's last good calendar, and report on all."""
+    verdicts = expire_archive(spark, archive, registry, timedelta(hours=retention_hours), _with_built_in(layouts))
+    save(verdicts, f"{out}/expiry")
+
+
+def merge_current(spark: SparkSession, listings: str, out: str, buckets: int = BUCKETS) -> None:
     """Merge whole runs into the table of every source's latest good calendar."""
-    merge_current_listings(read_table(spark, listings, schemas.LISTINGS), out)
+    merge_current_listings(read_table(spark, listings, schemas.LISTINGS), out, buckets)
 
 
-def merge_history(spark: SparkSession, listings: str, out: str) -> None:
+def merge_history(spark: SparkSession, listings: str, out: str, buckets: int = BUCKETS) -> None:
     """Merge whole runs into the history of when each show was listed."""
-    merge_listing_history(read_table(spark, listings, schemas.LISTINGS), out)
+    merge_listing_history(read_table(spark, listings, schemas.LISTINGS), out, buckets)
 
 
 def clean(spark: SparkSession, raw_shows: str, out: str) -> None:
@@ -130,17 +181,36 @@ def source_report(spark: SparkSession, listings: str, registry: str, out: str) -
 
 
 def stream_refresh(
-    spark: SparkSession, arrivals: str, registry: str, out: str, progress: str, interval: str | None = None
+    spark: SparkSession,
+    arrivals: str,
+    registry: str,
+    out: str,
+    progress: str,
+    interval: str | None = None,
+    layouts: ExtraLayouts = (),
 ) -> None:
     """Republish each city's CSV file as pages arrive."""
-    start_refresh_stream(spark, Arrivals(arrivals, progress, interval=interval), registry, out).awaitTermination()
+    pages = Arrivals(arrivals, progress, interval=interval)
+    start_refresh_stream(spark, pages, registry, out, _with_built_in(layouts)).awaitTermination()
 
 
 def stream_extract(
-    spark: SparkSession, arrivals: str, registry: str, out: str, progress: str, interval: str | None = None
+    spark: SparkSession,
+    arrivals: str,
+    registry: str,
+    out: str,
+    progress: str,
+    interval: str | None = None,
+    layouts: ExtraLayouts = (),
 ) -> None:
     """Keep a table of extracted listings up to date as pages arrive."""
-    start_extract_stream(spark, Arrivals(arrivals, progress, interval=interval), registry, out).awaitTermination()
+    pages = Arrivals(arrivals, progress, interval=interval)
+    start_extract_stream(spark, pages, registry, out, _with_built_in(layouts)).awaitTermination()
+
+
+def compact_stream(spark: SparkSession, out: str) -> None:
+    """Drop the superseded listings from the output of a page stream, while that is stopped."""
+    StreamedListings(spark, out).compact()
 
 
 def stream_fetches(spark: SparkSession, arrivals: str, out: str, progress: str, interval: str | None = None) -> None:
@@ -172,14 +242,23 @@ def query(spark: SparkSession, name: str, data: str, out: str | None = None) ->
         result.show(truncate=60)
 
 
+def _with_built_in(layouts: ExtraLayouts) -> dict[str, Layout]:
+    return {**BUILT_IN, **dict(layouts)}
+
+
 JOBS: tuple[Callable[..., None], ...] = (
     nightly,
     extract,
+    rebuild,
+    roll_out,
+    learn_layouts,
     backfill,
     publish_csv,
     render_pages,
     export_days,
     load_archive,
+    compact,
+    expire,
     merge_current,
     merge_history,
     clean,
@@ -187,6 +266,7 @@ JOBS: tuple[Callable[..., None], ...] = (
     source_report,
     stream_refresh,
     stream_extract,
+    compact_stream,
     stream_fetches,
     stream_links,
     stream_new_shows,

@@ -1,15 +1,17 @@
-"""Loading deliveries of fetched pages into the archive."""
+"""Loading deliveries of fetched pages into the archive, and compacting it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigboard import schemas
+from gigboard.sources.files import read_note, write_note
 from gigboard.sources.snapshots import PAGE_KEY, current_pages
 from gigboard.sources.store import StoredTable
 from gigboard.sources.tables import collect_per_run
-from gigboard.workspace import stage
+from gigboard.workspace import lookup
 
 _OPTIONAL_COLUMNS = ("page_no", "body")
+_LABEL = "_archive.json"
 
 
 class RefusedDelivery(ValueError):
@@ -17,34 +19,36 @@ class RefusedDelivery(ValueError):
 
 
 def archive_table(spark: SparkSession, archive: str) -> StoredTable:
-    """The archive: the current copy of every page, stored by run."""
-    return StoredTable.by_run(spark, archive, schemas.SNAPSHOTS)
+    """The pages that `load_delivery` keeps in a folder, stored by run. Any other folder is refused."""
+    if not read_note(spark, f"{archive}/{_LABEL}"):
+        raise ValueError(f"{archive} is not an archive that deliveries were loaded into.")
+    table = StoredTable.by_run(spark, archive, schemas.SNAPSHOTS)
+    table.recover()
+    return table
 
 
 def load_delivery(delivery: DataFrame, archive: str) -> DataFrame:
-    """Merge a delivery into the archive and return the archive's rows.
+    """Merge a delivery into the archive and return the archive's current pages.
 
-    The latest fetch of a page wins, so the order and the repetition of deliveries don't matter. New pages are
-    appended, which is all that most late arrivals need; a run is rewritten only if a stored page is superseded.
+    The latest fetch of a page wins, so the order and the repetition of deliveries don't matter. A load only appends:
+    a superseded copy, which every reader of pages passes over, stays on disk until `compact_archive`.
     """
-    runs = _checked_runs(delivery)
-    table = archive_table(delivery.sparkSession, archive)
-    table.recover()
-    pages = current_pages(delivery.select(*schemas.SNAPSHOTS.names))
-    if table.partitions().isdisjoint(runs):
-        table.append(pages, runs)
-        return table.read()
+    spark, runs = delivery.sparkSession, _checked_runs(delivery)
+    write_note(spark, f"{archive}/{_LABEL}", {"stored_by": "run"})
+    table = archive_table(spark, archive)
+    stored = table.read(runs).groupBy(*PAGE_KEY).agg(F.max("snapshot_id").alias("stored_id"))
+    pages = current_pages(delivery.select(*schemas.SNAPSHOTS.names)).join(stored, PAGE_KEY, "left")
+    table.append(pages.where("stored_id IS NULL OR stored_id < snapshot_id"), runs)
+    return current_pages(table.read())
 
-    stored_ids = table.read(runs).select(*PAGE_KEY, F.col("snapshot_id").alias("stored_id"))
-    newer = pages.join(stored_ids, PAGE_KEY, "left").where("stored_id IS NULL OR stored_id < snapshot_id")
-    newer = stage(newer, "delivery")
-    superseded = newer.where("stored_id IS NOT NULL").select(*PAGE_KEY)
-    changed = table.partitions_of(superseded)
-    in_changed_run = table.key.isin(*changed)
 
-    still_current = table.read(changed).join(superseded, PAGE_KEY, "left_anti")
-    table.rewrite(still_current.unionByName(newer.where(in_changed_run).drop("stored_id")), changed)
-    table.append(newer.where(~in_changed_run), [run for run in runs if run not in changed])
+def compact_archive(spark: SparkSession, archive: str, min_share: float = 0.0) -> DataFrame:
+    """Rewrite the runs in which over `min_share` of the stored copies are superseded, and return all stored rows."""
+    table = archive_table(spark, archive)
+    pages = table.read().groupBy(*PAGE_KEY).agg(F.max("snapshot_id").alias("snapshot_id"), F.count("*").alias("n"))
+    shares = pages.groupBy("as_of").agg((1 - F.count("*") / F.sum("n")).alias("superseded"))
+    runs = table.partitions_of(shares.where(F.col("superseded") > min_share))
+    table.rewrite(table.read(runs).join(lookup(pages.where(table.key.isin(*runs))), "snapshot_id", "semi"), runs)
     return table.read()
 
 

@@ -1,4 +1,4 @@
-"""The extraction job: the page archive becomes a table of shows and a quarantine of failed pages."""
+"""The extraction job: the page archive becomes a table of listings and a quarantine of failed pages."""
 
 from datetime import datetime
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gigboard import schemas
 from gigboard.layouts import BUILT_IN, Layouts
 from gigboard.operators.extraction import assemble_listings, read_pages
+from gigboard.sources.files import make_folder
 from gigboard.sources.store import StoredTable
 from gigboard.sources.tables import choose_run, read_table, run_keys
 from gigboard.workspace import materialize
@@ -22,16 +23,17 @@ def run_extraction(
 ) -> DataFrame:
     """Extract one run, or all, and return the rows as stored.
 
-    Shows go to `out/shows` and failed pages, with the reason in `error`, to `out/quarantine`. Both are stored
-    by run; the extracted runs are replaced whole and the others are left alone.
+    `out/listings` is the input of every job that reads listings. It holds failed pages along with the shows, so no
+    job can take half a calendar for a whole one. `out/quarantine` repeats the failed pages, with the reason in `error`.
+    Both are stored by run; the extracted runs are replaced whole and the others are left alone.
     """
     snapshots = read_table(spark, archive, schemas.SNAPSHOTS, run and choose_run(spark, archive, run))
     sources = read_table(spark, registry, schemas.SOURCES)
     runs = run_keys(snapshots)
     extracted = assemble_listings(materialize(read_pages(snapshots, sources, layouts)), sources, layouts)
 
-    shows = StoredTable.by_run(spark, f"{out}/shows", schemas.EXTRACTED)
-    quarantine = StoredTable.by_run(spark, f"{out}/quarantine", schemas.EXTRACTED)
-    shows.overwrite(extracted.where("NOT failed"), runs)
-    quarantine.overwrite(extracted.where("failed"), runs)
-    return shows.read(runs).unionByName(quarantine.read(runs))
+    listings = StoredTable.by_run(spark, make_folder(spark, f"{out}/listings"), schemas.EXTRACTED)
+    listings.overwrite(extracted, runs)
+    stored = listings.read(runs)
+    StoredTable.by_run(spark, f"{out}/quarantine", schemas.EXTRACTED).overwrite(stored.where("failed"), runs)
+    return stored

@@ -2,8 +2,13 @@
 
 One row is a *stretch*: consecutive ok runs of a source that all list the show, from `valid_from` up to the
 next ok run, `valid_to`, which is null while the show is still listed.
+
+Open stretches are stored by a hash of their source, and closed ones by the run that closed them. So a new night leaves
+all closed stretches alone, and a late run touches only those that were closed after it.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +16,7 @@ from gigboard.functions.arrays import last_element, non_empty, once, sorted_list
 from gigboard.operators.runs import SHOW, SOURCE_RUN, ok_runs, with_neighbour_runs
 from gigboard.schemas import DATE, INT, TEXT, WALL_CLOCK, schema
 from gigboard.sources.store import BUCKETS, StoredTable
+from gigboard.sources.tables import run_key, run_keys
 from gigboard.workspace import lookup, stage
 
 HISTORY = schema(
@@ -27,14 +33,17 @@ def merge_listing_history(load: DataFrame, out: str, buckets: int = BUCKETS) ->
     """
     spark = load.sparkSession
     history = StoredTable.by_source(spark, f"{out}/history", HISTORY, buckets)
+    history = replace(history, key=F.coalesce(run_key(F.col("valid_to")), history.key))
     merged = StoredTable.by_source(spark, f"{out}/runs", MERGED_RUNS, buckets)
     history.recover()
 
     runs = stage(_timeline(merged.read(), ok_runs(load)), "runs")
     new_runs = runs.where("is_new")
-    buckets = history.partitions_of(new_runs)
-    history.rewrite(_extend(history.read(buckets), runs, load), buckets)
-    merged.append(new_runs, buckets)
+    if touched := merged.partitions_of(new_runs):
+        earliest = run_keys(new_runs)[0]
+        partitions = [*touched, *(run for run in run_keys(runs) if run >= earliest)]
+        history.rewrite(_extend(history.read(partitions), runs, load), partitions)
+        merged.append(new_runs, touched)
     return history.read()
 
 

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gigboard.layouts.extra import PLAIN_TABLE
 from gigboard.operators import alignment, display, grid
-from gigboard.operators.runs import good_listings, without_copies
+from gigboard.operators.runs import good_listings, with_registry, without_copies
 from gigboard.plans.backfill import run_backfill
 from gigboard.plans.nightly import run_nightly
 from gigboard.plans.publish import export_day_fragments, publish_latest_grids, render_schedule_pages
+from gigboard.plans.rollout import roll_out_layouts
 from gigboard.sources import grid_files
 from gigboard.sources.tables import DataFolder
 from gigboard.workspace import scratch_folder, spread
@@ -21,6 +23,12 @@ def nightly_schedule(spark: SparkSession, folder: str) -> DataFrame:
     return run_nightly(spark, data.path("snapshots"), data.path("sources"), scratch_folder(spark, "nightly")).grid
 
 
+def layout_rollout(spark: SparkSession, folder: str) -> DataFrame:
+    """What adding an extractor for plain tables to the nightly run changes in each city's published schedule."""
+    data, out = DataFolder(spark, folder), scratch_folder(spark, "rollout")
+    return roll_out_layouts(spark, data.path("snapshots"), data.path("sources"), out, {"plain_table": PLAIN_TABLE})
+
+
 def schedule_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The schedule of every past run and city, from stored listings."""
     data = DataFolder(spark, folder)
@@ -102,8 +110,11 @@ def sort_schedule(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_slots(spark: SparkSession, folder: str) -> DataFrame:
-    """The part of `venue_pivot` that fits in a published schedule."""
-    return grid.first_slots(venue_pivot(spark, folder).drop("n_venues"))
+    """The part of `venue_pivot` that fits in a published schedule. No cell is built for any other slot."""
+    data = DataFolder(spark, folder)
+    shows = with_registry(grid.upcoming_filter(good_listings(data.listings)), data.sources, "city")
+    shown = shows.join(grid.first_slots(shows.select(*grid.SLOT).distinct()), grid.SLOT, "semi")
+    return grid.sort_schedule(alignment.venue_pivot(shown.drop("city"), data.sources).drop("n_venues"))
 
 
 def venue_table(spark: SparkSession, folder: str, venue: str = "Ferrowick") -> DataFrame:

@@ -1,12 +1,16 @@
 """The stored tables, each built from nothing by loading the input in the order in which it came."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigboard.plans.archive import load_delivery
+from gigboard.plans.archive import compact_archive, load_delivery
 from gigboard.plans.cleaning import run_quarantine
 from gigboard.plans.current import merge_current_listings
+from gigboard.plans.expiry import expire_archive
 from gigboard.plans.history import merge_listing_history
+from gigboard.plans.rebuild import rebuild_from_archive
 from gigboard.sources.tables import DataFolder, wall_clock
 from gigboard.workspace import scratch_folder
 
@@ -15,11 +19,25 @@ def snapshot_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     """The archive after all deliveries: the current copy of each page of each run."""
     archive = scratch_folder(spark, "archive")
     for delivery in _earlier_and_later(DataFolder(spark, folder).snapshots, "archived_at"):
-        pages = load_delivery(delivery, archive)
+        load_delivery(delivery, archive)
+    pages = compact_archive(spark, archive)
     body_bytes = F.octet_length("body").cast("long").alias("body_bytes")
     return pages.select("feed", "as_of", "url", "snapshot_id", "role", "page_no", body_bytes)
 
 
+def archive_expiry(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of each crawl when a stored copy of the archive keeps one day and every last good calendar."""
+    data, archive = DataFolder(spark, folder), scratch_folder(spark, "archive")
+    load_delivery(data.snapshots, archive)
+    return expire_archive(spark, archive, data.path("sources"), timedelta(hours=24))
+
+
+def archive_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """What the report, schedules, current calendars and history hold of each source and run, rebuilt from the pages."""
+    data = DataFolder(spark, folder)
+    return rebuild_from_archive(spark, data.path("snapshots"), data.path("sources"), scratch_folder(spark, "rebuild"))
+
+
 def current_listings_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Every source's latest good calendar, after all runs have been merged."""
     table = scratch_folder(spark, "current")

@@ -26,13 +26,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.", False)
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session", params=os.environ.get("TEST_TABLES", "sf0.01,mangled").split(","))
+@pytest.fixture(scope="session", params=os.environ.get("TEST_TABLES", "sf0.01,odd,mangled").split(","))
 def folder(request, data_root, tmp_path_factory):
     """A folder of sample tables, or for `mangled` (optionally with a seed, like `mangled7`) a damaged copy."""
     if request.param.startswith("mangled"):
         tables = mangled_tables(os.path.join(data_root, "sf0.01"), int(request.param.removeprefix("mangled") or 0))
         return write_tables(tmp_path_factory.mktemp("mangled"), **tables)
+    if not os.path.isdir(os.path.join(data_root, request.param)):
+        pytest.skip(f"TEST_DATA_DIR has no tables named {request.param}.")
     return os.path.join(data_root, request.param)

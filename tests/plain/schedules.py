@@ -9,15 +9,15 @@ from datetime import date, datetime, time, timedelta
 from types import SimpleNamespace
 
 from tests.helpers import read_rows
-from tests.plain.extraction import extract
+from tests.plain.extraction import BUILT_IN, extract
 
 
-def grids(folder, limit=350):
+def grids(folder, limit=350, readers=BUILT_IN):
     """The rows of every city and run with a surviving source, from the page archive."""
     registry = {source.source: source for source in read_rows(folder, "sources")}
-    failed = {(row[0], row[3]) for row in extract(folder) if row[-1]}
+    failed = {(row[0], row[3]) for row in extract(folder, readers) if row[-1]}
     shows = defaultdict(lambda: defaultdict(lambda: defaultdict(list)))
-    for source, _, _, as_of, _, day, _, start_time, title, _ in extract(folder):
+    for source, _, _, as_of, _, day, _, start_time, title, _ in extract(folder, readers):
         if (source, as_of) not in failed:
             shows[registry[source].city, as_of][source][day, start_time].append(title)
 

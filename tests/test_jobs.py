@@ -1,6 +1,7 @@
 """What the batch jobs leave on disk, also when they are repeated or stopped. Faults are made up for the test."""
 
 import itertools
+import json
 import logging
 from datetime import timedelta
 
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from gigboard import cli
 from gigboard.layouts import BUILT_IN
-from gigboard.plans.archive import RefusedDelivery, load_delivery
+from gigboard.layouts.extra import PLAIN_TABLE
+from gigboard.operators.extraction import extract_listings
+from gigboard.plans.archive import RefusedDelivery, compact_archive, load_delivery
 from gigboard.plans.backfill import run_backfill
 from gigboard.plans.cleaning import run_cleaning, run_quarantine
 from gigboard.plans.current import merge_current_listings
@@ -17,7 +20,6 @@ from gigboard.plans.extract import run_extraction
 from gigboard.plans.history import merge_listing_history
 from gigboard.plans.nightly import run_nightly
 from gigboard.plans.publish import export_day_fragments, publish_latest_grids
-from gigboard.queries.extraction import PLAIN_TABLE
 from gigboard.sources.grid_files import grid_csv_scan, read_grid_folder
 from gigboard.sources.json_feed import json_feed_scan
 from gigboard.sources.snapshots import loose_page_scan, snapshot_scan
@@ -81,13 +83,13 @@ def test_extraction_replaces_only_its_runs_and_empties_a_healed_quarantine(spark
     registry, out = write_rows(tmp_path / "sources", "sources", [source("a")]), tmp_path / "out"
     run_extraction(spark, write_rows(tmp_path / "before", "snapshots", fetches), registry, str(out))
     assert rows_of(spark.read.parquet(str(out / "quarantine")).select("error")) == [("fetch failed",)]
-    first_run = data_files(out / "shows")
+    first_run = data_files(out / "listings" / "run=20211208T030000")
 
     healed = write_rows(tmp_path / "after", "snapshots", [*fetches, fetch("a", page.feed(("Second", SOON)), night(1))])
     for _ in range(2):
         run_extraction(spark, healed, registry, str(out), night(1))
-    assert first_run < data_files(out / "shows")
-    assert rows_of(spark.read.parquet(str(out / "shows" / "run=20211209T030000")).select("title")) == [("Second",)]
+    assert first_run < data_files(out / "listings")
+    assert rows_of(spark.read.parquet(str(out / "listings" / "run=20211209T030000")).select("title")) == [("Second",)]
     assert spark.read.parquet(str(out / "quarantine")).isEmpty()
 
 
@@ -169,13 +171,17 @@ def test_archive_refuses_what_does_not_fit(spark, tmp_path):
     assert not (tmp_path / "archive").exists()
 
 
-def test_archive_loses_nothing_when_stopped_during_a_swap(spark, tmp_path, monkeypatch):
+def test_a_retry_is_only_appended_and_a_stopped_compaction_loses_nothing(spark, tmp_path, monkeypatch):
     load_delivery(frame(spark, "snapshots", [fetch("a", "old"), fetch("b", "kept")]), str(tmp_path))
+    first_files = data_files(tmp_path)
+    load_delivery(frame(spark, "snapshots", [fetch("a", "new")]), str(tmp_path))
+    assert first_files < data_files(tmp_path) and spark.read.parquet(str(tmp_path)).count() == 3
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(StoredTable, "overwrite", stop_during_swap)
-        load_delivery(frame(spark, "snapshots", [fetch("a", "new")]), str(tmp_path))
+        compact_archive(spark, str(tmp_path))
     pages = load_delivery(frame(spark, "snapshots", [fetch("c", "next")]), str(tmp_path))
     assert_same_rows(pages.select("body"), [("new",), ("kept",), ("next",)])
+    assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
 def test_archive_ignores_what_a_killed_load_left_behind(spark, tmp_path):
@@ -233,11 +239,50 @@ def test_history_takes_late_runs_and_survives_a_stop_between_its_tables(spark, t
     assert_matches_sql(merge(5, 1), write_tables(tmp_path / "all", listings=rows), "listing_history")
 
 
+def test_a_new_night_leaves_the_files_of_closed_stretches_alone(spark, tmp_path):
+    closed = []
+    for nights in ((0, 1), (2,)):
+        load = write_rows(tmp_path / f"load{nights[0]}", "listings", [listing("a", str(n), as_of=night(n)) for n in nights])
+        cli.main(["merge-history", "--listings", load, "--out", str(tmp_path), "--buckets", "3"])
+        closed.append(set(tmp_path.glob("history/bucket_of_3=2021*/*.parquet")))
+    assert closed[0] and closed[0] < closed[1]
+
+
+def test_long_city_names_in_any_script_are_published(spark, tmp_path):
+    cities = {"a": "夜の楽団/" * 12, "b": "夜" * 200 + "1", "c": "夜" * 200 + "2"}
+    data = write_tables(
+        tmp_path,
+        listings=[listing(name, name) for name in cities],
+        sources=[source(name, city=city) for name, city in cities.items()],
+    )
+    published = publish_latest_grids(spark, f"{data}/listings.parquet", f"{data}/sources.parquet", f"{data}/csv")
+    assert {row.csv_text[-2]: row.city for row in published.collect()} == cities
+    assert (cities["a"],) in rows_of(read_grid_folder(spark, f"{data}/csv").select("city"))
+
+
+def test_a_target_that_only_hadoop_reaches_is_refused_before_any_input_is_read(spark, monkeypatch):
+    monkeypatch.setattr("gigboard.sources.files.make_folder", lambda _, folder: folder)
+    with pytest.raises(ValueError, match="cannot reach other://host/site"):
+        publish_latest_grids(spark, "never read", "never read", "other://host/site")
+
+
+def test_an_odd_event_spoils_no_other_in_the_scan_but_fails_the_page(spark, tmp_path):
+    good = {"name": "8 PM - Amber Trio", "start_at": SOON}
+    feeds = [[good, 7, "x", [], None, good], [good | {"name": {"en": "x-y"}}], [json.dumps(good)]]
+    fetches = [fetch("a", json.dumps({"events": events}), path=str(n), snapshot_id=n) for n, events in enumerate(feeds)]
+    tables = frame(spark, "snapshots", fetches), frame(spark, "sources", [source("a")])
+    events = json_feed_scan(*tables, str(tmp_path)).where("snapshot_id = 0")
+    assert_same_rows(events.select("pos", "name"), enumerate([good["name"], None, None, None, None, good["name"]]))
+    assert spark.read.parquet(str(tmp_path / "quarantine")).isEmpty()
+    extracted = extract_listings(*tables, {"json_feed": BUILT_IN["json_feed"]})
+    assert_same_rows(extracted.select("snapshot_id", "failed"), [(0, True), (1, True), (2, True)])
+
+
 @pytest.mark.parametrize(("on_error", "kept"), [("source", ["Other"]), ("row", ["Good", "Other"])])
 def test_quarantine(spark, tmp_path, on_error, kept):
     rows = [listing("a", "Good"), listing("a", "Bad", error="bad date"), listing("a", "Other", as_of=night(1))]
     assert run_quarantine(frame(spark, "listings", rows * 2), str(tmp_path), on_error).count() == 3
-    assert sorted(row.title for row in spark.read.parquet(str(tmp_path / "kept")).collect()) == kept
+    assert sorted(row.title for row in spark.read.parquet(str(tmp_path / "listings" / "verdict=kept")).collect()) == kept
 
 
 def test_rejected_records_keep_their_texts(spark, tmp_path):
