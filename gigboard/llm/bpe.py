@@ -2,8 +2,10 @@
 
 Spark splits the texts into words. Each distinct word is encoded once, and its ids are joined back to every position
 that holds it. The most frequent words are the hot keys of that join, so a bounded number of them is broadcast; the
-long tail is joined by shuffle. Decoding joins each id to its piece. Python encodes the distinct words and otherwise
-only glues the joined parts of a document together, which stay in order since a broadcast join moves no row.
+long tail is joined by shuffle. Decoding joins each id to its piece in the broadcast vocabulary.
+
+The two broadcast joins are hash joins on Arrow columns, in which a document stays one row. With a row for each word
+and token, putting the documents together again costs several times as much as everything else.
 """
 
 import json
@@ -14,12 +16,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from gigboard.llm.rows import lists, other_columns
+from gigboard.llm.rows import lists, other_columns, slices
 from gigboard.workspace import stage
 
 # With at most an id per byte, the broadcast words and their ids cannot exceed 300,000 * 32 * 5 bytes.
@@ -27,7 +29,6 @@ MAX_FREQUENT_WORDS = 300_000
 MAX_FREQUENT_WORD_BYTES = 32
 MAX_VOCABULARY = 1_000_000
 
-_PARTS_AT_ONCE = 200_000
 _SPACE = r"\p{IsWhite_Space}"
 
 
@@ -108,7 +109,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_frequent_words: int = MA
     """
     table = word_table(docs, vocabulary)
     is_frequent = _frequent(table, max_frequent_words)
-    frequent = F.broadcast(table.where(is_frequent).select("word", "part"))
+    ranked = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
+    frequent = docs.sparkSession.sparkContext.broadcast(ranked.select(["word", "part"]))
     # The id spreads the copies of one text over tasks, and the text tells apart rows that share an id.
     identity = F.sha2(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("\0"), "text"), 256)
     texts = docs.select(
@@ -120,36 +122,34 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_frequent_words: int = MA
 
     tails = (
         texts.select("key", F.posexplode(words).alias("pos", "word"))
-        .join(frequent, "word", "anti")
+        .join(F.broadcast(table.where(is_frequent).select("word")), "word", "anti")
         .join(table.where(~is_frequent), "word")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("pos", "part")))["part"].alias("tail"))
     )
-    positions = (
-        texts.join(stage(tails, "tails"), "key", "left")
-        .select("row", "tail", F.posexplode_outer(words).alias("pos", "word"))
-        .join(frequent, "word", "left")
-        .select(_on_first("row"), _on_first("tail"), "part", F.col("word").isNotNull().alias("is_word"))
-    )
-    result = StructType([positions.schema["row"], *StructType.fromDDL("token_ids array<int>, packed binary")])
-    return positions.mapInArrow(_glue_ids, result).select("row.*", "token_ids", "packed")
+    placed = texts.select("key", "row", _rank_words(words, frequent).alias("ranks"))
+    joined = placed.join(stage(tails, "tails"), "key", "left")
+    encoded = joined.select("row", _gather_ids(F.col("ranks"), F.col("tail"), frequent).alias("ids"))
+    return encoded.select("row.*", "ids.*")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace the `token_ids` of `(doc_id, token_ids)` rows by their `text`, with special tokens written out.
+    """Replace the `token_ids` of each row by their `text`, with special tokens written out.
 
     Every row has its own result. A null or empty list gives the empty text, null and unknown ids give nothing, and
     bytes that are no UTF-8 become U+FFFD. Other columns are kept, unless they are named `text`.
     """
-    pieces = F.broadcast(encoded.sparkSession.createDataFrame(vocabulary.pieces()))
-    positions = (
-        encoded.select(other_columns(encoded, "token_ids", "text").alias("row"), "token_ids")
-        .select("row", F.posexplode_outer("token_ids").alias("pos", "id"))
-        .join(pieces, "id", "left")
-        .select(_on_first("row"), "part")
-    )
-    result = StructType([positions.schema["row"], *StructType.fromDDL("text string")])
-    return positions.mapInArrow(_glue_texts, result).select("row.*", "text")
+    pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
+
+    @F.arrow_udf("string")
+    def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known_ids, parts = (column.combine_chunks() for column in pieces.value.columns)
+        for ids in (batch[rows] for batch in batches for rows in slices(batch)):
+            joined = parts.take(pc.index_in(ids.flatten(), known_ids)).fill_null(b"")
+            texts = pc.binary_join(lists(joined, _sizes(ids)), b"").to_pylist()
+            yield pa.array([text.decode("utf-8", "replace") for text in texts], pa.string())
+
+    return encoded.drop("text").withColumn("text", text_of("token_ids")).drop("token_ids")
 
 
 def _frequent(table: DataFrame, max_words: int) -> Column:
@@ -163,40 +163,41 @@ def _frequent(table: DataFrame, max_words: int) -> Column:
     return short
 
 
-def _on_first(name: str) -> Column:
-    """A column of the document, on its first position only."""
-    return F.when(F.coalesce("pos", F.lit(0)) == 0, F.col(name)).alias(name)
+def _rank_words(words: Column, frequent: Broadcast) -> Column:
+    """For each position, its word's rank from 1 among the frequent words, or 0 for a word of the tail.
+
+    The ranks' lowest bytes come first, then their second bytes and so on, which a shuffle compresses well.
+    """
 
+    @F.arrow_udf("binary")
+    def ranks_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = frequent.value["word"].combine_chunks()
+        for docs in (batch[rows] for batch in batches for rows in slices(batch)):
+            ranks = (pc.index_in(docs.flatten(), known).fill_null(-1).to_numpy() + 1).astype("<u4")
+            by_document = np.split(ranks.view(np.uint8).reshape(-1, 4), np.cumsum(_sizes(docs))[:-1])
+            yield pa.array([own.T.tobytes() for own in by_document], pa.binary())
 
-def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same positions, in batches that begin and end with a document."""
-    pending, n_pending = [], 0
-    for batch in batches:
-        if n_pending >= _PARTS_AT_ONCE and (start := pc.index(batch["row"].is_valid(), True).as_py()) >= 0:
-            yield pa.concat_batches([*pending, batch[:start]])
-            pending, n_pending, batch = [], 0, batch[start:]
-        pending.append(batch)
-        n_pending += len(batch)
-    if pending:
-        yield pa.concat_batches(pending)
+    return ranks_of(words)
 
 
-def _glue(rows: pa.Array, parts: pa.Array) -> pa.Array:
-    sizes = np.diff(np.flatnonzero(np.asarray(rows.is_valid())), append=len(rows))
-    return pc.binary_join(lists(parts.cast(pa.binary()).fill_null(b""), sizes), b"")
+def _gather_ids(ranks: Column, tail: Column, frequent: Broadcast) -> Column:
+    """A document's ids: by position those of the frequent word, or else the next of its tail."""
 
+    @F.arrow_udf("token_ids array<int>, packed binary")
+    def ids_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        known = frequent.value["part"].combine_chunks()
+        for all_ranks, tails in batches:
+            for rows in slices(all_ranks):
+                planes = [np.frombuffer(own, np.uint8).reshape(4, -1) for own in all_ranks[rows].to_pylist()]
+                numbers = np.frombuffer(np.hstack(planes).T.tobytes(), "<i4")
+                numbers = np.where(numbers, numbers, len(known) + np.cumsum(numbers == 0)) - 1
+                parts = pa.concat_arrays([known, tails[rows].flatten()]).cast(pa.binary()).take(numbers)
+                packed = pc.binary_join(lists(parts, [own.shape[1] for own in planes]), b"")
+                ids = lists(np.frombuffer(b"".join(packed.to_pylist()), "<i4"), pc.binary_length(packed).to_numpy() // 4)
+                yield pa.StructArray.from_arrays([ids, packed], ["token_ids", "packed"])
 
-def _glue_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _whole_documents(batches):
-        # The words that the broadcast lacked are, in order, those of the documents' tails.
-        gaps = pc.and_(batch["is_word"], batch["part"].is_null())
-        packed = _glue(batch["row"], pc.replace_with_mask(batch["part"], gaps, batch["tail"].flatten()))
-        ids = np.frombuffer(b"".join(packed.to_pylist()), "<i4")
-        token_ids = lists(ids, pc.binary_length(packed).to_numpy() // 4)
-        yield pa.record_batch({"row": batch["row"].drop_null(), "token_ids": token_ids, "packed": packed})
+    return ids_of(ranks, tail)
 
 
-def _glue_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _whole_documents(batches):
-        texts = [text.decode("utf-8", "replace") for text in _glue(batch["row"], batch["part"]).to_pylist()]
-        yield pa.record_batch({"row": batch["row"].drop_null(), "text": pa.array(texts, pa.string())})
+def _sizes(column: pa.Array) -> np.ndarray:
+    return pc.list_value_length(column).fill_null(0).to_numpy()
