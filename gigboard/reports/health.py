@@ -116,7 +116,7 @@ def grid_size_audit(listings: DataFrame, sources: DataFrame, limit: int = MAX_RO
     slots = with_registry(cells, sources, "city").groupBy(*SLOT).agg(product(clashing_counts).alias("size"))
     days = slots.groupBy(*CITY_RUN, "date").agg(
         F.count("*").alias("slots"),
-        F.count_if(F.col("size") > 1).alias("clashes"),
+        F.count_if(~F.col("size").eqNullSafe(1)).alias("clashes"),
         F.sum(F.col("size").cast("decimal(19, 0)")).alias("size"),
         F.bool_or(F.col("size").isNull()).alias("overflows"),
     )
