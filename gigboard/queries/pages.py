@@ -23,7 +23,7 @@ def snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The result pages that extraction reads of every paged list: its first page together with the next two."""
+    """The result pages that extraction reads of every paged list: the first three."""
     data = DataFolder(spark, folder)
     listed = snapshots.pages_of_layout(data.snapshots.drop("body"), data.sources, "paged_list")
     return snapshots.union_pages(listed).select("snapshot_id", "feed", "as_of", "url", "page_no")
