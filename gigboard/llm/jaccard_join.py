@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gigboard.llm.links import FINDINGS, TILE, classes, findings, into_tiles, marked_pairs, points_of, tile_sides
 from gigboard.llm.pivots import foreign_shares
-from gigboard.llm.rows import one_row_per_id, sliced_batches
+from gigboard.llm.rows import broadcast_if_small, one_row_per_id, sliced_batches
 from gigboard.llm.words import hash_words, shingle_sets
 from gigboard.workspace import lookup, stage
 
@@ -35,6 +35,7 @@ _WORTHWHILE = 0.8
 # Widens the windows that are compared as doubles. A wider window costs a little work and never a link.
 _ROUNDING = 1e-9
 _COLUMNS_AT_ONCE = 2048
+_SETS = "member long, region long, shingles array<long>"
 # `closeness` and `home` have an entry for each level of the recursion.
 _PLACEMENT = ("region", "point", "copies", "n_shingles", "closeness", "home")
 
@@ -73,19 +74,20 @@ def jaccard_join(
     placed = _split(corpus, foreign_shares(texts, read_sets, _total(members, "n_shingles")), reach)
 
     # Only documents that share a region with another need their sets from here on.
-    needed = texts.join(placed.select(F.col("point").alias("member")), "member", "semi")
-    sets = needed.mapInArrow(read_sets, "member long, region long, shingles array<long>")
-    sets = stage(sets.select(F.col("member").alias("point"), "shingles"), "sets")
+    needed = stage(placed.select(F.col("point").alias("member")), "needed")
+    sets = texts.join(broadcast_if_small(needed), "member", "semi").mapInArrow(read_sets, _SETS)
+    placed = sets.select(F.col("member").alias("point"), "shingles").join(broadcast_if_small(placed), "point")
 
-    found = _join_leaves(_leaves(placed, sets, reach, region_size), sets, reach, region_size)
+    found = reduce(DataFrame.unionByName, _join_regions(stage(placed, "sets"), reach, region_size))
     result = classes(members, points, found)
     return result.select(F.col("id").alias("doc_id"), "n_shingles", "n_links", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each class of `jaccard_join`, one row: that with the smallest id. Rows without an id are left out."""
-    firsts = jaccard_join(docs, shingle_words, threshold).where("doc_id = component_id").select("doc_id")
-    return one_row_per_id(docs, "doc_id", "text").join(firsts, "doc_id", "semi").to(docs.schema)
+    later = jaccard_join(docs, shingle_words, threshold).where("doc_id != component_id").select("doc_id")
+    later = broadcast_if_small(stage(later, "near-duplicates"))
+    return one_row_per_id(docs, "doc_id", "text").join(later, "doc_id", "anti").to(docs.schema)
 
 
 def _split(members: DataFrame, foreign: DataFrame, reach: Fraction) -> DataFrame:
@@ -122,34 +124,38 @@ def _split(members: DataFrame, foreign: DataFrame, reach: Fraction) -> DataFrame
     needed = visits.join(lookup(rings), "region").where(
         (F.col("share") >= F.col("outer") - float(reach) - _ROUNDING) & (closeness <= F.col("inner"))
     )
-    sizes = needed.groupBy("region").agg(F.count("*").alias("n_points"), F.sum("n_shingles").alias("volume"))
-    placed = needed.join(lookup(sizes.where("n_points > 1")), "region")
+    # Grouping by a struct keeps the count from reusing the shuffle of the join, where a large region is one task's.
+    by_region = needed.groupBy(F.struct("region").alias("key"))
+    sizes = by_region.agg(F.count("*").alias("n_points"), F.sum("n_shingles").alias("volume")).where("n_points > 1")
+    placed = needed.join(lookup(sizes.select("key.region", "n_points", "volume")), "region")
     return stage(placed.select("parent", *_PLACEMENT, "n_points", "volume"), "regions")
 
 
-def _leaves(placed: DataFrame, sets: DataFrame, reach: Fraction, region_size: int) -> DataFrame:
-    """The placements in regions that are small or cannot be split, with `core` on those near a crowd's centre."""
-    leaves, fits = [], _n_blocks(F.col("n_points"), F.col("volume"), region_size) <= 1
-    while True:
-        leaves.append(placed.where(fits).select(*_PLACEMENT, F.lit(False).alias("core")))
-        if placed.where(~fits).isEmpty():
-            return reduce(DataFrame.unionByName, leaves)
-        large = _around_centres(placed.where(~fits).join(sets, "point"), reach)
-        free = large.select("member", "region", "shingles")
-        foreign = foreign_shares(free, partial(sliced_batches, column="shingles"), _total(large, "n_free"))
-        parts = _split(large, foreign, reach)
+def _join_regions(placed: DataFrame, reach: Fraction, region_size: int) -> Iterator[DataFrame]:
+    """The findings in regions whose members have their `shingles`, level by level."""
+    fits = _n_blocks(F.col("n_points"), F.col("volume"), region_size) <= 1
+    yield _compare(into_tiles(placed.where(fits), block=F.lit(0), n_partners=F.lit(1)), reach)
+    if placed.where(~fits).isEmpty():
+        return
 
-        n_pairs = F.sum(F.col("n_points") - 1.0)
-        before = large.groupBy("region").agg(n_pairs.alias("before"))
-        after = parts.groupBy(F.col("parent").alias("region")).agg(n_pairs.alias("after"))
-        crowds = before.join(after, "region").where(F.col("after") > _WORTHWHILE * F.col("before"))
-        crowds = stage(crowds.select("region"), "crowds")
-        leaves.append(large.join(crowds, "region", "semi").select(*_PLACEMENT, "core"))
-        placed = parts.join(crowds.toDF("parent"), "parent", "anti")
+    large = _around_centres(placed.where(~fits), reach)
+    free = large.select("member", "region", F.col("free").alias("shingles"))
+    parts = _split(large, foreign_shares(free, partial(sliced_batches, column="shingles"), _total(large, "n_free")), reach)
+
+    # Each member is in as many pairs as its region has other members.
+    before = large.select("region", (_WORTHWHILE * (F.col("n_points") - 1)).alias("saved"))
+    after = parts.select("parent", 1.0 - F.col("n_points"))
+    crowds = stage(before.union(after).groupBy("region").agg(F.sum("saved").alias("saved")).where("saved < 0"), "crowds")
+    if not crowds.isEmpty():
+        yield _join_crowds(large.join(crowds, "region", "semi"), reach, region_size)
+    parts = parts.join(crowds.select(F.col("region").alias("parent")), "parent", "anti")
+    if not parts.isEmpty():
+        sets = large.select(F.col("region").alias("parent"), "point", "shingles")
+        yield from _join_regions(parts.join(sets, ["parent", "point"]), reach, region_size)
 
 
 def _around_centres(members: DataFrame, reach: Fraction) -> DataFrame:
-    """Members with their `n_free` shingles outside the region's centre, the set that over half of them hold.
+    """Members with their `free` shingles: those outside the region's centre, the set that over half of them hold.
 
     A centre is thus at most twice as large as the region's average set.
     """
@@ -160,37 +166,42 @@ def _around_centres(members: DataFrame, reach: Fraction) -> DataFrame:
     differing = union - (F.col("n_shingles") - F.col("n_free"))
     return stage(
         members.join(lookup(centres), "region", "left")
-        .withColumn("shingles", F.coalesce(F.array_except("shingles", "centre"), "shingles"))
-        .withColumn("n_free", F.array_size("shingles").cast("long"))
+        .withColumn("free", F.coalesce(F.array_except("shingles", "centre"), "shingles"))
+        .withColumn("n_free", F.array_size("free").cast("long"))
         .withColumn("core", F.array_min("home") & _at_most(differing, union, reach / 2))
-        .select(F.monotonically_increasing_id().alias("member"), *_PLACEMENT, "n_points", "shingles", "n_free", "core"),
+        .withColumn("member", F.monotonically_increasing_id())
+        .select("member", *_PLACEMENT, "n_points", "shingles", "free", "n_free", "core"),
         "large-regions",
     )
 
 
-def _join_leaves(leaves: DataFrame, sets: DataFrame, reach: Fraction, region_size: int) -> DataFrame:
+def _join_crowds(members: DataFrame, reach: Fraction, region_size: int) -> DataFrame:
     core = F.col("core")
 
     def n_blocks(chosen: Column) -> Column:
         return _n_blocks(F.count_if(chosen), F.sum(F.when(chosen, F.col("n_shingles"))), region_size)
 
-    layouts = leaves.groupBy("region").agg(
+    layouts = members.groupBy("region").agg(
         n_blocks(~core).alias("rim_blocks"),
         n_blocks(core).alias("core_blocks"),
         F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(core, F.col("point"))).alias("leader"),
     )
-    leaves = stage(leaves.join(lookup(layouts), "region"), "leaves")
-    in_cores = leaves.where(core).select("point", (F.col("core_copies") - F.col("copies")).alias("n_links"), "leader")
+    members = members.join(stage(layouts, "layouts"), "region")
+    in_cores = members.where(core).select("point", (F.col("core_copies") - F.col("copies")).alias("n_links"), "leader")
 
     lot, rim_blocks = F.xxhash64("point"), F.col("rim_blocks")
     tiles = into_tiles(
-        leaves.join(sets, "point"),
+        members,
         block=F.when(core, rim_blocks + F.pmod(lot, "core_blocks")).otherwise(F.pmod(lot, rim_blocks)),
         n_partners=F.when(core, rim_blocks).otherwise(rim_blocks + F.col("core_blocks")),
-    ).select(*_PLACEMENT, *TILE, "block", "shingles")
-    compared = tiles.groupBy("region", *TILE).applyInArrow(lambda tile: _join_tile(tile, reach), FINDINGS)
-    return compared.unionByName(in_cores)
+    )
+    return _compare(tiles, reach).unionByName(in_cores)
+
+
+def _compare(tiles: DataFrame, reach: Fraction) -> DataFrame:
+    by_tile = tiles.select(*_PLACEMENT, *TILE, "block", "shingles").groupBy("region", *TILE)
+    return by_tile.applyInArrow(lambda tile: _join_tile(tile, reach), FINDINGS)
 
 
 def _join_tile(tile: pa.Table, reach: Fraction) -> pa.Table:

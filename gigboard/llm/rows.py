@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gigboard.workspace import lookup
 
 SLICE_LENGTH = 1 << 21
+MAX_BROADCAST_VALUES = 4_000_000
 
 
 def one_row_per_id(rows: DataFrame, key: str, *order: str) -> DataFrame:
@@ -29,6 +30,11 @@ def one_row_per_id(rows: DataFrame, key: str, *order: str) -> DataFrame:
     return keyed.join(repeated, "key", "anti").unionByName(greatest).select("ranked.row.*")
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table of numbers, marked for broadcast if a count shows it small, so that wide rows need not move."""
+    return F.broadcast(stored) if stored.count() * len(stored.columns) <= MAX_BROADCAST_VALUES else stored
+
+
 def other_columns(rows: DataFrame, *replaced: str) -> Column:
     """All columns but the `replaced` ones as one struct, where no working column can clash with them."""
     names = [name.replace("`", "``") for name in rows.columns if name.lower() not in replaced]
