@@ -43,7 +43,9 @@ def foreign_shares(sets: DataFrame, read: SetReader, n_shingles: int) -> DataFra
     parcels = sets.mapInArrow(lambda batches: (_pack(batch, n_buckets) for batch in read(batches)), _PARCELS)
     answers = parcels.groupBy("bucket").applyInArrow(_answer, "member long, leader long, slot long, owner long")
     pivot = F.coalesce(F.max("owner").over(Window.partitionBy("leader", "slot")), "leader")
-    shares = answers.select("member", pivot.alias("pivot")).where("pivot != member").groupBy("member", "pivot").count()
+    # A leader's rows are at most one batch's. Keeping them together lets the count combine them before its shuffle.
+    resolved = answers.repartition("leader").select("member", pivot.alias("pivot"))
+    shares = resolved.where("pivot != member").groupBy("member", "pivot").count()
     return shares.groupBy("member").agg(F.collect_list(F.struct("count", "pivot")).alias("foreign"))
 
 
