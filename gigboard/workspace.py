@@ -50,7 +50,7 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     with temporary_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(path)
+        rows.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
