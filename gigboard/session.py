@@ -12,6 +12,8 @@ RUNTIME_DEFAULTS = {
     # Lower floors keep every core busy on a single night's data; large inputs never reach them.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Every Python step of a task holds a few batches outside the heap, so long rows must come in small ones.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Of two JSON fields with one name the last counts, as everywhere else in Spark.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
