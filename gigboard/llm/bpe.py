@@ -72,7 +72,9 @@ class Vocabulary:
         added = "".join(rf"\Q{token}\E|" for token in sorted(self.added_tokens, key=len, reverse=True))
         others = rf"{_SPACE}*+(?:{added}[^\p{{L}}{_SPACE}])*+"
         pattern = rf"(?!\z){others}\p{{L}}*+(?:\p{{Cn}}[^{_SPACE}]*+)?"
-        return F.regexp_extract_all(text, F.lit(pattern), 0)
+        # The two commonest cases of that pattern, in forms that are far quicker to match.
+        shortcuts = r"[ \n]\p{L}++(?!\p{Cn})|[.,](?=[ \n])"
+        return F.regexp_extract_all(text, F.lit(f"{shortcuts}|{pattern}"), 0)
 
     def pieces(self) -> pa.Table:
         """`(id, part)`: the bytes that each id stands for."""
