@@ -118,7 +118,8 @@ def _nearest(titles: Column, readings: Column) -> Column:
 
     def assign(merged: Column) -> Column:
         offers = F.transform(merged, lambda entry: F.when(~entry["is_title"], entry["own"]))
-        around = F.zip_with(fill_forward(offers), F.reverse(fill_forward(F.reverse(offers))), lambda a, b: F.array(a, b))
+        before, after = fill_forward(offers), F.reverse(fill_forward(F.reverse(offers)))
+        around = F.zip_with(before, after, lambda a, b: F.array(a, b))
         return F.array_compact(F.zip_with(merged, around, pick))
 
     entry = "array<struct<element int, is_title boolean, own struct<lineage array<int>, values array<string>>>>"

@@ -42,7 +42,8 @@ def act_resolution(listings: DataFrame, sources: DataFrame) -> DataFrame:
         "titles",
     )
     names = billed_names(titles.select("folded").where(is_act(F.col("folded"))).distinct())
-    mentions = stage(titles.join(names, "folded", "left").withColumn("key", _without_accents(F.col("name"))), "billings")
+    names = names.withColumn("key", _without_accents(F.col("name")))
+    mentions = stage(titles.join(names, "folded", "left"), "billings")
     people = _resolve_surnames(_resolve_typos(_spellings(mentions.where("name IS NOT NULL"))))
 
     def of_leader(column: str) -> Column:

@@ -56,7 +56,8 @@ def _pieces(acts: DataFrame) -> DataFrame:
 
         return F.filter(F.transform(texts, line_up), lambda part: F.array_size(part["pieces"]) > 0)
 
-    asides = F.transform(F.regexp_extract_all("folded", F.lit(_ASIDE), 0), lambda text: F.regexp_replace(text, "^.|.$", ""))
+    enclosed = F.regexp_extract_all("folded", F.lit(_ASIDE), 0)
+    asides = F.transform(enclosed, lambda text: F.regexp_replace(text, "^.|.$", ""))
     found = F.concat(parts(F.split("folded", _PART_SEPARATOR), False), parts(asides, True))
     beside = F.get("parts", (F.col("part_no") == 0).cast("int"))["pieces"][0]
     return (

@@ -68,7 +68,8 @@ class LayoutRepair:
 
     def shows(self) -> DataFrame:
         """The shows that the learnt rules find, new ones included, on every night for which they hold."""
-        in_force = self._broken.join(self._chosen.withColumnRenamed("as_of", "redesigned_at"), ["feed", "redesigned_at"])
+        learnt = self._chosen.withColumnRenamed("as_of", "redesigned_at")
+        in_force = self._broken.join(learnt, ["feed", "redesigned_at"])
         return _assemble(_by_page(self._readings, in_force)).select(
             *_PAGE, F.col("date").cast("date"), clock_minute(F.col("time")).alias("start_minute"), "title"
         )
@@ -137,7 +138,8 @@ def _readings(pages: DataFrame) -> DataFrame:
     other_attributes = F.map_entries(F.map_filter("attributes", lambda name, _: ~name.isin("class", "id", "href")))
     own_text = F.struct(F.lit(None).cast("string").alias("key"), F.col("text").alias("value"))
     texts = elements.select("*", F.inline(F.array_append(other_attributes, own_text)).alias("attribute", "written"))
-    readings = [F.struct(F.lit(field), F.lit(way), read_values(F.col("written"), way)) for way, field in READERS.items()]
+    written = F.col("written")
+    readings = [F.struct(F.lit(field), F.lit(way), read_values(written, way)) for way, field in READERS.items()]
     return (
         texts.select("*", F.inline(F.array(*readings)).alias("field", "reader", "values"))
         .where(non_empty(F.col("values")))
@@ -219,7 +221,8 @@ def _by_page(readings: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _assemble(found: DataFrame) -> DataFrame:
     """The shows under every combination of a title, a date and a time rule."""
-    offers = [F.collect_list(F.when(F.col("field") == field, F.struct("rank", "found"))).alias(field) for field in _FIELDS]
+    offer = F.struct("rank", "found")
+    offers = [F.collect_list(F.when(F.col("field") == field, offer)).alias(field) for field in _FIELDS]
     pages = found.groupBy(*_PAGE).agg(*offers)
     for field in _FIELDS:
         pages = pages.select("*", F.inline(field).alias(f"{field}_rule", f"{field}s")).drop(field)
@@ -235,7 +238,8 @@ def _search(found: DataFrame, candidates: DataFrame, known: DataFrame) -> DataFr
     """
     by_field = candidates.groupBy(*_FIELD).agg(F.max("bound").alias("bound"))
     attainable = by_field.groupBy(*CRAWL).agg(F.min("bound").alias("bound"), F.count("*").alias("n_fields"))
-    floors = attainable.where(F.col("n_fields") == len(_FIELDS)).select(*CRAWL, F.ceil(F.col("bound") / 2).alias("floor"))
+    complete = attainable.where(F.col("n_fields") == len(_FIELDS))
+    floors = complete.select(*CRAWL, F.ceil(F.col("bound") / 2).alias("floor"))
     settled, is_settled = [], F.col("n_recovered") >= F.col("floor")
     while not settled or not floors.isEmpty():
         promising = candidates.join(floors, CRAWL).where("bound >= floor")

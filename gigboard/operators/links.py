@@ -18,7 +18,8 @@ def index_links(pages: DataFrame, links: Selector = INDEX_LINKS) -> DataFrame:
 def link_detail_join(snapshots: DataFrame, links: Selector = INDEX_LINKS) -> DataFrame:
     """Every index link with its current detail page and a `status`: `ok`, `failed` to fetch, or `missing`."""
     indexes = bodies_where(snapshots, (F.col("role") == "listing") & is_html(F.col("body")))
-    found = current_pages(select_markup(indexes, {"links": links})).select("*", F.posexplode("links").alias("pos", "href"))
+    parsed = current_pages(select_markup(indexes, {"links": links}))
+    found = parsed.select("*", F.posexplode("links").alias("pos", "href"))
     # Choosing the current page by the columns of the join lets one shuffle of the bodies serve both.
     is_current = F.row_number().over(Window.partitionBy(*PAGE_KEY).orderBy(F.desc("snapshot_id"))) == 1
     pages = bodies_where(snapshots, F.col("role") == "detail").withColumn("is_current", is_current)

@@ -135,7 +135,8 @@ def expected_runs(listings: DataFrame, sources: DataFrame, runs: Sequence[dateti
 def source_run_report(listings: DataFrame, sources: DataFrame, runs: Sequence[datetime] | None = None) -> DataFrame:
     """Whether each enabled source was `ok`, `empty` or `failed` in each run, with counts and its first error."""
     records = without_copies(listings.withColumn("good", is_good()), *SOURCE_RUN, "snapshot_id", "pos", "good", "error")
-    return with_status(expected_runs(listings, sources, runs), records.groupBy(*SOURCE_RUN).agg(*tallies(F.col("good"))))
+    counts = records.groupBy(*SOURCE_RUN).agg(*tallies(F.col("good")))
+    return with_status(expected_runs(listings, sources, runs), counts)
 
 
 def tallies(good: Column) -> list[Column]:

@@ -35,7 +35,8 @@ def expire_archive(
     # Most sources have a recent ok run, so of the older pages only those of the others need to be parsed.
     healthy = newest_ok_runs(extract_listings(pages.where(is_recent), sources, layouts))
     ailing = stage(sources.join(healthy, "source", "anti"), "ailing-sources")
-    last_good = with_registry(newest_ok_runs(extract_listings(pages.where(~is_recent), ailing, layouts)), ailing, "feed")
+    older = extract_listings(pages.where(~is_recent), ailing, layouts)
+    last_good = with_registry(newest_ok_runs(older), ailing, "feed")
 
     verdict = F.when(is_recent, "recent").when(F.col("is_last_good"), "last_good").otherwise("expired")
     crawls = stage(

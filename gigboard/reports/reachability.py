@@ -18,7 +18,8 @@ def page_reachability(snapshots: DataFrame) -> DataFrame:
     fetches = bodies_where(snapshots, is_html(F.col("body")))
     pages = stage(current_pages(select_markup(fetches, {"hrefs": Each(Match("a"), Attribute("href"))})), "pages")
     targets = pages.where("role != 'listing'").select(*PAGE_KEY, F.col("snapshot_id").alias("target"))
-    links = pages.select(*CRAWL, F.col("snapshot_id").alias("origin"), F.explode(F.array_distinct("hrefs")).alias("url"))
+    url = F.explode(F.array_distinct("hrefs"))
+    links = pages.select(*CRAWL, F.col("snapshot_id").alias("origin"), url.alias("url"))
     depths = _search(pages.where("role = 'listing'").select("snapshot_id"), links.join(targets, PAGE_KEY))
     return pages.join(depths, "snapshot_id", "left").select("snapshot_id", *CRAWL, "depth")
 

@@ -138,7 +138,7 @@ def city_file_name(city: Column, extension: str) -> Column:
     long, its start is followed by a digest of all of it.
     """
     encoded = F.url_encode(city)
-    characters = F.transform(F.split(city, ""), lambda one: F.when(F.ascii(one) < 160, F.url_encode(one)).otherwise(one))
+    characters = F.transform(F.split(city, ""), lambda c: F.when(F.ascii(c) < 160, F.url_encode(c)).otherwise(c))
     readable = F.array_join(characters, "")
     stem = (
         F.when(F.octet_length(encoded) <= _MAX_CITY_BYTES, encoded)

@@ -39,7 +39,9 @@ def calendars(folder, readers=plain.BUILT_IN):
 
 
 def in_column_order(folder):
-    return sorted((row for row in read_rows(folder, "sources") if row.enabled), key=lambda row: (row.ordinal, row.source))
+    return sorted(
+        (row for row in read_rows(folder, "sources") if row.enabled), key=lambda row: (row.ordinal, row.source)
+    )
 
 
 def test_rebuild_equals_brute_force(spark, folder):
@@ -53,7 +55,8 @@ def test_rebuild_equals_brute_force(spark, folder):
             if status == "ok":
                 column = n_columns[club.city, as_of] = n_columns[club.city, as_of] + 1
                 n_cells = sum(row[-1][column - 1] != " " for row in all_grids[club.city, as_of])
-                outputs = column, n_cells, len(listed) * (newest[club.source] == as_of), len(set(listed) - listed_before)
+                n_current = len(listed) * (newest[club.source] == as_of)
+                outputs = column, n_cells, n_current, len(set(listed) - listed_before)
                 listed_before = set(listed)
             expected.append((club.source, as_of, club.city, status, len(listed), n_errors, *outputs))
     assert_same_rows(stores.archive_rebuild(spark, folder), expected)
@@ -123,6 +126,8 @@ def test_a_layout_named_on_the_command_line_reaches_the_published_file(spark, tm
     write_rows(tmp_path / "pages" / "0.parquet", "snapshots", [fetch("a", table), fetch("b", "<p>Closed")])
     registry = write_rows(tmp_path / "sources", "sources", [source(name, "plain_table") for name in "ab"])
     layout = "plain_table=gigboard.layouts.extra:PLAIN_TABLE"
-    cli.main(f"{job.format(tmp_path)} {tmp_path}/pages --registry {registry} --out {tmp_path} --layouts {layout}".split())
+    cli.main(
+        f"{job.format(tmp_path)} {tmp_path}/pages --registry {registry} --out {tmp_path} --layouts {layout}".split()
+    )
     published = (tmp_path / "csv" / "schedule-Lemon+Falls.csv").read_text()
     assert published == "date,start_time,A\n2021-12-20,08:00 PM,Amber Trio\n"

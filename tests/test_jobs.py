@@ -242,7 +242,9 @@ def test_history_takes_late_runs_and_survives_a_stop_between_its_tables(spark, t
 def test_a_new_night_leaves_the_files_of_closed_stretches_alone(spark, tmp_path):
     closed = []
     for nights in ((0, 1), (2,)):
-        load = write_rows(tmp_path / f"load{nights[0]}", "listings", [listing("a", str(n), as_of=night(n)) for n in nights])
+        load = write_rows(
+            tmp_path / f"load{nights[0]}", "listings", [listing("a", str(n), as_of=night(n)) for n in nights]
+        )
         cli.main(["merge-history", "--listings", load, "--out", str(tmp_path), "--buckets", "3"])
         closed.append(set(tmp_path.glob("history/bucket_of_3=2021*/*.parquet")))
     assert closed[0] and closed[0] < closed[1]
@@ -282,7 +284,8 @@ def test_an_odd_event_spoils_no_other_in_the_scan_but_fails_the_page(spark, tmp_
 def test_quarantine(spark, tmp_path, on_error, kept):
     rows = [listing("a", "Good"), listing("a", "Bad", error="bad date"), listing("a", "Other", as_of=night(1))]
     assert run_quarantine(frame(spark, "listings", rows * 2), str(tmp_path), on_error).count() == 3
-    assert sorted(row.title for row in spark.read.parquet(str(tmp_path / "listings" / "verdict=kept")).collect()) == kept
+    stored = spark.read.parquet(str(tmp_path / "listings" / "verdict=kept"))
+    assert sorted(row.title for row in stored.collect()) == kept
 
 
 def test_rejected_records_keep_their_texts(spark, tmp_path):

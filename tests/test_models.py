@@ -268,8 +268,8 @@ def test_acts_that_only_begin_alike_stay_apart(spark):
 def test_pairwise_precision_and_recall_on_wordings_that_no_rule_names(spark):
     # Made-up acts, many of which share their first two words, under made-up series names and band words.
     chance, truth = random.Random(8), {}
-    starts = invented_names(chance, 10)
-    for act in (f"{chance.choice(starts)} {name}" if n % 2 else name for n, name in enumerate(invented_names(chance, 80))):
+    starts, names = invented_names(chance, 10), invented_names(chance, 80)
+    for act in (f"{chance.choice(starts)} {name}" if n % 2 else name for n, name in enumerate(names)):
         work, (i, j) = invented_names(chance, 1)[0], sorted(chance.sample(range(len(act)), 2))
         wordings = [
             f"{act} {chance.choice(['Nonet', 'Collective', 'Kvartett'])}",

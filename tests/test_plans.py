@@ -42,7 +42,9 @@ def steps_of(spark, data, monkeypatch):
 
     def record(owner: type, method: str, rows_of) -> None:
         run = getattr(owner, method)
-        monkeypatch.setattr(owner, method, lambda self, *more: steps.append(rows_of(self).select("*")) or run(self, *more))
+        monkeypatch.setattr(
+            owner, method, lambda self, *more: steps.append(rows_of(self).select("*")) or run(self, *more)
+        )
 
     record(type(data.sources), "checkpoint", lambda rows: rows)
     for method in ("parquet", "save"):
@@ -79,7 +81,8 @@ def test_the_nightly_job_parses_once_publishes_once_and_limits_before_it_shuffle
 
 
 @pytest.mark.parametrize(
-    "name", "page_elements page_nested_records page_ancestor_fields layout_drift layout_classifier page_reachability".split()
+    "name",
+    "page_elements page_nested_records page_ancestor_fields layout_drift layout_classifier page_reachability".split(),
 )
 def test_bodies_are_parsed_where_they_are_read(steps_of, name):
     assert not any(map(shuffles_of_bodies, steps_of(name)))

@@ -86,7 +86,9 @@ def test_a_batch_leaves_the_files_of_other_crawls_alone(spark, tmp_path, deliver
 def test_a_late_page_costs_only_its_crawl_and_its_city(spark, tmp_path, deliver, monkeypatch):
     names = [f"club{n}" for n in range(30)]
     registry = write_rows(tmp_path / "sources", "sources", [source(name, city=name) for name in names])
-    deliver(refresh.start_refresh_stream, "snapshots", [fetch(name, page.feed((name, SOON))) for name in names], registry)
+    deliver(
+        refresh.start_refresh_stream, "snapshots", [fetch(name, page.feed((name, SOON))) for name in names], registry
+    )
     before = {path: path.stat().st_mtime_ns for path in tmp_path.glob("out/[cl]*/**/[ps]*.*")}
 
     judged, judge = [], refresh.nonempty_sources
