@@ -35,6 +35,7 @@ _WORTHWHILE = 0.8
 # Widens the windows that are compared as doubles. A wider window costs a little work and never a link.
 _ROUNDING = 1e-9
 _COLUMNS_AT_ONCE = 2048
+_DESCRIBED = "id long, n_shingles long, digest binary"
 _SETS = "member long, region long, shingles array<long>"
 # `closeness` and `home` have an entry for each level of the recursion.
 _PLACEMENT = ("region", "point", "copies", "n_shingles", "closeness", "home")
@@ -59,8 +60,7 @@ def jaccard_join(
     texts = one_row_per_id(docs.selectExpr("CAST(doc_id AS long) AS member", "CAST(text AS binary) AS text"), "member")
     read_sets = partial(_read_sets, shingle_words=shingle_words)
 
-    described = texts.mapInArrow(lambda rows: map(_describe, read_sets(rows)), "id long, n_shingles long, digest binary")
-    members = stage(described, "documents")
+    members = stage(texts.mapInArrow(lambda rows: map(_describe, read_sets(rows)), _DESCRIBED), "documents")
     points = points_of(members, "n_shingles")
     corpus = points.withColumns(
         {
@@ -120,7 +120,8 @@ def _split(members: DataFrame, foreign: DataFrame, reach: Fraction) -> DataFrame
 
     # A guest is needed only within reach of a resident that is at least as near to its pivot.
     closeness, at_home = F.element_at("closeness", -1), F.element_at("home", -1)
-    rings = visits.where(at_home).groupBy("region").agg(F.min(closeness).alias("outer"), F.max(closeness).alias("inner"))
+    residents = visits.where(at_home).groupBy("region")
+    rings = residents.agg(F.min(closeness).alias("outer"), F.max(closeness).alias("inner"))
     needed = visits.join(lookup(rings), "region").where(
         (F.col("share") >= F.col("outer") - float(reach) - _ROUNDING) & (closeness <= F.col("inner"))
     )
@@ -140,12 +141,14 @@ def _join_regions(placed: DataFrame, reach: Fraction, region_size: int) -> Itera
 
     large = _around_centres(placed.where(~fits), reach)
     free = large.select("member", "region", F.col("free").alias("shingles"))
-    parts = _split(large, foreign_shares(free, partial(sliced_batches, column="shingles"), _total(large, "n_free")), reach)
-
-    # Each member is in as many pairs as its region has other members.
-    before = large.select("region", (_WORTHWHILE * (F.col("n_points") - 1)).alias("saved"))
-    after = parts.select("parent", 1.0 - F.col("n_points"))
-    crowds = stage(before.union(after).groupBy("region").agg(F.sum("saved").alias("saved")).where("saved < 0"), "crowds")
+    foreign = foreign_shares(free, partial(sliced_batches, column="shingles"), _total(large, "n_free"))
+    parts = _split(large, foreign, reach)
+
+    # Each member is in as many pairs as its region has other members. A crowd's parts overspend its allowance of pairs.
+    allowed = large.select("region", (_WORTHWHILE * (F.col("n_points") - 1)).alias("pairs"))
+    spent = parts.select("parent", 1.0 - F.col("n_points"))
+    balances = allowed.union(spent).groupBy("region").agg(F.sum("pairs").alias("balance"))
+    crowds = stage(balances.where("balance < 0"), "crowds")
     if not crowds.isEmpty():
         yield _join_crowds(large.join(crowds, "region", "semi"), reach, region_size)
     parts = parts.join(crowds.select(F.col("region").alias("parent")), "parent", "anti")
@@ -238,7 +241,8 @@ def _intersections(shingles: np.ndarray, sizes: np.ndarray, left: np.ndarray, ri
 def _read_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in sliced_batches(batches, "text"):
         shingles = shingle_sets(hash_words(batch["text"]), shingle_words)
-        yield pa.record_batch({"member": batch["member"], "region": np.zeros(len(batch), np.int64), "shingles": shingles})
+        one_region = np.zeros(len(batch), np.int64)
+        yield pa.record_batch({"member": batch["member"], "region": one_region, "shingles": shingles})
 
 
 def _describe(sets: pa.RecordBatch) -> pa.RecordBatch:

@@ -113,10 +113,8 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
     Terms are weighed by their rarity among the templates, so a file's result does not depend on the other files.
     A term that no template has, such as a holder's name, weighs as little as one that all have.
     """
-    templates = templates.where("license IS NOT NULL AND text IS NOT NULL").select(
-        F.struct("license", F.coalesce("fallback", F.lit(False)).alias("fallback"), F.xxhash64("text")).alias("template"),
-        "text",
-    )
+    template = F.struct("license", F.coalesce("fallback", F.lit(False)).alias("fallback"), F.xxhash64("text"))
+    templates = templates.where("license IS NOT NULL AND text IS NOT NULL").select(template.alias("template"), "text")
     in_templates = _term_frequencies(templates.distinct())
     idf = 1 + F.log((1 + templates.distinct().count()) / (1 + F.count("*").over(Window.partitionBy("term"))))
     index = stage(

@@ -30,7 +30,9 @@ def test_events_fold_into_final_messages_in_any_order_of_arrival(spark):
         for turn, history in enumerate(histories.values())
         for seq, (kind, text) in enumerate(history)
     ] * 2
-    events += [(None, None, None, seq, kind, None, text) for seq, kind, text in [(None, "delta", "b"), (None, "edit", "a")]]
+    events += [
+        (None, None, None, seq, kind, None, text) for seq, kind, text in [(None, "delta", "b"), (None, "edit", "a")]
+    ]
     random.Random(0).shuffle(events)
     expected = [(1, turn, 0, "user", text) for turn, text in enumerate(histories) if text is not None]
     assert_same_rows(fold_events(table(spark, f"{EVENTS}, step string", events)), [*expected, (*[None] * 4, "ab")])

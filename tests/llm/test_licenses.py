@@ -48,7 +48,8 @@ def test_files_inherit_from_the_nearest_ancestor(spark):
 
 
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
-    wordings, text = {"A": "license one one two", "B": "license two three", "C": "license one one two"}, "license one x x"
+    wordings = {"A": "license one one two", "B": "license two three", "C": "license one one two"}
+    text = "license one x x"
 
     def vector(words: str) -> dict[str, float]:
         holders = Counter(term for wording in wordings.values() for term in set(wording.split()))

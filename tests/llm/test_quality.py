@@ -41,7 +41,9 @@ def test_scores_are_the_posteriors_of_two_shrunk_gaussians(spark, corpus):
         blended = 0.7 * covariances[own] + 0.3 * np.mean(covariances, axis=0)
         shrunk = 0.8 * blended + 0.2 * np.trace(np.linalg.solve(scale, blended)) / len(scale) * scale
         apart = x - x[classes == own].mean(axis=0)
-        densities.append(np.exp(-np.sum(apart @ np.linalg.inv(shrunk) * apart, axis=1) / 2) / np.linalg.det(shrunk) ** 0.5)
+        densities.append(
+            np.exp(-np.sum(apart @ np.linalg.inv(shrunk) * apart, axis=1) / 2) / np.linalg.det(shrunk) ** 0.5
+        )
     docs = table(spark, DOCS, enumerate(texts))
     model = fit_quality(docs, table(spark, LABELS, enumerate(classes.tolist())), pooling=0.3, shrinkage=0.2)
     found = [row.score for row in score_quality(docs, model).orderBy("doc_id").collect()]

@@ -12,7 +12,9 @@ FILES = "path string, length long"
 SEPARATOR = 0x0102
 
 
-@pytest.mark.parametrize(("dtype", "block_tokens", "section_blocks"), [("<u2", 7, 5), (">u4", 1, 64), ("<i4", 10**6, 9)])
+@pytest.mark.parametrize(
+    ("dtype", "block_tokens", "section_blocks"), [("<u2", 7, 5), (">u4", 1, 64), ("<i4", 10**6, 9)]
+)
 def test_counts_do_not_depend_on_where_blocks_end(spark, tmp_path, dtype, block_tokens, section_blocks):
     draw, expected = random.Random(0), []
     files = {
