@@ -76,18 +76,18 @@ class Vocabulary:
         shortcuts = r"[ \n]\p{L}++(?!\p{Cn})|[.,](?=[ \n])"
         return F.regexp_extract_all(text, F.lit(f"{shortcuts}|{pattern}"), 0)
 
-    def pieces(self) -> pa.Table:
+    def pieces(self) -> pa.RecordBatch:
         """`(id, part)`: the bytes that each id stands for."""
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         shifted = enumerate(sorted(set(range(256)) - set(printable)), 256)
         byte_of = {chr(byte): byte for byte in printable} | {chr(point): byte for point, byte in shifted}
         tokens, ids = zip(*self.tokenizer().get_vocab().items())
         parts = [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in tokens]
-        return pa.table({"id": pa.array(ids, pa.int32()), "part": pa.array(parts, pa.binary())})
+        return pa.record_batch({"id": pa.array(ids, pa.int32()), "part": pa.array(parts, pa.binary())})
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """`(word, count, part)` for each distinct word of all `text`s; `part` is its ids as little-endian 32-bit numbers."""
+    """`(word, count, part)` for each distinct word of `text`; `part` is its ids as little-endian 32-bit numbers."""
 
     @F.arrow_udf("binary")
     def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -102,12 +102,16 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return stage(counts.withColumn("part", encode_words("word")), "words")
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, max_frequent_words: int = MAX_FREQUENT_WORDS) -> DataFrame:
-    """Replace the `text` of `(doc_id, text)` rows by `token_ids` and `packed`, the same as little-endian 32-bit numbers.
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, max_frequent_words: int = MAX_FREQUENT_WORDS, read_back: bool = False
+) -> DataFrame:
+    """Replace the `text` of `(doc_id, text)` rows by `token_ids` and `packed`, their little-endian 32-bit form.
 
     The ids are those of the `tokenizers` library, without added special tokens, truncation or padding; a special token
     written in a text gets its own id. Every row has its own result, also if its id is null or repeated. A null text
     is empty. Other columns are kept, unless they are named like the new ones.
+
+    With `read_back` there is a `text` again: what `decode` makes of the ids. That saves a Python worker per task.
     """
     table = word_table(docs, vocabulary)
     is_frequent = _frequent(table, max_frequent_words)
@@ -131,7 +135,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_frequent_words: int = MA
     )
     placed = texts.select("key", "row", _rank_words(words, frequent).alias("ranks"))
     joined = placed.join(stage(tails, "tails"), "key", "left")
-    encoded = joined.select("row", _gather_ids(F.col("ranks"), F.col("tail"), frequent).alias("ids"))
+    pieces = docs.sparkSession.sparkContext.broadcast(vocabulary.pieces()) if read_back else None
+    encoded = joined.select("row", _gather_ids(F.col("ranks"), F.col("tail"), frequent, pieces).alias("ids"))
     return encoded.select("row.*", "ids.*")
 
 
@@ -145,11 +150,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known_ids, parts = (column.combine_chunks() for column in pieces.value.columns)
-        for ids in (batch[rows] for batch in batches for rows in slices(batch)):
-            joined = parts.take(pc.index_in(ids.flatten(), known_ids)).fill_null(b"")
-            texts = pc.binary_join(lists(joined, _sizes(ids)), b"").to_pylist()
-            yield pa.array([text.decode("utf-8", "replace") for text in texts], pa.string())
+        return (_join_pieces(batch[rows], pieces.value) for batch in batches for rows in slices(batch))
 
     return encoded.drop("text").withColumn("text", text_of("token_ids")).drop("token_ids")
 
@@ -182,10 +183,10 @@ def _rank_words(words: Column, frequent: Broadcast) -> Column:
     return ranks_of(words)
 
 
-def _gather_ids(ranks: Column, tail: Column, frequent: Broadcast) -> Column:
+def _gather_ids(ranks: Column, tail: Column, frequent: Broadcast, pieces: Broadcast | None) -> Column:
     """A document's ids: by position those of the frequent word, or else the next of its tail."""
 
-    @F.arrow_udf("token_ids array<int>, packed binary")
+    @F.arrow_udf("token_ids array<int>, packed binary" + (", text string" if pieces else ""))
     def ids_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         known = frequent.value["part"].combine_chunks()
         for all_ranks, tails in batches:
@@ -195,11 +196,19 @@ def _gather_ids(ranks: Column, tail: Column, frequent: Broadcast) -> Column:
                 numbers = np.where(numbers, numbers, len(known) + np.cumsum(numbers == 0)) - 1
                 parts = pa.concat_arrays([known, tails[rows].flatten()]).cast(pa.binary()).take(numbers)
                 packed = pc.binary_join(lists(parts, [own.shape[1] for own in planes]), b"")
-                ids = lists(np.frombuffer(b"".join(packed.to_pylist()), "<i4"), pc.binary_length(packed).to_numpy() // 4)
-                yield pa.StructArray.from_arrays([ids, packed], ["token_ids", "packed"])
+                sizes = pc.binary_length(packed).to_numpy() // 4
+                ids = lists(np.frombuffer(b"".join(packed.to_pylist()), "<i4"), sizes)
+                decoded = {"text": _join_pieces(ids, pieces.value)} if pieces else {}
+                yield pa.record_batch({"token_ids": ids, "packed": packed} | decoded).to_struct_array()
 
     return ids_of(ranks, tail)
 
 
+def _join_pieces(ids: pa.Array, pieces: pa.RecordBatch) -> pa.Array:
+    parts = pieces["part"].take(pc.index_in(ids.flatten(), pieces["id"])).fill_null(b"")
+    texts = pc.binary_join(lists(parts, _sizes(ids)), b"").to_pylist()
+    return pa.array([text.decode("utf-8", "replace") for text in texts], pa.string())
+
+
 def _sizes(column: pa.Array) -> np.ndarray:
     return pc.list_value_length(column).fill_null(0).to_numpy()

@@ -71,13 +71,12 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def round_trip_digests(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """`(doc_id, n_tokens, ids_sha256, decoded_sha256)`. The folder of `VOCABULARY_FILE` defaults to `TOKENIZER_DIR`."""
     vocabulary = bpe.Vocabulary.load(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary).select(
+    return bpe.encode(docs.select("doc_id", "text"), vocabulary, read_back=True).select(
         "doc_id",
         F.array_size("token_ids").cast("long").alias("n_tokens"),
         F.sha2("packed", 256).alias("ids_sha256"),
-        "token_ids",
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    return bpe.decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def stated_sql(name: str) -> str:
