@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from gigboard.operators.runs import distinct_sets
 from gigboard.workspace import lookup, stage
 
-HASHES_PER_BAND = 5
-MISS_RATE = 0.005
+HASHES_PER_BAND = 6
+MISS_RATE = 1e-5
 
 _SET = ["date", "start_minute", "act"]
 _PAIR = ["small", "small_size", "large", "large_size"]
