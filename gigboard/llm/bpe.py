@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from gigboard.llm.memory import releasing_memory
 from gigboard.llm.rows import lists, other_columns, slices
 from gigboard.workspace import stage
 
@@ -90,6 +91,7 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`(word, count, part)` for each distinct word of `text`; `part` is its ids as little-endian 32-bit numbers."""
 
     @F.arrow_udf("binary")
+    @releasing_memory
     def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = vocabulary.tokenizer()
         for words in batches:
@@ -149,6 +151,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
 
     @F.arrow_udf("string")
+    @releasing_memory
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (_join_pieces(batch[rows], pieces.value) for batch in batches for rows in slices(batch))
 
@@ -173,6 +176,7 @@ def _rank_words(words: Column, frequent: Broadcast) -> Column:
     """
 
     @F.arrow_udf("binary")
+    @releasing_memory
     def ranks_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = frequent.value["word"].combine_chunks()
         for docs in (batch[rows] for batch in batches for rows in slices(batch)):
@@ -187,6 +191,7 @@ def _gather_ids(ranks: Column, tail: Column, frequent: Broadcast, pieces: Broadc
     """A document's ids: by position those of the frequent word, or else the next of its tail."""
 
     @F.arrow_udf("token_ids array<int>, packed binary" + (", text string" if pieces else ""))
+    @releasing_memory
     def ids_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         known = frequent.value["part"].combine_chunks()
         for all_ranks, tails in batches:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigboard.llm import gru
+from gigboard.llm.memory import releasing_memory
 from gigboard.llm.rows import slices
 from gigboard.workspace import stage
 
@@ -66,6 +67,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
 
     @F.arrow_udf("lang string, score double")
+    @releasing_memory
     def likeliest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = pa.array([*model.languages, UNDETERMINED])
         for texts in batches:

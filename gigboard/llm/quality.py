@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gigboard.llm.memory import releasing_memory
 from gigboard.llm.rows import lists, slices
 from gigboard.llm.words import hash_words, shingle_sets
 
@@ -99,6 +100,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
 
     @F.arrow_udf("double")
+    @releasing_memory
     def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for statistics in _statistics_of(batches):
             yield pa.array(model.probability(statistics))
@@ -163,6 +165,7 @@ def _class_moments(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.n
     width = len(STATISTICS)
 
     @F.arrow_udf("array<double>")
+    @releasing_memory
     def statistics(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in _statistics_of(batches):
             yield lists(values.ravel(), np.full(len(values), width))

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gigboard.llm.memory import release_memory
 from gigboard.workspace import lookup
 
 SLICE_LENGTH = 1 << 21
@@ -50,8 +51,10 @@ def slices(values: pa.Array) -> Iterator[slice]:
 
 
 def sliced_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches cut by `slices` of one column."""
-    return (batch[part] for batch in batches for part in slices(batch[column]))
+    """The same rows, in batches cut by `slices` of one column. Freed memory is released before and after them."""
+    release_memory()
+    yield from (batch[part] for batch in batches for part in slices(batch[column]))
+    release_memory()
 
 
 def lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
