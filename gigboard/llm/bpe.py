@@ -136,7 +136,8 @@ def encode(
         .agg(F.sort_array(F.collect_set(F.struct("pos", "part")))["part"].alias("tail"))
     )
     placed = texts.select("key", "row", _rank_words(words, frequent).alias("ranks"))
-    joined = placed.join(stage(tails, "tails"), "key", "left")
+    # Tails grow with the corpus. A broadcast would also put both Python steps in one task, and double the workers.
+    joined = placed.join(stage(tails, "tails").hint("merge"), "key", "left")
     pieces = docs.sparkSession.sparkContext.broadcast(vocabulary.pieces()) if read_back else None
     encoded = joined.select("row", _gather_ids(F.col("ranks"), F.col("tail"), frequent, pieces).alias("ids"))
     return encoded.select("row.*", "ids.*")
