@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigboard.llm import bpe, tables
+from gigboard.llm.collocations import best_collocations, collocations
 from gigboard.llm.embedding_dedup import embedding_duplicates
 from gigboard.llm.jaccard_join import jaccard_join
 from gigboard.llm.language_id import fit_languages, identify_languages
@@ -68,6 +69,12 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return round_trip_digests(spread(tables.read(spark, folder, "documents")))
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations among the phrases of two to five words that occur 100 times."""
+    docs = spread(tables.read(spark, folder, "documents"))
+    return best_collocations(collocations(docs, min_count=100, max_words=5), per_language=2_000)
+
+
 def round_trip_digests(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """`(doc_id, n_tokens, ids_sha256, decoded_sha256)`. The folder of `VOCABULARY_FILE` defaults to `TOKENIZER_DIR`."""
     vocabulary = bpe.Vocabulary.load(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
