@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigboard.llm.memory import releasing_memory
+from gigboard.llm.rows import lists
 from gigboard.workspace import spread, stage
 
 PHRASE = ["lang", "phrase"]
@@ -38,6 +39,9 @@ _FOLD = bytes.maketrans(
 )
 _PHRASES_PER_SLOT = 4
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A bucket is summed in memory, and there is one for this much text.
+_TEXT_BYTES_PER_BUCKET = 8 << 20
+_PACKS = "lang string, bucket long, phrases binary, counts array<int>"
 _COUNTS = "lang string, phrase binary, count long"
 
 
@@ -65,19 +69,26 @@ def _count_until_closed(
     texts: DataFrame, proposed: Sequence[Broadcast], min_count: int, max_words: int, max_slots: int
 ) -> DataFrame:
     """Count a proposal and its border, and go on while the border has failures: `max_words` passes at most."""
-    passes = []
+    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    passes, n_buckets = [], n_bytes // _TEXT_BYTES_PER_BUCKET + texts.sparkSession.sparkContext.defaultParallelism
     while True:
-        partial = _count_border(texts, proposed, max_words, only_new=bool(passes))
-        counts = partial.groupBy(*PHRASE).agg(F.sum("count").alias("count"))
-        passes.append(stage(counts.where(F.col("count") >= min_count), "phrases"))
+        packs = _count_border(texts, proposed, max_words, n_buckets, only_new=bool(passes))
+        counts = packs.groupBy("lang", "bucket").applyInArrow(lambda bucket: _sum_packs(bucket, min_count), _COUNTS)
+        passes.append(stage(counts, "phrases"))
         expanded = _with_phrases(proposed, passes[-1], max_words, max_slots)
         if len(expanded) == len(proposed):
             return reduce(DataFrame.union, passes)
         proposed = expanded
 
 
-def _count_border(texts: DataFrame, proposed: Sequence[Broadcast], max_words: int, only_new: bool) -> DataFrame:
-    """Each batch's counts of proposal and border, or with `only_new` of what the last filter has added to them."""
+def _count_border(
+    texts: DataFrame, proposed: Sequence[Broadcast], max_words: int, n_buckets: int, only_new: bool
+) -> DataFrame:
+    """Each batch's counts of proposal and border, or with `only_new` of what the last filter has added to them.
+
+    Most of the border occurs just once, and a row for each phrase would cost more than the phrase. So a batch packs
+    the phrases of each hash bucket into one row.
+    """
 
     @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,19 +97,37 @@ def _count_border(texts: DataFrame, proposed: Sequence[Broadcast], max_words: in
             for lang, own in zip(*pa.table(batch).group_by("lang", use_threads=False).aggregate([("text", "list")])):
                 words, continues = _split(b"\n".join(own.as_py()))
                 if not only_new:
-                    yield pa.record_batch([pa.repeat(lang, 1), [b""], [len(words)]], [*PHRASE, "count"])
-                for size, starts in _border(lang.as_py(), words, continues, filters, max_words, only_new):
+                    yield _packs(lang, pa.array([b""]), np.array([len(words)]), np.zeros(1, np.int64))
+                for size, starts, hashes in _border(lang.as_py(), words, continues, filters, max_words, only_new):
                     phrases = pc.binary_join_element_wise(*(words.take(starts + i) for i in range(size)), b" ")
-                    counted = pc.value_counts(phrases)
-                    yield pa.record_batch([pa.repeat(lang, len(counted)), *counted.flatten()], [*PHRASE, "count"])
+                    encoded = phrases.dictionary_encode()
+                    numbers, buckets = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+                    buckets[numbers] = _slots(hashes, n_buckets)
+                    yield _packs(lang, encoded.dictionary, np.bincount(numbers), buckets)
+
+    return texts.mapInArrow(count, _PACKS)
+
 
-    return texts.mapInArrow(count, _COUNTS)
+def _packs(lang: pa.Scalar, phrases: pa.Array, counts: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    order = pc.sort_indices(buckets).to_numpy()
+    runs = pc.run_end_encode(buckets[order])
+    sizes = np.diff(runs.run_ends.to_numpy(), prepend=0)
+    packed = pc.binary_join(lists(phrases.take(order), sizes), b"\n"), lists(counts[order].astype(np.int32), sizes)
+    return pa.record_batch([pa.repeat(lang, len(sizes)), runs.values, *packed], ["lang", "bucket", "phrases", "counts"])
+
+
+def _sum_packs(packs: pa.Table, min_count: int) -> pa.Table:
+    """The frequent phrases of one language and bucket."""
+    phrases, counts = pc.list_flatten(pc.split_pattern(packs["phrases"], b"\n")), pc.list_flatten(packs["counts"])
+    sums = pa.table({"phrase": phrases, "n": counts}).group_by("phrase", use_threads=False).aggregate([("n", "sum")])
+    frequent = sums.filter(pc.greater_equal(sums["n_sum"], min_count))
+    return pa.table([pa.repeat(packs["lang"][0], frequent.num_rows), *frequent.columns], [*PHRASE, "count"])
 
 
 def _border(
     lang: str, words: pa.Array, continues: np.ndarray, filters: Sequence[np.ndarray], max_words: int, only_new: bool
-) -> Iterator[tuple[int, np.ndarray]]:
-    """For each number of words, where the phrases to count start.
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each number of words, where the phrases to count start, and their hashes.
 
     A phrase is counted `since` as many filters as it took to propose both of its longest parts.
     """
@@ -107,7 +136,8 @@ def _border(
     hashes = _extended(_hashes(pa.array([lang])), word_hashes)
     starts, since = np.arange(len(words)), np.zeros(len(words), np.int8)
     for size in range(1, max_words + 1):
-        yield size, starts[since == len(filters)] if only_new else starts
+        counted = since == len(filters) if only_new else slice(None)
+        yield size, starts[counted], hashes[counted]
         if size == max_words:
             return
         missing = np.arange(len(hashes))
@@ -154,11 +184,14 @@ def _extended(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (hashes ^ (hashes >> np.uint64(29))) * _ODD_MULTIPLIER + words
 
 
+def _slots(hashes: np.ndarray, n_slots: int) -> np.ndarray:
+    return (((hashes >> np.uint64(32)) * np.uint64(n_slots)) >> np.uint64(32)).view(np.int64)
+
+
 def _probe(hashes: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
     """Each hash's slot of 64 bits in a filter, and its four bits there."""
     bits = (np.uint64(1) << ((hashes >> np.uint64(shift)) & np.uint64(63)) for shift in (0, 6, 12, 18))
-    slots = ((hashes >> np.uint64(32)) * np.uint64(n_slots)) >> np.uint64(32)
-    return slots.view(np.int64), reduce(np.bitwise_or, bits).view(np.int64)
+    return _slots(hashes, n_slots), reduce(np.bitwise_or, bits).view(np.int64)
 
 
 def _contains(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:

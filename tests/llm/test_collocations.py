@@ -58,9 +58,9 @@ def test_a_phrase_is_absorbed_by_a_longer_one_with_a_share_of_its_count(spark, p
 def test_only_border_failures_cause_further_passes(spark, monkeypatch, sample_rate, n_passes):
     count_border, lengths = frequent_phrases._count_border, []
 
-    def watched(texts, proposed, max_words, only_new):
+    def watched(texts, proposed, max_words, *more, **named):
         lengths.append(max_words)
-        return count_border(texts, proposed, max_words, only_new)
+        return count_border(texts, proposed, max_words, *more, **named)
 
     monkeypatch.setattr(frequent_phrases, "_count_border", watched)
     docs = table(spark, DOCS, [("en", "salt and pepper")] * 9)
