@@ -39,7 +39,7 @@ def test_a_slot_with_more_combinations_than_a_long_can_count(spark):
     listings, sources = [listing(club, title) for club in clubs for title in titles], list(map(source, clubs))
     assert cells_in_order(schedule(spark, listings, sources)) == [(*titles[:1] * 15, title) for title in titles[:350]]
     audit = grid_size_audit(frame(spark, "listings", listings), frame(spark, "sources", sources))
-    assert audit.first().n_rows == 2**63 - 1
+    assert audit.first().n_rows is None
 
 
 def test_failed_and_empty_sources_lose_their_column_but_past_ones_keep_it(spark):
