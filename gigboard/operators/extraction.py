@@ -16,6 +16,7 @@ from gigboard.functions.times import time_label
 from gigboard.layouts import BUILT_IN, Layouts
 from gigboard.layouts.reader import apply_layouts
 from gigboard.operators.runs import enabled
+from gigboard.sources.archive import offer_to_routes
 from gigboard.sources.snapshots import current_pages
 from gigboard.workspace import materialize
 
@@ -36,10 +37,11 @@ def read_pages(snapshots: DataFrame, sources: DataFrame, layouts: Layouts = BUIL
     """One row per current page and layout of its feed, with its `shows`, or its `links`, or an `error`.
 
     A page that its layout does not read has none of the three, but still supersedes earlier fetches. Every
-    fetch is read before the current one is chosen, so that this choice shuffles no body.
+    fetch is read where it lies, and only then is the current one chosen and, by `assemble_listings`, joined to
+    its sources. Until that join a few pages may stand under a layout that no source of their feed has.
     """
     routes = _served(sources, layouts).select("feed", "layout").distinct()
-    return current_pages(apply_layouts(snapshots.join(routes, "feed"), layouts), "layout")
+    return current_pages(apply_layouts(offer_to_routes(snapshots, routes, layouts), layouts), "layout")
 
 
 def assemble_listings(

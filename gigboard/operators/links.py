@@ -1,11 +1,13 @@
 """Links between archived pages. A link only ever leads to a page of the same feed and run."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigboard.layouts.linked import INDEX_LINKS
 from gigboard.markup import Selector, is_html, select_markup
-from gigboard.sources.snapshots import PAGE_KEY, bodies_where, current_pages
+from gigboard.sources.archive import with_pages
+from gigboard.sources.snapshots import CRAWL, PAGE_KEY, bodies_where, current_pages
+from gigboard.workspace import stage
 
 
 def index_links(pages: DataFrame, links: Selector = INDEX_LINKS) -> DataFrame:
@@ -16,21 +18,21 @@ def index_links(pages: DataFrame, links: Selector = INDEX_LINKS) -> DataFrame:
 
 
 def link_detail_join(snapshots: DataFrame, links: Selector = INDEX_LINKS) -> DataFrame:
-    """Every index link with its current detail page and a `status`: `ok`, `failed` to fetch, or `missing`."""
+    """Every index link with its current detail page and a `status`: `ok`, `failed` to fetch, or `missing`.
+
+    Links are matched to ids first and bodies are fetched after, so superseded and unlinked ones are never moved.
+    """
     indexes = bodies_where(snapshots, (F.col("role") == "listing") & is_html(F.col("body")))
-    parsed = current_pages(select_markup(indexes, {"links": links}))
-    found = parsed.select("*", F.posexplode("links").alias("pos", "href"))
-    # Choosing the current page by the columns of the join lets one shuffle of the bodies serve both.
-    is_current = F.row_number().over(Window.partitionBy(*PAGE_KEY).orderBy(F.desc("snapshot_id"))) == 1
-    pages = bodies_where(snapshots, F.col("role") == "detail").withColumn("is_current", is_current)
-    details = pages.where("is_current AND role = 'detail'").select(
-        "feed",
-        "as_of",
-        F.col("url").alias("href"),
-        F.col("snapshot_id").alias("detail_id"),
-        F.col("body").alias("detail_body"),
+    pages = stage(current_pages(select_markup(indexes, {"links": links})), "linked-pages")
+    found = pages.select(*CRAWL, F.col("snapshot_id").alias("index_id"), F.posexplode("links").alias("pos", "url"))
+    details = pages.where("role = 'detail'").select(*PAGE_KEY, "snapshot_id")
+    matches = stage(found.join(details, PAGE_KEY, "left"), "links")
+
+    is_dead = F.col("snapshot_id").isNull()
+    fetched = with_pages(matches.where(~is_dead), snapshots.where("role = 'detail'"), "body")
+    status = F.when(is_dead, "missing").when(F.col("body").isNull(), "failed").otherwise("ok")
+    return (
+        fetched.unionByName(matches.where(is_dead), allowMissingColumns=True)
+        .select("index_id", "pos", "url", "snapshot_id", status, "body")
+        .toDF("snapshot_id", "pos", "href", "detail_id", "status", "detail_body")
     )
-    status = F.expr("CASE WHEN detail_id IS NULL THEN 'missing' WHEN detail_body IS NULL THEN 'failed' ELSE 'ok' END")
-    # Bodies are many times their stored size, from which alone Spark would decide on a broadcast.
-    joined = found.join(details.hint("merge"), ["feed", "as_of", "href"], "left")
-    return joined.select("snapshot_id", "pos", "href", "detail_id", status.alias("status"), "detail_body")

@@ -4,37 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigboard import schemas
-from gigboard.sources.files import read_note, write_note
+from gigboard.sources.archive import archive_table, create_archive
 from gigboard.sources.snapshots import PAGE_KEY, current_pages
-from gigboard.sources.store import StoredTable
 from gigboard.sources.tables import collect_per_run
 from gigboard.workspace import lookup
 
 _OPTIONAL_COLUMNS = ("page_no", "body")
-_LABEL = "_archive.json"
 
 
 class RefusedDelivery(ValueError):
     """A delivery does not fit the archive's schema. Nothing of it was loaded."""
 
 
-def archive_table(spark: SparkSession, archive: str) -> StoredTable:
-    """The pages that `load_delivery` keeps in a folder, stored by run. Any other folder is refused."""
-    if not read_note(spark, f"{archive}/{_LABEL}"):
-        raise ValueError(f"{archive} is not an archive that deliveries were loaded into.")
-    table = StoredTable.by_run(spark, archive, schemas.SNAPSHOTS)
-    table.recover()
-    return table
-
-
-def load_delivery(delivery: DataFrame, archive: str) -> DataFrame:
+def load_delivery(delivery: DataFrame, archive: str, buckets: int | None = None) -> DataFrame:
     """Merge a delivery into the archive and return the archive's current pages.
 
     The latest fetch of a page wins, so the order and the repetition of deliveries don't matter. A load only appends:
     a superseded copy, which every reader of pages passes over, stays on disk until `compact_archive`.
+    The first load fixes the number of `buckets`, which is the number of tasks that later parse the archive.
     """
     spark, runs = delivery.sparkSession, _checked_runs(delivery)
-    write_note(spark, f"{archive}/{_LABEL}", {"stored_by": "run"})
+    create_archive(spark, archive, buckets)
     table = archive_table(spark, archive)
     stored = table.read(runs).groupBy(*PAGE_KEY).agg(F.max("snapshot_id").alias("stored_id"))
     pages = current_pages(delivery.select(*schemas.SNAPSHOTS.names)).join(stored, PAGE_KEY, "left")

@@ -9,7 +9,7 @@ from gigboard import schemas
 from gigboard.layouts import BUILT_IN, Layouts
 from gigboard.operators.extraction import extract_listings
 from gigboard.operators.runs import newest_ok_runs, with_registry
-from gigboard.plans.archive import archive_table
+from gigboard.sources.archive import archive_table
 from gigboard.sources.snapshots import CRAWL, PAGE_KEY, current_pages
 from gigboard.sources.tables import read_table, wall_clock
 from gigboard.workspace import stage

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gigboard import schemas
 from gigboard.layouts import BUILT_IN, Layouts
 from gigboard.operators.extraction import assemble_listings, read_pages
+from gigboard.sources.archive import read_archive
 from gigboard.sources.files import make_folder
 from gigboard.sources.store import StoredTable
 from gigboard.sources.tables import choose_run, read_table, run_keys
@@ -27,7 +28,7 @@ def run_extraction(
     job can take half a calendar for a whole one. `out/quarantine` repeats the failed pages, with the reason in `error`.
     Both are stored by run; the extracted runs are replaced whole and the others are left alone.
     """
-    snapshots = read_table(spark, archive, schemas.SNAPSHOTS, run and choose_run(spark, archive, run))
+    snapshots = read_archive(spark, archive, run and choose_run(spark, archive, run))
     sources = read_table(spark, registry, schemas.SOURCES)
     runs = run_keys(snapshots)
     extracted = assemble_listings(materialize(read_pages(snapshots, sources, layouts)), sources, layouts)

@@ -20,7 +20,8 @@ from gigboard.operators.grid import (
 )
 from gigboard.operators.runs import expected_runs, is_good, tallies, with_status
 from gigboard.plans.publish import html_file
-from gigboard.sources.files import prepare_folder, write_text_files
+from gigboard.sources.archive import read_archive
+from gigboard.sources.files import make_folder, write_text_files
 from gigboard.sources.grid_files import csv_file
 from gigboard.sources.store import save
 from gigboard.sources.tables import choose_run, read_table
@@ -63,12 +64,12 @@ def run_nightly(
     started_at = datetime.now(UTC)
     log.info("Nightly job started at %s", started_at)
     run = choose_run(spark, archive, run)
-    snapshots = read_table(spark, archive, schemas.SNAPSHOTS, run)
+    snapshots = read_archive(spark, archive, run)
     sources = read_table(spark, registry, schemas.SOURCES)
 
     formats = {"csv": csv_file(), "html": html_file()}
     for folder in formats:
-        prepare_folder(spark, f"{out}/{folder}")
+        make_folder(spark, f"{out}/{folder}")
 
     listings = materialize(extract_listings(snapshots, sources, layouts))
     summary = materialize(summarise_runs(listings, *tallies(is_good())))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigboard.functions.arrays import once
+from gigboard.functions.bloom import BloomFilter
 from gigboard.functions.dates import iso_wall_clock
 from gigboard.functions.feeds import feed_events
-from gigboard.sources.snapshots import PAGE_KEY, current_listing_pages, of_layout
+from gigboard.sources.snapshots import PAGE_KEY, current_listing_pages, of_feeds
 from gigboard.sources.store import save
 from gigboard.workspace import materialize
 
@@ -15,15 +16,18 @@ def json_feed_scan(snapshots: DataFrame, sources: DataFrame, out: str | None = N
     """One row per event of every current JSON feed, with its local start as `wall_clock`.
 
     A body that cannot be read gives no rows. With `out`, its id and the reason are written to `out/quarantine`.
+    No body is shuffled: the scan decodes the feeds that pass a Bloom filter, and the exact join comes after.
     """
-    fetches = of_layout(snapshots, sources, "json_feed").select(
+    chosen = sources.where("layout = 'json_feed'").select("feed")
+    sifted = BloomFilter(chosen).sift(snapshots)
+    fetches = sifted.select(
         "snapshot_id",
         *PAGE_KEY,
         "role",
         F.col("body").isNotNull().alias("fetched"),
         once(feed_events(F.col("body"))).alias("events"),
     )
-    feeds = current_listing_pages(fetches)
+    feeds = current_listing_pages(of_feeds(fetches, chosen))
     if out:
         feeds = materialize(feeds)
         reason = F.when(F.col("fetched"), "not a JSON object with an events array").otherwise("fetch failed")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from gigboard import schemas
 from gigboard.functions.calendar_text import text_lines
+from gigboard.sources.archive import read_archive, with_pages
 from gigboard.sources.files import read_text_files
-from gigboard.sources.tables import choose_run, read_table, wall_clock
+from gigboard.sources.tables import choose_run, wall_clock
 
 # A crawl is one feed in one run, and a page is one url in it.
 CRAWL = ["feed", "as_of"]
@@ -58,9 +59,13 @@ def bodies_where(fetches: DataFrame, wanted: Column) -> DataFrame:
 def snapshot_scan(
     spark: SparkSession, archive: str, feeds: DataFrame | None = None, run: datetime | None = None
 ) -> DataFrame:
-    """The current pages of one run (by default the newest) and of the chosen feeds (by default all)."""
-    fetches = read_table(spark, archive, schemas.SNAPSHOTS, run or choose_run(spark, archive))
-    return current_pages(fetches if feeds is None else of_feeds(fetches, feeds))
+    """The current pages of one run (by default the newest) and of the chosen feeds (by default all).
+
+    The pages are chosen without their bodies, which are fetched last.
+    """
+    fetches = read_archive(spark, archive, run or choose_run(spark, archive))
+    chosen = current_pages((fetches if feeds is None else of_feeds(fetches, feeds)).drop("body"))
+    return with_pages(chosen, fetches, "body").select(*schemas.SNAPSHOTS.names)
 
 
 def loose_page_scan(

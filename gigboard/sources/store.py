@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from gigboard.sources.files import file_names, read_note, write_note
 from gigboard.sources.tables import run_key
-from gigboard.workspace import lookup, materialize
+from gigboard.workspace import lookup, materialize, stage
 
 # Every task writes a file per partition. Beyond this many, regrouping the rows first costs less than the files.
 _MAX_FILES_PER_TASK = 8
@@ -96,6 +96,19 @@ class StoredTable:
         untouched = self.read(partitions).join(lookup(rows.select(*key).distinct()), key, "left_anti")
         self.rewrite(untouched.unionByName(rows), partitions)
 
+    def replace(self, keys: DataFrame | None, rows: DataFrame) -> None:
+        """Put `rows` in place of the stored rows that match a row of `keys`, or without keys of all stored rows.
+
+        Unlike `upsert` this also removes rows that nothing takes the place of. Other partitions are left alone.
+        """
+        self.recover()
+        rows = stage(rows.select(*self.schema.names), "replacement")
+        if keys is None:
+            self.overwrite(rows, self.partitions().union(self.partitions_of(rows)))
+        else:
+            partitions = self.partitions_of(self.read().join(keys, keys.columns, "semi").unionByName(rows))
+            self.rewrite(self.read(partitions).join(keys, keys.columns, "anti").unionByName(rows), partitions)
+
     def recover(self) -> None:
         """Finish the last `rewrite` if it was stopped."""
         partitions = read_note(self.spark, self._pending_note).get("partitions")
@@ -121,9 +134,17 @@ class StoredTable:
         keyed = rows.select(*self.schema.names, self.key.alias(self.partition))
         if len(partitions) > _MAX_FILES_PER_TASK:
             keyed = keyed.hint("rebalance", self.partition)
-        # Under Hadoop's default attempt number, a commit would also pick up the finished tasks of a killed job.
-        options = {"partitionOverwriteMode": "dynamic", "mapreduce.job.application.attempt.id": secrets.randbits(30)}
-        keyed.write.mode(mode).options(**options).partitionBy(self.partition).parquet(self.path)
+        write_partitions(keyed, self.path, mode, self.partition)
+
+
+def write_options() -> dict[str, str | int]:
+    """The options of one write, under which overwriting replaces only the partitions that get rows."""
+    # Under Hadoop's default attempt number, a commit would also pick up the finished tasks of a killed job.
+    return {"partitionOverwriteMode": "dynamic", "mapreduce.job.application.attempt.id": secrets.randbits(30)}
+
+
+def write_partitions(rows: DataFrame, path: str, mode: str, *partition: str) -> None:
+    rows.write.mode(mode).options(**write_options()).partitionBy(*partition).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

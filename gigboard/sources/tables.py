@@ -18,7 +18,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType, run: datetime
     """A table, or one run of it. If the table is stored by run, the other runs' files are not even listed."""
     if run is None:
         return apply_defaults(spark).read.schema(schema).parquet(path).select(*schema.names)
-    folder = f"{path}/run={run:%Y%m%dT%H%M%S.%f}".rstrip("0").rstrip(".")
+    folder = f"{path}/run={run_name(run)}"
     return read_table(spark, folder if exists(spark, folder) else path, schema).where(F.col("as_of") == wall_clock(run))
 
 
@@ -50,6 +50,11 @@ def run_key(as_of: Column) -> Column:
     return F.translate(as_of.cast("string"), " -:", "T")
 
 
+def run_name(run: datetime) -> str:
+    """The `run_key` of one run."""
+    return f"{run:%Y%m%dT%H%M%S.%f}".rstrip("0").rstrip(".")
+
+
 def collect_per_run(rows: DataFrame, aggregate: Column) -> list[Row]:
     """`as_of`, its `key` and one aggregate for every run in a table, oldest first."""
     per_run = rows.groupBy("as_of").agg(aggregate).withColumn("key", run_key(F.col("as_of")))

@@ -88,10 +88,15 @@ def test_bodies_are_parsed_where_they_are_read(steps_of, name):
     assert not any(map(shuffles_of_bodies, steps_of(name)))
 
 
-@pytest.mark.parametrize("name", ["extract_listings", "extraction_failures", "json_feed_scan", "link_detail_join"])
-def test_bodies_are_shuffled_for_one_join_and_not_to_find_the_current_page(steps_of, name):
+@pytest.mark.parametrize("name", ["extract_listings", "extraction_failures", "json_feed_scan"])
+def test_bodies_meet_the_registry_without_a_shuffle(steps_of, name):
+    assert not any(map(shuffles_of_bodies, steps_of(name)))
+
+
+@pytest.mark.parametrize("name", ["snapshot_scan", "link_detail_join"])
+def test_bodies_that_are_returned_move_once_and_by_their_id(steps_of, name):
     (shuffle,) = [shuffle for step in steps_of(name) for shuffle in shuffles_of_bodies(step)]
-    assert "hashpartitioning(feed#" in shuffle
+    assert "hashpartitioning(snapshot_id#" in shuffle
 
 
 def test_result_pages_are_found_in_one_scan(steps_of):
