@@ -9,7 +9,7 @@ from gigboard import schemas
 from gigboard.operators.display import TABLE_CLASSES, date_rowspan, day_fragments, display_grid, schedule_html
 from gigboard.operators.grid import CELL, MAX_ROWS, build_schedules, newest_columns, nonempty_sources
 from gigboard.operators.runs import SOURCE_RUN, without_copies
-from gigboard.sources.files import city_file_name, prepare_folder, write_text_files
+from gigboard.sources.files import city_file_name, make_folder, write_text_files
 from gigboard.sources.grid_files import grid_csv_sink, grid_scan_or_empty, newest_files, with_published_text
 from gigboard.sources.tables import read_table
 from gigboard.workspace import materialize, spread
@@ -22,7 +22,7 @@ def publish_latest_grids(
 
     Returns `(city, as_of, n_rows, csv_text)`, with the text read back from the file.
     """
-    prepare_folder(spark, out)
+    make_folder(spark, out)
     records = read_table(spark, listings, schemas.LISTINGS)
     sources = read_table(spark, registry, schemas.SOURCES)
     columns = materialize(newest_columns(nonempty_sources(records, sources)))
@@ -43,7 +43,7 @@ def render_schedule_pages(files: DataFrame, out: str, classes: Sequence[str] = T
 
     `files` is a table of published files or `read_grid_folder`. An unusable file gives an empty table.
     """
-    prepare_folder(files.sparkSession, out)
+    make_folder(files.sparkSession, out)
     schedules = materialize(grid_scan_or_empty(newest_files(files)))
     write_text_files(schedules.select(F.inline(F.array(html_file(classes)))), out)
     shown = F.posexplode(display_grid(date_rowspan(F.col("rows")))).alias("row_at", "row")

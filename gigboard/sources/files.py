@@ -3,18 +3,22 @@
 import json
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow.fs import FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gigboard.session import apply_defaults
 from gigboard.sources.locations import open_location
+from gigboard.workspace import materialize
 
 _CITY_FILE_PREFIX = "schedule-"
 # File systems allow 255 bytes for a whole name.
 _MAX_CITY_BYTES = 230
+_RENAMES_AT_ONCE = 16
 
 
 def _locate(spark: SparkSession, path: str):
@@ -89,37 +93,36 @@ def read_text_files(spark: SparkSession, folder: str, pattern: str = "*", keep_e
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
-    """Make a folder if it is missing, and return its fully qualified path."""
+    """Make a folder if it is missing, and return its fully qualified path. Jobs so try their target early."""
     file_system, located = _locate(spark, folder)
     file_system.mkdirs(located)
     return file_system.makeQualified(located).toString()
 
 
-def prepare_folder(spark: SparkSession, folder: str) -> str:
-    """`make_folder`, and make sure that `write_text_files` can reach it. Jobs call this before their costly steps."""
-    qualified = make_folder(spark, folder)
-    try:
-        target, path = open_location(qualified)
-        if target.get_file_info(path).type != FileType.Directory:
-            raise FileNotFoundError(path)
-    except (OSError, ValueError) as error:
-        raise ValueError(
-            f"Files are published through pyarrow.fs, which cannot reach {qualified}. It does not see Hadoop's "
-            "settings: give it credentials and an endpoint of its own, or choose another folder."
-        ) from error
-    return qualified
-
-
 def write_text_files(files: DataFrame, folder: str) -> None:
-    """Write each `(name, text)` row as a UTF-8 file. Files of other names stay as they are.
+    """Write each `(name, text)` row as a UTF-8 file, wherever Spark can write. Files of other names stay as they are.
 
-    Published files need stable names, which Spark's writers don't give. Executors write each under a hidden
-    name and rename it into place, so readers see the old file or the new one, and a retried task is harmless.
+    Published files need stable names, which Spark's writers don't give. So each is written under a hidden name and
+    renamed into place: readers never see half a file, and a retried task is harmless. Executors do both where Python
+    reaches the store by itself. Elsewhere Spark's text writer and Hadoop's file system do, and a text that does not
+    end with a line feed gains one.
     """
-    qualified = prepare_folder(files.sparkSession, folder)
+    qualified = make_folder(files.sparkSession, folder)
+    write = _write_directly if _is_reachable_directly(qualified) else _write_through_hadoop
+    write(files.select("name", "text"), qualified)
+
+
+def _is_reachable_directly(folder: str) -> bool:
+    try:
+        target, path = open_location(folder)
+        return target.get_file_info(path).type == FileType.Directory
+    except (OSError, ValueError, NotImplementedError):
+        return False
+
 
+def _write_directly(files: DataFrame, folder: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, place = open_location(qualified)
+        target, place = open_location(folder)
         for batch in batches:
             for name, text in zip(*batch.columns):
                 draft = f"{place}/.{uuid.uuid4().hex}"
@@ -128,7 +131,31 @@ def write_text_files(files: DataFrame, folder: str) -> None:
                 target.move(draft, f"{place}/{name}")
             yield batch.select(["name"])
 
-    files.select("name", "text").mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+
+def _write_through_hadoop(files: DataFrame, folder: str) -> None:
+    """Executors write the texts, a partition each. Only their names pass through the driver, a few at a time."""
+    spark, drafts = files.sparkSession, f"{folder}/.drafts-{uuid.uuid4().hex}"
+    hadoop, (file_system, own_folder) = spark._jvm.org.apache.hadoop.fs, _locate(spark, drafts)
+    as_path, rename = hadoop.Path, hadoop.FileUtil.rename
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+
+    def publish(file: Row) -> None:
+        (draft,) = file_system.listStatus(as_path(f"{drafts}/draft={file.draft}"))
+        rename(file_system, draft.getPath(), as_path(f"{folder}/{file.name}"), replacing)
+
+    unterminated = F.regexp_replace("text", r"\n\z", "")
+    keyed = materialize(files.withColumns({"draft": F.sha2("name", 256), "text": unterminated}))
+    try:
+        keyed.select("draft", "text").write.option("compression", "none").partitionBy("draft").text(drafts)
+        names = keyed.select("draft", "name").toLocalIterator()
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            while some := list(islice(names, 64 * _RENAMES_AT_ONCE)):
+                list(pool.map(publish, some))
+    finally:
+        file_system.delete(own_folder, True)
 
 
 def city_file_name(city: Column, extension: str) -> Column:

@@ -39,6 +39,12 @@ def grid_csv_sink(schedules: DataFrame, folder: str) -> None:
     write_text_files(schedules.select(F.inline(F.array(csv_file()))), folder)
 
 
+def or_empty_schedules(cities: DataFrame, schedules: DataFrame) -> DataFrame:
+    """A schedule for each of `cities`. One that has none gets no venues and no rows, which is a bare header."""
+    or_empty = {name: F.coalesce(name, F.array()) for name in ("venues", "rows")}
+    return cities.select("city").join(schedules, "city", "left").withColumns(or_empty)
+
+
 def with_published_text(cities: DataFrame, folder: str) -> DataFrame:
     """Add `csv_text`, read back from each city's file in a folder."""
     files = read_grid_folder(cities.sparkSession, folder).select("file_id", "csv_text")

@@ -9,8 +9,8 @@ from gigboard.layouts import BUILT_IN, Layouts
 from gigboard.operators.grid import MAX_ROWS, build_schedules, newest_columns, nonempty_sources, schedule_rows
 from gigboard.operators.runs import enabled
 from gigboard.schemas import TEXT, WALL_CLOCK, schema
-from gigboard.sources.files import prepare_folder
-from gigboard.sources.grid_files import grid_csv_sink, grid_scan_or_empty, with_published_text
+from gigboard.sources.files import make_folder
+from gigboard.sources.grid_files import grid_csv_sink, grid_scan_or_empty, or_empty_schedules, with_published_text
 from gigboard.sources.snapshots import of_feeds
 from gigboard.sources.store import BUCKETS, StoredTable
 from gigboard.sources.tables import read_table, run_keys
@@ -30,7 +30,7 @@ def start_refresh_stream(
     changes nothing, while a late failed page can send a city back to an earlier run or, if it has none, to a
     file with only a header.
     """
-    prepare_folder(spark, f"{out}/csv")
+    make_folder(spark, f"{out}/csv")
 
     def refresh(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
@@ -42,8 +42,7 @@ def start_refresh_stream(
         cities = of_feeds(enabled(sources), feeds).select("city").distinct()
         before = materialize(cities.join(shown.read(), "city", "left"))
         schedules = _newest_schedules(listings, sources.join(before, "city", "semi"), before, runs, limit)
-        or_empty = {name: F.coalesce(name, F.array()) for name in ("venues", "rows")}
-        published = materialize(before.select("city").join(schedules, "city", "left").withColumns(or_empty))
+        published = materialize(or_empty_schedules(before, schedules))
         grid_csv_sink(published, f"{out}/csv")
         shown.upsert(published, ["city"])
 

@@ -6,6 +6,7 @@ import logging
 from datetime import timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from gigboard import cli
@@ -262,9 +263,8 @@ def test_long_city_names_in_any_script_are_published(spark, tmp_path):
     assert (cities["a"],) in rows_of(read_grid_folder(spark, f"{data}/csv").select("city"))
 
 
-def test_a_target_that_only_hadoop_reaches_is_refused_before_any_input_is_read(spark, monkeypatch):
-    monkeypatch.setattr("gigboard.sources.files.make_folder", lambda _, folder: folder)
-    with pytest.raises(ValueError, match="cannot reach other://host/site"):
+def test_a_target_that_spark_cannot_reach_is_refused_before_any_input_is_read(spark):
+    with pytest.raises(Py4JJavaError, match='No FileSystem for scheme "other"'):
         publish_latest_grids(spark, "never read", "never read", "other://host/site")
 
 
