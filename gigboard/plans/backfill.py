@@ -24,12 +24,13 @@ def run_backfill(
     limit: int = MAX_ROWS,
     runs_per_step: int = 30,
     force: bool = False,
+    retract: bool = False,
 ) -> DataFrame:
     """Write the grids of all runs to `out/grids`, stored by run, and return them.
 
     Runs are built `runs_per_step` at a time, and each step notes a fingerprint of what its runs were built
     from. A later call replaces the runs whose listings, registry or limit differ, or with `force` all, so it
-    goes on where a stopped one left off.
+    goes on where a stopped one left off. With `retract`, runs that have no listings any more lose their grids.
     """
     records = read_table(spark, listings, schemas.LISTINGS)
     sources = read_table(spark, registry, schemas.SOURCES)
@@ -37,10 +38,14 @@ def run_backfill(
     progress = f"{grids.path}/_finished.json"
 
     # One pass tells which sources survive and what the runs hold. The venue as a page wrote it reaches no schedule.
-    summary = stage(summarise_runs(records, _fingerprint(records.drop("venue")).alias("content")), "runs")
-    setup = f"{sources.agg(_fingerprint(sources)).first()[0]}/{limit}/"
+    summary = stage(summarise_runs(records, fingerprint(records.drop("venue")).alias("content")), "runs")
+    setup = f"{sources.agg(fingerprint(sources)).first()[0]}/{limit}/"
     runs = collect_per_run(summary, F.concat(F.lit(setup), F.sum("content").cast("string")).alias("built_from"))
     finished = read_note(spark, progress)
+    if retract and (gone := grids.partitions() - {run.key for run in runs}):
+        finished = {run: built_from for run, built_from in finished.items() if run not in gone}
+        write_note(spark, progress, finished)
+        grids.overwrite(grids.read([]), gone)
     pending = [run for run in runs if force or finished.get(run.key) != run.built_from]
     log.info("Backfilling %d of %d runs", len(pending), len(runs))
 
@@ -56,7 +61,7 @@ def run_backfill(
     return grids.read([run.key for run in runs])
 
 
-def _fingerprint(rows: DataFrame) -> Column:
+def fingerprint(rows: DataFrame) -> Column:
     """An aggregate that changes with the content of the rows, but not with their order."""
     row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
     return F.sum(row_hash.cast("decimal(28, 0)"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gigboard.operators.runs import SOURCE_RUN, newest_ok_runs
 from gigboard.schemas import DATE, INT, LONG, TEXT, WALL_CLOCK, schema
 from gigboard.sources.store import BUCKETS, StoredTable
+from gigboard.workspace import lookup
 
 CURRENT_LISTINGS = schema(
     snapshot_id=LONG, pos=INT, source=TEXT, as_of=WALL_CLOCK, date=DATE, start_minute=INT, start_time=TEXT, title=TEXT
@@ -25,3 +26,16 @@ def merge_current_listings(load: DataFrame, table: str, buckets: int = BUCKETS)
     calendars = load.select(*CURRENT_LISTINGS.names).join(newer, SOURCE_RUN, "left_semi").distinct()
     stored.upsert(calendars, ["source"])
     return stored.read()
+
+
+def restate_current_listings(
+    listings: DataFrame, sources: DataFrame | None, table: str, buckets: int = BUCKETS
+) -> DataFrame:
+    """Derive the calendars of some `sources`, or of all, anew from all their listings, and return the table's rows.
+
+    Unlike a merge this takes runs back: a source returns to an earlier run, or loses its calendar if none is ok.
+    """
+    stored = StoredTable.by_source(listings.sparkSession, table, CURRENT_LISTINGS, buckets)
+    runs = lookup(newest_ok_runs(listings if sources is None else listings.join(sources, "source", "semi")))
+    stored.replace(sources, listings.select(*CURRENT_LISTINGS.names).join(runs, SOURCE_RUN, "semi").distinct())
+    return stored.read()

@@ -9,7 +9,7 @@ all closed stretches alone, and a late run touches only those that were closed a
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gigboard.functions.arrays import last_element, non_empty, once, sorted_list
@@ -31,12 +31,7 @@ def merge_listing_history(load: DataFrame, out: str, buckets: int = BUCKETS) ->
     Earlier listings are not needed again: `out/runs` records which runs the history covers, and that is enough
     to cut a stretch where a late run falls into it. It is written last, so a stopped merge is simply repeated.
     """
-    spark = load.sparkSession
-    history = StoredTable.by_source(spark, f"{out}/history", HISTORY, buckets)
-    history = replace(history, key=F.coalesce(run_key(F.col("valid_to")), history.key))
-    merged = StoredTable.by_source(spark, f"{out}/runs", MERGED_RUNS, buckets)
-    history.recover()
-
+    history, merged = _tables(load.sparkSession, out, buckets)
     runs = stage(_timeline(merged.read(), ok_runs(load)), "runs")
     new_runs = runs.where("is_new")
     if touched := merged.partitions_of(new_runs):
@@ -47,6 +42,29 @@ def merge_listing_history(load: DataFrame, out: str, buckets: int = BUCKETS) ->
     return history.read()
 
 
+def restate_listing_history(
+    listings: DataFrame, sources: DataFrame | None, out: str, buckets: int = BUCKETS
+) -> DataFrame:
+    """Derive the history of some `sources`, or of all, anew from all their listings, and return the table's rows.
+
+    Unlike a merge this takes runs back: the stretches on both sides of a run that is no longer ok join up.
+    """
+    history, merged = _tables(listings.sparkSession, out, buckets)
+    load = listings if sources is None else listings.join(sources, "source", "semi")
+    runs = stage(_timeline(merged.read([]), ok_runs(load)), "runs")
+    history.replace(sources, _join_touching(_sightings(load, runs)))
+    merged.replace(sources, runs)
+    return history.read()
+
+
+def _tables(spark: SparkSession, out: str, buckets: int) -> tuple[StoredTable, StoredTable]:
+    """The history, with any stopped rewrite finished, and the record of the runs that it covers."""
+    history = StoredTable.by_source(spark, f"{out}/history", HISTORY, buckets)
+    history = replace(history, key=F.coalesce(run_key(F.col("valid_to")), history.key))
+    history.recover()
+    return history, StoredTable.by_source(spark, f"{out}/runs", MERGED_RUNS, buckets)
+
+
 def _timeline(known: DataFrame, loaded: DataFrame) -> DataFrame:
     """Every ok run with its successor. Known runs with no new one between them share a `segment`."""
     both = known.withColumn("is_new", F.lit(False)).unionByName(loaded.withColumn("is_new", F.lit(True)))
@@ -60,12 +78,16 @@ def _extend(history: DataFrame, runs: DataFrame, load: DataFrame) -> DataFrame:
     marked = history.join(lookup(first_new), "source", "left")
     settled = F.col("first_new").isNull() | (F.col("valid_to") < F.col("first_new")).eqNullSafe(True)
 
-    sightings = load.select("as_of", *SHOW).distinct().join(runs.where("is_new"), SOURCE_RUN)
-    new_pieces = sightings.select(*SHOW, "as_of", "next_as_of", F.lit(1)).toDF(*HISTORY.names)
-    pieces = _cut_at_new_runs(marked.where(~settled), runs).unionByName(new_pieces)
+    pieces = _cut_at_new_runs(marked.where(~settled), runs).unionByName(_sightings(load, runs))
     return marked.where(settled).select(*HISTORY.names).unionByName(_join_touching(pieces))
 
 
+def _sightings(load: DataFrame, runs: DataFrame) -> DataFrame:
+    """A stretch of one run for every show of every new run."""
+    seen = load.select("as_of", *SHOW).distinct().join(runs.where("is_new"), SOURCE_RUN)
+    return seen.select(*SHOW, "as_of", "next_as_of", F.lit(1)).toDF(*HISTORY.names)
+
+
 def _cut_at_new_runs(stretches: DataFrame, runs: DataFrame) -> DataFrame:
     segments = (
         runs.where("NOT is_new")

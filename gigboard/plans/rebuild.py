@@ -1,54 +1,146 @@
 """Rebuilding everything that derives from the page archive, by chaining extraction into the jobs on listings."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from gigboard import schemas
 from gigboard.layouts import BUILT_IN, Layouts
-from gigboard.operators.grid import CITY_RUN, number_columns
+from gigboard.operators.grid import CITY_RUN, build_schedules, newest_columns, number_columns
 from gigboard.operators.runs import SOURCE_RUN, with_registry
-from gigboard.plans.backfill import run_backfill
+from gigboard.plans.backfill import fingerprint, run_backfill
 from gigboard.plans.cleaning import run_source_report
-from gigboard.plans.current import merge_current_listings
+from gigboard.plans.current import restate_current_listings
 from gigboard.plans.extract import run_extraction
-from gigboard.plans.history import merge_listing_history
-from gigboard.sources.grid_files import BLANK
-from gigboard.sources.store import BUCKETS
-from gigboard.sources.tables import read_table
+from gigboard.plans.history import restate_listing_history
+from gigboard.sources.archive import read_archive
+from gigboard.sources.files import read_note, write_note
+from gigboard.sources.grid_files import BLANK, grid_csv_sink, or_empty_schedules
+from gigboard.sources.snapshots import CRAWL, PAGE_KEY
+from gigboard.sources.store import BUCKETS, StoredTable, save
+from gigboard.sources.tables import read_table, run_keys
+from gigboard.workspace import stage
+
+_CRAWLS = schemas.schema(feed=schemas.TEXT, as_of=schemas.WALL_CLOCK, pages=DecimalType(38, 0))
+_NOTE = "_built.json"
+
+
+class Inputs(NamedTuple):
+    """What outputs are built from: the registry, and a fingerprint of each crawl's current pages."""
+
+    sources: DataFrame
+    crawls: DataFrame
+
+    @classmethod
+    def of(cls, snapshots: DataFrame, sources: DataFrame) -> "Inputs":
+        """Fetches with one id are copies, so no body needs to be read."""
+        current = snapshots.groupBy(*PAGE_KEY).agg(F.max("snapshot_id").alias("snapshot_id"))
+        return cls(sources, stage(current.groupBy(*CRAWL).agg(fingerprint(current).alias("pages")), "crawls"))
+
+
+class Derived(NamedTuple):
+    """The outputs that follow from the listings, as stored, and the `columns` of all schedules."""
+
+    report: DataFrame
+    columns: DataFrame
+    grids: DataFrame
+    current: DataFrame
+    history: DataFrame
+
+    def with_counts(self, runs: DataFrame) -> DataFrame:
+        """Add each run's `n_current` rows of its source's current calendar, and its `n_opened` stretches of history."""
+        opened = self.history.withColumnRenamed("valid_from", "as_of")
+        return (
+            runs.join(_counted(self.current, SOURCE_RUN, "n_current"), SOURCE_RUN, "left")
+            .join(_counted(opened, SOURCE_RUN, "n_opened"), SOURCE_RUN, "left")
+            .fillna(0, ["n_current", "n_opened"])
+        )
+
+
+class Outputs:
+    """The folder of a rebuild. Every job that changes it ends by recording its inputs as a new `revision`."""
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int):
+        self._spark, self._folder, self._buckets = spark, folder, buckets
+        self.revision = read_note(spark, f"{folder}/{_NOTE}").get("revision", 0)
+        self.next_revision = f"{folder}/revisions/{self.revision + 1}"
+        self.listings = StoredTable.by_run(spark, f"{folder}/listings", schemas.EXTRACTED)
+        self.quarantine = StoredTable.by_run(spark, f"{folder}/quarantine", schemas.EXTRACTED)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "Outputs":
+        """The outputs of a finished rebuild. Any other folder is refused."""
+        note = read_note(spark, f"{folder}/{_NOTE}")
+        if "buckets" not in note:
+            raise ValueError(f"{folder} holds no finished rebuild.")
+        return cls(spark, folder, note["buckets"])
+
+    def built_from(self) -> Inputs:
+        revision = f"{self._folder}/revisions/{self.revision}"
+        tables = {"sources": schemas.SOURCES, "crawls": _CRAWLS}
+        return Inputs(*(read_table(self._spark, f"{revision}/{name}", schema) for name, schema in tables.items()))
+
+    def invalidate(self) -> None:
+        """Make `open` refuse the folder until the next `commit`."""
+        write_note(self._spark, f"{self._folder}/{_NOTE}", {"revision": self.revision})
+
+    def commit(self, inputs: Inputs) -> None:
+        for name, table in inputs._asdict().items():
+            save(table, f"{self.next_revision}/{name}")
+        write_note(self._spark, f"{self._folder}/{_NOTE}", {"revision": self.revision + 1, "buckets": self._buckets})
+
+    def derive(self, registry: str, cities: DataFrame, affected: DataFrame | None = None) -> Derived:
+        """Bring all else in line with the stored listings, which changed for the `affected` sources, by default all.
+
+        The `cities` get their newest schedule published, or a bare header if they have none.
+        """
+        spark, out = self._spark, self._folder
+        listings = read_table(spark, self.listings.path, schemas.LISTINGS)
+        sources = read_table(spark, registry, schemas.SOURCES)
+        report = run_source_report(listings, sources, out).drop("first_error")
+        surviving = with_registry(report.where("status = 'ok'"), sources, "venue", "ordinal")
+        columns = stage(number_columns(surviving, CITY_RUN), "columns")
+
+        newest = build_schedules(listings, newest_columns(columns.join(cities, "city", "semi")))
+        grid_csv_sink(or_empty_schedules(cities.distinct(), newest), f"{out}/csv")
+        return Derived(
+            report,
+            columns,
+            run_backfill(spark, self.listings.path, registry, out, retract=True),
+            restate_current_listings(listings, affected, f"{out}/current", self._buckets),
+            restate_listing_history(listings, affected, out, self._buckets),
+        )
 
 
 def rebuild_from_archive(
     spark: SparkSession, archive: str, registry: str, out: str, layouts: Layouts = BUILT_IN, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Write `listings`, and from them `report`, `grids`, `current` and `history`, below `out`.
+    """Write `listings`, and from them `report`, `grids`, `current`, `history` and each city's `csv`, below `out`.
 
     Returns, per enabled source and run, its row of the report and what the other outputs hold of it: its `column_no`
     and `n_cells` in the schedule, `n_current` rows of its current calendar and `n_opened` stretches of history.
 
-    The job can be repeated, also after the archive has gained runs. Calendars and history never take back a run that
-    they have merged, so use a new folder once the pages or layouts of earlier runs have changed.
+    All that an earlier rebuild left in these tables is replaced, also the runs that the archive no longer has.
     """
+    outputs = Outputs(spark, out, buckets)
+    inputs = Inputs.of(read_archive(spark, archive), read_table(spark, registry, schemas.SOURCES))
+    registered = inputs.sources.union(outputs.built_from().sources) if outputs.revision else inputs.sources
+    outputs.invalidate()
     run_extraction(spark, archive, registry, out, layouts=layouts)
-    listings = read_table(spark, f"{out}/listings", schemas.LISTINGS)
-    sources = read_table(spark, registry, schemas.SOURCES)
-    report = run_source_report(listings, sources, out).drop("first_error")
-    grids = run_backfill(spark, f"{out}/listings", registry, out)
-    current = merge_current_listings(listings, f"{out}/current", buckets)
-    history = merge_listing_history(listings, out, buckets)
-
-    def counted(rows: DataFrame, key: list[str], name: str) -> DataFrame:
-        return rows.groupBy(*key).agg(F.count("*").alias(name))
+    runs = set(run_keys(inputs.crawls))
+    for table in (outputs.listings, outputs.quarantine):
+        table.overwrite(table.read([]), table.partitions() - runs)
+    derived = outputs.derive(registry, registered.select("city"))
+    outputs.commit(inputs)
 
     column = [*CITY_RUN, "column_no"]
-    cells = grids.select(*CITY_RUN, F.posexplode("cells").alias("at", "cell")).withColumn("column_no", F.col("at") + 1)
-    columns = (
-        number_columns(with_registry(report.where("status = 'ok'"), sources, "ordinal"), CITY_RUN)
-        .join(counted(cells.where(F.col("cell") != BLANK), column, "n_cells"), column, "left")
-        .select(*SOURCE_RUN, "column_no", "n_cells")
-    )
-    return (
-        report.join(columns, SOURCE_RUN, "left")
-        .join(counted(current, SOURCE_RUN, "n_current"), SOURCE_RUN, "left")
-        .join(counted(history.withColumnRenamed("valid_from", "as_of"), SOURCE_RUN, "n_opened"), SOURCE_RUN, "left")
-        .fillna(0, ["n_cells", "n_current", "n_opened"])
-    )
+    cells = derived.grids.select(*CITY_RUN, F.posexplode("cells").alias("at", "cell"))
+    filled = _counted(cells.withColumn("column_no", F.col("at") + 1).where(F.col("cell") != BLANK), column, "n_cells")
+    columns = derived.columns.join(filled, column, "left").select(*SOURCE_RUN, "column_no", "n_cells")
+    return derived.with_counts(derived.report.join(columns, SOURCE_RUN, "left").fillna({"n_cells": 0}))
+
+
+def _counted(rows: DataFrame, key: list[str], name: str) -> DataFrame:
+    return rows.groupBy(*key).agg(F.count("*").alias(name))
