@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gigboard.layouts.base import Layout, single_show
+from gigboard.layouts.designs import design_layout
 from gigboard.layouts.learnt import FieldRule, learnt_layout
 from gigboard.markup import Each, First, Match
 
@@ -17,6 +18,8 @@ def named_layout(option: str) -> tuple[str, Layout]:
     name, target = option.split("=", 1)
     if target.endswith(".json"):
         rules = json.loads(Path(target).read_text("utf-8"))
+        if "design" in rules:
+            return name, design_layout(rules["design"])
         return name, learnt_layout(**{field: FieldRule(**rule) for field, rule in rules.items()})
     layout = pkgutil.resolve_name(target)
     if not isinstance(layout, Layout):

@@ -1,5 +1,6 @@
 """Lifting raw strings out of HTML, the one step of extraction that Spark has no expression for."""
 
+from gigboard.markup.cells import Cells, TextsAt
 from gigboard.markup.outline import Match
 from gigboard.markup.selectors import (
     Ancestor,
@@ -22,6 +23,7 @@ __all__ = [
     "Ancestor",
     "Attribute",
     "Attributes",
+    "Cells",
     "Children",
     "Each",
     "Fields",
@@ -33,6 +35,7 @@ __all__ = [
     "Selector",
     "Tag",
     "Text",
+    "TextsAt",
     "is_html",
     "select_markup",
 ]

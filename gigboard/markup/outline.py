@@ -85,7 +85,7 @@ class Outline:
     """One page. An element is the number of its start tag, and `PAGE` stands for the page itself."""
 
     def __init__(self, body: str):
-        pieces = _MARKUP.split(body)
+        self.body, pieces = body, _MARKUP.split(body)
         self._texts, self._names, self._written = pieces[0::4], pieces[1::4], pieces[3::4]
         self._matches: dict[Match, list[int]] = {}
         # Both lists have an extra last entry, which `PAGE` indexes.
@@ -142,3 +142,15 @@ class Outline:
                 number = self._ends[number]
             number += 1
         return found
+
+    def parts(self, element: int) -> list[int | str]:
+        """The elements and the decoded texts directly inside `element`, in order. Blank texts are left out."""
+        found, number, end = [], element + 1, self._ends[element]
+        while number <= end:
+            if self._texts[number].strip() and (text := _decode(self._texts[number])).strip():
+                found.append(text)
+            if number < end and (self._names[number] or "/")[0] != "/":
+                found.append(number)
+                number = self._ends[number]
+            number += 1
+        return found

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from gigboard.markup import outline, selectors
+from gigboard.markup import cells, outline, selectors
 from gigboard.markup.outline import PAGE, Outline
 from gigboard.markup.selectors import Selector
 
-# These two small modules travel with the tasks, so executors need not have the package installed.
+# These small modules travel with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(cells)
 cloudpickle.register_pickle_by_value(outline)
 cloudpickle.register_pickle_by_value(selectors)
 

@@ -6,7 +6,10 @@ from gigboard.models import act_resolution as acts
 from gigboard.models import layout_classifier as classifier
 from gigboard.models import outcomes, venue_clusters
 from gigboard.models.layout_rules import LayoutRepair
+from gigboard.plans.discovery import discover_calendars
+from gigboard.plans.recovery import recover_relaunches
 from gigboard.sources.tables import DataFolder
+from gigboard.workspace import scratch_folder
 
 
 def layout_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +51,18 @@ def redesign_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return LayoutRepair(data.snapshots, data.sources).shows()
 
 
+def relaunch_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The shows of every redesigned run in the archive of relaunched sites, by designs learnt from earlier shows."""
+    data, out = DataFolder(spark, folder), scratch_folder(spark, "recovery")
+    return recover_relaunches(spark, data.path("relaunch_pages"), data.path("sources"), out)
+
+
+def calendar_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The shows of every crawl in the archive of relaunched sites, found without layouts and without earlier shows."""
+    data, out = DataFolder(spark, folder), scratch_folder(spark, "discovery")
+    return discover_calendars(spark, data.path("relaunch_pages"), data.path("sources"), out)
+
+
 def act_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """The act behind every title."""
     data = DataFolder(spark, folder)

@@ -28,6 +28,7 @@ SCHEMAS = {
     "raw_cards": schemas.RAW_CARDS,
     "grid_files": schemas.GRID_FILES,
     "pages": schemas.WEB_PAGES,
+    "relaunch_pages": schemas.SNAPSHOTS,
 }
 
 _ids = itertools.count(1)

@@ -59,6 +59,7 @@ def mangled_tables(folder: str, seed: int) -> dict[str, list[dict]]:
                 "fetched_at": (0.1, lambda at: at.replace(minute=30, second=0, microsecond=0) - timedelta(days=1)),
             },
         ),
+        "relaunch_pages": (["snapshot_id"], {"body": (0.5, garble_markup)}),
         "listings": (
             ["snapshot_id", "pos"],
             {

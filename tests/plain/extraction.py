@@ -16,8 +16,8 @@ FAULTS = (AttributeError, LookupError, TypeError, ValueError)
 
 
 @cache
-def current_pages(folder):
-    fetches = sorted(read_rows(folder, "snapshots"), key=lambda page: page.snapshot_id)
+def current_pages(folder, archive="snapshots"):
+    fetches = sorted(read_rows(folder, archive), key=lambda page: page.snapshot_id)
     return {(page.feed, page.as_of, page.url): page for page in fetches}
 
 
@@ -165,9 +165,10 @@ BUILT_IN = (
 
 
 @cache
-def extract(folder, readers=BUILT_IN):
+def extract(folder, readers=BUILT_IN, archive="snapshots"):
     """`(source, venue, layout, as_of, snapshot_id, date, start_minute, start_time, title, failed)` rows."""
-    by_name, pages, sources_of, rows = {r.__name__: r for r in readers}, current_pages(folder), defaultdict(list), []
+    by_name, pages = {reader.__name__: reader for reader in readers}, current_pages(folder, archive)
+    sources_of, rows = defaultdict(list), []
     for source in read_rows(folder, "sources"):
         if source.enabled and source.layout in by_name:
             sources_of[source.feed].append(source)
