@@ -19,12 +19,15 @@ from gigboard.plans.archive import compact_archive, load_delivery
 from gigboard.plans.backfill import run_backfill
 from gigboard.plans.cleaning import run_cleaning, run_quarantine, run_source_report
 from gigboard.plans.current import merge_current_listings
+from gigboard.plans.discovery import discover_calendars
 from gigboard.plans.expiry import expire_archive
 from gigboard.plans.extract import run_extraction
 from gigboard.plans.history import merge_listing_history
 from gigboard.plans.nightly import run_nightly
 from gigboard.plans.publish import export_day_fragments, publish_latest_grids, render_schedule_pages
 from gigboard.plans.rebuild import rebuild_from_archive
+from gigboard.plans.recovery import recover_relaunches
+from gigboard.plans.restatement import restate_outputs
 from gigboard.plans.rollout import roll_out_layouts
 from gigboard.session import build_session
 from gigboard.sources.grid_files import read_published
@@ -32,7 +35,7 @@ from gigboard.sources.store import BUCKETS, save
 from gigboard.sources.tables import check_columns, read_table
 from gigboard.streaming.announcements import start_link_detail_stream, start_new_show_stream
 from gigboard.streaming.arrivals import Arrivals
-from gigboard.streaming.extract import StreamedListings, start_extract_stream
+from gigboard.streaming.extract import compact_page_stream, start_extract_stream
 from gigboard.streaming.monitors import start_fetch_window_stream, start_source_health_stream
 from gigboard.streaming.refresh import start_refresh_stream
 
@@ -104,6 +107,11 @@ def rebuild(
     save(rebuild_from_archive(spark, archive, registry, out, _with_built_in(layouts), buckets), f"{out}/summary")
 
 
+def restate(spark: SparkSession, archive: str, registry: str, out: str, layouts: ExtraLayouts = ()) -> None:
+    """Correct the outputs of an earlier rebuild for late pages and registry changes, and log each correction."""
+    restate_outputs(spark, archive, registry, out, _with_built_in(layouts))
+
+
 def roll_out(spark: SparkSession, archive: str, registry: str, out: str, layouts: ExtraLayouts) -> None:
     """Run the nightly job with further layouts, and report what they change in each city."""
     save(roll_out_layouts(spark, archive, registry, out, dict(layouts)), f"{out}/rollout")
@@ -115,6 +123,16 @@ def learn_layouts(spark: SparkSession, archive: str, registry: str, out: str, la
     LayoutRepair(pages, sources, _with_built_in(layouts)).save_layouts(out)
 
 
+def recover(spark: SparkSession, archive: str, registry: str, out: str, layouts: ExtraLayouts = ()) -> None:
+    """Recover the shows of redesigned HTML, JSON and detail-page sites, and store their new designs as layouts."""
+    recover_relaunches(spark, archive, registry, out, _with_built_in(layouts))
+
+
+def discover(spark: SparkSession, archive: str, registry: str, out: str) -> None:
+    """Find the shows on any site's pages without a layout, and store each site's design as one."""
+    discover_calendars(spark, archive, registry, out)
+
+
 def backfill(
     spark: SparkSession, listings: str, registry: str, out: str, limit: int = MAX_ROWS, force: bool = False
 ) -> None:
@@ -137,9 +155,9 @@ def export_days(spark: SparkSession, published: str, out: str, classes: Sequence
     export_day_fragments(read_published(spark, published), out, classes)
 
 
-def load_archive(spark: SparkSession, delivery: str, out: str) -> None:
+def load_archive(spark: SparkSession, delivery: str, out: str, buckets: int | None = None) -> None:
     """Merge a delivery of fetched pages into the archive in the output folder."""
-    load_delivery(spark.read.option("mergeSchema", True).parquet(delivery), out)
+    load_delivery(spark.read.option("mergeSchema", True).parquet(delivery), out, buckets)
 
 
 def compact(spark: SparkSession, archive: str, min_share: float = 0.1) -> None:
@@ -208,9 +226,9 @@ def stream_extract(
     start_extract_stream(spark, pages, registry, out, _with_built_in(layouts)).awaitTermination()
 
 
-def compact_stream(spark: SparkSession, out: str) -> None:
-    """Drop the superseded listings from the output of a page stream, while that is stopped."""
-    StreamedListings(spark, out).compact()
+def compact_stream(spark: SparkSession, out: str, progress: str) -> None:
+    """Merge the listings and the page log of a stopped page stream into one folder per run."""
+    compact_page_stream(spark, out, progress)
 
 
 def stream_fetches(spark: SparkSession, arrivals: str, out: str, progress: str, interval: str | None = None) -> None:
@@ -250,8 +268,11 @@ JOBS: tuple[Callable[..., None], ...] = (
     nightly,
     extract,
     rebuild,
+    restate,
     roll_out,
     learn_layouts,
+    recover,
+    discover,
     backfill,
     publish_csv,
     render_pages,

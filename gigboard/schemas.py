@@ -57,6 +57,19 @@ LISTINGS = schema(
     error=TEXT,
 )
 
+# What a layout reads from one page: its shows, or its links to detail pages, or why it failed.
+READ_PAGES = schema(
+    feed=TEXT,
+    layout=TEXT,
+    as_of=WALL_CLOCK,
+    snapshot_id=LONG,
+    url=TEXT,
+    role=TEXT,
+    shows=ArrayType(schema(date=DATE, start_minute=INT, title=TEXT, club=TEXT)),
+    links=TEXTS,
+    error=TEXT,
+)
+
 # What extraction yields: one row per show, or one per source and failed page.
 EXTRACTED = schema(
     source=TEXT,

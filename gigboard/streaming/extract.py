@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -11,14 +11,18 @@ from gigboard import schemas
 from gigboard.layouts import BUILT_IN, Layouts
 from gigboard.operators.extraction import assemble_listings, read_pages
 from gigboard.sources.snapshots import CRAWL, current_pages, of_feeds
-from gigboard.sources.store import StoredTable
-from gigboard.sources.tables import read_table, run_key, run_keys
+from gigboard.sources.tables import read_table, run_keys
+from gigboard.sources.tiered import TieredTable
 from gigboard.streaming.arrivals import Arrivals
 from gigboard.workspace import lookup, materialize
 
 _VERSION = [*CRAWL, "batch"]
 _VERSIONS = schemas.schema(feed=schemas.TEXT, as_of=schemas.WALL_CLOCK, batch=schemas.LONG)
 _STORED = StructType([*schemas.EXTRACTED, _VERSIONS["feed"], _VERSIONS["batch"]])
+_LOGGED = StructType([*schemas.READ_PAGES, _VERSIONS["batch"]])
+
+# Up to this many feeds are named to the scan, which then skips the files of all others. More would skip none.
+_MAX_NAMED_FEEDS = 100
 
 
 class StreamedListings:
@@ -29,25 +33,36 @@ class StreamedListings:
     """
 
     def __init__(self, spark: SparkSession, out: str):
-        self.rows = _by_arrival(spark, f"{out}/listings", _STORED)
-        self.versions = _by_arrival(spark, f"{out}/versions", _VERSIONS)
+        self.rows = TieredTable(spark, f"{out}/listings", _STORED, self._not_superseded)
+        self.versions = TieredTable(spark, f"{out}/versions", _VERSIONS, _newest)
 
     def read(self, runs: Collection[str] | None = None, feeds: DataFrame | None = None) -> DataFrame:
         """The current rows, as `schemas.EXTRACTED`, of all crawls or of those with the given runs and feeds."""
-        versions = self.versions_of(runs)
-        newest = _newest(versions if feeds is None else of_feeds(versions, feeds))
-        stored = self.rows.read(self.rows.partitions_of(newest))
-        return stored.join(lookup(newest), _VERSION, "semi").select(*schemas.EXTRACTED.names)
-
-    def versions_of(self, runs: Collection[str] | None) -> DataFrame:
-        return self.versions.read([key for key in self.versions.partitions() if runs is None or _run_of(key) in runs])
+        versions, stored = self.versions.read(runs), self.rows.read(runs)
+        if feeds is not None:
+            versions, stored = of_feeds(versions, feeds), stored.where(_may_be_among(feeds))
+        return stored.join(lookup(_newest(versions)), _VERSION, "semi").select(*schemas.EXTRACTED.names)
 
     def compact(self) -> None:
-        """Give up the space of superseded versions. Run it while the stream is stopped."""
-        self.rows.recover()
-        versions = self.versions.read()
-        outdated = self.rows.partitions_of(versions.join(_newest(versions), _VERSION, "anti"))
-        self.rows.rewrite(self.rows.read(outdated).join(lookup(_newest(versions)), _VERSION, "semi"), outdated)
+        """Leave one folder per run, without superseded versions. Run it while the stream is stopped."""
+        self.versions.compact()
+        self.rows.compact()
+
+    def _not_superseded(self, rows: DataFrame) -> DataFrame:
+        """A version that is written but not yet announced stays too."""
+        newest = _newest(self.versions.read(run_keys(rows))).withColumnRenamed("batch", "newest")
+        return rows.join(lookup(newest), CRAWL, "left").where("newest IS NULL OR batch >= newest")
+
+
+def page_log(spark: SparkSession, progress: str) -> TieredTable:
+    """What a page stream has read from every fetch so far, and in which batch."""
+    return TieredTable(spark, f"{progress}/pages", _LOGGED, lambda pages: current_pages(pages, "layout"))
+
+
+def compact_page_stream(spark: SparkSession, out: str, progress: str) -> None:
+    """Compact the listings and the page log of a stream that is stopped."""
+    StreamedListings(spark, out).compact()
+    page_log(spark, progress).compact()
 
 
 def start_extract_stream(
@@ -69,29 +84,25 @@ def absorb_pages(
 
     Each body is parsed once, in the batch that brings it, and only what was read from it is kept. The touched crawls,
     and no others, are then assembled anew from those readings, so a retry replaces its page and a late detail page
-    completes its index. A batch writes only partitions of its own, which it simply overwrites if it is repeated.
+    completes its index. A batch that is repeated skips the tables that have it already.
     """
-    runs, this_batch = run_keys(batch), F.lit(number).cast("long")
-    own = [f"{run}-{number}" for run in runs]
-    read = read_pages(batch, sources, layouts).withColumn("batch", this_batch)
-    log = _by_arrival(batch.sparkSession, f"{progress}/pages", read.schema)
-    log.overwrite(read, own)
-
-    touched = log.read(own).select(*_VERSION).distinct()
-    earlier = log.partitions_of(listings.versions_of(runs).join(touched, CRAWL, "semi"))
-    readings = log.read([*earlier, *own]).join(lookup(touched), CRAWL, "semi")
-    pages = materialize(current_pages(readings, "layout"))
-    listings.rows.overwrite(assemble_listings(pages, sources, layouts, ["feed"]).withColumn("batch", this_batch), own)
-    listings.versions.overwrite(touched, own)
+    this_batch = F.lit(number).cast("long")
+    touched = materialize(batch.select(*CRAWL).distinct().withColumn("batch", this_batch))
+    runs, log = run_keys(touched), page_log(batch.sparkSession, progress)
+    log.add(read_pages(batch, sources, layouts).withColumn("batch", this_batch), runs, number)
+
+    readings = log.read(runs).where(_may_be_among(touched)).join(touched, CRAWL, "semi")
+    assembled = assemble_listings(materialize(current_pages(readings, "layout")), sources, layouts, ["feed"])
+    listings.versions.recover()
+    listings.rows.add(assembled.withColumn("batch", this_batch), runs, number)
+    listings.versions.add(touched, runs, number)
     return touched.select("feed"), runs
 
 
-def _by_arrival(spark: SparkSession, path: str, schema: StructType) -> StoredTable:
-    return StoredTable(spark, path, schema, "arrival", F.concat_ws("-", run_key(F.col("as_of")), "batch"))
-
-
-def _run_of(arrival: str) -> str:
-    return arrival.partition("-")[0]
+def _may_be_among(feeds: DataFrame) -> Column:
+    """A condition that all rows of these feeds meet, and that Parquet can test against its statistics."""
+    named = [row.feed for row in feeds.select("feed").distinct().take(_MAX_NAMED_FEEDS + 1)]
+    return F.col("feed").isin(named) if len(named) <= _MAX_NAMED_FEEDS else F.lit(True)
 
 
 def _newest(versions: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gigboard import schemas
+from gigboard import cli, schemas
+from gigboard.sources import tiered
 from gigboard.sources.store import StoredTable
 from gigboard.streaming import announcements, extract, monitors, refresh
 from gigboard.streaming.arrivals import Arrivals, replay
@@ -14,6 +15,7 @@ from tests.helpers import (
     RUN,
     SOON,
     TODAY,
+    Stopped,
     assert_same_rows,
     fetch,
     listing,
@@ -62,15 +64,25 @@ def test_extraction_is_completed_and_corrected_by_later_pages(spark, tmp_path, d
         out = deliver(extract.start_extract_stream, "snapshots", list(fetches), registry)
         return rows_of(extract.StreamedListings(spark, out).read().select("title", "error"))
 
+    def stop_before_announcing(table, *arguments, add=tiered.TieredTable.add):
+        if table.path.endswith("versions"):
+            raise Stopped
+        add(table, *arguments)
+
+    monkeypatch.setattr(tiered, "FANOUT", 2)
     stale, fresh = (
         fetch("a", page.detail(title, "Dec 9 2021", "7pm"), path="x", role="detail") for title in ("Old", "New")
     )
     assert stored_after(fetch("a", page.index("a", "x"))) == [(None, "dead link")]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StoredTable, "overwrite", stop_during_swap)
+        patch.setattr(tiered.TieredTable, "add", stop_before_announcing)
         stored_after(fresh)
+    extract.compact_page_stream(spark, str(tmp_path / "out"), str(tmp_path / "progress"))
     assert stored_after(stale) == [("New", None)]
     assert stored_after(fetch("a", page.index("a"))) == []
+    cli.main(f"compact-stream --out {tmp_path}/out --progress {tmp_path}/progress".split())
+    assert len(list(tmp_path.glob("*/*/run=*/**/"))) == 3
+    assert stored_after(fetch("a", page.index("a", "x"))) == [("New", None)]
 
 
 def test_a_batch_leaves_the_files_of_other_crawls_alone(spark, tmp_path, deliver):
@@ -78,7 +90,7 @@ def test_a_batch_leaves_the_files_of_other_crawls_alone(spark, tmp_path, deliver
     written = []
     for name in "ab":
         out = deliver(extract.start_extract_stream, "snapshots", [fetch(name, page.feed((name, SOON)))], registry)
-        written.append(set(tmp_path.glob("out/listings/*/*.parquet")))
+        written.append(set(tmp_path.glob("out/listings/*/*/*.parquet")))
     assert written[0] < written[1]
     assert_same_rows(extract.StreamedListings(spark, out).read().select("title"), [("a",), ("b",)])
 
@@ -95,7 +107,7 @@ def test_a_late_page_costs_only_its_crawl_and_its_city(spark, tmp_path, deliver,
     monkeypatch.setattr(refresh, "nonempty_sources", lambda *tables: judged.append(tables[0].count()) or judge(*tables))
     late = fetch("club7", page.feed(("Late", SOON)), path="page-2")
     out = deliver(refresh.start_refresh_stream, "snapshots", [late], registry)
-    written = [str(path) for path in tmp_path.glob("out/listings/*/*.parquet") if path not in before]
+    written = [str(path) for path in tmp_path.glob("out/listings/*/*/*.parquet") if path not in before]
     assert_same_rows(spark.read.parquet(*written).select("title"), [("club7",), ("Late",)])
     assert [path.name for path, time in before.items() if path.stat().st_mtime_ns != time] == ["schedule-club7.csv"]
     assert judged == [2]
