@@ -19,19 +19,21 @@ from gigboard.workspace import lookup, stage
 _ACCENTED = [c for c in map(chr, range(0xC0, 0x250)) if c.islower() and len(unicodedata.normalize("NFD", c)) > 1]
 _UNACCENTED = [unicodedata.normalize("NFD", c)[0] for c in _ACCENTED]
 
-# Short names are too alike to tell a typo from another person.
-_MIN_TYPO_LENGTH = 8
-# A longer text is a description rather than a name, and two differences in it may well be meant.
-_MAX_NAME_LENGTH = 40
 # A name from another city is believed only if it is one edit away and this many times better attested.
 _TOURING_FACTOR = 10
 
 
-def act_resolution(listings: DataFrame, sources: DataFrame) -> DataFrame:
+def act_resolution(
+    listings: DataFrame, sources: DataFrame, min_typo_length: int = 8, max_name_length: int | None = 40
+) -> DataFrame:
     """One row per city and title, with its `act`, an `act_id` that holds across cities, and the `others` billed.
 
     `method` says how the act was found: `as written`, by a `typo`, by `surname`, or `placeholder` for a title
     that names no act.
+
+    Names shorter than `min_typo_length` are too alike to tell a typo from another person. A text longer than
+    `max_name_length` is taken for a description, in which one difference is a typo but two may well be meant. With
+    None two are sought in texts of any length, at a cost that grows with the square of that length.
     """
     shows = good_listings(listings).groupBy(*SHOW).agg(F.count_distinct("as_of").alias("n_runs"))
     titles = stage(
@@ -44,7 +46,8 @@ def act_resolution(listings: DataFrame, sources: DataFrame) -> DataFrame:
     names = billed_names(titles.select("folded").where(is_act(F.col("folded"))).distinct())
     names = names.withColumn("key", _without_accents(F.col("name")))
     mentions = stage(titles.join(names, "folded", "left"), "billings")
-    people = _resolve_surnames(_resolve_typos(_spellings(mentions.where("name IS NOT NULL"))))
+    spellings = _spellings(mentions.where("name IS NOT NULL"))
+    people = _resolve_surnames(_resolve_typos(spellings, min_typo_length, max_name_length))
 
     def of_leader(column: str) -> Column:
         return F.max(F.when(F.col("is_leader"), F.col(column)))
@@ -77,7 +80,7 @@ def _spellings(mentions: DataFrame) -> DataFrame:
     return stage(spellings.withColumn("id", F.monotonically_increasing_id()), "spellings")
 
 
-def _resolve_typos(spellings: DataFrame) -> DataFrame:
+def _resolve_typos(spellings: DataFrame, min_typo_length: int, max_name_length: int | None) -> DataFrame:
     """Add `best`, the standing of the spelling that each one derives from, through any chain of typos.
 
     A whole spelling is filed under what is left when up to two letters are cut out of it in its city, and up to one
@@ -89,11 +92,11 @@ def _resolve_typos(spellings: DataFrame) -> DataFrame:
         place = F.explode(F.sequence(first, F.length(text))).alias(f"{text}_cut")
         return [place, F.concat(F.left(text, F.col(f"{text}_cut")), F.substr(text, F.col(f"{text}_cut") + 2))]
 
-    cuts_twice = F.col("is_local") & (F.length("key") <= _MAX_NAME_LENGTH)
+    cuts_twice = F.col("is_local") & (max_name_length is None or F.length("key") <= max_name_length)
     first_cut, rest = without_one("key", F.lit(0))
     second_cut, form = without_one("rest", F.when(cuts_twice, F.col("key_cut")).otherwise(F.length("rest")))
     filed = (
-        spellings.where(F.length("key") >= _MIN_TYPO_LENGTH)
+        spellings.where(F.length("key") >= min_typo_length)
         .withColumn("is_local", F.explode(F.lit([True, False])))
         .select("*", first_cut)
         .withColumn("rest", rest)

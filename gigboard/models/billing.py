@@ -23,13 +23,18 @@ def billed_names(acts: DataFrame) -> DataFrame:
 
     The leader is the first name of the part that is most like an act: one that some title bills with a band word, as
     a guest or alone; failing that, one that is neither in quotes or brackets nor a series; failing that, the first.
+    What precedes a band word only describes the band, as in `Big Band`, if somebody owns it or several stand beside it.
     """
     pieces = stage(_pieces(acts), "pieces")
     mentions = stage(pieces.join(_names(pieces), "piece"), "mentions")
     heads = F.col("place") == 0
+    is_owned = F.translate("folded", "’", "'").contains(F.concat(F.lit("'s "), "piece"))
+    n_beside = F.count_distinct(F.when(heads, F.col("beside")))
+    has_band = F.col("name") != F.col("piece")
+    leads_band = F.bool_or(has_band & (F.col("part_no") == 0)) | (F.bool_or(has_band & ~is_owned) & (n_beside < 2))
     evidence = mentions.groupBy("name").agg(
-        F.bool_or((F.col("name") != F.col("piece")) | ~heads | (F.col("n_parts") == 1)).alias("is_musician"),
-        (F.count_distinct(F.when(heads, F.col("beside"))) >= _MIN_HOSTS).alias("is_series"),
+        (leads_band | F.bool_or(~heads | (F.col("n_parts") == 1))).alias("is_musician"),
+        (n_beside >= _MIN_HOSTS).alias("is_series"),
     )
     likeliest_first = Window.partitionBy("folded").orderBy(
         "place", F.desc("is_musician"), "is_aside", F.col("is_series") & ~F.col("is_musician"), "part_no"

@@ -241,9 +241,29 @@ def test_learnt_rules_go_on_finding_the_programme_of_relaunched_sample_sites(spa
     assert len(repeated) >= 1000 and np.mean(repeated) >= 0.8
 
 
-def resolve(spark, titles) -> dict:
+def resolve(spark, titles, **options) -> dict:
     rows = frame(spark, "listings", [listing("a", title) for title in titles])
-    return {row.title: row for row in act_resolution(rows, frame(spark, "sources", [source("a")])).collect()}
+    return {row.title: row for row in act_resolution(rows, frame(spark, "sources", [source("a")]), **options).collect()}
+
+
+def test_a_description_of_the_band_does_not_lead_and_long_names_may_have_two_typos(spark):
+    # Made-up acts, and two made-up typos.
+    long_name = "The Incomparable Lemon Falls Municipal Brass Society"
+    expected = {
+        "Ann Lee's Big Band": "ann lee",
+        "Bo Park’s Big Band": "bo park",
+        "Cy Oh's Organ Trio": "cy oh",
+        "Di Fox's Organ Trio": "di fox",
+        "Ed Moss: Jazz Quartet": "ed moss",
+        "Flo Reed: Jazz Quartet": "flo reed",
+        "Gus Elm: Latin Jazz Quintet": "gus elm",
+        "Hal Ash: Latin Jazz Quintet": "hal ash",
+        "Ida Yew's Hot Swing Sextet": "ida yew",
+        "Late Set: Jo Oak Trio": "jo oak",
+    }
+    misspelt = long_name.replace("Inc", "Ink").replace("Soc", "Sos")
+    expected |= dict.fromkeys([long_name, long_name.upper(), misspelt], long_name.lower())
+    assert {title: row.act for title, row in resolve(spark, expected, max_name_length=None).items()} == expected
 
 
 def test_acts_that_only_begin_alike_stay_apart(spark):
@@ -281,7 +301,8 @@ def test_pairwise_precision_and_recall_on_wordings_that_no_rule_names(spark):
             f"{act[:i]}q{act[i + 1 : j]}x{act[j + 1 :]}",
             f"An evening of {work} with {act}",
         ]
-        truth |= dict.fromkeys([act, *chance.sample(wordings, 5)], act)
+        described = [f"{act}'s Big Band", f"{act}: Latin Jazz Quartet"]
+        truth |= dict.fromkeys([act, *described, *chance.sample(wordings, 5)], act)
     found = resolve(spark, truth)
     pairs = Counter((truth[a] == truth[b], found[a].act_id == found[b].act_id) for a, b in combinations(truth, 2))
     assert pairs[True, True] >= 0.98 * (pairs[True, True] + pairs[False, True])
