@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigboard.functions.arrays import sorted_list
+from gigboard.workspace import stage
 
 TURNS_PER_PART = 256
 
@@ -133,26 +134,37 @@ def fold_events(events: DataFrame) -> DataFrame:
 def render(messages: DataFrame, template: ChatTemplate, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """`(conv_id, part, formatted, loss_spans)` for the messages of `fold_events`, in order of turn and message id.
 
-    A conversation goes on in a new part every `turns_per_part` turn numbers, so no row or task holds all of a very
-    long one; messages without a turn form a last part, whose number is null. `loss_spans` are the `(start, end)` code
-    points, from 0, of the trained role's texts. A null role or text is empty. Other columns are ignored.
+    A conversation of up to `turns_per_part` messages is one row, however its turns are numbered. A longer one may go on
+    in further parts, so that no row or task holds all of it: in order of `part` they concatenate to its one text.
+    `loss_spans` are the `(start, end)` code points, from 0 in each part, of the trained role's texts.
+
+    Messages without a turn come last, a null role or text is empty, and null is a `conv_id` like any other. A repeated
+    row is written twice, and texts of any length whole. Other columns are ignored.
     """
+    section = F.struct("conv_id", F.floor(F.col("turn") / turns_per_part).alias("number")).alias("section")
+    stored = stage(messages.select(*_MESSAGE, "role", "text", section), "messages")
     opening, closing = template.frame(F.col("role"))
-    turns = messages.select(
+    turns = stored.join(_later_parts(stored, turns_per_part), "section", "left").select(
         *_MESSAGE,
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        F.coalesce("part", F.lit(0)).alias("part"),
         (F.col("role") == template.trained_role).alias("trained"),
         opening.alias("opening"),
         template.escape(F.coalesce("text", F.lit(""))).alias("body"),
         closing.alias("closing"),
     )
-    whole = F.concat("opening", "body", "closing")
-    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "message_id", "opening", "body")
+    whole, begin = F.concat("opening", "body", "closing"), F.when(F.col("part") == 0, template.begin).otherwise("")
+    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "message_id", "opening", "body")
     written = F.sum(F.length(whole)).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = turns.withColumn("end", (len(template.begin) + written - F.length("closing")).cast("int"))
+    placed = turns.withColumn("end", (F.length(begin) + written - F.length("closing")).cast("int"))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     text = F.array_join(sorted_list(F.struct("end", whole.alias("whole")))["whole"], "")
     return placed.groupBy("conv_id", "part").agg(
-        F.concat(F.lit(template.begin), text).alias("formatted"),
-        sorted_list(F.when(F.col("trained"), span)).alias("loss_spans"),
+        F.concat(begin, text).alias("formatted"), sorted_list(F.when(F.col("trained"), span)).alias("loss_spans")
     )
+
+
+def _later_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """`(section, part)` for the few sections of turn numbers that have a whole part's messages before them."""
+    earlier = Window.partitionBy("section.conv_id").orderBy(F.asc_nulls_last("section.number"))
+    part = F.floor((F.sum("count").over(earlier) - F.col("count")) / turns_per_part).alias("part")
+    return stage(messages.groupBy("section").count().select("section", part).where("part > 0"), "later-parts")

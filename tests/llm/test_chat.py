@@ -67,7 +67,16 @@ def test_a_long_conversation_goes_on_in_parts(spark):
     messages = [(None, turn, -i, "user", str(i)) for i, turn in enumerate([0, 1, 1, 2, None])]
     found = render(table(spark, MESSAGES, messages), TEMPLATE, turns_per_part=2)
     texts = TEMPLATE.parse(F.col("formatted"))["text"]
-    assert_same_rows(found.select("part", texts), [(0, ["0", "2", "1"]), (1, ["3"]), (None, ["4"])])
+    assert_same_rows(found.select("part", texts), [(0, ["0", "2", "1"]), (1, ["3"]), (2, ["4"])])
+
+
+def test_a_conversation_is_one_text_however_its_turns_are_numbered(spark):
+    numberings, exchange = [(0, 1), (255, 256), (-5, 10**12), range(100, 700)], [("user", "hi"), ("assistant", "yo")]
+    messages = [(i, turn, 0, *exchange[n % 2]) for i, turns in enumerate(numberings) for n, turn in enumerate(turns)]
+    found, text = sorted(rows_of(render(table(spark, MESSAGES, messages), TEMPLATE))), "[INST]hi[/INST][REPLY]yo</s>"
+    assert found[:3] == [(i, 0, f"<s>{text}", ((25, 27),)) for i in range(3)]
+    assert "".join(part for _, _, part, _ in found[3:]) == f"<s>{text * 300}"
+    assert [part[start:end] for _, _, part, spans in found[3:] for start, end in spans] == ["yo"] * 300
 
 
 def test_empty_table(spark):
