@@ -5,12 +5,14 @@ component for the cell, apart from the exact vectors. The distance is the negate
 bound on the distance is a *ceiling* on the score, and its upper bound a *floor*.
 
 First, blocks of queries scan the cells of all pages. A query's kth highest floor is a score that its result is sure to
-reach, and only pages with a ceiling that high stay of interest. Then each page gets the queries that still want it,
-and its exact vectors are read in order of ceiling until none of the rest can displace the kth.
+reach, and only pages with a ceiling that high stay of interest. The scans run in growing waves, each pruned by the
+floors of those before, so a query notes a few pages per wave and not per scan. Then each page gets the queries that
+still want it, and its exact vectors are read in order of ceiling until none of the rest can displace the kth.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from gigboard.workspace import lookup, stage
 PAGE_VALUES = 1 << 18
 PAGES_PER_SCAN = 32
 QUERIES_PER_BLOCK = 4096
+WAVE_GROWTH = 4
 
 _BOUNDS_AT_ONCE = 1 << 20
 # Cells are widened by this share of their magnitude, far more than the rounding of any sum of products.
@@ -37,8 +40,8 @@ def approximation_file(vectors: DataFrame, bits: int = 6, page_values: int = PAG
     """The stored pages of `(vec_id, embedding)` rows, with `2 ** bits` cells per dimension, for any number of searches.
 
     Integer vectors stay integers and are scored as such; all others in double precision. A vector takes no part if
-    it is null or empty, has a null or non-finite component, or is so long that its own square overflows. Rows without
-    an id are left out, and of rows that repeat an id the greatest counts. Other columns are ignored.
+    it is null or empty, or has a null or non-finite component. Rows without an id are left out, and of rows that
+    repeat an id the greatest counts. Other columns are ignored.
     """
     if not 1 <= bits <= 8:
         raise ValueError("bits must be from 1 to 8.")
@@ -56,33 +59,14 @@ def top_k(
     """`(query_id, rank, vec_id, score)`: each query's `k` highest inner products, or all if there are fewer.
 
     `pages` is an `approximation_file`, and `queries` are `(vec_id, embedding)` rows under the same rules. A query
-    meets the vectors of its own dimension. Ranks count from 1, and ties go to the smaller `vec_id`.
+    meets the vectors of its own dimension. Ranks count from 1, and ties go to the smaller `vec_id`. Vectors may be of
+    any magnitude: the search fails only if a score that it needs does not fit its type.
     """
     number = pages.schema["exact"].dataType.elementType.simpleString()
     if k < 1 or number == "bigint" != _number_type(queries):
         raise ValueError("k must be positive, and the queries of integer vectors must be integers.")
     queries = stage(_identified(queries, number).withColumnRenamed("id", "query_id"), "queries")
-    n_pages, cores = pages.count(), pages.sparkSession.sparkContext.defaultParallelism
-    n_scans = max(1, min(n_pages, cores), math.ceil(n_pages / PAGES_PER_SCAN))
-    n_blocks = max(1, math.ceil(queries.count() / block_size))
-
-    def in_tiles(rows: DataFrame, key: str, own: str, n_own: int, other: str, n_other: int):
-        placed = rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(n_own)).cast("int"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))).groupBy("scan", "block")
-
-    sightings = stage(
-        in_tiles(pages.drop("exact"), "page", "scan", n_scans, "block", n_blocks)
-        .cogroup(in_tiles(queries, "query_id", "block", n_blocks, "scan", n_scans))
-        .applyInArrow(
-            lambda some_pages, block: _scan(some_pages, block, k, skip_own_id),
-            "query_id long, page long, ceiling double, floors array<double>",
-        ),
-        "sightings",
-    )
-    by_floor = Window.partitionBy("query_id").orderBy(F.desc("assured"))
-    floors = sightings.select("query_id", F.explode("floors").alias("assured"))
-    assured = floors.withColumn("rank", F.row_number().over(by_floor)).where(F.col("rank") == k)
-    visits = sightings.join(assured, "query_id").where("ceiling >= assured").select("query_id", "page", "assured")
+    visits = _visits(queries, pages.drop("exact"), k, skip_own_id, block_size)
 
     # A page that very many queries want is read in several tasks.
     n_parts = visits.groupBy("page").agg(F.ceil(F.count("*") / block_size).alias("n_parts"))
@@ -102,6 +86,35 @@ def top_k(
     return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _visits(queries: DataFrame, pages: DataFrame, k: int, skip_own_id: bool, block_size: int) -> DataFrame:
+    """`(query_id, page, assured)`: the pages whose cells do not rule out the score that a query is assured of."""
+    n_pages, cores = pages.count(), pages.sparkSession.sparkContext.defaultParallelism
+    n_scans = max(1, min(n_pages, cores), math.ceil(n_pages / PAGES_PER_SCAN))
+    n_blocks = max(1, math.ceil(queries.count() / block_size))
+    pages = pages.withColumn("scan", F.pmod(F.xxhash64("page"), F.lit(n_scans)).cast("int"))
+    queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)).cast("int"))
+
+    def in_tiles(rows: DataFrame, other: str, numbers: range):
+        every = F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+        return rows.withColumn(other, every).groupBy("scan", "block")
+
+    by_floor = Window.partitionBy("query_id").orderBy(F.desc("assured"))
+    waves, scans, bounded = [], range(min(n_scans, cores)), queries.withColumn("assured", F.lit(-math.inf))
+    while scans:
+        tiles = in_tiles(pages.where(F.col("scan").between(scans[0], scans[-1])), "block", range(n_blocks))
+        sighted = tiles.cogroup(in_tiles(bounded, "scan", scans)).applyInArrow(
+            lambda some_pages, block: _scan(some_pages, block, k, skip_own_id),
+            "query_id long, page long, ceiling double, floors array<double>",
+        )
+        waves.append(stage(sighted, "sightings"))
+        sightings = reduce(DataFrame.union, waves)
+        floors = sightings.select("query_id", F.explode("floors").alias("assured"))
+        assured = floors.withColumn("rank", F.row_number().over(by_floor)).where(F.col("rank") == k).drop("rank")
+        bounded = queries.join(assured, "query_id", "left").fillna({"assured": -math.inf})
+        scans = range(scans.stop, min(n_scans, scans.stop * WAVE_GROWTH))
+    return sightings.join(assured, "query_id").where("ceiling >= assured").select("query_id", "page", "assured")
+
+
 class _Cells:
     """The boxes that hold the vectors of one page."""
 
@@ -118,10 +131,15 @@ class _Cells:
         at_once = _BOUNDS_AT_ONCE // len(self.ids) + 1
         for start in range(0, len(queries), at_once):
             some = queries[start : start + at_once].astype(np.float64)
-            middle, slack = some @ self.centres.T, np.abs(some) @ self.radii.T
+            with np.errstate(over="ignore", invalid="ignore"):
+                middle, slack = some @ self.centres.T, np.abs(some) @ self.radii.T
+                floors, ceilings = middle - slack, middle + slack
+                unbounded = ~np.isfinite(ceilings - floors)
+            floors[unbounded], ceilings[unbounded] = -np.inf, np.inf
             if skip_own_id:
-                middle[ids[start : start + at_once, None] == self.ids] = -np.inf
-            yield middle - slack, middle + slack
+                own = ids[start : start + at_once, None] == self.ids
+                floors[own] = ceilings[own] = -np.inf
+            yield floors, ceilings
 
 
 def _number_type(vectors: DataFrame) -> str:
@@ -134,20 +152,24 @@ def _identified(vectors: DataFrame, number: str) -> DataFrame:
     return one_row_per_id(rows, "id")
 
 
-def _usable(ids: pa.Array, vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and vectors by dimension. If two squares do not overflow, then neither does the product."""
-    for positions, values in matrices(vectors):
-        limit = 2.0**63 * (1 - _ROUNDING) if values.dtype.kind == "i" else np.finfo(np.float64).max / 4
-        with np.errstate(over="ignore"):
-            fits = np.square(values, dtype=np.float64).sum(axis=1) < limit
-        if fits.any():
-            yield ids.to_numpy()[positions[fits]], values[fits]
+def _scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact inner products. Integer sums wrap around, which leaves them right whenever the result fits."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        scores = (vectors * query).sum(axis=1)
+    if scores.dtype.kind == "f":
+        fit = np.isfinite(scores).all()
+    else:
+        near_limit = np.abs(vectors * query.astype(np.float64)).sum(axis=1) >= 2.0**62
+        fit = not near_limit.any() or np.all(vectors[near_limit].astype(object) @ query == scores[near_limit])
+    if not fit:
+        raise OverflowError(f"An inner product does not fit {scores.dtype}. Scale the vectors down.")
+    return scores
 
 
 def _paginate(batches: Iterator[pa.RecordBatch], bits: int, page_values: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for all_ids, values in _usable(batch["id"], batch["vector"]):
-            n_pages = min(len(values), math.ceil(values.size / page_values))
+        for positions, values in matrices(batch["vector"]):
+            all_ids, n_pages = batch["id"].to_numpy()[positions], min(len(values), math.ceil(values.size / page_values))
             for ids, vectors in zip(np.array_split(all_ids, n_pages), np.array_split(values, n_pages)):
                 quantiles = np.linspace(0, len(ids) - 1, 2**bits + 1).round().astype(np.int64)
                 marks = np.sort(vectors, axis=0)[quantiles].astype(np.float64)
@@ -170,9 +192,10 @@ def _highest(values: np.ndarray, k: int) -> np.ndarray:
 
 
 def _scan(pages: pa.Table, block: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    """The best ceiling and floors of each query on each page that the other pages of this scan do not rule out."""
+    """The best ceiling and floors of each query on each page that neither this scan nor earlier waves rule out."""
     found = [_SIGHTINGS.empty_table()]
-    for ids, queries in _usable(block["query_id"].combine_chunks(), block["vector"].combine_chunks()):
+    for positions, queries in matrices(block["vector"].combine_chunks()):
+        ids, assured = block["query_id"].to_numpy()[positions], block["assured"].to_numpy()[positions]
         seen, best = [], np.full((len(ids), k), -np.inf)
         for row in np.flatnonzero(pages["dimension"].to_numpy() == queries.shape[1]):
             bounds = _Cells(pages.slice(row, 1)).bounds(ids, queries, skip_own_id)
@@ -180,7 +203,7 @@ def _scan(pages: pa.Table, block: pa.Table, k: int, skip_own_id: bool) -> pa.Tab
             seen.append((pages["page"][row].as_py(), floors, ceilings))
             best = _highest(np.hstack([best, floors]), k)
         for page, floors, ceilings in seen:
-            kept = np.flatnonzero((ceilings >= best[:, 0]) & (ceilings > -np.inf))
+            kept = np.flatnonzero((ceilings >= np.maximum(best[:, 0], assured)) & (ceilings > -np.inf))
             listed = lists(floors[kept].ravel(), np.full(len(kept), k))
             found.append(pa.table([ids[kept], np.full(len(kept), page), ceilings[kept], listed], schema=_SIGHTINGS))
     return pa.concat_tables(found)
@@ -198,7 +221,7 @@ def _read_exactly(page: pa.Table, visitors: pa.Table, k: int, skip_own_id: bool)
         best, scores, at_once = cells.ids[:0], query[:0], k
         while len(unread) and (len(best) < k or ceilings[unread[0]] >= scores[-1]):
             read, unread, at_once = unread[:at_once], unread[at_once:], 2 * at_once
-            best, scores = np.append(best, cells.ids[read]), np.append(scores, (exact[read] * query).sum(axis=1))
+            best, scores = np.append(best, cells.ids[read]), np.append(scores, _scores(exact[read], query))
             order = np.lexsort((best, -scores))[:k]
             best, scores = best[order], scores[order]
         found.append((np.full(len(best), query_id), best, scores))

@@ -1,6 +1,10 @@
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
+from gigboard.llm import top_k as search
 from gigboard.llm.queries import nearest_embeddings
 from gigboard.llm.top_k import _Cells, approximation_file, top_k
 from tests.helpers import assert_same_rows
@@ -41,11 +45,39 @@ def test_bounds_hold_and_rule_out_most_vectors(spark):
 
 def test_odd_rows(spark):
     usable = [(1, [1, 2]), (2, [0, 0]), (3, [2**31, 1]), (4, [2**31, 3]), (5, [1, 1, 1]), (6, [7]), (7, [-2])]
-    odd = [(10, None), (11, []), (12, [1, None]), (13, [2**40, 1]), (None, [9, 9]), (1, [1, 2]), (1, [0, 5])]
+    odd = [(10, None), (11, []), (12, [1, None]), (None, [9, 9]), (1, [1, 2]), (1, [0, 5])]
     rows = table(spark, f"{VECTORS}, page string, id int, score int", usable + odd)
     assert_same_rows(top_k(rows, approximation_file(rows), 5), by_brute_force(usable, usable, 5))
 
 
+@pytest.mark.parametrize(("number", "huge"), [("long", 2**61), ("double", 2.0**1020)])
+def test_huge_vectors_take_part_and_only_a_score_that_overflows_is_an_error(spark, number, huge):
+    schema = f"vec_id long, embedding array<{number}>"
+    pages = approximation_file(table(spark, schema, [(1, [1, 0]), (2, [huge, 0]), (3, [huge, -huge]), (4, [-1, 0])]))
+    found = top_k(table(spark, schema, [(0, [3, 3])]), pages, 3)
+    assert_same_rows(found, [(0, 1, 2, 3 * huge), (0, 2, 1, 3), (0, 3, 3, 0)])
+    with pytest.raises(PythonException, match="does not fit"):
+        top_k(table(spark, schema, [(0, [64, 0])]), pages, 3).collect()
+
+
+def test_the_pages_that_a_query_notes_hardly_grow_with_the_vectors(spark, monkeypatch):
+    noted, stage = Counter(), search.stage
+
+    def counting(rows, label):
+        stored = stage(rows, label)
+        noted[size] += stored.count() if label == "sightings" else 0
+        return stored
+
+    monkeypatch.setattr(search, "stage", counting)
+    monkeypatch.setattr(search, "PAGES_PER_SCAN", 1)
+    rows = list(enumerate(np.random.default_rng(0).integers(-99, 100, (5120, 8)).tolist()))
+    # Both sizes reach beyond the first wave, which nothing prunes.
+    for size in (640, 5120):
+        pages = approximation_file(table(spark, VECTORS, rows[:size]), page_values=160)
+        assert_same_rows(top_k(table(spark, VECTORS, rows[:40]), pages, 2), by_brute_force(rows[:40], rows[:size], 2))
+    assert noted[5120] < 2.5 * noted[640]
+
+
 def test_empty_tables(spark):
     nothing, one = table(spark, VECTORS, []), table(spark, VECTORS, [(1, [1])])
     assert top_k(one, approximation_file(nothing), 5).isEmpty()
