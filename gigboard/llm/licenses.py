@@ -11,7 +11,7 @@ from importlib.resources import files as package_files
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gigboard.functions.arrays import bind, integers
+from gigboard.functions.arrays import bind, integers, once
 from gigboard.llm.rows import other_columns
 from gigboard.workspace import lookup, stage
 
@@ -21,8 +21,15 @@ RESULT_COLUMNS = ("license", "similarity", "evidence", "license_path")
 # The usual names of licence files, like LICENSE, COPYING.txt or LICENSE-MIT, but not license.py.
 _LICENSE_FILE = r"(?i)\A(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser))?\z"
 # A passage is about licensing if it holds one of these.
-_CUES = ("licens", "licenc", "copyright", "rights reserved", "permission", "redistribut", "public domain", "warrant")
+_CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain", "cc0", "warrant")
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\R?)++"
+_DELIMITED_BLOCK = r"""(?s)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|("{3}|'{3}).*?(?:\1|\z)"""
+_DECLARATION = r"(?i)SPDX-License-Identifier:[ \t]*+([\w(][\w.+():\t -]*?)(?=[ \t]*+(?:-->|[^\w.+():\t -]|\z))"
+_DECLARATION_SUFFIX = r"(?:-only|-or-later|\+)?\.?\z"
+
+# The kinds of match, from the weakest: a mere reservation of rights, a known wording under an unknown version number,
+# a known wording, and an SPDX line.
+_FALLBACK, _OTHER_VERSION, _WORDING, _DECLARED = range(4)
 
 
 def built_in_templates(spark: SparkSession) -> DataFrame:
@@ -39,11 +46,14 @@ def built_in_templates(spark: SparkSession) -> DataFrame:
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.8) -> DataFrame:
     """Replace the `text` of `(repo, path, text)` rows by `RESULT_COLUMNS`.
 
-    A file's headers are its comment blocks and lines that speak of licensing, wherever in the text they stand. A
-    licence file is also matched whole and by paragraph. The template with the greatest `similarity` gives the
-    `license`, from `min_similarity` on; a tie goes to the last by name. `evidence` is `header`, `license file` or
-    `inherited`, and `license_path` is the file that holds it. A licence file that matches nothing is `NOASSERTION`
-    and hands that down, since it overrides whatever stands above it.
+    A file's headers are its comments, docstrings, paragraphs and lines that speak of licensing, wherever in the text
+    they stand. A licence file is also matched whole. The template with the greatest `similarity` gives the `license`,
+    from `min_similarity` on and if the passage has its version number; a tie goes to the last by name. An SPDX line
+    outranks any wording. `evidence` is `header`, `license file` or `inherited`, and `license_path` holds it.
+
+    A file that declares a licence never inherits one. It is `NOASSERTION` if that is another version of a known one,
+    or if its SPDX lines name anything but one known licence. So is a licence file that matches nothing, and it hands
+    that down, since it overrides whatever stands above it.
 
     Every row has its own result, also a repeated one, with nulls if no licence is found. A null text has no headers,
     and a row without a repository or path neither inherits nor hands down. Other columns are kept, unless they are
@@ -69,8 +79,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     # The same header stands in very many files, and is matched once.
     passages = scanned.select("file", F.explode("passages").alias("text")).withColumn("key", F.sha2("text", 256))
     matches = _best_templates(passages.select("key", "text").distinct(), templates, min_similarity)
-    own = passages.drop("text").join(lookup(matches), "key").groupBy("file").agg(F.max("match").alias("match"))
-    unrecognised = _match(F.lit(False), F.lit(None).cast("double"), F.lit(UNRECOGNISED))
+    worded = passages.drop("text").join(lookup(matches), "key").select("file", "match")
+    own = worded.union(_declarations(scanned, templates)).groupBy("file").agg(F.max("match").alias("match"))
+    unrecognised = _match(F.lit(_FALLBACK), F.lit(None).cast("double"), F.lit(UNRECOGNISED))
     matched = stage(
         scanned.drop("passages")
         .join(own, "file", "left")
@@ -94,9 +105,25 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     def has_cue(passage: Column) -> Column:
         return bind(F.lower(passage), lambda lowered: reduce(lambda a, b: a | b, map(lowered.contains, _CUES)))
 
-    headers = F.concat(F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0), F.split(text, r"\R"))
-    in_license_file = F.array_append(F.filter(F.concat(headers, F.split(text, r"\R\s*\R")), has_cue), text)
-    return F.array_distinct(F.when(is_license_file, in_license_file).when(has_cue(text), F.filter(headers, has_cue)))
+    blocks = (F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in (_COMMENT_BLOCK, _DELIMITED_BLOCK))
+    paragraphs = F.split(text, r"(?>\R)\s*\R")
+    headers = F.filter(F.concat(*blocks, paragraphs, F.split(text, r"\R")), has_cue)
+    in_license_file = F.concat(headers, paragraphs, F.array(text))
+    return F.array_distinct(F.when(is_license_file, in_license_file).when(has_cue(text), headers))
+
+
+def _declarations(scanned: DataFrame, templates: DataFrame) -> DataFrame:
+    """`(file, match)` for the files with SPDX lines. An identifier is exact, so a similar one means nothing."""
+
+    def identifiers(passage: Column) -> Column:
+        written = F.regexp_extract_all(passage, F.lit(_DECLARATION), 1)
+        return F.transform(written, lambda name: F.regexp_replace(F.lower(name), _DECLARATION_SUFFIX, ""))
+
+    declared = F.array_join(F.array_distinct(F.flatten(F.transform("passages", identifiers))), " and ")
+    known = lookup(templates.select(F.lower("license").alias("declared"), "license").distinct())
+    similarity, name = F.when(F.col("license").isNotNull(), 1.0), F.coalesce("license", F.lit(UNRECOGNISED))
+    files = scanned.select("file", once(declared).alias("declared")).where("declared != ''")
+    return files.join(known, "declared", "left").select("file", _match(F.lit(_DECLARED), similarity, name))
 
 
 def _term_frequencies(texts: DataFrame) -> DataFrame:
@@ -113,7 +140,9 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
     Terms are weighed by their rarity among the templates, so a file's result does not depend on the other files.
     A term that no template has, such as a holder's name, weighs as little as one that all have.
     """
-    template = F.struct("license", F.coalesce("fallback", F.lit(False)).alias("fallback"), F.xxhash64("text"))
+    number = F.regexp_extract("license", r"-(\d+(?:\.\d+)*?)(?:\.0)?\z", 1)
+    version = F.when((number != "") & F.col("text").contains(number), number).alias("version")
+    template = F.struct("license", F.coalesce("fallback", F.lit(False)).alias("fallback"), version, F.xxhash64("text"))
     templates = templates.where("license IS NOT NULL AND text IS NOT NULL").select(template.alias("template"), "text")
     in_templates = _term_frequencies(templates.distinct())
     idf = 1 + F.log((1 + templates.distinct().count()) / (1 + F.count("*").over(Window.partitionBy("term"))))
@@ -129,13 +158,18 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
         _term_frequencies(passages)
         .join(index, "term", "left")
         .withColumn("own_weight", _unit_length(F.col("tf") * F.coalesce("idf", F.lit(1.0)), "key"))
-        .select("key", "own_weight", F.inline("postings"))
+        .select("key", "term", "own_weight", F.inline("postings"))
         .groupBy("key", "template")
-        # Rounding keeps ties from depending on the order of the sum.
-        .agg(F.round(F.sum(F.col("own_weight") * F.col("weight")), 9).alias("similarity"))
+        .agg(
+            # Rounding keeps ties from depending on the order of the sum.
+            F.round(F.sum(F.col("own_weight") * F.col("weight")), 9).alias("similarity"),
+            F.bool_and(F.col("term") != F.col("template.version")).alias("lacks_version"),
+        )
         .where(F.col("similarity") >= min_similarity)
     )
-    match = _match(~F.col("template.fallback"), F.col("similarity"), F.col("template.license"))
+    lacks_version = F.col("lacks_version")
+    kind = F.when(F.col("template.fallback"), _FALLBACK).when(lacks_version, _OTHER_VERSION).otherwise(_WORDING)
+    match = _match(kind, F.col("similarity"), F.when(lacks_version, UNRECOGNISED).otherwise(F.col("template.license")))
     return cosines.groupBy("key").agg(F.max(match).alias("match"))
 
 
@@ -154,9 +188,9 @@ def _nearest_license_files(matched: DataFrame) -> DataFrame:
     )
 
 
-def _match(definite: Column, similarity: Column, name: Column) -> Column:
+def _match(kind: Column, similarity: Column, name: Column) -> Column:
     """A match as a value whose order is that of preference."""
-    return F.struct(definite.alias("definite"), similarity.alias("similarity"), name.alias("license"))
+    return F.struct(kind.alias("kind"), similarity.alias("similarity"), name.alias("license"))
 
 
 def _unit_length(weight: Column, vector: str) -> Column:

@@ -47,6 +47,43 @@ def test_files_inherit_from_the_nearest_ancestor(spark):
     assert_same_rows(scan_licenses(files).drop("similarity"), [(*case[:2], 7, *case[3:]) for case in cases])
 
 
+def test_a_file_that_declares_a_licence_never_inherits_one(spark):
+    notice = """Copyright (C) 2020 Lemon Falls Software
+
+Gigs is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+Gigs is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License along with Gigs."""
+    styles = ["/*\n{}\n*/\nint x;", '"""\n{}\n"""\nx = 1', "'''{}'''", "<!--\n{}\n-->\n<p>"]
+    expected = {style.format(notice): "GPL-3.0" for style in styles} | {
+        styles[0].format(notice).replace("\n", "\r\n"): "GPL-3.0",
+        styles[0].format(notice.replace("version 3", "version 1")): UNRECOGNISED,
+        "# Mozilla Public License Version 1.1": UNRECOGNISED,
+        "// SPDX-License-Identifier: EPL-2.0\nint x;": UNRECOGNISED,
+        "/* SPDX-License-Identifier: GPL-2.0-only OR BSD-3-Clause */": UNRECOGNISED,
+        "# SPDX-License-Identifier: MIT\n# SPDX-License-Identifier: ISC": UNRECOGNISED,
+        "<!-- SPDX-License-Identifier: GPL-2.0-or-later -->": "GPL-2.0",
+        f"/* SPDX-License-Identifier: apache-2.0 */\n\n// Parts: {MIT}": "Apache-2.0",
+        "int x;": "MIT",
+    }
+    titles = {
+        "GNU GENERAL PUBLIC LICENSE\n  Version 1, February 1989\n\nPreamble": UNRECOGNISED,
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\nPreamble": "LGPL-2.0",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nStatement of Purpose": "CC0-1.0",
+    }
+    files = [("a", f"{n}.c", text, name) for n, (text, name) in enumerate(expected.items())]
+    files += [("a", f"{n}/COPYING", text, name) for n, (text, name) in enumerate(titles.items())]
+    found = scan_licenses(table(spark, f"{FILES}, expected string", [("a", "LICENSE", MIT, "MIT"), *files])).collect()
+    assert {row.path: row.license for row in found} == {row.path: row.expected for row in found}
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     wordings = {"A": "license one one two", "B": "license two three", "C": "license one one two"}
     text = "license one x x"
