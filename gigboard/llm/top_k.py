@@ -173,7 +173,7 @@ def _paginate(batches: Iterator[pa.RecordBatch], bits: int, page_values: int) ->
             for ids, vectors in zip(np.array_split(all_ids, n_pages), np.array_split(values, n_pages)):
                 quantiles = np.linspace(0, len(ids) - 1, 2**bits + 1).round().astype(np.int64)
                 marks = np.sort(vectors, axis=0)[quantiles].astype(np.float64)
-                cells = np.column_stack(list(map(np.searchsorted, marks[1:-1].T, vectors.T))).astype(np.uint8)
+                cells = np.column_stack(list(map(_cell_numbers, marks[1:-1].T, vectors.T))).astype(np.uint8)
                 yield pa.record_batch(
                     {
                         "dimension": pa.array([vectors.shape[1]], pa.int32()),
@@ -185,6 +185,11 @@ def _paginate(batches: Iterator[pa.RecordBatch], bits: int, page_values: int) ->
                 )
 
 
+def _cell_numbers(inner_marks: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A value so common that it is several marks, like the zero of sparse vectors, gets a cell without width."""
+    return (np.searchsorted(inner_marks, values, "left") + np.searchsorted(inner_marks, values, "right")) // 2
+
+
 def _highest(values: np.ndarray, k: int) -> np.ndarray:
     """The `k` highest of each row, the kth first, filled up with minus infinity."""
     padded = np.pad(values, [(0, 0), (max(0, k - values.shape[1]), 0)], constant_values=-np.inf)
