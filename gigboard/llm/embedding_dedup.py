@@ -89,14 +89,20 @@ class Sketch:
 
 
 def embedding_duplicates(
-    embeddings: DataFrame, threshold: float = 0.98, miss_rate: float = 1e-5, block_size: int = 1000, seed: int = 0
+    embeddings: DataFrame,
+    threshold: float = 0.98,
+    miss_rate: float = 1e-5,
+    block_size: int = 1000,
+    seed: int = 0,
+    banded: bool = True,
 ) -> DataFrame:
     """`(vec_id, n_links, component_id, kept)` for every vector of `(vec_id, embedding, label)` rows.
 
     Vectors with the same label and dimension link if their cosine in double precision is `threshold` or more. No pair
     below it is linked, and one at it is missed with a probability of at most `miss_rate`; closer pairs far more rarely
     and exact copies never. `component_id` is the smallest id reachable by links, and that vector is `kept`. No task
-    compares more than about `block_size` vectors with as many others.
+    compares more than about `block_size` vectors with as many others. Unless `banded`, all pairs of a label are
+    screened, in tiles of that same size, at a cost that grows with the square of the label.
 
     A vector that is null, empty, zero or without a label, or has a null or non-finite component, links with nothing.
     Rows without an id are left out, and of rows that repeat an id the greatest counts. Other columns are ignored.
@@ -111,7 +117,8 @@ def embedding_duplicates(
     rows = one_row_per_id(rows, "id")
     labelled = rows.where(F.col("label").isNotNull())
     largest = labelled.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    sketch = Sketch(threshold, miss_rate, max(0, math.ceil(math.log2(4 * largest / block_size))), seed)
+    band_bits = max(0, math.ceil(math.log2(4 * largest / block_size))) if banded else 0
+    sketch = Sketch(threshold, miss_rate, band_bits, seed)
 
     coded = stage(labelled.mapInArrow(lambda batches: _encode(batches, sketch), _CODED), "codes")
     points = points_of(coded)

@@ -19,14 +19,18 @@ def clustered(seed: int, dimension: int) -> list[tuple]:
     return list(zip(draw.permutation(900).tolist(), vectors.tolist(), draw.choice(2, 900, p=[0.8, 0.2]).tolist()))
 
 
-@pytest.mark.parametrize(("dimension", "threshold", "block_size"), [(100, 0.98, 60), (5, 0.9, 1000)])
-def test_equals_all_pairs(spark, dimension, threshold, block_size):
+@pytest.mark.parametrize(
+    ("dimension", "threshold", "block_size", "banded"),
+    [(100, 0.98, 60, True), (5, 0.9, 1000, True), (64, 0.98, 60, False)],
+)
+def test_equals_all_pairs(spark, dimension, threshold, block_size, banded):
     rows = clustered(dimension, dimension)
     ids, vectors, labels = map(np.array, zip(*rows))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     links = ids[np.argwhere(np.triu((units @ units.T >= threshold) & (labels[:, None] == labels), 1))].tolist()
     expected = [(own, n, first, own == first) for own, (n, first) in classes_of(ids.tolist(), links).items()]
-    assert_same_rows(embedding_duplicates(table(spark, VECTORS, rows), threshold, block_size=block_size), expected)
+    found = embedding_duplicates(table(spark, VECTORS, rows), threshold, block_size=block_size, banded=banded)
+    assert_same_rows(found, expected)
 
 
 def test_estimates_are_unbiased_and_the_bound_holds_and_prunes():
