@@ -3,7 +3,7 @@ from hashlib import sha256
 
 import corpus_pipeline
 from gigboard.llm import tables
-from tests.helpers import assert_same_rows, read_rows
+from tests.helpers import assert_same_rows, read_rows, rows_of
 from tests.llm.helpers import jaccard_classes, table, words_of, write_corpus
 
 
@@ -36,6 +36,22 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, corpus, tmp_path):
     )
 
 
+def test_every_stage_takes_a_very_long_text_whole(spark, corpus):
+    given = [tuple(vars(doc).values()) for doc in read_rows(corpus, "documents")]
+    text = "\n".join(text for _, text, lang, *_ in given if lang == given[0][2])
+    text *= 1_000_000 // len(text) + 1
+    long_docs = [(doc_id, text, given[0][2], "long", len(text)) for doc_id in (5000, 5001)]
+    quality, language, distinct, mix, encode = (function for _, function in corpus_pipeline.STAGES)
+
+    def apply(function, rows):
+        return function(spark, table(spark, tables.SCHEMAS["documents"], rows), corpus).where("doc_id >= 5000")
+
+    assert sorted(rows_of(apply(quality, given + long_docs))) in ([], long_docs)
+    assert sorted(rows_of(apply(language, given + long_docs))) == sorted(rows_of(apply(mix, long_docs))) == long_docs
+    assert rows_of(apply(distinct, long_docs)) == long_docs[:1]
+    assert [row.decoded_sha256 for row in apply(encode, long_docs).collect()] == [sha256(text.encode()).hexdigest()] * 2
+
+
 def test_the_language_stage_drops_texts_without_a_letter_unless_it_has_no_labels(spark, corpus):
     rows = [(1, "some words", "en"), (2, "12 34", "en"), (3, None, None), (4, "more words", None)]
     for given, expected in ((rows, [1, 4]), ([row[:2] for row in rows], [1, 2, 3, 4])):

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from gigboard.llm import gru, tables
-from gigboard.llm.language_id import _sample_windows, fit_languages, identify_languages
+from gigboard.llm.language_id import WINDOW_BYTES, LanguageModel, _sample_windows, fit_languages, identify_languages
 from gigboard.llm.queries import language_predictions
 from tests.helpers import read_rows, rows_of
 from tests.llm.helpers import table, write_corpus
@@ -22,6 +22,40 @@ def test_held_out_accuracy_without_any_sight_of_held_out_languages(spark, corpus
     assert np.mean([row.lang_pred == held_out[row.doc_id] for row in found if row.held_out]) >= 0.97
 
 
+def by_loops(network: gru.Network, text: bytes) -> np.ndarray:
+    """The mean over all bytes of the softmax of both directions' states, one byte and one direction at a time."""
+
+    def states(window: bytes, direction: int):
+        state = np.zeros(network.inputs.shape[-1])
+        for byte in window:
+            read, recalled = network.inputs[:, byte + 257 * direction], state @ network.recurrent[:, direction]
+            update, reset = 1 / (1 + np.exp(-2 * (read[:2] + recalled[:2])))
+            state = update * state + (1 - update) * np.tanh(read[2] + reset * recalled[2])
+            yield network.output[direction] @ state
+
+    labels = []
+    for window in (text[start : start + WINDOW_BYTES] for start in range(0, len(text), WINDOW_BYTES)):
+        for ahead, behind in zip(states(window, 0), reversed(list(states(window[::-1], 1)))):
+            odds = np.exp(ahead + behind + network.bias)
+            labels.append(odds / odds.sum())
+    return np.mean(labels, axis=0)
+
+
+def test_predictions_equal_a_network_written_as_loops(spark):
+    model = LanguageModel(("a", "b", "c"), gru.new_network(3, 5, np.random.default_rng(3)))
+    texts = ["x", "y" * WINDOW_BYTES, "z" * (WINDOW_BYTES + 1), "η γάτα, the cat 🎷 " * 40]
+    for row in identify_languages(table(spark, DOCS, [(text,) for text in texts]), model).collect():
+        expected = by_loops(model.network, row.text.encode())
+        assert (row.lang_pred, row.score) == ("abc"[expected.argmax()], pytest.approx(expected.max(), abs=1e-5))
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    network = gru.new_network(2, 4, np.random.default_rng(0))
+    model = LanguageModel(("a", "b"), network._replace(output=0 * network.output))
+    (found,) = identify_languages(table(spark, DOCS, [("word",)]), model).collect()
+    assert (found.lang_pred, found.score) == ("a", 0.5)
+
+
 def test_backpropagation_matches_finite_differences():
     draw = np.random.default_rng(0)
     network = gru.Network(*(weights.astype(np.float64) for weights in gru.new_network(3, 4, draw)))

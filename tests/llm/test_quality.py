@@ -1,4 +1,7 @@
+import math
+import unicodedata
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +11,7 @@ from gigboard.llm import tables
 from gigboard.llm.quality import STATISTICS, fit_quality, score_quality, text_statistics
 from gigboard.llm.queries import quality_scores
 from tests.helpers import read_rows
-from tests.llm.helpers import table, write_corpus
+from tests.llm.helpers import shingles_of, table, words_of, write_corpus
 
 DOCS, LABELS = "doc_id long, text string", "doc_id long, quality int"
 
@@ -32,9 +35,26 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, corpus, scores
     assert [row.score for row in again] == pytest.approx([scores[row.doc_id].score for row in again])
 
 
+def plain_statistics(text: str) -> list[float]:
+    words = [word.encode().lower() for word in words_of(text)]
+    kinds = [unicodedata.category(c) for c in text if not c.isspace() and c not in ".,'’。，、"]
+    n_phrases = max(len(words) - 2, min(len(words), 1))
+    shares = [
+        (sum(len(word) <= 3 for word in words), len(words)),
+        (len(set(words)), len(words)),
+        (sum(a == b for a, b in pairwise(words)), len(words)),
+        (n_phrases - len(shingles_of(text, 3)), n_phrases),
+        (kinds.count("Lu"), len(text)),
+        (sum(kind[0] == "N" for kind in kinds), len(text)),
+        (sum(kind[0] not in "LMN" for kind in kinds), len(text)),
+    ]
+    sizes = [math.log1p(len(words)), math.log1p(len(text) / max(len(words), 1))]
+    return sizes + [math.asin(math.sqrt(part / max(whole, 1))) for part, whole in shares]
+
+
 def test_scores_are_the_posteriors_of_two_shrunk_gaussians(spark, corpus):
     texts = [row.text for row in read_rows(corpus, "documents")[:200]]
-    x, classes = text_statistics(pa.array(texts).cast(pa.binary())), np.arange(200) % 2
+    x, classes = np.array([plain_statistics(text) for text in texts]), np.arange(200) % 2
     covariances = [np.cov(x[classes == own].T, bias=True) for own in (0, 1)]
     scale, densities = np.diag(np.maximum(np.mean(covariances, axis=0).diagonal(), 1e-4)), []
     for own in (0, 1):
