@@ -22,7 +22,10 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a model of the folder's `labels` rejects. Null and empty texts are scored like any other."""
+    """Drop the rows that a model of the folder's `labels` rejects.
+
+    Null, empty and very long texts are scored like any other, and repeated rows stay or go together.
+    """
     model = fit_quality(spread(docs), tables.read(spark, sf_dir, "labels"))
     return score_quality(spread(docs), model).where("predicted = 1").select(*COLUMNS)
 
@@ -30,7 +33,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that have no letter, or in which none of the languages learnt from `lang` prevails.
 
-    If no row has a `lang`, there is nothing to judge by and all stay.
+    The model only chooses among those languages, so a text in any other stays if it leans to one of them. If no row has
+    a `lang`, there is nothing to judge by and all stay. Texts are read whole, and repeated rows stay or go together.
     """
     model = fit_languages(docs)
     if not model.languages:
@@ -45,7 +49,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out, repeat and cut rows until each source has its share of the words. Texts without words go."""
+    """Leave out, repeat and cut rows until each source has its share of the words.
+
+    Texts without words go, and a repeated row counts as a document of its own.
+    """
     docs = docs.select(*COLUMNS)
     mixed = apply_mix(plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHTS), volume=1.0, max_epochs=3))
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
