@@ -21,9 +21,14 @@ _MAX_CITY_BYTES = 230
 _RENAMES_AT_ONCE = 16
 
 
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+    """A path and its file system, under the very settings that the session's readers and writers use."""
+    located = _hadoop(spark, "Path")(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,7 +41,7 @@ def file_names(spark: SparkSession, folder: str, pattern: str = "*") -> set[str]
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return set()
-    matching = file_system.listStatus(located, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    matching = file_system.listStatus(located, _hadoop(spark, "GlobFilter")(pattern))
     return {status.getPath().getName() for status in matching}
 
 
@@ -137,10 +142,10 @@ def _write_directly(files: DataFrame, folder: str) -> None:
 def _write_through_hadoop(files: DataFrame, folder: str) -> None:
     """Executors write the texts, a partition each. Only their names pass through the driver, a few at a time."""
     spark, drafts = files.sparkSession, f"{folder}/.drafts-{uuid.uuid4().hex}"
-    hadoop, (file_system, own_folder) = spark._jvm.org.apache.hadoop.fs, _locate(spark, drafts)
-    as_path, rename = hadoop.Path, hadoop.FileUtil.rename
-    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    replacing[0] = hadoop.Options.Rename.OVERWRITE
+    file_system, own_folder = _locate(spark, drafts)
+    as_path, rename, modes = _hadoop(spark, "Path"), _hadoop(spark, "FileUtil").rename, _hadoop(spark, "Options$Rename")
+    replacing = spark.sparkContext._gateway.new_array(modes, 1)
+    replacing[0] = modes.OVERWRITE
 
     def publish(file: Row) -> None:
         (draft,) = file_system.listStatus(as_path(f"{drafts}/draft={file.draft}"))

@@ -10,6 +10,7 @@ from gigboard.layouts import BUILT_IN
 from gigboard.plans import rebuild
 from gigboard.plans.rebuild import rebuild_from_archive
 from gigboard.plans.restatement import restate_outputs
+from gigboard.session import temporary_settings
 from gigboard.sources.files import read_text_files, write_text_files
 from gigboard.sources.locations import open_location
 from tests import sample_pages as page
@@ -21,12 +22,12 @@ TABLES = ("listings", "quarantine", "report", "grids", "current", "history", "ru
 
 @pytest.fixture
 def mounted(spark, tmp_path):
-    """`tmp_path` under a name that exists only in Hadoop's settings."""
+    """`tmp_path` under a name that exists only in the session's settings for Hadoop."""
     table = uuid.uuid4().hex
-    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./site", tmp_path.as_uri())
     with pytest.raises(OSError):
         open_location(f"viewfs://{table}/site")
-    return f"viewfs://{table}/site"
+    with temporary_settings(spark, {f"fs.viewfs.mounttable.{table}.link./site": tmp_path.as_uri()}):
+        yield f"viewfs://{table}/site"
 
 
 def playing(feed, as_of, *titles, **fields):
