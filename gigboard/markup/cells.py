@@ -21,6 +21,8 @@ Cell = tuple[list[str], tuple[int, ...], str]
 
 # Containers below this depth are not told apart. Their cells are read all the same.
 MAX_DEPTH = 64
+# The place of an attribute or of a JSON key, neither of which a visitor reads.
+UNSEEN_PLACE = r"\A[^$].*@[^/.]*\z|~\z"
 
 # The elements of HTML that style part of a sentence.
 _INLINE_TAGS = frozenset("a abbr b cite em font i mark q s small span strong sub sup time u".split())

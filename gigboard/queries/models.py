@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from gigboard.models import act_resolution as acts
 from gigboard.models import layout_classifier as classifier
 from gigboard.models import outcomes, venue_clusters
+from gigboard.models.induction import Induction, page_cells
 from gigboard.models.layout_rules import LayoutRepair
 from gigboard.plans.discovery import discover_calendars
 from gigboard.plans.recovery import recover_relaunches
+from gigboard.sources.archive import read_archive
 from gigboard.sources.tables import DataFolder
-from gigboard.workspace import scratch_folder
+from gigboard.workspace import scratch_folder, stage
 
 
 def layout_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +65,12 @@ def calendar_discovery(spark: SparkSession, folder: str) -> DataFrame:
     return discover_calendars(spark, data.path("relaunch_pages"), data.path("sources"), out)
 
 
+def site_designs(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each crawl in the archive of relaunched sites keeps its times, dates, titles and links to detail pages."""
+    fetches = read_archive(spark, DataFolder(spark, folder).path("relaunch_pages"))
+    return Induction(stage(page_cells(fetches), "cells")).rules()
+
+
 def act_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """The act behind every title."""
     data = DataFolder(spark, folder)

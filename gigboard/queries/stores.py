@@ -9,6 +9,7 @@ from gigboard.plans.archive import compact_archive, load_delivery
 from gigboard.plans.cleaning import run_quarantine
 from gigboard.plans.current import merge_current_listings
 from gigboard.plans.expiry import expire_archive
+from gigboard.plans.extract import run_extraction
 from gigboard.plans.history import merge_listing_history
 from gigboard.plans.rebuild import rebuild_from_archive
 from gigboard.sources.tables import DataFolder, wall_clock
@@ -25,6 +26,14 @@ def snapshot_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("feed", "as_of", "url", "snapshot_id", "role", "page_no", body_bytes)
 
 
+def stored_archive_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The shows and failed pages of the archive after all deliveries, parsed in its buckets without moving a body."""
+    data, archive = DataFolder(spark, folder), scratch_folder(spark, "archive")
+    for delivery in _earlier_and_later(data.snapshots, "archived_at"):
+        load_delivery(delivery, archive)
+    return run_extraction(spark, archive, data.path("sources"), scratch_folder(spark, "extraction"))
+
+
 def archive_expiry(spark: SparkSession, folder: str) -> DataFrame:
     """What becomes of each crawl when a stored copy of the archive keeps one day and every last good calendar."""
     data, archive = DataFolder(spark, folder), scratch_folder(spark, "archive")

@@ -59,11 +59,10 @@ class TieredTable:
             raise ValueError(f"{self.path} is at batch {last}. Resume the stream from the progress that wrote it.")
         if batch > last:
             self._commit(batch=batch, segments=self.segments() + self._write(rows, runs))
-        for run in runs:
-            while peers := self._crowded_class(run):
-                n_files = math.ceil(sum(segment.size for segment in peers) / _FILE_BYTES)
-                merged = self._write(_clustered(self._prune(self._read(peers)), n_files), [run])
-                self._commit(segments=[segment for segment in self.segments() if segment not in peers] + merged)
+        while peers := self._crowded_class():
+            n_files = math.ceil(sum(segment.size for segment in peers) / _FILE_BYTES)
+            merged = self._write(_clustered(self._prune(self._read(peers)), n_files), [peers[0].run])
+            self._commit(segments=[segment for segment in self.segments() if segment not in peers] + merged)
 
     def compact(self) -> None:
         """Rewrite each run that has segments as one plain folder. Run it while nothing else uses the table."""
@@ -101,11 +100,12 @@ class TieredTable:
             if file_names(self.spark, folder) != before[run]
         ]
 
-    def _crowded_class(self, run: str) -> list[Segment]:
+    def _crowded_class(self) -> list[Segment]:
+        """The segments of a run and size class that has too many; none if there is no such class."""
         classes = defaultdict(list)
         for segment in self.segments():
-            if segment.run == run and segment.number is not None:
-                classes[max(0, math.ceil(math.log(segment.size / SMALL_BYTES, FANOUT)))].append(segment)
+            if segment.number is not None:
+                classes[segment.run, max(0, math.ceil(math.log(segment.size / SMALL_BYTES, FANOUT)))].append(segment)
         return next((peers for _, peers in sorted(classes.items()) if len(peers) >= FANOUT), [])
 
     def _location(self, segment: Segment) -> str:

@@ -9,6 +9,7 @@ from gigboard.layouts import BUILT_IN
 from gigboard.operators.extraction import extract_listings, read_pages
 from gigboard.operators.links import link_detail_join
 from gigboard.plans.archive import compact_archive, load_delivery
+from gigboard.queries.stores import stored_archive_extraction
 from gigboard.session import temporary_settings
 from gigboard.sources.archive import is_bucketed, offer_to_routes, read_archive
 from gigboard.sources.json_feed import json_feed_scan
@@ -49,6 +50,10 @@ def test_a_stored_archive_is_extracted_without_moving_a_body(spark, data, archiv
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_deliveries_that_are_stored_and_extracted_equal_brute_force(spark, folder):
+    assert_same_rows(stored_archive_extraction(spark, folder).drop("pos", "error"), plain.extract(folder))
+
+
 def test_a_feed_with_a_third_of_the_pages_is_parsed_in_all_tasks(spark, tmp_path):
     fetches = [fetch("huge" if n % 3 == 0 else f"club{n}", "<p>", path=str(n)) for n in range(1200)]
     load_delivery(frame(spark, "snapshots", fetches), str(tmp_path))

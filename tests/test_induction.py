@@ -3,7 +3,7 @@
 import json
 import re
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from hashlib import sha256
 from itertools import groupby
 
@@ -32,6 +32,7 @@ from tests.helpers import (
     write_rows,
     write_tables,
 )
+from tests.mangling import mangled_tables
 from tests.plain.relaunches import Pools, Relaunches, fold
 
 ACTS = ["Amber Trio", "Reed & Moss", "Juniper Jam", "Ivo Larch with Bo Park", "Östra Quintet"]
@@ -196,6 +197,18 @@ def test_discovery_needs_no_layout_and_drops_only_what_is_unreadable(spark, tmp_
     assert {path.stem for path in (tmp_path / "out" / "layouts").iterdir()} == set(readable)
 
 
+def test_the_design_of_a_site_with_detail_pages(spark, tmp_path):
+    fetches = [fetch("a", page.index("a", "0", "1"))]
+    fetches += [fetch("a", page.detail(ACTS[n], "Dec 9", "Sets 7pm"), path=str(n), role="detail") for n in (0, 1)]
+    rules = models.site_designs(spark, write_tables(tmp_path, relaunch_pages=fetches))
+    assert {rule.field: rule.place for rule in rules.collect()} == {
+        "time": "/p",
+        "date": "/span.offbeat-event-info-item-desc",
+        "title": "/h2",
+        "link": "div/a.edgtf-el-item-link-outer@href",
+    }
+
+
 def test_cells_are_phrases_whatever_their_styling():
     body = (
         "<head><title>No cell</title></head><ul><li data-day=9><p class='a b'>Ann <b>Lee</b></p><p><a><i>7pm</a></p>"
@@ -235,6 +248,16 @@ def test_recovered_sample_runs_agree_with_the_ok_runs_around_them(spark, sample)
     assert all(min(scores) >= 0.85 for n_expected, *scores in pools.scores().values() if n_expected >= 100)
 
 
+def test_damaged_pages_abort_nothing_and_later_runs_change_nothing(spark, data_root, tmp_path):
+    damaged, cutoff = mangled_tables(f"{data_root}/sf0.01", 1), datetime(2024, 3, 7)
+    earlier = [row for row in damaged["relaunch_pages"] if row["as_of"] <= cutoff]
+    whole = write_tables(tmp_path / "whole", **damaged)
+    part = write_tables(tmp_path / "part", relaunch_pages=earlier, sources=damaged["sources"])
+    found, found_earlier = (by_run(rows_of(models.relaunch_recovery(spark, folder))) for folder in (whole, part))
+    assert found_earlier == {run: shows for run, shows in found.items() if run[1] <= cutoff} != {}
+    assert len(by_run(rows_of(models.calendar_discovery(spark, whole)))) > len(found)
+
+
 def test_discovered_sample_shows_agree_with_the_extractors_under_any_class_names(spark, sample, tmp_path):
     def scrambled(match):
         return re.sub(r"\S+", lambda name: "k" + sha256(name[0].encode()).hexdigest()[:8], match[0])
@@ -255,5 +278,4 @@ def test_discovered_sample_shows_agree_with_the_extractors_under_any_class_names
     for club, _, *shows in truth.cross_check(lambda club, as_of: found[club.feed, as_of]):
         if club.layout != "shared_rooms":
             pools.add("redesigned", *shows)
-    print(pools.scores())
     assert all(min(scores) >= 0.9 for _, *scores in pools.scores().values())
