@@ -50,6 +50,11 @@ class BucketedArchive(StoredTable):
             with self._declared(self.path) as table:
                 keyed.repartition(self.buckets, *BUCKET_KEY).write.mode(mode).insertInto(table)
 
+    def _write_no_rows(self, folder: str) -> None:
+        """The plain writer would leave an empty file that belongs to no bucket, which Spark refuses to read."""
+        with self._declared(folder) as table:
+            self.read([]).write.mode("overwrite").insertInto(table)
+
     @contextmanager
     def _declared(self, folder: str) -> Iterator[str]:
         """The name of an external table on the archive or on one run's folder. Dropping it leaves the files alone."""

@@ -73,7 +73,7 @@ class StoredTable:
         self._write(rows, partitions, "overwrite")
         for folder, names in before.items():
             if file_names(self.spark, folder) == names:
-                empty_table(self.spark, self.schema).write.mode("overwrite").parquet(folder)
+                self._write_no_rows(folder)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """`overwrite` with rows that were computed from the table itself. Call `recover` before reading them.
@@ -136,6 +136,9 @@ class StoredTable:
             keyed = keyed.hint("rebalance", self.partition)
         write_partitions(keyed, self.path, mode, self.partition)
 
+    def _write_no_rows(self, folder: str) -> None:
+        empty_table(self.spark, self.schema).write.mode("overwrite").parquet(folder)
+
 
 def write_options() -> dict[str, str | int]:
     """The options of one write, under which overwriting replaces only the partitions that get rows."""
