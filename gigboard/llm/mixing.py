@@ -1,8 +1,9 @@
 """Mixing sources to target weights, to the word, in native Spark operations.
 
 Each source's documents are lined up by a hash key and read, epoch after epoch, until its budget is spent. The key space
-is cut into ranges, so that a source of any size is sorted and summed in parallel: the words before a document are
-those of the earlier ranges plus a running sum within its own.
+is cut into ranges, so that a source of any size is summed in parallel. Prefix sums over the ranges show in which one
+the budget ends. The last epoch takes the earlier ranges whole and nothing of the later ones, which is decided in the
+scan; only the documents of that one range are shuffled, sorted and given a running sum.
 """
 
 from collections.abc import Sequence
@@ -51,14 +52,13 @@ def plan_mix(
     )
     ranges = stage(keyed.groupBy("source", "range").agg(F.sum("size").alias("size")), "ranges")
     sizes = ranges.groupBy("source").agg(F.sum("size").alias("source_size"))
-    starts = ranges.select("source", "range", _before(Window.partitionBy("source").orderBy("range")).alias("start"))
-    starts = starts.join(_targets(sizes, weights, volume, max_epochs), "source")
+    placed = keyed.join(stage(_cuts(ranges, _targets(sizes, weights, volume, max_epochs)), "cuts"), "source")
 
-    budget, per_epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
-    position = F.col("start") + _before(Window.partitionBy("source", "range").orderBy("key", "size"))
-    in_last_epoch = F.least(F.greatest(budget % per_epoch - position, F.lit(0)), "size")
-    taken = F.call_function("div", budget, per_epoch) * F.col("size") + in_last_epoch
-    planned = keyed.join(starts, ["source", "range"]).withColumn("taken", taken)
+    whole_or_none = F.when(F.col("range") < F.col("last_range"), F.col("size")).otherwise(0)
+    settled = placed.where("range != last_range").withColumn("in_last_epoch", whole_or_none)
+    left = F.col("left") - _before(Window.partitionBy("source").orderBy("key", "size"))
+    cut = placed.where("range = last_range").withColumn("in_last_epoch", F.least(F.greatest(left, F.lit(0)), "size"))
+    planned = settled.unionByName(cut).withColumn("taken", F.col("epochs") * F.col("size") + F.col("in_last_epoch"))
     return planned.select("row.*", *PLAN_COLUMNS)
 
 
@@ -85,6 +85,19 @@ def _before(order) -> Column:
     return F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
 
 
+def _cuts(ranges: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add where each source's budget ends: after whole `epochs`, in `last_range`, with so many words `left` for it."""
+    budget, per_epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
+    starts = ranges.select("source", "range", _before(Window.partitionBy("source").orderBy("range")).alias("start"))
+    reached = starts.join(targets, "source").withColumn("left", budget % per_epoch - F.col("start"))
+    return (
+        reached.where(F.col("left") >= 0)
+        .groupBy(*targets.columns)
+        .agg(F.max("range").alias("last_range"), F.min("left").alias("left"))
+        .withColumn("epochs", F.call_function("div", budget, per_epoch))
+    )
+
+
 def _targets(sizes: DataFrame, weights: DataFrame, volume: float, max_epochs: int) -> DataFrame:
     """Fill all sources to one level of words per weight, each no higher than its limit. This sees a row per source.
 
