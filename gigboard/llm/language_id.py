@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigboard.llm import gru
+from gigboard.llm.familiarity import Spellings
 from gigboard.llm.memory import releasing_memory
 from gigboard.llm.rows import slices
 from gigboard.workspace import stage
@@ -28,6 +29,7 @@ _WINDOWS_AT_ONCE = 1024
 class LanguageModel:
     languages: tuple[str, ...]
     network: gru.Network | None
+    spellings: Spellings | None = None
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """The mean probability of each language over the bytes of each text; zeros for an empty one."""
@@ -52,16 +54,18 @@ def fit_languages(
     if not examples:
         return LanguageModel((), None)
     languages = tuple(sorted({example.lang for example in examples}))
-    windows, _ = _windows([bytes(example.window) for example in examples])
+    sample = [bytes(example.window) for example in examples]
+    windows, _ = _windows(sample)
     classes = np.array([languages.index(example.lang) for example in examples])
-    return LanguageModel(languages, gru.train(windows, classes, units, steps, seed))
+    return LanguageModel(languages, gru.train(windows, classes, units, steps, seed), Spellings.of(sample))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, min_familiarity: float = 0.0) -> DataFrame:
     """Add or replace `lang_pred`, the likeliest language of `text`, and `score`, its probability.
 
     Every row is judged on its own, from its whole text and without a shuffle; a tie goes to the first language by
-    name. A null text, a text without a letter and any text under a model without languages get `und` and 0.
+    name. A null text, a text without a letter and any text under a model without languages get `und` and 0. So does
+    a text in none of the model's languages: one whose spelling has less than `min_familiarity` (see `familiarity`).
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -72,7 +76,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = pa.array([*model.languages, UNDETERMINED])
         for texts in batches:
             for part in slices(texts):
-                found = model.probabilities(texts[part].fill_null(b"").to_pylist())
+                read = texts[part].fill_null(b"").to_pylist()
+                found = model.probabilities(read)
+                if min_familiarity and model.spellings:
+                    found[model.spellings.familiarity(read) < min_familiarity] = 0
                 best = np.where(found.any(axis=1), found.argmax(axis=1), len(model.languages))
                 yield pa.StructArray.from_arrays([names.take(best), pa.array(found.max(axis=1))], ["lang", "score"])
 
