@@ -19,6 +19,8 @@ from gigboard.workspace import spread, stage
 COLUMNS = tables.columns("documents")
 # Below one half, so that a clean text in two languages stays.
 MIN_LANGUAGE_SCORE = 0.4
+# A text of a learnt language is near 1, and names, addresses or a quotation lower that only in part.
+MIN_FAMILIARITY = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,14 +35,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that have no letter, or in which none of the languages learnt from `lang` prevails.
 
-    The model only chooses among those languages, so a text in any other stays if it leans to one of them. If no row has
-    a `lang`, there is nothing to judge by and all stay. Texts are read whole, and repeated rows stay or go together.
+    Other languages and gibberish go too, since most of their spelling is unknown to the model. If no row has a `lang`,
+    there is nothing to judge by and all stay. Texts are read whole, and repeated rows stay or go together.
     """
     model = fit_languages(docs)
     if not model.languages:
         return docs.select(*COLUMNS)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return identify_languages(spread(docs), model).where(known).select(*COLUMNS)
+    return identify_languages(spread(docs), model, MIN_FAMILIARITY).where(known).select(*COLUMNS)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
