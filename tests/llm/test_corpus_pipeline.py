@@ -59,6 +59,20 @@ def test_the_language_stage_drops_texts_without_a_letter_unless_it_has_no_labels
         assert sorted(doc.doc_id for doc in kept.collect()) == expected
 
 
+def test_the_language_stage_drops_other_languages_and_leaves_good_documents_alone(spark, corpus):
+    # Chinese, Finnish and gibberish, made up for the test.
+    foreign = [
+        "今天天气很好，我们一起去公园散步，然后回家吃晚饭。",
+        "Hyvää huomenta, tänään on kaunis päivä ja menemme yhdessä järvelle uimaan.",
+        "xq zzk wvv",
+    ]
+    given = [tuple(vars(doc).values()) for doc in read_rows(corpus, "documents")]
+    docs = table(spark, tables.SCHEMAS["documents"], [*given, *enumerate(foreign, 5000)])
+    kept = {doc.doc_id for doc in corpus_pipeline.keep_known_languages(spark, docs, corpus).collect()}
+    good = {label.doc_id for label in read_rows(corpus, "labels") if label.quality}
+    assert good <= kept <= {doc_id for doc_id, *_ in given}
+
+
 def test_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] and result.isEmpty()
