@@ -9,6 +9,7 @@ no more than `reach` of their shingles in any pivot are at home together, in one
 A region too large for a task is split in the same way, by new pivots that leave out what most of its documents share.
 One that no split makes cheaper is a crowd of near copies. Those within half the reach of its centre all link, again by
 the triangle inequality, and are not compared with each other. All other pairs are compared in tiles (see `links`).
+Where only the classes are wanted, that core first grows to the largest class that one pass over the crowd connects.
 """
 
 from collections.abc import Iterator
@@ -22,10 +23,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gigboard.llm.links import FINDINGS, TILE, classes, findings, into_tiles, marked_pairs, points_of, tile_sides
+from gigboard.llm.links import (
+    FINDINGS,
+    TILE,
+    classes,
+    findings,
+    into_tiles,
+    marked_pairs,
+    points_of,
+    tile_sides,
+    tiles_around_core,
+)
 from gigboard.llm.pivots import foreign_shares
 from gigboard.llm.rows import broadcast_if_small, one_row_per_id, sliced_batches
 from gigboard.llm.words import hash_words, shingle_sets
+from gigboard.operators.components import connected_components
 from gigboard.workspace import lookup, stage
 
 SHINGLES_PER_REGION = 1_000_000
@@ -42,7 +54,7 @@ _PLACEMENT = ("region", "point", "copies", "n_shingles", "closeness", "home")
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, region_size: int = 1000
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, region_size: int = 1000, count_links: bool = True
 ) -> DataFrame:
     """`(doc_id, n_shingles, n_links, component_id)` for every document of `(doc_id, text)` rows.
 
@@ -50,6 +62,7 @@ def jaccard_join(
     as one run if there are fewer. `n_links` counts the other documents whose similarity is `threshold` or more, and
     `component_id` is the smallest id reachable by links. Shingles are compared by 64-bit hashes. No task compares
     more than about `region_size` documents with as many others, and the result does not depend on that number.
+    Without `count_links` there is no `n_links`, and the same classes take far fewer comparisons among near copies.
 
     A null text or one without words links with nothing. Rows without an id are left out, and rows that repeat an
     id are one document with the greatest of their texts. Other columns are ignored.
@@ -78,15 +91,15 @@ def jaccard_join(
     sets = texts.join(broadcast_if_small(needed), "member", "semi").mapInArrow(read_sets, _SETS)
     placed = sets.select(F.col("member").alias("point"), "shingles").join(broadcast_if_small(placed), "point")
 
-    found = reduce(DataFrame.unionByName, _join_regions(stage(placed, "sets"), reach, region_size))
-    result = classes(members, points, found)
-    return result.select(F.col("id").alias("doc_id"), "n_shingles", "n_links", "component_id")
+    found = reduce(DataFrame.unionByName, _join_regions(stage(placed, "sets"), reach, region_size, count_links))
+    result = classes(members, points, found).selectExpr("id AS doc_id", "n_shingles", "n_links", "component_id")
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each class of `jaccard_join`, one row: that with the smallest id. Rows without an id are left out."""
-    later = jaccard_join(docs, shingle_words, threshold).where("doc_id != component_id").select("doc_id")
-    later = broadcast_if_small(stage(later, "near-duplicates"))
+    later = jaccard_join(docs, shingle_words, threshold, count_links=False).where("doc_id != component_id")
+    later = broadcast_if_small(stage(later.select("doc_id"), "near-duplicates"))
     return one_row_per_id(docs, "doc_id", "text").join(later, "doc_id", "anti").to(docs.schema)
 
 
@@ -132,7 +145,7 @@ def _split(members: DataFrame, foreign: DataFrame, reach: Fraction) -> DataFrame
     return stage(placed.select("parent", *_PLACEMENT, "n_points", "volume"), "regions")
 
 
-def _join_regions(placed: DataFrame, reach: Fraction, region_size: int) -> Iterator[DataFrame]:
+def _join_regions(placed: DataFrame, reach: Fraction, region_size: int, count_links: bool) -> Iterator[DataFrame]:
     """The findings in regions whose members have their `shingles`, level by level."""
     fits = _n_blocks(F.col("n_points"), F.col("volume"), region_size) <= 1
     yield _compare(into_tiles(placed.where(fits), block=F.lit(0), n_partners=F.lit(1)), reach)
@@ -150,11 +163,12 @@ def _join_regions(placed: DataFrame, reach: Fraction, region_size: int) -> Itera
     balances = allowed.union(spent).groupBy("region").agg(F.sum("pairs").alias("balance"))
     crowds = stage(balances.where("balance < 0"), "crowds")
     if not crowds.isEmpty():
-        yield _join_crowds(large.join(crowds, "region", "semi"), reach, region_size)
+        crowded = large.join(crowds, "region", "semi")
+        yield _join_crowds(crowded if count_links else _grow_cores(crowded, reach, region_size), reach, region_size)
     parts = parts.join(crowds.select(F.col("region").alias("parent")), "parent", "anti")
     if not parts.isEmpty():
         sets = large.select(F.col("region").alias("parent"), "point", "shingles")
-        yield from _join_regions(parts.join(sets, ["parent", "point"]), reach, region_size)
+        yield from _join_regions(parts.join(sets, ["parent", "point"]), reach, region_size, count_links)
 
 
 def _around_centres(members: DataFrame, reach: Fraction) -> DataFrame:
@@ -178,7 +192,8 @@ def _around_centres(members: DataFrame, reach: Fraction) -> DataFrame:
     )
 
 
-def _join_crowds(members: DataFrame, reach: Fraction, region_size: int) -> DataFrame:
+def _layouts(members: DataFrame, region_size: int) -> DataFrame:
+    """For each crowd, the blocks of its rim and its core, and the core's documents and smallest point."""
     core = F.col("core")
 
     def n_blocks(chosen: Column) -> Column:
@@ -190,16 +205,37 @@ def _join_crowds(members: DataFrame, reach: Fraction, region_size: int) -> DataF
         F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(core, F.col("point"))).alias("leader"),
     )
-    members = members.join(stage(layouts, "layouts"), "region")
-    in_cores = members.where(core).select("point", (F.col("core_copies") - F.col("copies")).alias("n_links"), "leader")
-
-    lot, rim_blocks = F.xxhash64("point"), F.col("rim_blocks")
-    tiles = into_tiles(
-        members,
-        block=F.when(core, rim_blocks + F.pmod(lot, "core_blocks")).otherwise(F.pmod(lot, rim_blocks)),
-        n_partners=F.when(core, rim_blocks).otherwise(rim_blocks + F.col("core_blocks")),
-    )
-    return _compare(tiles, reach).unionByName(in_cores)
+    return stage(layouts, "layouts")
+
+
+def _join_crowds(members: DataFrame, reach: Fraction, region_size: int) -> DataFrame:
+    members = members.join(_layouts(members, region_size), "region")
+    in_cores = members.where("core").selectExpr("point", "core_copies - copies AS n_links", "leader")
+    return _compare(tiles_around_core(members, F.col("core")), reach).unionByName(in_cores)
+
+
+def _grow_cores(members: DataFrame, reach: Fraction, region_size: int) -> DataFrame:
+    """Make each crowd's `core` the largest class that is found by comparing all its members with one block of them.
+
+    Such a core is connected, but no longer all linked. The pass costs as much as a block of the rim, so crowds with a
+    narrow rim skip it.
+    """
+    layouts, wide = _layouts(members, region_size), F.col("rim_blocks") > 2
+    if layouts.where(wide).isEmpty():
+        return members
+    placed, n_blocks = members.join(layouts, "region"), F.col("rim_blocks") + F.col("core_blocks")
+    block = F.pmod(F.xxhash64("point"), n_blocks)
+    # Any link connects, also one that would be counted in another region.
+    residents = placed.where(wide).withColumn("home", F.transform("home", lambda _: F.lit(True)))
+    probed = _compare(into_tiles(residents, block, F.when(block == 0, n_blocks).otherwise(1)), reach)
+    edges = probed.select("point", "leader").union(placed.where("core").select("point", "leader"))
+    labels = stage(connected_components(edges.toDF("a", "b")).toDF("point", "class"), "probed")
+
+    sizes = members.join(labels, "point").groupBy("region", "class").count()
+    largest = sizes.groupBy("region").agg(F.max(F.struct("count", "class"))["class"].alias("largest"))
+    labelled = members.join(labels, "point", "left").join(stage(largest, "largest"), "region", "left")
+    grown = labelled.withColumn("core", F.coalesce(F.col("class") == F.col("largest"), F.lit(False)))
+    return grown.select(*members.columns)
 
 
 def _compare(tiles: DataFrame, reach: Fraction) -> DataFrame:

@@ -31,6 +31,16 @@ def into_tiles(rows: DataFrame, block: Column, n_partners: Column) -> DataFrame:
     return meetings.withColumns(sides).drop("partner")
 
 
+def tiles_around_core(rows: DataFrame, in_core: Column) -> DataFrame:
+    """The tiles of groups with `core_blocks` and `rim_blocks`, in which all pairs meet but those within the core."""
+    lot, rim_blocks = F.xxhash64("point"), F.col("rim_blocks")
+    return into_tiles(
+        rows,
+        block=F.when(in_core, rim_blocks + F.pmod(lot, "core_blocks")).otherwise(F.pmod(lot, rim_blocks)),
+        n_partners=F.when(in_core, rim_blocks).otherwise(rim_blocks + F.col("core_blocks")),
+    )
+
+
 def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The positions of a tile's left and right block, which are the same on the diagonal."""
     block = tile["block"].to_numpy()

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gigboard.llm import tables
+from gigboard.llm.links import tile_sides
 from gigboard.llm.queries import stated_sql
 from tests.helpers import assert_same_rows
 
@@ -41,6 +42,19 @@ def assert_matches_sql(result, folder: str, name: str) -> None:
     assert_same_rows(result, expected)
 
 
+def counting_pairs(spark, monkeypatch, module, name: str):
+    """An accumulator of the pairs in all the tiles that a module's function is given from now on."""
+    n_pairs, compare = spark.sparkContext.accumulator(0), getattr(module, name)
+
+    def counted(tile, *arguments):
+        left, right = tile_sides(tile)
+        n_pairs.add(len(left) * len(right))
+        return compare(tile, *arguments)
+
+    monkeypatch.setattr(module, name, counted)
+    return n_pairs
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
