@@ -7,6 +7,9 @@ Only the vectors of the pairs that survive are fetched, and their cosine is reco
 
 So that a large label is not compared all with all, codes meet in buckets: those on the same side of a band of random
 hyperplanes. The bands widen with the largest label, and their number grows to keep the chance of a miss the same.
+
+No band splits a crowd of near copies. Its core, the vectors within half the threshold's angle of its centre, all link
+by the triangle inequality, so they are counted, and screened only against the other vectors of their buckets.
 """
 
 import math
@@ -15,11 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gigboard.llm.links import FINDINGS, TILE, classes, findings, into_tiles, marked_pairs, points_of, tile_sides
+from gigboard.llm.links import FINDINGS, TILE, classes, findings, marked_pairs, points_of, tile_sides, tiles_around_core
 from gigboard.llm.rows import lists, matrices, matrix, one_row_per_id, sliced_batches
 from gigboard.workspace import lookup, stage
 
@@ -31,6 +35,8 @@ _CODED = (
 _BUCKET = ("label", "dimension", "band", "key")
 _TOP_LEVEL = 15
 _VALUES_AT_ONCE = 1 << 20
+# Narrows a core, so that rounding never lets in a pair below the threshold.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -124,18 +130,66 @@ def embedding_duplicates(
     points = points_of(coded)
     coded_points = coded.withColumnRenamed("id", "point").join(points.drop("digest"), "point")
 
-    entries = coded_points.select("point", "label", "dimension", *_CODE, F.posexplode("keys").alias("band", "key"))
-    sizes = entries.groupBy(*_BUCKET).count().where("count > 1")
-    n_blocks = F.ceil(F.col("count") / block_size)
-    tiles = into_tiles(entries.join(lookup(sizes), list(_BUCKET)), F.pmod(F.xxhash64("point"), n_blocks), n_blocks)
+    sizes = stage(_entries(coded_points).groupBy(*_BUCKET).count().where("count > 1"), "buckets")
+    cores = _cores(coded_points, sizes.where(F.col("count") > block_size), threshold)
+    tiles = _tiles(coded_points.join(cores.drop("copies"), "point", "left"), sizes, block_size)
     wanted = tiles.groupBy(*_BUCKET, *TILE).applyInArrow(lambda tile: _screen(tile, sketch), tiles.schema)
 
     fetched = wanted.join(coded_points.select("point", "copies", "vector", "keys"), "point")
     found = fetched.groupBy(*_BUCKET, *TILE).applyInArrow(lambda tile: _verify(tile, sketch), FINDINGS)
-    result = classes(rows.select("id").join(coded.select("id", "digest"), "id", "left"), points, found)
+    members = rows.select("id").join(coded.select("id", "digest"), "id", "left")
+    result = classes(members, points, found.unionByName(_links_within(cores)))
     return result.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
 
 
+def _entries(points: DataFrame, *kept: str) -> DataFrame:
+    return points.select("point", "label", "dimension", *kept, F.posexplode("keys").alias("band", "key"))
+
+
+def _cores(points: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """`(point, copies, core)` for the points in a core. A point's crowd is the largest of its `crowded` buckets.
+
+    The centre is the median of each coordinate, which the strangers in a bucket hardly move.
+    """
+
+    def dot(a: str, b: str) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, product: total + product)
+
+    largest = F.max(F.struct("count", F.xxhash64(*_BUCKET).alias("core")))["core"]
+    crowds = _entries(points).join(crowded, list(_BUCKET)).groupBy("point").agg(largest.alias("core"))
+    members = points.join(stage(crowds, "crowds"), "point").withColumn("norm", F.sqrt(dot("vector", "vector")))
+    centres = (
+        members.select("core", "norm", F.posexplode("vector").alias("axis", "x"))
+        .groupBy("core", "axis")
+        .agg(F.percentile_approx(F.col("x") / F.col("norm"), 0.5, 100).alias("x"))
+        .groupBy("core")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "x")))["x"].alias("centre"))
+    )
+    cosine = F.try_divide(dot("vector", "centre"), F.col("norm") * F.sqrt(dot("centre", "centre")))
+    near = members.join(lookup(centres), "core").where(cosine >= math.sqrt((1 + threshold) / 2) + _ROUNDING)
+    return stage(near.select("point", "copies", "core"), "cores")
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("core").agg(F.sum("copies").alias("total"), F.min("point").alias("leader"))
+    return cores.join(lookup(totals), "core").selectExpr("point", "total - copies AS n_links", "leader")
+
+
+def _tiles(points: DataFrame, sizes: DataFrame, block_size: int) -> DataFrame:
+    """The codes of each bucket in tiles, where all pairs meet but those within the bucket's largest core."""
+    shares = _entries(points.where("core IS NOT NULL"), "core").groupBy(*_BUCKET, "core").count()
+    largest = shares.groupBy(*_BUCKET).agg(F.max(F.struct("count", "core")).alias("largest"))
+    n_core = F.coalesce("largest.count", F.lit(0))
+    layouts = sizes.join(largest, list(_BUCKET), "left").select(
+        *_BUCKET,
+        F.col("largest.core").alias("largest"),
+        F.ceil(n_core / block_size).alias("core_blocks"),
+        F.ceil((F.col("count") - n_core) / block_size).alias("rim_blocks"),
+    )
+    entries = _entries(points, "core", *_CODE).join(lookup(layouts), list(_BUCKET))
+    return tiles_around_core(entries, F.col("core") == F.col("largest")).drop("largest", "core_blocks", "rim_blocks")
+
+
 def _encode(batches: Iterator[pa.RecordBatch], sketch: Sketch) -> Iterator[pa.RecordBatch]:
     randomness = {}
     for batch in sliced_batches(batches, "vector"):
@@ -168,10 +222,11 @@ def _screen(tile: pa.Table, sketch: Sketch) -> pa.Table:
 
 
 def _verify(tile: pa.Table, sketch: Sketch) -> pa.Table:
-    """Recompute the surviving pairs of a tile, but for those that met in an earlier band and count there."""
+    """Recompute the surviving pairs of a tile, but for those that count in their core or in an earlier band."""
     tile = tile.sort_by("point")
     a, b = sketch.survivors(tile)
-    for earlier in matrix(tile["keys"]).T[: tile["band"][0].as_py()]:
+    core_or_self = pc.coalesce(tile["core"], tile["point"]).to_numpy()
+    for earlier in (core_or_self, *matrix(tile["keys"]).T[: tile["band"][0].as_py()]):
         apart = earlier[a] != earlier[b]
         a, b = a[apart], b[apart]
     vectors, linked = matrix(tile["vector"]), np.zeros(len(a), bool)

@@ -2,10 +2,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from gigboard.llm import embedding_dedup as module
 from gigboard.llm.embedding_dedup import Sketch, embedding_duplicates
 from gigboard.llm.queries import embedding_components
 from tests.helpers import assert_same_rows
-from tests.llm.helpers import assert_matches_sql, classes_of, table, write_corpus
+from tests.llm.helpers import assert_matches_sql, classes_of, counting_pairs, table, write_corpus
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -33,6 +34,20 @@ def test_equals_all_pairs(spark, dimension, threshold, block_size, banded):
     assert_same_rows(found, expected)
 
 
+def test_crowds_of_near_copies_are_counted_in_linear_work(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    centres, strangers = draw.standard_normal((2, 64)), draw.standard_normal((100, 64))
+    screened, totals = counting_pairs(spark, monkeypatch, module, "_screen"), []
+    for size in (500, 2000):
+        crowds = np.repeat(centres, size, axis=0) + 0.03 * draw.standard_normal((2 * size, 64))
+        rows = [(number, vector, 1) for number, vector in enumerate(np.vstack([crowds, strangers]).tolist())]
+        found = embedding_duplicates(table(spark, VECTORS, rows), block_size=200).select("n_links", "component_id")
+        alone = [(0, number) for number in range(2 * size, len(rows))]
+        assert_same_rows(found, [(size - 1, 0), (size - 1, size)] * size + alone)
+        totals.append(screened.value - sum(totals))
+    assert 0 < totals[1] < 6 * totals[0] and totals[1] < 2000**2 / 10
+
+
 def test_estimates_are_unbiased_and_the_bound_holds_and_prunes():
     pair = np.array([[1, 0, 0], [0.98, (1 - 0.98**2) ** 0.5, 0], [0.3, 0, (1 - 0.3**2) ** 0.5]])
     found = []
