@@ -9,11 +9,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gigboard.functions.minhash import band_keys
 from gigboard.operators.runs import distinct_sets
 from gigboard.workspace import lookup, stage
 
 HASHES_PER_BAND = 6
 MISS_RATE = 1e-5
+SETS_PER_PART = 20_000
 
 _SET = ["date", "start_minute", "act"]
 _PAIR = ["small", "small_size", "large", "large_size"]
@@ -22,7 +24,7 @@ _PAIR = ["small", "small_size", "large", "large_size"]
 def mirror_sources(listings: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """The pairs of sources whose programmes have a Jaccard similarity of at least `min_similarity`.
 
-    No pair below it is reported. One right at it is missed with the probability `MISS_RATE`, a closer one hardly ever.
+    No pair below it is reported. One right at it is missed about as often as `MISS_RATE`, a closer one hardly ever.
     """
     sets = stage(_possible_mirrors(stage(distinct_sets(listings), "programmes"), min_similarity), "possible-mirrors")
     similarity = F.col("n_shared") / (F.col("small_size") + F.col("large_size") - F.col("n_shared"))
@@ -38,18 +40,15 @@ def mirror_sources(listings: DataFrame, min_similarity: float = 0.5) -> DataFram
     )
 
 
-def candidate_pairs(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """The sources of similar `size` that agree in all the smallest hashes of a band."""
+def candidate_pairs(sets: DataFrame, min_similarity: float, sets_per_part: int = SETS_PER_PART) -> DataFrame:
+    """The sources of similar `size` that agree in all the smallest hashes of a band.
+
+    A large programme is signed in parts of about `sets_per_part`, on which the result does not depend.
+    """
     n_bands = math.ceil(-math.log(MISS_RATE) / min_similarity**HASHES_PER_BAND)
-    smallest = (F.min(F.xxhash64("hash", "band", F.lit(number))) for number in range(HASHES_PER_BAND))
-    signatures = stage(
-        sets.select("source", "size", F.xxhash64(*_SET).alias("hash"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .groupBy("source", "size", "band")
-        .agg(F.xxhash64(*smallest).alias("signature"))
-        .drop("band"),
-        "signatures",
-    )
+    part = F.pmod(F.xxhash64(*_SET), F.ceil(F.col("size") / sets_per_part))
+    parts = sets.groupBy("source", "size", part.alias("part")).agg(F.collect_list(F.xxhash64(*_SET)).alias("hashes"))
+    signatures = stage(band_keys(parts.drop("part"), n_bands, HASHES_PER_BAND), "signatures")
     return (
         signatures.toDF("small", "small_size", "signature")
         .join(signatures.toDF("large", "large_size", "signature"), "signature")
