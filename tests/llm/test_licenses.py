@@ -1,6 +1,8 @@
 """All repositories, copyright holders and terms of use here are made up for the tests."""
 
 import math
+import random
+import re
 from collections import Counter
 
 import pytest
@@ -100,5 +102,39 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     assert (found.license, found.similarity) == ("C", pytest.approx(cosine))
 
 
+def test_reworded_licence_files_equal_a_plain_scan_against_all_templates(spark):
+    def terms(text: str) -> Counter:
+        plain = re.sub(r"(?<=\d)\.0\b", "", text.lower().replace("licenc", "licens"))
+        return Counter(re.findall(r"[^\W\d_]+|\d+(?:\.\d+)*", plain))
+
+    templates, draw = rows_of(built_in_templates(spark)), random.Random(0)
+    holders = Counter(term for _, wording, _ in templates for term in terms(wording))
+    idf = {term: 1 + math.log((1 + len(templates)) / (1 + n)) for term, n in holders.items()}
+
+    def cosine(*texts: str) -> float:
+        x, y = ({term: (1 + math.log(n)) * idf.get(term, 1) for term, n in terms(text).items()} for text in texts)
+        return round(sum(x[term] * y.get(term, 0) for term in x) / math.hypot(*x.values()) / math.hypot(*y.values()), 9)
+
+    def matches(text: str):
+        for name, wording, fallback in templates:
+            version = name.rpartition("-")[2].removesuffix(".0")
+            numbered = version.replace(".", "").isdigit() and version in wording
+            for passage in (text, *text.split("\n\n")):
+                if (similarity := cosine(passage, wording)) >= 0.8:
+                    agrees = not numbered or version in terms(passage)
+                    yield not fallback, agrees, similarity, name if agrees else UNRECOGNISED
+
+    def reworded(wording: str, share: float) -> str:
+        words = (draw.choice(["lemon", "7", "software"]) if draw.random() < share else word for word in wording.split())
+        return "Copyright Lemon Falls Software\n\n" + " ".join(words)
+
+    texts = [reworded(wording, share) for _, wording, _ in templates for share in (0.05, 0.15, 0.4)]
+    found = scan_licenses(table(spark, FILES, [(str(n), "LICENSE", text) for n, text in enumerate(texts)])).collect()
+    for row in found:
+        *_, similarity, name = max(matches(texts[int(row.repo)]), default=(None, UNRECOGNISED))
+        assert (row.license, row.similarity) == (name, pytest.approx(similarity))
+    assert len(found) == len(texts) and 10 < sum(row.license == UNRECOGNISED for row in found) < len(texts) - 10
+
+
 def test_empty_table(spark):
     assert scan_licenses(table(spark, FILES, [])).isEmpty()
