@@ -12,6 +12,7 @@ from gigboard.functions.dates import complete_year, date_parts, rolled_year
 from gigboard.functions.times import clock_minute
 from gigboard.layouts.base import Dates, Layout, Layouts
 from gigboard.markup import Selector, select_markup
+from gigboard.session import apply_defaults
 from gigboard.sources.snapshots import among_first_pages
 
 _FETCH = ["feed", "layout", "as_of", "snapshot_id", "url", "role"]
@@ -99,7 +100,7 @@ class PageReader:
 
 def apply_layouts(pages: DataFrame, layouts: Layouts) -> DataFrame:
     """`PageReader.read`. Building a reader's expressions takes seconds, so an application's batches share one."""
-    return _shared_reader(pages.sparkSession.sparkContext, tuple(layouts.items())).read(pages)
+    return _shared_reader(apply_defaults(pages.sparkSession).sparkContext, tuple(layouts.items())).read(pages)
 
 
 @lru_cache(maxsize=32)

@@ -26,6 +26,8 @@ UNSEEN_PLACE = r"\A[^$].*@[^/.]*\z|~\z"
 
 # The elements of HTML that style part of a sentence.
 _INLINE_TAGS = frozenset("a abbr b cite em font i mark q s small span strong sub sup time u".split())
+# Some cards name a series in a heading above that of the act, so the last heading of a rank has a place of its own.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _STYLING_ATTRIBUTES = frozenset(("class", "id", "style", "src"))
 # A JSON key that is a number or a date belongs to the data and not to the design.
 _DATA_KEY = re.compile(r"\A\d+\Z|\d[-/]\d| \d")
@@ -82,6 +84,7 @@ def _html_cells(page: Outline) -> Iterator[Cell]:
                 yield [f"{place}@{name}" for place in places], lineage, value
 
         inner, seen, path = [], Counter(), "/".join(tags)
+        last = {page.tag(child): child for child in parts[part] if not isinstance(child, str)}
         for child in parts[part]:
             if isinstance(child, str):
                 if not within_phrase:
@@ -91,6 +94,8 @@ def _html_cells(page: Outline) -> Iterator[Cell]:
                 own_places = [f"{path}/{own}", f"{path}/{tag}[{seen[tag]}]", f"{step}>{own}[{seen[tag, own]}]"]
                 if within_phrase:
                     own_places = [f"{place}/{tag}" for place in places]
+                elif tag in _HEADINGS and child == last[tag]:
+                    own_places.append(f"{path}/{tag}[-1]")
                 seen.update((tag, (tag, own)))
                 inner.append((child, (*tags, tag)[-_ANCESTORS_NAMED:], own, own_places, lineage, within_phrase))
         pending += reversed(inner)

@@ -16,6 +16,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Of two JSON fields with one name the last counts, as everywhere else in Spark.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Spark resolves nested lambdas one level at a time, and a design reads a whole page in one expression.
+    "spark.sql.analyzer.maxIterations": "400",
 }
 
 STARTUP_DEFAULTS = {

@@ -168,6 +168,7 @@ def test_discovery_needs_no_layout_and_drops_only_what_is_unreadable(spark, tmp_
     lines = [f"{day:%B %Y}\n {day.day}\n{label(minute)[:5]}p {act}" for day, minute, act in shows]
     split_date = "<div><span>{day:%b}</span><span>{day:%d}</span><h4>{act}</h4><p>{day:%A} at {at}</p></div>"
     badged = "<li><p><a>{act}</a> <i>New</i></p><p>{day:%a %b %d} {at} (Doors {doors})</p></li>"
+    in_series = "<li><h3>Winter series</h3><h3>{act}</h3><h4>{day:%b %d} at {at}</h4></li>"
     readable = {
         "headings": f"<h1>Larch Hall</h1><ul>{days}{faulty}</ul><aside><p>Old Act</p></aside><p>Bar from 5pm</p>",
         "text": "\n".join(["Larch Hall", *lines, "Open from 5pm daily"]),
@@ -177,6 +178,7 @@ def test_discovery_needs_no_layout_and_drops_only_what_is_unreadable(spark, tmp_
         "tuples": json.dumps([[str(day), label(minute), act, "sold out"] for day, minute, act in shows]),
         "split": each(split_date, shows),
         "badges": each(badged, shows[:5]) + each(badged.replace("<i>New</i>", ""), shows[5:]),
+        "series": each(in_series, shows[:5]) + each(in_series.replace("<h3>Winter series</h3>", ""), shows[5:]),
     }
     unread = {
         "failed": (None, "fetch failed"),
@@ -197,6 +199,36 @@ def test_discovery_needs_no_layout_and_drops_only_what_is_unreadable(spark, tmp_
     assert {path.stem for path in (tmp_path / "out" / "layouts").iterdir()} == set(readable)
 
 
+def test_discovery_and_its_stored_designs_read_ranges_of_days_on_either_clock(spark, tmp_path):
+    templates = {
+        "cards": "<li><h3>{act}</h3><p>{0:%b %d} – {1:%b %d} at 7 & 9:30pm; {2:%b %d} at 6pm</p></li>",
+        "rows": "<tr><td>{0:%d.%m.%Y} - {1:%d.%m.%Y}</td><td>19:00, 21h30</td><td>{act}</td></tr>"
+        "<tr><td>{2:%a %d %B}</td><td>18:00-23:00</td><td>{act}</td></tr>",
+    }
+
+    def engagements(first_day: int) -> list[tuple]:
+        return [(act, [TODAY + timedelta(first_day + 5 * n + i) for i in (0, 2, 4)]) for n, act in enumerate(ACTS)]
+
+    def pages(first_day: int, as_of: datetime) -> list[dict]:
+        return [
+            fetch(site, "".join(template.format(*days, act=act) for act, days in engagements(first_day)), as_of)
+            for site, template in templates.items()
+        ]
+
+    def sets(first_day: int) -> list[tuple]:
+        nights = [(days[0] + timedelta(i), act) for act, days in engagements(first_day) for i in range(3)]
+        early = [(days[2], 1080, act) for act, days in engagements(first_day)]
+        return early + [(day, minute, act) for day, act in nights for minute in (1140, 1290)]
+
+    found = discover_calendars(spark, *tables(tmp_path, pages(2, RUN), [source("cards")]), str(tmp_path / "out"))
+    assert_same_rows(found.drop("registered"), [row for site in templates for row in folded((site, RUN), sets(2))])
+
+    layouts = dict([named_layout(f"learnt={tmp_path}/out/layouts/cards.json")])
+    later, sources = frame(spark, "snapshots", pages(40, night(30))), [source("cards", "learnt")]
+    read = extract_listings(later, frame(spark, "sources", sources), layouts)
+    assert_same_rows(read.select("date", "start_minute", "title"), sets(40))
+
+
 def test_the_design_of_a_site_with_detail_pages(spark, tmp_path):
     fetches = [fetch("a", page.index("a", "0", "1"))]
     fetches += [fetch("a", page.detail(ACTS[n], "Dec 9", "Sets 7pm"), path=str(n), role="detail") for n in (0, 1)]
