@@ -3,7 +3,7 @@
 A vector's code is the sign of each coordinate after a random rotation, and its correction factor is the cosine between
 code and vector. The product of one vector's code with a 4-bit rounding of another, divided by that factor, estimates
 their cosine without bias and with a known spread. Pairs are screened by the upper confidence bound of that estimate.
-Only the vectors of the pairs that survive are fetched, and their cosine is recomputed exactly.
+Only the vectors of the pairs that survive are fetched, and their cosine is recomputed exactly, once.
 
 So that a large label is not compared all with all, codes meet in buckets: those on the same side of a band of random
 hyperplanes. The bands widen with the largest label, and their number grows to keep the chance of a miss the same.
@@ -29,10 +29,11 @@ from gigboard.workspace import lookup, stage
 
 _CODE = ("signs", "factor", "levels", "lowest", "step")
 _CODED = (
-    "id long, label string, digest binary, dimension int, vector array<double>, keys array<long>, "
+    "id long, label string, digest binary, dimension int, vector array<double>, keys array<long>, sides binary, "
     "signs binary, factor double, levels binary, lowest double, step double"
 )
 _BUCKET = ("label", "dimension", "band", "key")
+_SCREENED = "label string, dimension int, band int, key long, left long, right long, point long, partners binary"
 _TOP_LEVEL = 15
 _VALUES_AT_ONCE = 1 << 20
 # Narrows a core, so that rounding never lets in a pair below the threshold.
@@ -69,6 +70,7 @@ class Sketch:
         sides = (units @ planes > 0).reshape(len(units), self.n_bands, self.band_bits)
         return {
             "keys": lists((sides @ (1 << np.arange(self.band_bits))).ravel(), np.full(len(units), self.n_bands)),
+            "sides": _byte_column(np.packbits(sides, axis=2)),
             "signs": _byte_column(np.packbits(rotated > 0, axis=1)),
             "factor": np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1]),
             "levels": _byte_column(levels[:, 0::2] << 4 | levels[:, 1::2]),
@@ -88,11 +90,6 @@ class Sketch:
         margins = np.sqrt(2 * math.log(2 / self.miss_rate) * (code_variance + step[right] ** 2 / 4))
         return products / factor[left, None], margins / factor[left, None]
 
-    def survivors(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        left, right = tile_sides(tile)
-        estimates, margins = self.estimate(tile, left, right)
-        return marked_pairs(estimates + margins >= self.threshold, left, right)
-
 
 def embedding_duplicates(
     embeddings: DataFrame,
@@ -133,10 +130,10 @@ def embedding_duplicates(
     sizes = stage(_entries(coded_points).groupBy(*_BUCKET).count().where("count > 1"), "buckets")
     cores = _cores(coded_points, sizes.where(F.col("count") > block_size), threshold)
     tiles = _tiles(coded_points.join(cores.drop("copies"), "point", "left"), sizes, block_size)
-    wanted = tiles.groupBy(*_BUCKET, *TILE).applyInArrow(lambda tile: _screen(tile, sketch), tiles.schema)
+    wanted = tiles.groupBy(*_BUCKET, *TILE).applyInArrow(lambda tile: _screen(tile, sketch), _SCREENED)
 
-    fetched = wanted.join(coded_points.select("point", "copies", "vector", "keys"), "point")
-    found = fetched.groupBy(*_BUCKET, *TILE).applyInArrow(lambda tile: _verify(tile, sketch), FINDINGS)
+    fetched = wanted.join(coded_points.select("point", "copies", "vector"), "point")
+    found = fetched.groupBy(*_BUCKET, *TILE).applyInArrow(lambda tile: _verify(tile, threshold), FINDINGS)
     members = rows.select("id").join(coded.select("id", "digest"), "id", "left")
     result = classes(members, points, found.unionByName(_links_within(cores)))
     return result.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
@@ -155,6 +152,8 @@ def _cores(points: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame
     def dot(a: str, b: str) -> Column:
         return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, product: total + product)
 
+    if crowded.isEmpty():
+        return points.select("point", "copies", F.col("point").alias("core")).where(F.lit(False))
     largest = F.max(F.struct("count", F.xxhash64(*_BUCKET).alias("core")))["core"]
     crowds = _entries(points).join(crowded, list(_BUCKET)).groupBy("point").agg(largest.alias("core"))
     members = points.join(stage(crowds, "crowds"), "point").withColumn("norm", F.sqrt(dot("vector", "vector")))
@@ -176,7 +175,10 @@ def _links_within(cores: DataFrame) -> DataFrame:
 
 
 def _tiles(points: DataFrame, sizes: DataFrame, block_size: int) -> DataFrame:
-    """The codes of each bucket in tiles, where all pairs meet but those within the bucket's largest core."""
+    """The codes of each bucket in tiles, where all pairs meet but those within the bucket's largest core.
+
+    Each code comes with its `sides` of the hyperplanes of all earlier bands.
+    """
     shares = _entries(points.where("core IS NOT NULL"), "core").groupBy(*_BUCKET, "core").count()
     largest = shares.groupBy(*_BUCKET).agg(F.max(F.struct("count", "core")).alias("largest"))
     n_core = F.coalesce("largest.count", F.lit(0))
@@ -186,7 +188,9 @@ def _tiles(points: DataFrame, sizes: DataFrame, block_size: int) -> DataFrame:
         F.ceil(n_core / block_size).alias("core_blocks"),
         F.ceil((F.col("count") - n_core) / block_size).alias("rim_blocks"),
     )
-    entries = _entries(points, "core", *_CODE).join(lookup(layouts), list(_BUCKET))
+    earlier = F.expr("substr(sides, 1, CAST(band * octet_length(sides) DIV array_size(keys) AS int))")
+    entries = _entries(points, "core", "keys", "sides", *_CODE).withColumn("sides", earlier).drop("keys")
+    entries = entries.join(lookup(layouts), list(_BUCKET))
     return tiles_around_core(entries, F.col("core") == F.col("largest")).drop("largest", "core_blocks", "rim_blocks")
 
 
@@ -216,25 +220,46 @@ def _encode(batches: Iterator[pa.RecordBatch], sketch: Sketch) -> Iterator[pa.Re
 
 
 def _screen(tile: pa.Table, sketch: Sketch) -> pa.Table:
-    """The rows of a tile that are in a pair whose cosine may reach the threshold."""
+    """The points of a tile that are in a new pair whose cosine may reach the threshold.
+
+    A pair is new unless it counts in its core or has met in an earlier band. Points without a new pair get no
+    estimate. `partners` has a bit for each returned point, in their order, and marks a pair at its smaller point.
+    """
     tile = tile.sort_by("point")
-    return tile.filter(np.bincount(np.concatenate(sketch.survivors(tile)), minlength=len(tile)) > 0)
+    left, right = tile_sides(tile)
+    marks = _new_pairs(tile, left, right)
+    rows, columns = marks.any(axis=1), marks.any(axis=0)
+    if rows.any():
+        estimates, margins = sketch.estimate(tile, left[rows], right[columns])
+        marks[np.ix_(rows, columns)] &= estimates + margins >= sketch.threshold
+    a, b = marked_pairs(marks, left, right)
+    wanted = np.bincount(np.concatenate([a, b]), minlength=len(tile)) > 0
+    place, partners = np.cumsum(wanted) - 1, np.zeros((wanted.sum(), wanted.sum()), bool)
+    partners[place[a], place[b]] = True
+    named = tile.select([*_BUCKET, *TILE, "point"]).filter(wanted)
+    return named.append_column("partners", _byte_column(np.packbits(partners, axis=1)))
+
+
+def _new_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    core_or_self = pc.coalesce(tile["core"], tile["point"]).to_numpy()
+    marks = core_or_self[left, None] != core_or_self[right]
+    if n_earlier := tile["band"][0].as_py():
+        sides = _byte_matrix(tile["sides"]).reshape(len(tile), n_earlier, -1)
+        for keys in (sides @ 256 ** np.arange(sides.shape[2])).T:
+            marks &= keys[left, None] != keys[right]
+    return marks
 
 
-def _verify(tile: pa.Table, sketch: Sketch) -> pa.Table:
-    """Recompute the surviving pairs of a tile, but for those that count in their core or in an earlier band."""
+def _verify(tile: pa.Table, threshold: float) -> pa.Table:
+    """Recompute the pairs that `_screen` has marked."""
     tile = tile.sort_by("point")
-    a, b = sketch.survivors(tile)
-    core_or_self = pc.coalesce(tile["core"], tile["point"]).to_numpy()
-    for earlier in (core_or_self, *matrix(tile["keys"]).T[: tile["band"][0].as_py()]):
-        apart = earlier[a] != earlier[b]
-        a, b = a[apart], b[apart]
+    a, b = np.nonzero(np.unpackbits(_byte_matrix(tile["partners"]), axis=1))
     vectors, linked = matrix(tile["vector"]), np.zeros(len(a), bool)
     norms, at_once = np.linalg.norm(vectors, axis=1), _VALUES_AT_ONCE // vectors.shape[1] + 1
     for start in range(0, len(a), at_once):
         i, j = a[start : start + at_once], b[start : start + at_once]
         cosines = np.einsum("ij,ij->i", vectors[i], vectors[j]) / (norms[i] * norms[j])
-        linked[start : start + at_once] = cosines >= sketch.threshold
+        linked[start : start + at_once] = cosines >= threshold
     return findings(tile, a[linked], b[linked])
 
 

@@ -48,6 +48,21 @@ def test_crowds_of_near_copies_are_counted_in_linear_work(spark, monkeypatch):
     assert 0 < totals[1] < 6 * totals[0] and totals[1] < 2000**2 / 10
 
 
+def test_a_pair_is_fetched_in_one_band_only(spark, monkeypatch):
+    draw, n_fetched, verify = np.random.default_rng(0), spark.sparkContext.accumulator(0), module._verify
+
+    def counted(tile, threshold):
+        n_fetched.add(len(tile))
+        return verify(tile, threshold)
+
+    monkeypatch.setattr(module, "_verify", counted)
+    twins = np.repeat(draw.standard_normal((150, 64)), 2, axis=0) + 0.03 * draw.standard_normal((300, 64))
+    rows = [(number, vector, 1) for number, vector in enumerate(twins.tolist())]
+    found = embedding_duplicates(table(spark, VECTORS, rows), block_size=100)
+    assert_same_rows(found, [(number, 1, number // 2 * 2, number % 2 == 0) for number in range(300)])
+    assert n_fetched.value == 300
+
+
 def test_estimates_are_unbiased_and_the_bound_holds_and_prunes():
     pair = np.array([[1, 0, 0], [0.98, (1 - 0.98**2) ** 0.5, 0], [0.3, 0, (1 - 0.3**2) ** 0.5]])
     found = []
