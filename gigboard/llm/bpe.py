@@ -31,6 +31,8 @@ MAX_FREQUENT_WORD_BYTES = 32
 MAX_VOCABULARY = 1_000_000
 
 _SPACE = r"\p{IsWhite_Space}"
+# While a slice is gathered and decoded, each of its words is held in a dozen forms.
+_WORDS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -196,7 +198,7 @@ def _gather_ids(ranks: Column, tail: Column, frequent: Broadcast, pieces: Broadc
     def ids_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         known = frequent.value["part"].combine_chunks()
         for all_ranks, tails in batches:
-            for rows in slices(all_ranks):
+            for rows in slices(all_ranks, 4 * _WORDS_AT_ONCE):
                 planes = [np.frombuffer(own, np.uint8).reshape(4, -1) for own in all_ranks[rows].to_pylist()]
                 numbers = np.frombuffer(np.hstack(planes).T.tobytes(), "<i4")
                 numbers = np.where(numbers, numbers, len(known) + np.cumsum(numbers == 0)) - 1

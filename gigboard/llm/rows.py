@@ -42,11 +42,11 @@ def other_columns(rows: DataFrame, *replaced: str) -> Column:
     return F.struct(*(F.col(f"`{name}`") for name in names))
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut a column of bytes or lists between rows, after about `SLICE_LENGTH` elements, to bound working memory."""
+def slices(values: pa.Array, n_elements: int = SLICE_LENGTH) -> Iterator[slice]:
+    """Cut a column of bytes or lists between rows, after about `n_elements`, to bound working memory."""
     length = pc.list_value_length if hasattr(values.type, "value_type") else pc.binary_length
     ends = np.cumsum(length(values).fill_null(0).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // SLICE_LENGTH, prepend=-1))
+    starts = np.flatnonzero(np.diff(ends // n_elements, prepend=-1))
     return (slice(start, stop) for start, stop in pairwise([*starts, len(values)]))
 
 
