@@ -7,14 +7,14 @@ name is then traced to the best-attested spelling near it.
 
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigboard.functions.text import fold_title, is_act
 from gigboard.models.billing import billed_names
 from gigboard.operators.components import connected_components
 from gigboard.operators.runs import SHOW, good_listings
-from gigboard.workspace import lookup, stage
+from gigboard.workspace import lookup, stage, without_broadcasts
 
 _ACCENTED = [c for c in map(chr, range(0xC0, 0x250)) if c.islower() and len(unicodedata.normalize("NFD", c)) > 1]
 _UNACCENTED = [unicodedata.normalize("NFD", c)[0] for c in _ACCENTED]
@@ -43,6 +43,11 @@ def act_resolution(
         .withColumn("folded", fold_title(F.col("title"))),
         "titles",
     )
+    with without_broadcasts(listings.sparkSession):
+        return stage(_resolve_titles(titles, min_typo_length, max_name_length), "acts")
+
+
+def _resolve_titles(titles: DataFrame, min_typo_length: int, max_name_length: int | None) -> DataFrame:
     names = billed_names(titles.select("folded").where(is_act(F.col("folded"))).distinct())
     names = names.withColumn("key", _without_accents(F.col("name")))
     mentions = stage(titles.join(names, "folded", "left"), "billings")
@@ -70,13 +75,17 @@ def _without_accents(text: Column) -> Column:
 
 
 def _spellings(mentions: DataFrame) -> DataFrame:
-    """Per city and accentless spelling, its `standing` in all cities together, which orders spellings everywhere."""
-    sightings = F.sum("n_sightings").alias("n_sightings")
-    written = mentions.groupBy("key", "name").agg(F.count("*").alias("n_titles"), sightings)
+    """Per city and accentless spelling, its `standing` in all cities together, which orders spellings everywhere.
+
+    In one of its cities a spelling `is_envoy`: that row stands for all the others wherever the city does not matter.
+    """
+    sightings, last_city = F.sum("n_sightings").alias("n_sightings"), F.max("city").alias("city")
+    written = mentions.groupBy("key", "name").agg(F.count("*").alias("n_titles"), sightings, last_city)
     usual = F.max(F.struct("n_titles", "n_sightings", "name"))["name"].alias("name")
     standing = F.struct(F.sum("n_titles").alias("n_titles"), sightings, "key", usual)
-    standings = written.groupBy("key").agg(standing.alias("standing"))
+    standings = written.groupBy("key").agg(standing.alias("standing"), last_city.alias("last_city"))
     spellings = mentions.select("city", "key").distinct().join(lookup(standings), "key")
+    spellings = spellings.withColumn("is_envoy", F.col("city").eqNullSafe(F.col("last_city"))).drop("last_city")
     return stage(spellings.withColumn("id", F.monotonically_increasing_id()), "spellings")
 
 
@@ -86,6 +95,7 @@ def _resolve_typos(spellings: DataFrame, min_typo_length: int, max_name_length:
     A whole spelling is filed under what is left when up to two letters are cut out of it in its city, and up to one
     everywhere, so any two spellings that close share a file. It is compared with all in its files that are in regular
     use, and with the best-attested one; the many one-off misspellings of a name are not paired with each other.
+    Only envoys are compared across cities, so a name on tour is not paired with itself in every two of them.
     """
 
     def without_one(text: str, first: Column) -> list[Column]:
@@ -97,15 +107,16 @@ def _resolve_typos(spellings: DataFrame, min_typo_length: int, max_name_length:
     second_cut, form = without_one("rest", F.when(cuts_twice, F.col("key_cut")).otherwise(F.length("rest")))
     filed = (
         spellings.where(F.length("key") >= min_typo_length)
-        .withColumn("is_local", F.explode(F.lit([True, False])))
+        .withColumn("is_local", F.explode(F.when(F.col("is_envoy"), F.lit([True, False])).otherwise(F.lit([True]))))
         .select("*", first_cut)
         .withColumn("rest", rest)
         .select("*", second_cut)
         .select("id", "is_local", F.xxhash64(F.when(F.col("is_local"), F.col("city")), form).alias("file"))
     )
     # Nearly all files hold one spelling. Finding the others first leaves little to compare.
-    shared = filed.groupBy("file").agg((F.min("id") != F.max("id")).alias("is_shared")).where("is_shared")
-    filed = stage(filed.join(lookup(shared), "file", "semi").distinct().join(spellings, "id"), "near-spellings")
+    in_file = Window.partitionBy("file")
+    shared = filed.withColumn("is_shared", F.min("id").over(in_file) != F.max("id").over(in_file)).where("is_shared")
+    filed = stage(shared.drop("is_shared").distinct().join(spellings.select("id", "standing"), "id"), "near-spellings")
     entry = F.struct("standing", "id")
     regular = filed.where("standing.n_titles > 1").select("file", entry.alias("head"))
     heads = regular.union(filed.groupBy("file").agg(F.max(entry)))
@@ -117,11 +128,20 @@ def _resolve_typos(spellings: DataFrame, min_typo_length: int, max_name_length:
     )
     # Two spellings that are about equally common are two people.
     is_one_off = (own["n_titles"] == 1) & ((head["n_titles"] > 1) | (head["n_sightings"] >= 2 * own["n_sightings"]))
-    corrections = (
+    offer = F.struct(-edits, head, ~F.col("is_local"), F.col("head.id").alias("id"))
+    offers = stage(
         filed.join(heads, "file")
-        .where(plausible & (is_one_off | (head["n_titles"] >= 3 * own["n_titles"])))
+        .where((is_one_off | (head["n_titles"] >= 3 * own["n_titles"])) & plausible)
+        .groupBy("id", "is_local", own["key"].alias("key"))
+        .agg(F.max(offer).alias("offer")),
+        "offers",
+    )
+    abroad = offers.where("NOT is_local").drop("id").join(spellings.select("key", "id"), "key")
+    corrections = (
+        offers.where("is_local")
+        .unionByName(abroad)
         .groupBy(F.col("id").alias("a"))
-        .agg(F.max(F.struct(-edits, "head"))["head"]["id"].alias("b"))
+        .agg(F.max("offer")["id"].alias("b"))
     )
     families = connected_components(corrections).toDF("id", "family")
     best = spellings.join(families, "id").groupBy("family").agg(F.max("standing").alias("best"))

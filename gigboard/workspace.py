@@ -5,6 +5,7 @@ spreading them over tasks.
 import re
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from gigboard.session import temporary_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,6 +65,14 @@ def lookup(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
+def without_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Shuffle both sides of every join that runs within a `with` block, for staged tables that all grow together.
+
+    Spark chooses a broadcast by a table's size on disk, and staged text is many times as large in the driver's memory.
+    """
+    return temporary_settings(spark, _NO_BROADCASTS)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a few files out to all cores before costly per-row work.
 
