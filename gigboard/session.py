@@ -12,6 +12,11 @@ RUNTIME_DEFAULTS = {
     # Lower floors keep every core busy on a single night's data; large inputs never reach them.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # For the same reason the ceilings are lower. A listing takes about 10 bytes in a file or a shuffle, and about 150
+    # in each hash table and sort of a task, so these keep a task to about a million rows however large the table is.
+    "spark.sql.files.maxPartitionBytes": "12m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     # Every Python step of a task holds a few batches outside the heap, so long rows must come in small ones.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Of two JSON fields with one name the last counts, as everywhere else in Spark.
