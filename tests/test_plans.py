@@ -127,3 +127,21 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def shuffle_keys(steps) -> list[set[str]]:
+    """The names of the columns that each shuffle deals its rows by."""
+    keys = re.findall(r"Exchange hashpartitioning\((.*)\)", "".join(map(plan_of, steps)))
+    return [set(re.findall(r"(\w+)#", key)) for key in keys]
+
+
+INDUCING = [
+    "site_designs",
+]
+
+
+@pytest.mark.parametrize("name", INDUCING)
+def test_places_are_weighed_with_plain_sums_next_to_their_pages(steps_of, name):
+    plan = "".join(map(plan_of, steps_of(name)))
+    assert "mode(" not in plan
+    assert len(re.findall(r"ShuffledHashJoin \[feed#\d+, as_of#\d+\]", plan)) == 2
