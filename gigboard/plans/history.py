@@ -84,7 +84,9 @@ def _extend(history: DataFrame, runs: DataFrame, load: DataFrame) -> DataFrame:
 
 def _sightings(load: DataFrame, runs: DataFrame) -> DataFrame:
     """A stretch of one run for every show of every new run."""
-    seen = load.select("as_of", *SHOW).distinct().join(runs.where("is_new"), SOURCE_RUN)
+    # The join's shuffle also brings a show's repeats together, so dropping them needs no other.
+    new_runs = runs.where("is_new").select(*SOURCE_RUN, "next_as_of").hint("shuffle_hash")
+    seen = load.select("as_of", *SHOW).join(new_runs, SOURCE_RUN).distinct()
     return seen.select(*SHOW, "as_of", "next_as_of", F.lit(1)).toDF(*HISTORY.names)
 
 

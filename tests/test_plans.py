@@ -146,3 +146,7 @@ def test_places_are_weighed_with_plain_sums_next_to_their_pages(steps_of, name):
     plan = "".join(map(plan_of, steps_of(name)))
     assert "mode(" not in plan
     assert len(re.findall(r"ShuffledHashJoin \[feed#\d+, as_of#\d+\]", plan)) == 2
+
+
+def test_history_drops_repeated_shows_without_a_shuffle_of_their_own(steps_of):
+    assert not any({"as_of", "title"} <= key for key in shuffle_keys(steps_of("listing_history")))
