@@ -9,7 +9,7 @@ from gigboard.models.training import split_by_feed, with_probability
 from gigboard.operators.runs import SHOW, SOURCE_RUN, is_good
 from gigboard.sources.json_feed import json_feed_scan
 from gigboard.sources.tables import all_runs, wall_clock
-from gigboard.workspace import materialize, stage
+from gigboard.workspace import lookup, materialize, stage
 
 # A source without history is taken to have withdrawn 2 of 200 shows; its own record soon outweighs that.
 _PRIOR_WITHDRAWN, _PRIOR_SHOWS = 2, 200
@@ -67,7 +67,8 @@ def _score_withdrawals(listings: DataFrame, sightings: DataFrame, test_runs: int
         .select(*SOURCE_RUN, (F.rint(F.log(rate) * 5) / 5).alias("source_record"))
     )
     held_out = F.col("as_of").isin(*map(wall_clock, all_runs(listings)[::-1][:test_runs]))
-    rows = outcomes.join(records, SOURCE_RUN).withColumn("split", F.when(held_out, "test").otherwise("train"))
+    split = F.when(held_out, "test").otherwise("train")
+    rows = stage(outcomes.join(lookup(records), SOURCE_RUN), "withdrawal-features").withColumn("split", split)
     return with_probability(rows, "withdrawn", [*features, "is_new", "source_record"], "risk").select(
         *SOURCE_RUN, "date", "start_minute", "title", "split", "withdrawn", "risk"
     )
@@ -82,16 +83,20 @@ def _sightings(listings: DataFrame) -> DataFrame:
         .where("ok")
         .select(*SOURCE_RUN, F.lead(F.struct("as_of", "last_date")).over(by_run).alias("next"))
     )
-    sightings = Window.partitionBy(*SHOW).orderBy("as_of")
-    listed_next = F.lead("as_of").over(sightings).eqNullSafe(F.col("next.as_of"))
-    return (
+    # Joined first, the listings are shuffled page by page, which compresses well. Repeats go when a show is gathered.
+    shows = (
         listings.select("as_of", *SHOW)
-        .distinct()
-        .join(runs, SOURCE_RUN)
-        .withColumn("withdrawn", F.when(F.col("next").isNotNull(), ~listed_next))
-        .withColumn("is_new", F.lag("as_of").over(sightings).isNull())
+        .join(lookup(runs), SOURCE_RUN)
+        .groupBy(*SHOW)
+        .agg(F.sort_array(F.collect_set(F.struct("as_of", "next"))).alias("runs"))
     )
 
+    def sighting(run: Column, i: Column) -> Column:
+        listed_next = F.get("runs", i + 1)["as_of"].eqNullSafe(run["next"]["as_of"])
+        return run.withField("withdrawn", F.when(run["next"].isNotNull(), ~listed_next)).withField("is_new", i == 0)
+
+    return shows.select(*SHOW, F.inline(F.transform("runs", sighting)))
+
 
 def _billing(title: Column) -> Column:
     """The placeholder that a title is, or whether its act has a guest."""

@@ -150,3 +150,7 @@ def test_places_are_weighed_with_plain_sums_next_to_their_pages(steps_of, name):
 
 def test_history_drops_repeated_shows_without_a_shuffle_of_their_own(steps_of):
     assert not any({"as_of", "title"} <= key for key in shuffle_keys(steps_of("listing_history")))
+
+
+def test_the_sightings_of_a_show_are_gathered_by_one_shuffle(steps_of):
+    assert sum("title" in key for key in shuffle_keys(steps_of("withdrawal_risk"))) == 1
