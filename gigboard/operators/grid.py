@@ -98,17 +98,22 @@ def newest_columns(columns: DataFrame) -> DataFrame:
 
 
 def build_schedules(
-    listings: DataFrame, columns: DataFrame, limit: int = MAX_ROWS, order: SlotOrder = "label"
+    listings: DataFrame, columns: DataFrame, limit: int = MAX_ROWS, order: SlotOrder = "label", has_copies: bool = False
 ) -> DataFrame:
     """`(city, as_of, venues, rows)`: the first `limit` upcoming rows of each schedule in `columns`.
 
-    `columns` comes from `nonempty_sources`, and `listings` must be free of copies. The rows are exactly the
-    first of the whole sorted join, yet no step holds more than `limit` titles per cell, slots per schedule or
-    combinations per schedule, since nothing beyond those can come first.
+    `columns` comes from `nonempty_sources`, and `listings` must be free of copies unless `has_copies` is set. The rows
+    are exactly the first of the whole sorted join, yet no step holds more than `limit` titles per cell, slots per
+    schedule or combinations per schedule, since nothing beyond those can come first.
     """
-    shows = upcoming_filter(listings).select(*CELL, "title")
+    shows = upcoming_filter(listings).select(*CELL, "title", *(["snapshot_id", "pos"] if has_copies else []))
     shows = shows.join(columns.select(*SOURCE_RUN, "city", "column_no"), SOURCE_RUN)
-    found = _leading_combinations(first_slots(_leading_cells(shows, limit), limit, order), limit)
+    cell = [*SLOT, "column_no"]
+    if has_copies:
+        # With the source in their keys, both the copies and the cells are found where the join has put them.
+        cell.append("source")
+        shows = without_copies(shows, *cell, "title")
+    found = _leading_combinations(first_slots(_leading_cells(shows, cell, limit), limit, order), limit)
 
     def as_rows(found: Column) -> Column:
         cells = one_per_column(found["filled"], F.array_size("venues"), BLANK)
@@ -141,9 +146,8 @@ def gather_cells(*clash_fields: str | Column) -> list[Column]:
     ]
 
 
-def _leading_cells(shows: DataFrame, limit: int) -> DataFrame:
+def _leading_cells(shows: DataFrame, cell: Sequence[str], limit: int) -> DataFrame:
     """Per slot, each column's first `limit` titles, and the `size` of the product of the distinct ones."""
-    cell = [*SLOT, "column_no"]
     size = F.least(F.product(F.array_size("titles")), F.lit(limit)).cast("int")
     return (
         shows.withColumn("rank", F.row_number().over(Window.partitionBy(*cell).orderBy("title")))

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigboard import schemas
-from gigboard.operators.grid import CELL, MAX_ROWS, build_schedules, schedule_columns, schedule_rows, summarise_runs
-from gigboard.operators.runs import without_copies
+from gigboard.operators.grid import MAX_ROWS, build_schedules, schedule_columns, schedule_rows, summarise_runs
 from gigboard.sources.files import read_note, write_note
 from gigboard.sources.store import StoredTable
 from gigboard.sources.tables import collect_per_run, read_table, wall_clock
@@ -54,7 +53,7 @@ def run_backfill(
         write_note(spark, progress, finished | {run.key: None for run in step})
         in_step = F.col("as_of").isin(*(wall_clock(run.as_of) for run in step))
         columns = schedule_columns(summary.where(in_step), sources)
-        schedules = build_schedules(without_copies(records.where(in_step), *CELL, "title"), columns, limit)
+        schedules = build_schedules(records.where(in_step), columns.hint("shuffle_hash"), limit, has_copies=True)
         grids.overwrite(schedule_rows(schedules), [run.key for run in step])
         finished |= {run.key: run.built_from for run in step}
         write_note(spark, progress, finished)

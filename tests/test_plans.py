@@ -154,3 +154,7 @@ def test_history_drops_repeated_shows_without_a_shuffle_of_their_own(steps_of):
 
 def test_the_sightings_of_a_show_are_gathered_by_one_shuffle(steps_of):
     assert sum("title" in key for key in shuffle_keys(steps_of("withdrawal_risk"))) == 1
+
+
+def test_the_backfill_finds_copies_and_cells_without_shuffles_of_their_own(steps_of):
+    assert not any(key & {"snapshot_id", "column_no"} for key in shuffle_keys(steps_of("schedule_backfill")))
