@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gigboard.functions.arrays import sorted_list
 from gigboard.functions.cells import combination, one_per_column
 from gigboard.operators.grid import CELL, SLOT, gather_cells, number_columns, upcoming_filter
-from gigboard.operators.runs import enabled, good_listings, without_copies
+from gigboard.operators.runs import enabled, good_listings
 from gigboard.workspace import stage
 
 
@@ -15,15 +14,15 @@ def outer_align(listings: DataFrame, sources: DataFrame, chunk_size: int = 1_000
 
     A cell with more than `chunk_size` listings is cut into chunks and its slot into one block per combination
     of chunks, so no task gathers a whole hot cell. Blocks are then dealt out in ranges of `chunk_size` rows,
-    so no task expands a whole large product either.
+    so no task expands a whole large product either. Copies of a listing share a chunk and go when it is gathered.
     """
     columns = _registry_columns(sources)
-    shows = without_copies(good_listings(listings), *CELL, "title", "snapshot_id", "pos")
+    shows = good_listings(listings).select(*CELL, "title", "snapshot_id", "pos")
     block = [*SLOT, "n_columns", "n_hot", "block"]
     cells = (
         _assign_blocks(shows.join(columns, "source"), _hot_slots(good_listings(listings), columns, chunk_size))
         .groupBy(*block, "column_no", "is_hot")
-        .agg(sorted_list("title").alias("listed"))
+        .agg(F.sort_array(F.collect_set(F.struct("title", "snapshot_id", "pos"))["title"]).alias("listed"))
     )
     size = F.product(F.array_size("listed")).cast("long").alias("size")
     # A chunk that happens to be empty has no combinations; it is not a club without a show.
@@ -32,8 +31,9 @@ def outer_align(listings: DataFrame, sources: DataFrame, chunk_size: int = 1_000
         .agg(*gather_cells(F.col("listed").alias("titles")), size, F.count_if("is_hot").alias("n_chunks"))
         .where("n_chunks = n_hot")
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(chunk_size))))
-        .repartition(*SLOT, "block", "first")
     )
+    is_large = F.col("size") > chunk_size
+    blocks = blocks.where(~is_large).union(blocks.where(is_large).repartition(*SLOT, "block", "first"))
     numbers = F.sequence("first", F.least(F.col("first") + chunk_size, "size") - 1)
     filled = F.concat("single", combination(F.col("clashing"), F.col("number")))
     return blocks.withColumn("number", F.explode(numbers)).select(

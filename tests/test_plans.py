@@ -158,3 +158,7 @@ def test_the_sightings_of_a_show_are_gathered_by_one_shuffle(steps_of):
 
 def test_the_backfill_finds_copies_and_cells_without_shuffles_of_their_own(steps_of):
     assert not any(key & {"snapshot_id", "column_no"} for key in shuffle_keys(steps_of("schedule_backfill")))
+
+
+def test_alignment_drops_copies_without_a_shuffle_of_their_own(steps_of):
+    assert not any("snapshot_id" in key for key in shuffle_keys(steps_of("outer_align")))
