@@ -52,6 +52,13 @@ def without_copies(listings: DataFrame, *columns: str) -> DataFrame:
     return listings.select(*dict.fromkeys(["snapshot_id", "pos", *columns])).distinct().select(*columns)
 
 
+def count_records(listings: DataFrame, *key: str) -> DataFrame:
+    """`n_rows`: the records of each `key`, without copies. A page's positions are kept as bits, 64 to a row."""
+    bit = F.expr("shiftleft(1L, coalesce(pos, 0) & 63)")
+    words = listings.groupBy(*key, "snapshot_id", F.shiftright("pos", 6)).agg(F.bit_or(bit).alias("positions"))
+    return words.groupBy(*key).agg(F.sum(F.bit_count("positions")).alias("n_rows"))
+
+
 def with_act(listings: DataFrame) -> DataFrame:
     """Replace `title` by the `act` that it names, dropping placeholders."""
     return listings.withColumn("act", once(fold_title(F.col("title")))).where(is_act(F.col("act"))).drop("title")

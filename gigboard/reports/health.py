@@ -11,8 +11,10 @@ from gigboard.operators.grid import CELL, CITY_RUN, MAX_ROWS, SLOT, upcoming_fil
 from gigboard.operators.runs import (
     SHOW,
     SOURCE_RUN,
+    count_records,
     enabled,
     expected_runs,
+    failed_runs,
     good_listings,
     ok_listings,
     run_verdicts,
@@ -50,9 +52,8 @@ def source_volume_drops(listings: DataFrame, lookback: int = 7, min_runs: int =
     sizes, n = F.col("sizes"), F.array_size("sizes")
     median = (F.get(sizes, F.shiftright(n - 1, 1)) + F.get(sizes, F.shiftright(n, 1))) / 2
     return (
-        without_copies(ok_listings(listings), *SOURCE_RUN)
-        .groupBy(*SOURCE_RUN)
-        .agg(F.count("*").alias("n_rows"))
+        count_records(good_listings(listings), *SOURCE_RUN)
+        .join(failed_runs(listings), SOURCE_RUN, "left_anti")
         .withColumn("sizes", F.sort_array(F.collect_list("n_rows").over(recent)))
         .select(*SOURCE_RUN, "n_rows", F.when(n >= min_runs, median).alias("baseline"))
         .withColumn("dropped", (F.col("n_rows") < F.col("baseline") * share).eqNullSafe(True))
