@@ -138,6 +138,7 @@ def shuffle_keys(steps) -> list[set[str]]:
 INDUCING = [
     "site_designs",
     "relaunch_recovery",
+    "calendar_discovery",
 ]
 
 
