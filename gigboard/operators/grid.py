@@ -121,8 +121,7 @@ def build_schedules(
         return F.array_repeat(row, found["copies"])
 
     rows = F.coalesce(F.slice(F.flatten(F.transform("combinations", as_rows)), 1, limit), F.array())
-    headers = columns.groupBy(*CITY_RUN).agg(sorted_list(F.struct("column_no", "venue"))["venue"].alias("venues"))
-    return headers.join(found, CITY_RUN, "left").select(*CITY_RUN, "venues", rows.alias("rows"))
+    return _headers(columns).join(found, CITY_RUN, "left").select(*CITY_RUN, "venues", rows.alias("rows"))
 
 
 def schedule_rows(schedules: DataFrame) -> DataFrame:
@@ -133,6 +132,14 @@ def schedule_rows(schedules: DataFrame) -> DataFrame:
     )
 
 
+def stored_schedules(grids: DataFrame, columns: DataFrame) -> DataFrame:
+    """The schedules in `columns` as `build_schedules` gave them, from their stored `schedule_rows`."""
+    headers = _headers(columns)
+    numbered = F.struct("row_no", F.struct("date", "start_time", "cells").alias("row"))
+    found = grids.join(headers, CITY_RUN, "semi").groupBy(*CITY_RUN).agg(sorted_list(numbered)["row"].alias("rows"))
+    return headers.join(found, CITY_RUN, "left").withColumn("rows", F.coalesce("rows", F.array()))
+
+
 def gather_cells(*clash_fields: str | Column) -> list[Column]:
     """Aggregates over a slot's cells, each with its titles `listed`.
 
@@ -146,6 +153,10 @@ def gather_cells(*clash_fields: str | Column) -> list[Column]:
     ]
 
 
+def _headers(columns: DataFrame) -> DataFrame:
+    return columns.groupBy(*CITY_RUN).agg(sorted_list(F.struct("column_no", "venue"))["venue"].alias("venues"))
+
+
 def _leading_cells(shows: DataFrame, cell: Sequence[str], limit: int) -> DataFrame:
     """Per slot, each column's first `limit` titles, and the `size` of the product of the distinct ones."""
     size = F.least(F.product(F.array_size("titles")), F.lit(limit)).cast("int")

@@ -54,9 +54,14 @@ def without_copies(listings: DataFrame, *columns: str) -> DataFrame:
 
 def count_records(listings: DataFrame, *key: str) -> DataFrame:
     """`n_rows`: the records of each `key`, without copies. A page's positions are kept as bits, 64 to a row."""
+    return _counted_stretches(listings, *key).groupBy(*key).agg(F.sum("n_records").alias("n_rows"))
+
+
+def _counted_stretches(listings: DataFrame, *key: str) -> DataFrame:
+    """Per `key`, page and stretch of 64 positions: `n_records` without copies, and the first `pos`."""
     bit = F.expr("shiftleft(1L, coalesce(pos, 0) & 63)")
-    words = listings.groupBy(*key, "snapshot_id", F.shiftright("pos", 6)).agg(F.bit_or(bit).alias("positions"))
-    return words.groupBy(*key).agg(F.sum(F.bit_count("positions")).alias("n_rows"))
+    stretches = listings.groupBy(*key, "snapshot_id", F.shiftright("pos", 6))
+    return stretches.agg(F.bit_count(F.bit_or(bit)).alias("n_records"), F.min("pos").alias("pos"))
 
 
 def with_act(listings: DataFrame) -> DataFrame:
@@ -141,17 +146,17 @@ def expected_runs(listings: DataFrame, sources: DataFrame, runs: Sequence[dateti
 
 def source_run_report(listings: DataFrame, sources: DataFrame, runs: Sequence[datetime] | None = None) -> DataFrame:
     """Whether each enabled source was `ok`, `empty` or `failed` in each run, with counts and its first error."""
-    records = without_copies(listings.withColumn("good", is_good()), *SOURCE_RUN, "snapshot_id", "pos", "good", "error")
-    counts = records.groupBy(*SOURCE_RUN).agg(*tallies(F.col("good")))
+    stretches = _counted_stretches(listings.withColumn("good", is_good()), *SOURCE_RUN, "good", "error")
+    counts = stretches.groupBy(*SOURCE_RUN).agg(*tallies(F.col("good"), F.col("n_records")))
     return with_status(expected_runs(listings, sources, runs), counts)
 
 
-def tallies(good: Column) -> list[Column]:
-    """Aggregates over the records of a source's run, which must be free of copies."""
+def tallies(good: Column, n_records: Column | int = 1) -> list[Column]:
+    """Aggregates over the rows of a source's run, which must be free of copies and stand for `n_records` each."""
     earliest_error = F.min(F.when(F.col("error").isNotNull(), F.struct("snapshot_id", "pos", "error")))
     return [
-        F.count_if(good).alias("n_rows"),
-        F.count_if(~good).alias("n_errors"),
+        F.sum(F.when(good, n_records).otherwise(0)).alias("n_rows"),
+        F.sum(F.when(~good, n_records).otherwise(0)).alias("n_errors"),
         earliest_error["error"].alias("first_error"),
     ]
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gigboard.operators.runs import SOURCE_RUN, newest_ok_runs
+from gigboard.operators.runs import SOURCE_RUN, newest_ok_runs, ok_runs
 from gigboard.schemas import DATE, INT, LONG, TEXT, WALL_CLOCK, schema
 from gigboard.sources.store import BUCKETS, StoredTable
 from gigboard.workspace import lookup
@@ -29,13 +29,15 @@ def merge_current_listings(load: DataFrame, table: str, buckets: int = BUCKETS)
 
 
 def restate_current_listings(
-    listings: DataFrame, sources: DataFrame | None, table: str, buckets: int = BUCKETS
+    listings: DataFrame, sources: DataFrame | None, table: str, buckets: int = BUCKETS, ok: DataFrame | None = None
 ) -> DataFrame:
     """Derive the calendars of some `sources`, or of all, anew from all their listings, and return the table's rows.
 
     Unlike a merge this takes runs back: a source returns to an earlier run, or loses its calendar if none is ok.
+    `ok` are the listings' `ok_runs`, if they are known already.
     """
     stored = StoredTable.by_source(listings.sparkSession, table, CURRENT_LISTINGS, buckets)
-    runs = lookup(newest_ok_runs(listings if sources is None else listings.join(sources, "source", "semi")))
+    newest = (ok_runs(listings) if ok is None else ok).groupBy("source").agg(F.max("as_of").alias("as_of"))
+    runs = lookup(newest if sources is None else newest.join(sources, "source", "semi"))
     stored.replace(sources, listings.select(*CURRENT_LISTINGS.names).join(runs, SOURCE_RUN, "semi").distinct())
     return stored.read()

@@ -43,16 +43,17 @@ def merge_listing_history(load: DataFrame, out: str, buckets: int = BUCKETS) ->
 
 
 def restate_listing_history(
-    listings: DataFrame, sources: DataFrame | None, out: str, buckets: int = BUCKETS
+    listings: DataFrame, sources: DataFrame | None, out: str, buckets: int = BUCKETS, ok: DataFrame | None = None
 ) -> DataFrame:
     """Derive the history of some `sources`, or of all, anew from all their listings, and return the table's rows.
 
     Unlike a merge this takes runs back: the stretches on both sides of a run that is no longer ok join up.
+    `ok` are the listings' `ok_runs`, if they are known already.
     """
     history, merged = _tables(listings.sparkSession, out, buckets)
-    load = listings if sources is None else listings.join(sources, "source", "semi")
-    runs = stage(_timeline(merged.read([]), ok_runs(load)), "runs")
-    history.replace(sources, _join_touching(_sightings(load, runs)))
+    ok = ok_runs(listings) if ok is None else ok.select(*SOURCE_RUN)
+    runs = stage(_timeline(merged.read([]), ok if sources is None else ok.join(sources, "source", "semi")), "runs")
+    history.replace(sources, _join_touching(_sightings(listings, runs)))
     merged.replace(sources, runs)
     return history.read()
 

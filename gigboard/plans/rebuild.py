@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from gigboard import schemas
 from gigboard.layouts import BUILT_IN, Layouts
-from gigboard.operators.grid import CITY_RUN, build_schedules, newest_columns, number_columns
+from gigboard.operators.grid import CITY_RUN, newest_columns, number_columns, stored_schedules
 from gigboard.operators.runs import SOURCE_RUN, with_registry
 from gigboard.plans.backfill import fingerprint, run_backfill
 from gigboard.plans.cleaning import run_source_report
@@ -94,23 +94,25 @@ class Outputs:
     def derive(self, registry: str, cities: DataFrame, affected: DataFrame | None = None) -> Derived:
         """Bring all else in line with the stored listings, which changed for the `affected` sources, by default all.
 
-        The `cities` get their newest schedule published, or a bare header if they have none.
+        The `cities` get their newest schedule published, or a bare header if they have none. Those schedules are read
+        from the grids, and the ok runs from the report, so that neither is worked out from the listings again.
         """
         spark, out = self._spark, self._folder
         listings = read_table(spark, self.listings.path, schemas.LISTINGS)
         sources = read_table(spark, registry, schemas.SOURCES)
         report = run_source_report(listings, sources, out).drop("first_error")
-        surviving = with_registry(report.where("status = 'ok'"), sources, "venue", "ordinal")
-        columns = stage(number_columns(surviving, CITY_RUN), "columns")
+        ok = report.where("status = 'ok'")
+        columns = stage(number_columns(with_registry(ok, sources, "venue", "ordinal"), CITY_RUN), "columns")
 
-        newest = build_schedules(listings, newest_columns(columns.join(cities, "city", "semi")))
+        grids = run_backfill(spark, self.listings.path, registry, out, retract=True)
+        newest = stored_schedules(grids, newest_columns(columns.join(cities, "city", "semi")))
         grid_csv_sink(or_empty_schedules(cities.distinct(), newest), f"{out}/csv")
         return Derived(
             report,
             columns,
-            run_backfill(spark, self.listings.path, registry, out, retract=True),
-            restate_current_listings(listings, affected, f"{out}/current", self._buckets),
-            restate_listing_history(listings, affected, out, self._buckets),
+            grids,
+            restate_current_listings(listings, affected, f"{out}/current", self._buckets, ok),
+            restate_listing_history(listings, affected, out, self._buckets, ok),
         )
 
 

@@ -14,7 +14,7 @@ from gigboard.sources.archive import read_archive
 from gigboard.sources.snapshots import CRAWL
 from gigboard.sources.store import StoredTable, empty_table, save
 from gigboard.sources.tables import read_table
-from gigboard.workspace import lookup, stage
+from gigboard.workspace import stage
 
 CORRECTIONS = schema(
     source=TEXT,
@@ -56,8 +56,7 @@ def restate_outputs(
         return empty_table(spark, CORRECTIONS)
 
     stale = stage(_runs_in(replaced.read()), "stale-runs")
-    fresh = stage(_extract(stale, snapshots, new.sources, layouts), "listings")
-    outputs.listings.replace(stale, fresh)
+    fresh = outputs.listings.replace(stale, _extract(stale, snapshots, new.sources, layouts))
     outputs.quarantine.replace(stale, fresh.where("failed"))
     affected = stage(stale.select("source").distinct(), "affected-sources")
     cities = old.sources.union(new.sources).join(affected, "source", "semi").select("city")
@@ -89,11 +88,11 @@ def _extract(runs: DataFrame, snapshots: DataFrame, sources: DataFrame, layouts:
 
 def _statements(runs: DataFrame, sources: DataFrame, listings: DataFrame) -> DataFrame:
     """The `STATEMENTS` that stored listings make about some runs."""
-    listed, ok = listings.join(runs, SOURCE_RUN, "semi"), F.col("ok")
-    verdicts = lookup(run_verdicts(listed))
+    verdicts, ok = stage(runs.join(run_verdicts(listings), SOURCE_RUN, "left"), "verdicts"), F.col("ok")
     status = F.when(F.col("enabled").isNull(), "disabled").when(~ok, "failed").when(ok, "ok").otherwise("empty")
-    statuses = runs.join(enabled(sources), "source", "left").join(verdicts, SOURCE_RUN, "left")
-    shows = listed.join(verdicts.where(ok), SOURCE_RUN, "semi").select("as_of", *SHOW).distinct()
+    statuses = verdicts.join(enabled(sources), "source", "left")
+    # The join's shuffle also brings a show's repeats together, so the listings move only once.
+    shows = listings.select("as_of", *SHOW).join(verdicts.where(ok).hint("shuffle_hash"), SOURCE_RUN, "semi").distinct()
     return statuses.select(*SOURCE_RUN, status.alias("status")).unionByName(shows, allowMissingColumns=True)
 
 

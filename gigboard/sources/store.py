@@ -96,10 +96,11 @@ class StoredTable:
         untouched = self.read(partitions).join(lookup(rows.select(*key).distinct()), key, "left_anti")
         self.rewrite(untouched.unionByName(rows), partitions)
 
-    def replace(self, keys: DataFrame | None, rows: DataFrame) -> None:
+    def replace(self, keys: DataFrame | None, rows: DataFrame) -> DataFrame:
         """Put `rows` in place of the stored rows that match a row of `keys`, or without keys of all stored rows.
 
         Unlike `upsert` this also removes rows that nothing takes the place of. Other partitions are left alone.
+        Returns `rows` as they were staged, so that a further use need not compute them again.
         """
         self.recover()
         rows = stage(rows.select(*self.schema.names), "replacement")
@@ -108,6 +109,7 @@ class StoredTable:
         else:
             partitions = self.partitions_of(self.read().join(keys, keys.columns, "semi").unionByName(rows))
             self.rewrite(self.read(partitions).join(keys, keys.columns, "anti").unionByName(rows), partitions)
+        return rows
 
     def recover(self) -> None:
         """Finish the last `rewrite` if it was stopped."""

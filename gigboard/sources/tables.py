@@ -47,7 +47,9 @@ def wall_clock(moment: datetime) -> Column:
 
 def run_key(as_of: Column) -> Column:
     """The name of a run's folder, like `20240102T030002`."""
-    return F.translate(as_of.cast("string"), " -:", "T")
+    # Every stored row gets one. `replace` works on bytes, where `translate` looks up each character in a map.
+    digits = F.replace(F.replace(as_of.cast("string"), F.lit("-")), F.lit(":"))
+    return F.replace(digits, F.lit(" "), F.lit("T"))
 
 
 def run_name(run: datetime) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from gigboard import queries
 from gigboard.operators.extraction import read_pages
+from gigboard.plans.restatement import _statements
 from gigboard.session import temporary_settings
 from gigboard.sources.tables import DataFolder
 from gigboard.workspace import scratch_folder, shared_folder
@@ -163,3 +164,14 @@ def test_the_backfill_finds_copies_and_cells_without_shuffles_of_their_own(steps
 
 def test_alignment_drops_copies_without_a_shuffle_of_their_own(steps_of):
     assert not any("snapshot_id" in key for key in shuffle_keys(steps_of("outer_align")))
+
+
+def test_a_rebuild_builds_each_schedule_once_and_shuffles_no_record_just_to_count_it(steps_of):
+    steps = steps_of("archive_rebuild")
+    assert sum(", 350, Final" in plan_of(step) for step in steps) == 1
+    assert not any({"pos", "good"} <= key for key in shuffle_keys(steps))
+
+
+def test_a_restatement_reads_the_shows_of_stale_runs_with_one_shuffle(data):
+    statements = _statements(data.listings.select("source", "as_of").distinct(), data.sources, data.listings)
+    assert not any("title" in key for key in shuffle_keys([statements]))
