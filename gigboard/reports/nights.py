@@ -8,21 +8,28 @@ from gigboard.functions.text import strip_text
 from gigboard.functions.times import night_time
 from gigboard.operators.grid import CITY_RUN, MAX_ROWS, upcoming_filter
 from gigboard.operators.ranking import number_rows
-from gigboard.operators.runs import SOURCE_RUN, current_calendars, ok_listings, with_registry
-from gigboard.workspace import materialize
+from gigboard.operators.runs import SOURCE_RUN, current_calendars, ok_listings, ok_runs, with_registry
+from gigboard.workspace import lookup, materialize, task_count
 
 _NIGHT = ["city", "date"]
 
 
 def night_order_slots(listings: DataFrame, sources: DataFrame, limit: int = MAX_ROWS) -> DataFrame:
-    """Each schedule's first `limit` slots in the order of the night, with what a display needs to span days."""
-    sets = upcoming_filter(ok_listings(listings)).select(*SOURCE_RUN, "date", "start_minute").distinct()
+    """Each schedule's first `limit` slots in the order of the night, with what a display needs to span days.
+
+    Listings only stream past their runs, and are first held in tasks whose number grows with the table.
+    """
+    n_tasks, slot = task_count(listings), [*CITY_RUN, "date", "start_minute"]
+    runs = lookup(with_registry(ok_runs(listings), sources, "city")).hint("shuffle_hash")
+    sets = upcoming_filter(listings).join(runs, SOURCE_RUN).select(*slot, "source")
     in_order = Window.partitionBy(*CITY_RUN).orderBy("date", night_time(F.col("start_minute")), "start_minute")
     same_day = Window.partitionBy(*CITY_RUN, "date")
     return (
-        with_registry(sets, sources, "city")
-        .groupBy(*CITY_RUN, "date", "start_minute")
+        sets.repartition(n_tasks, *slot)
+        .distinct()
+        .groupBy(*slot)
         .agg(F.count("*").cast("int").alias("n_venues"))
+        .repartition(n_tasks, *CITY_RUN)
         .select(*CITY_RUN, F.row_number().over(in_order).alias("slot_no"), "date", "start_minute", "n_venues")
         .where(F.col("slot_no") <= limit)
         .withColumn("row_in_day", F.col("slot_no") - F.min("slot_no").over(same_day) + 1)

@@ -2,6 +2,7 @@
 spreading them over tasks.
 """
 
+import math
 import re
 import tempfile
 import uuid
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gigboard.session import temporary_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A listing takes about 150 bytes in each hash table and sort of a task.
+ROWS_PER_TASK = 400_000
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
@@ -73,6 +77,15 @@ def without_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, _NO_BROADCASTS)
 
 
+def task_count(table: DataFrame) -> int:
+    """Into how many tasks to deal a stored table, so that each core has one and they get `ROWS_PER_TASK` at most.
+
+    Left alone, Spark sizes tasks by compressed bytes and makes no more than the session's shuffle partitions, so their
+    memory grows with the table. Counting Parquet rows reads no column.
+    """
+    return max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() / ROWS_PER_TASK))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a few files out to all cores before costly per-row work.
 
