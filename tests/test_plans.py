@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from gigboard import queries
+from gigboard.models import induction
 from gigboard.operators.extraction import read_pages
 from gigboard.plans.restatement import _statements
 from gigboard.session import temporary_settings
 from gigboard.sources.tables import DataFolder
-from gigboard.workspace import scratch_folder, shared_folder
+from gigboard.workspace import scratch_folder, shared_folder, stage
 
 NATIVE = """listings_json_feed listings_text_calendar classify_lines grid_csv_scan normalize_time parse_listing_date
     year_rollover expand_day_ranges last_match_or_previous outer_align venue_pivot schedule_changes final_programme
@@ -175,3 +176,15 @@ def test_a_rebuild_builds_each_schedule_once_and_shuffles_no_record_just_to_coun
 def test_a_restatement_reads_the_shows_of_stale_runs_with_one_shuffle(data):
     statements = _statements(data.listings.select("source", "as_of").distinct(), data.sources, data.listings)
     assert not any("title" in key for key in shuffle_keys([statements]))
+
+
+def test_known_values_go_to_their_crawl_so_that_no_cell_is_shuffled_again(spark, data, monkeypatch):
+    keys = {}
+
+    def recorded(rows, label):
+        keys[label] = shuffle_keys([rows])
+        return stage(rows, label)
+
+    monkeypatch.setattr(induction, "stage", recorded)
+    queries.find("relaunch_recovery")(spark, data.folder)
+    assert keys["designs"] and not any(key & {"place", "field"} for key in keys["designs"])
