@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from gigboard import queries
+from gigboard.layouts.designs import FIELDS
 from gigboard.models import induction
 from gigboard.operators.extraction import read_pages
 from gigboard.plans.restatement import _statements
@@ -188,3 +189,8 @@ def test_known_values_go_to_their_crawl_so_that_no_cell_is_shuffled_again(spark,
     monkeypatch.setattr(induction, "stage", recorded)
     queries.find("relaunch_recovery")(spark, data.folder)
     assert keys["designs"] and not any(key & {"place", "field"} for key in keys["designs"])
+
+
+def test_a_design_searches_the_places_of_a_cell_once_for_each_field(steps_of):
+    (reading,) = [step for step in steps_of("calendar_discovery") if "club" in step.columns]
+    assert plan_of(reading).count("array_contains(") == len(FIELDS)
