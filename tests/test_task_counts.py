@@ -46,3 +46,7 @@ def assert_made_in_small_parts(spark, folder: str, name: str, part=F.spark_parti
 
 def test_the_slots_of_a_night_are_numbered_in_small_tasks(spark, calendars):
     assert_made_in_small_parts(spark, calendars, "night_order_slots")
+
+
+def test_the_quarantine_is_written_by_small_tasks(spark, calendars):
+    assert_made_in_small_parts(spark, calendars, "quarantine_sources", F.input_file_name)
