@@ -1,26 +1,28 @@
 """How calendars change from run to run. Only ok runs count, so a failure never looks like a cancellation."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigboard.functions.arrays import non_empty, sorted_list
 from gigboard.operators.runs import SHOW, SOURCE_RUN, compared_with_neighbours, ok_runs, with_neighbour_runs
-from gigboard.workspace import lookup
+from gigboard.workspace import task_count
 
 
 def schedule_changes(listings: DataFrame) -> DataFrame:
     """The upcoming slots that each ok run `added`, `removed` or `retitled` against the source's previous one.
 
-    Runs are compared title by title, so a crowded slot is gathered in one task only if it is in the result.
+    One shuffle, into tasks whose number grows with the table, brings together all runs of a slot. They are compared
+    title by title, so a crowded slot is gathered in one row only if it is in the result.
     """
-    sides = compared_with_neighbours(_in_ok_runs(listings)).where(F.col("date") >= F.col("as_of").cast("date"))
+    shows = _in_ok_runs(listings).repartition(task_count(listings), "source", "date", "start_minute")
+    sides = compared_with_neighbours(shows).where(F.col("date") >= F.col("as_of").cast("date"))
     slot = [*SOURCE_RUN, "date", "start_minute", "previous_as_of"]
     titles = sides.groupBy(*slot, "title").agg(
         F.bool_or(~F.col("is_later")).alias("old"), F.bool_or("is_later").alias("new")
     )
-    changed = lookup(titles.where("old != new").select(*slot).distinct())
     slots = (
-        titles.join(changed, slot, "semi")
+        titles.withColumn("changed", F.bool_or(F.col("old") != F.col("new")).over(Window.partitionBy(*slot)))
+        .where("changed")
         .groupBy(*slot)
         .agg(*(sorted_list(F.when(F.col(side), F.col("title"))).alias(f"{side}_titles") for side in ("old", "new")))
     )
@@ -48,4 +50,6 @@ def final_programme(listings: DataFrame) -> DataFrame:
 
 
 def _in_ok_runs(listings: DataFrame) -> DataFrame:
-    return listings.select("as_of", *SHOW).join(with_neighbour_runs(ok_runs(listings)), SOURCE_RUN)
+    """The shows of ok runs, with the runs before and after. They stream through the join without being sorted."""
+    runs = with_neighbour_runs(ok_runs(listings)).hint("shuffle_hash")
+    return listings.select("as_of", *SHOW).join(runs, SOURCE_RUN)

@@ -50,3 +50,7 @@ def test_the_slots_of_a_night_are_numbered_in_small_tasks(spark, calendars):
 
 def test_the_quarantine_is_written_by_small_tasks(spark, calendars):
     assert_made_in_small_parts(spark, calendars, "quarantine_sources", F.input_file_name)
+
+
+def test_runs_are_compared_in_small_tasks(spark, calendars):
+    assert_made_in_small_parts(spark, calendars, "schedule_changes")
