@@ -16,8 +16,9 @@ from gigboard.functions.cells import combination, one_per_column, product
 from gigboard.functions.dates import is_upcoming
 from gigboard.functions.text import strip_text
 from gigboard.functions.times import clock_minute, night_time
-from gigboard.operators.runs import SOURCE_RUN, good_listings, is_good, with_registry, without_copies
+from gigboard.operators.runs import SOURCE_RUN, by_page, good_listings, is_good, with_registry, without_copies
 from gigboard.sources.grid_files import BLANK
+from gigboard.workspace import task_count
 
 # A published schedule holds this many rows at most.
 MAX_ROWS = 350
@@ -45,6 +46,11 @@ def upcoming_filter(rows: DataFrame) -> DataFrame:
     return rows.where(is_upcoming(F.col("date"), F.col("as_of")))
 
 
+def upcoming_listings(listings: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of every good record that is not yet past, without copies."""
+    return without_copies(by_page(upcoming_filter(good_listings(listings)), task_count(listings)), *columns)
+
+
 def slot_order(order: SlotOrder = "label") -> list[Column]:
     """Sort keys: the date, then the time's `label` as text, or the order of the `night`."""
     within_day = {"label": [], "night": [night_time(clock_minute(F.col("start_time")))]}[order]

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from gigboard import schemas
 from gigboard.operators.display import TABLE_CLASSES, date_rowspan, day_fragments, display_grid, schedule_html
 from gigboard.operators.grid import CELL, MAX_ROWS, build_schedules, newest_columns, nonempty_sources
-from gigboard.operators.runs import SOURCE_RUN, without_copies
+from gigboard.operators.runs import SOURCE_RUN, by_page, without_copies
 from gigboard.sources.files import city_file_name, make_folder, write_text_files
 from gigboard.sources.grid_files import grid_csv_sink, grid_scan_or_empty, newest_files, with_published_text
 from gigboard.sources.tables import read_table
-from gigboard.workspace import materialize, spread
+from gigboard.workspace import materialize, spread, task_count
 
 
 def publish_latest_grids(
@@ -26,7 +26,7 @@ def publish_latest_grids(
     records = read_table(spark, listings, schemas.LISTINGS)
     sources = read_table(spark, registry, schemas.SOURCES)
     columns = materialize(newest_columns(nonempty_sources(records, sources)))
-    shows = without_copies(records.join(columns, SOURCE_RUN, "left_semi"), *CELL, "title")
+    shows = without_copies(by_page(records.join(columns, SOURCE_RUN, "left_semi"), task_count(records)), *CELL, "title")
     schedules = materialize(build_schedules(shows, columns, limit))
     grid_csv_sink(schedules, out)
     return with_published_text(schedules.select("city", "as_of", F.array_size("rows").alias("n_rows")), out)

@@ -129,7 +129,7 @@ def venue_filter(spark: SparkSession, folder: str, venue: str = "Ferrowick") ->
 
 def upcoming_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The good listings that were not yet past when their run saw them."""
-    return without_copies(grid.upcoming_filter(good_listings(DataFolder(spark, folder).listings)), *_LISTING_COLUMNS)
+    return grid.upcoming_listings(DataFolder(spark, folder).listings, *_LISTING_COLUMNS)
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:

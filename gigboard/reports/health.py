@@ -11,6 +11,7 @@ from gigboard.operators.grid import CELL, CITY_RUN, MAX_ROWS, SLOT, upcoming_fil
 from gigboard.operators.runs import (
     SHOW,
     SOURCE_RUN,
+    by_page,
     count_records,
     enabled,
     expected_runs,
@@ -21,6 +22,7 @@ from gigboard.operators.runs import (
     with_registry,
     without_copies,
 )
+from gigboard.workspace import task_count
 
 
 def source_outages(listings: DataFrame, sources: DataFrame) -> DataFrame:
@@ -112,7 +114,8 @@ def grid_size_audit(listings: DataFrame, sources: DataFrame, limit: int = MAX_RO
     def product(counts: Column) -> Column:
         return F.aggregate(counts, F.lit(1).cast("long"), lambda a, b: F.try_multiply(a, b))
 
-    cells = without_copies(upcoming_filter(ok_listings(listings)), *CELL).groupBy(*CELL).count()
+    shows = by_page(upcoming_filter(ok_listings(listings)), task_count(listings))
+    cells = without_copies(shows, *CELL).groupBy(*CELL).count()
     clashing_counts = F.collect_list(F.when(F.col("count") > 1, F.col("count")))
     slots = with_registry(cells, sources, "city").groupBy(*SLOT).agg(product(clashing_counts).alias("size"))
     days = slots.groupBy(*CITY_RUN, "date").agg(

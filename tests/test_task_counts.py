@@ -54,3 +54,7 @@ def test_the_quarantine_is_written_by_small_tasks(spark, calendars):
 
 def test_runs_are_compared_in_small_tasks(spark, calendars):
     assert_made_in_small_parts(spark, calendars, "schedule_changes")
+
+
+def test_copies_of_upcoming_listings_are_dropped_in_small_tasks(spark, calendars):
+    assert_made_in_small_parts(spark, calendars, "upcoming_filter")
