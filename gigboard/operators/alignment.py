@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gigboard.functions.cells import combination, one_per_column
 from gigboard.operators.grid import CELL, SLOT, gather_cells, number_columns, upcoming_filter
 from gigboard.operators.runs import enabled, good_listings
-from gigboard.workspace import stage
+from gigboard.workspace import stage, task_count
 
 
 def outer_align(listings: DataFrame, sources: DataFrame, chunk_size: int = 1_000) -> DataFrame:
@@ -41,14 +41,22 @@ def outer_align(listings: DataFrame, sources: DataFrame, chunk_size: int = 1_000
     )
 
 
-def venue_pivot(listings: DataFrame, sources: DataFrame, separator: str = " / ") -> DataFrame:
-    """One row per upcoming slot, in which a club's clashing titles share a cell."""
+def venue_pivot(
+    listings: DataFrame, sources: DataFrame, separator: str = " / ", n_tasks: int | None = None
+) -> DataFrame:
+    """One row per upcoming slot, in which a club's clashing titles share a cell.
+
+    Listings only stream past the registry. Cells and slots are gathered in `n_tasks`, by default their `task_count`.
+    """
     cells = (
         upcoming_filter(good_listings(listings))
-        .groupBy(*CELL)
+        .select(*CELL, "title")
+        .join(_registry_columns(sources).hint("shuffle_hash"), "source")
+        .repartition(n_tasks or task_count(listings), *SLOT)
+        .groupBy(*SLOT, "n_columns", "column_no")
         .agg(F.array_join(F.sort_array(F.collect_set("title")), separator).alias("title"))
     )
-    slots = cells.join(_registry_columns(sources), "source").groupBy(*SLOT, "n_columns")
+    slots = cells.groupBy(*SLOT, "n_columns")
     return slots.agg(F.collect_list(F.struct("column_no", "title")).alias("filled")).select(
         *SLOT,
         one_per_column(F.col("filled"), F.col("n_columns")).alias("cells"),

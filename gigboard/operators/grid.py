@@ -57,8 +57,12 @@ def slot_order(order: SlotOrder = "label") -> list[Column]:
     return [F.col("date"), *within_day, F.col("start_time")]
 
 
-def sort_schedule(slots: DataFrame, order: SlotOrder = "label") -> DataFrame:
-    """Number the slots of each city and run as `slot_no`. There are no more of them than days times minutes."""
+def sort_schedule(slots: DataFrame, order: SlotOrder = "label", n_tasks: int | None = None) -> DataFrame:
+    """Number the slots of each city and run as `slot_no`. There are no more of them than days times minutes.
+
+    The schedules are sorted in `n_tasks`, by default in the session's shuffle partitions.
+    """
+    slots = slots.repartition(n_tasks, *CITY_RUN) if n_tasks else slots
     return slots.withColumn("slot_no", F.row_number().over(Window.partitionBy(*CITY_RUN).orderBy(*slot_order(order))))
 
 

@@ -12,7 +12,7 @@ from gigboard.plans.publish import export_day_fragments, publish_latest_grids, r
 from gigboard.plans.rollout import roll_out_layouts
 from gigboard.sources import grid_files
 from gigboard.sources.tables import DataFolder
-from gigboard.workspace import scratch_folder, spread
+from gigboard.workspace import scratch_folder, spread, task_count
 
 _LISTING_COLUMNS = ["snapshot_id", "pos", "source", "as_of", "date", "start_time", "title"]
 
@@ -106,7 +106,8 @@ def fill_blanks(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every upcoming slot in its schedule's published order."""
-    return grid.sort_schedule(venue_pivot(spark, folder).select(*grid.SLOT))
+    n_tasks = task_count(DataFolder(spark, folder).listings)
+    return grid.sort_schedule(venue_pivot(spark, folder).select(*grid.SLOT), n_tasks=n_tasks)
 
 
 def first_slots(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +115,9 @@ def first_slots(spark: SparkSession, folder: str) -> DataFrame:
     data = DataFolder(spark, folder)
     shows = with_registry(grid.upcoming_filter(good_listings(data.listings)), data.sources, "city")
     shown = shows.join(grid.first_slots(shows.select(*grid.SLOT).distinct()), grid.SLOT, "semi")
-    return grid.sort_schedule(alignment.venue_pivot(shown.drop("city"), data.sources).drop("n_venues"))
+    n_tasks = task_count(data.listings)
+    slots = alignment.venue_pivot(shown.drop("city"), data.sources, n_tasks=n_tasks)
+    return grid.sort_schedule(slots.drop("n_venues"), n_tasks=n_tasks)
 
 
 def venue_table(spark: SparkSession, folder: str, venue: str = "Ferrowick") -> DataFrame:

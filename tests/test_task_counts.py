@@ -58,3 +58,8 @@ def test_runs_are_compared_in_small_tasks(spark, calendars):
 
 def test_copies_of_upcoming_listings_are_dropped_in_small_tasks(spark, calendars):
     assert_made_in_small_parts(spark, calendars, "upcoming_filter")
+
+
+@pytest.mark.parametrize("name", ["sort_schedule", "venue_pivot", "first_slots"])
+def test_slots_are_gathered_and_sorted_in_small_tasks(spark, calendars, name):
+    assert_made_in_small_parts(spark, calendars, name)
