@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigboard import schemas
-from gigboard.functions.arrays import sorted_list
+from gigboard.functions.arrays import non_empty, sorted_list
 from gigboard.functions.times import time_label
 from gigboard.layouts import BUILT_IN, Layouts
 from gigboard.layouts.reader import apply_layouts
@@ -52,7 +52,13 @@ def assemble_listings(
     calendars = pages.where("role = 'listing' AND links IS NULL").select(*page, "shows", "error")
     if _follows_links(layouts):
         calendars = calendars.unionByName(_shows_behind_links(pages, page))
-    shows = calendars.select(*page, "error", F.posexplode_outer("shows").alias("pos", "show"))
+
+    # The shows of a page that names no club all go the same way, so they are shuffled and joined as one parcel.
+    names_clubs = F.exists("shows.club", lambda club: club.isNotNull())
+    packed = F.when(names_clubs, F.transform("shows", lambda show: F.array(show))).otherwise(F.array("shows"))
+    parcels = calendars.where(non_empty(F.col("shows")) | F.col("error").isNotNull()).select(
+        *page, "error", F.posexplode(packed).alias("parcel_no", "shows")
+    )
 
     # A show is addressed to one club or, with none, to all sources of its feed. Each source answers to both
     # addresses, so even a calendar of very many clubs is routed by equality and not by trying every club.
@@ -60,11 +66,11 @@ def assemble_listings(
         "feed", "layout", "source", "venue", F.explode(F.array(F.array(F.lit(None)), F.array("venue"))).alias("address")
     )
     return (
-        shows.where("pos IS NOT NULL OR error IS NOT NULL")
-        .select("*", "show.*", F.array("show.club").alias("address"))
+        parcels.withColumn("address", F.array(F.get("shows", 0)["club"]))
         .join(readers, ["feed", "layout", "address"])
+        .select("*", F.posexplode_outer("shows").alias("show_no", "show"))
+        .select("*", "show.*", (F.col("parcel_no") + F.coalesce("show_no", F.lit(0))).alias("pos"))
         .withColumns({"start_time": time_label(F.col("start_minute")), "failed": F.col("error").isNotNull()})
-        .fillna({"pos": 0})
         .select(*schemas.EXTRACTED.names, *keep)
     )
 

@@ -41,7 +41,9 @@ class StreamedListings:
         versions, stored = self.versions.read(runs), self.rows.read(runs)
         if feeds is not None:
             versions, stored = of_feeds(versions, feeds), stored.where(_may_be_among(feeds))
-        return stored.join(lookup(_newest(versions)), _VERSION, "semi").select(*schemas.EXTRACTED.names)
+        # There is one version to many rows, which so need no sorting.
+        newest = lookup(_newest(versions)).hint("shuffle_hash")
+        return stored.join(newest, _VERSION, "semi").select(*schemas.EXTRACTED.names)
 
     def compact(self) -> None:
         """Leave one folder per run, without superseded versions. Run it while the stream is stopped."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from gigboard import queries
 from gigboard.layouts.designs import FIELDS
 from gigboard.models import induction
-from gigboard.operators.extraction import read_pages
+from gigboard.operators.extraction import extract_listings, read_pages
 from gigboard.plans.restatement import _statements
 from gigboard.session import temporary_settings
 from gigboard.sources.tables import DataFolder
@@ -194,3 +194,12 @@ def test_known_values_go_to_their_crawl_so_that_no_cell_is_shuffled_again(spark,
 def test_a_design_searches_the_places_of_a_cell_once_for_each_field(steps_of):
     (reading,) = [step for step in steps_of("calendar_discovery") if "club" in step.columns]
     assert plan_of(reading).count("array_contains(") == len(FIELDS)
+
+
+def test_the_shows_of_a_page_are_unpacked_only_after_it_has_met_its_sources(data):
+    plan = plan_of(extract_listings(data.snapshots, data.sources))
+    assert plan.index("posexplode(shows#") < plan.index("Join")
+
+
+def test_streamed_listings_are_read_back_without_a_sort(spark, data):
+    assert "Sort" not in plan_of(queries.find("extract_stream")(spark, data.folder))
